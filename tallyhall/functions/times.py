@@ -36,10 +36,14 @@ def epoch_micros(moment: Column) -> Column:
     return micros_between(instant(EPOCH), moment)
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The time that lies a number of microseconds after the start of 1970."""
+    return instant(EPOCH) + F.make_dt_interval(secs=micros.cast("decimal(19,0)") / MICROS_PER_SECOND)
+
+
 def as_utc(zoned: Column) -> Column:
     """The UTC reading of a timestamp that has a zone, such as a file's or a broker's."""
-    seconds = F.unix_micros(zoned).cast("decimal(19,0)") / MICROS_PER_SECOND
-    return instant(EPOCH) + F.make_dt_interval(secs=seconds)
+    return from_epoch_micros(F.unix_micros(zoned))
 
 
 def day_of(moment: str = "transaction_at") -> Column:

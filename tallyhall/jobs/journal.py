@@ -5,27 +5,33 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.times import instant
+from tallyhall.functions.times import epoch_micros, from_epoch_micros
 from tallyhall.operators.ledger import journal
-from tallyhall.plans.joins import key_set, lookup
+from tallyhall.plans.membership import KeySet
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.vocabulary import BLOCKED_IDS
 
 JOURNAL = "journal"
+LOAD_MARK = "journal_last_load"
 
 
 def extend_journal(warehouse: Warehouse, transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS) -> None:
-    """Append the postings of the loads after the last one in the journal, replaying only the ids that they bring.
+    """Append the postings of the loads that the journal has not seen, replaying only the ids that they bring.
 
     ``transactions`` is the whole history, and each of its loads must be complete.
     """
     with warehouse.commit() as commit:
-        last_posted = commit.read(JOURNAL).agg(F.max("posted_at")).first()[0] if commit.has(JOURNAL) else None
-        if last_posted is None:
-            commit.append(JOURNAL, journal(transactions, blocked_ids))
+        seen_through = commit.marks.get(LOAD_MARK)
+        last_seen = from_epoch_micros(F.lit(seen_through))
+        unseen = transactions if seen_through is None else transactions.where(F.col("loaded_at") > last_seen)
+        last_load = unseen.agg(epoch_micros(F.max("loaded_at"))).first()[0]
+        if last_load is None:
+            commit.create(JOURNAL, journal(transactions).schema)
             return
-        later = transactions.where(F.col("loaded_at") > instant(last_posted))
-        if later.isEmpty():
-            return
-        affected = lookup(transactions, key_set(later, "transaction_id"), ["transaction_id"], "left_semi", match_nulls=True)
-        commit.append(JOURNAL, journal(affected, blocked_ids).where(F.col("posted_at") > instant(last_posted)))
+        if seen_through is None:
+            postings = journal(transactions, blocked_ids)
+        else:
+            affected = KeySet(unseen, "transaction_id").select_from(transactions)
+            postings = journal(affected, blocked_ids).where(F.col("posted_at") > last_seen)
+        commit.append(JOURNAL, postings)
+        commit.marks[LOAD_MARK] = last_load

@@ -13,7 +13,7 @@ from tallyhall.functions.rules import first_match, holds, is_debit, is_transfer_
 from tallyhall.functions.times import hour_of
 from tallyhall.operators.network.payments import both_ways, payments_of
 from tallyhall.plans.joins import lookup
-from tallyhall.plans.running import accumulate, running_count
+from tallyhall.plans.running import running_count, single_group
 from tallyhall.plans.scratch import materialize
 
 # The population weighs as much as this many entries of the account itself.
@@ -28,16 +28,20 @@ ASPECTS = {"AMOUNT": "amount_score", "TIMING": "timing_score", "COUNTERPARTY": "
 
 def rank_entries(valid: DataFrame) -> DataFrame:
     """Every entry with its three scores, their sum, the largest as ``main_reason``, and its rank from 1."""
-    entries = materialize(valid.select(*ENTRY_COLUMNS, "transfer_id", hour_of().alias("hour"), F.log("amount").alias("size")))
+    entries = materialize(valid.select(*ENTRY_COLUMNS, "transfer_id"))
+    entries = entries.withColumns({"hour": hour_of(), "size": F.log("amount")})
     scored = _with_amount_score(_with_counterparty_score(entries), entries)
     scored = lookup(scored, _timing_scores(entries), ["account_id", "hour"])
     scores = [F.round(F.greatest(name, F.lit(0.0)), 6).alias(name) for name in ASPECTS.values()]
     scored = scored.select(*ENTRY_COLUMNS, "counterparty_account", *scores)
 
     largest = F.greatest(*ASPECTS.values())
-    reason = first_match(("NONE", largest == 0), *[(aspect, F.col(name) == largest) for aspect, name in ASPECTS.items()])
+    leading = [(aspect, F.col(name) == largest) for aspect, name in ASPECTS.items()]
+    reason = first_match(("NONE", largest == 0), *leading)
     totalled = scored.withColumns({"anomaly_score": sum(map(F.col, ASPECTS.values())), "main_reason": reason})
-    ranked = accumulate(materialize(totalled), [], [F.desc("anomaly_score"), "id"], anomaly_rank=running_count())
+    ranked = single_group(valid.sparkSession).accumulate(
+        materialize(totalled), [F.desc("anomaly_score"), "id"], anomaly_rank=running_count()
+    )
     return ranked.select("anomaly_rank", *totalled.columns)
 
 
@@ -47,7 +51,9 @@ def _with_amount_score(rows: DataFrame, entries: DataFrame) -> DataFrame:
     habits = entries.groupBy("account_id", "transaction_type").agg(
         F.count(size).alias("n"), F.sum(size).alias("sizes"), F.sum(size * size).alias("squares")
     )
-    population = entries.groupBy("transaction_type").agg(F.avg(size).alias("usual"), F.avg(size * size).alias("usual_square"))
+    population = entries.groupBy("transaction_type").agg(
+        F.avg(size).alias("usual"), F.avg(size * size).alias("usual_square")
+    )
     norms = lookup(habits, population, ["transaction_type"], match_nulls=True)
 
     def among_others(summed: str, own: Column, usual: str) -> Column:
@@ -56,7 +62,8 @@ def _with_amount_score(rows: DataFrame, entries: DataFrame) -> DataFrame:
     mean = among_others("sizes", size, "usual")
     variance = F.greatest(among_others("squares", size * size, "usual_square") - mean * mean, F.lit(LEAST_LOG_VARIANCE))
     surprise = (TAIL_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((size - mean) ** 2 / variance / TAIL_DEGREES_OF_FREEDOM)
-    return lookup(rows, norms, ["account_id", "transaction_type"], match_nulls=True).withColumn("amount_score", surprise)
+    with_norms = lookup(rows, norms, ["account_id", "transaction_type"], match_nulls=True)
+    return with_norms.withColumn("amount_score", surprise)
 
 
 def _timing_scores(entries: DataFrame) -> DataFrame:
@@ -93,8 +100,7 @@ def _with_counterparty_score(entries: DataFrame) -> DataFrame:
 
     pair = ["account_id", "counterparty_account"]
     is_leg = holds(is_transfer_leg())
-    legs = lookup(entries.where(is_leg), payments, ["transfer_id"]).select(
-        *entries.columns, F.when(is_debit(), F.col("receiver")).otherwise(F.col("sender")).alias("counterparty_account")
-    )
+    other_party = F.when(is_debit(), F.col("receiver")).otherwise(F.col("sender")).alias("counterparty_account")
+    legs = lookup(entries.where(is_leg), payments, ["transfer_id"]).select(*entries.columns, other_party)
     scored_legs = lookup(legs, one_offs.toDF(*pair, "counterparty_score"), pair)
     return scored_legs.unionByName(entries.where(~is_leg), allowMissingColumns=True)

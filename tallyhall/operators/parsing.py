@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.money import AMOUNT
-from tallyhall.functions.rules import holds
 from tallyhall.vocabulary import AUDIT_KEYS, EVENT_KEYS
 
-PAYLOAD_KEYS = {**EVENT_KEYS, **AUDIT_KEYS}
+PAYLOAD_KEYS = EVENT_KEYS | AUDIT_KEYS
+PAYLOAD_SCHEMA = f"struct<{', '.join(f'{key}: string' for key in PAYLOAD_KEYS.values())}>"
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The widths, in code points, to which text columns are cut.
 TEXT_WIDTHS = {
@@ -29,39 +30,35 @@ def parse_payloads(rows: DataFrame, payload: str = "raw_payload", strict: bool =
 
     A payload is malformed if it is null or not JSON, or if its amount or time is present but
     unreadable; all its fields are then null. JSON that is no object is well formed and has no fields.
-    With ``strict``, a malformed payload fails the job instead.
+    Times are taken as written: a zone suffix is accepted and not applied. With ``strict``, a malformed
+    payload fails the job instead.
     """
     text = F.col(payload)
-    schema = f"array<struct<{', '.join(f'{key}: string' for key in PAYLOAD_KEYS.values())}>>"
-    plain_json = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    read = _computed_once(rows, "_values", F.from_json(_with_end_mark(text), schema, plain_json))
-
     event = F.get("_values", 0)
-    is_json = holds(F.size("_values") == 2) | _is_json(text)
-    amount = _exact_amount(event["amount"], text)
-    converted = F.struct(is_json.alias("is_json"), amount.alias("amount"), _time(event["event_time"]).alias("time"))
-    read = _computed_once(read, "_converted", converted)
-
-    typed = {column: event[key] for column, key in PAYLOAD_KEYS.items()}
-    typed |= {column: F.substring(typed[column], 1, width) for column, width in TEXT_WIDTHS.items()}
-    typed |= {"amount": F.col("_converted.amount"), "transaction_at": F.col("_converted.time")}
-    read = read.withColumn(
-        "is_malformed",
-        ~F.col("_converted.is_json")
-        | (event["amount"].isNotNull() & typed["amount"].isNull())
-        | (event["event_time"].isNotNull() & typed["transaction_at"].isNull()),
+    amount_text, time_text = event["amount"], event["event_time"]
+    read = rows.withColumn("_values", F.from_json(_with_end_mark(text), f"array<{PAYLOAD_SCHEMA}>", STANDARD_JSON))
+    read = read.withColumns(
+        {"_event": event, "_amount": _exact_amount(amount_text, text), "_time": time_text.try_cast("timestamp_ntz")}
     )
-    is_readable = ~F.col("is_malformed")
+
+    is_json = _is_one_value("_values") | _is_one_value(_values_as(text, "variant"))
+    is_unreadable = (amount_text.isNotNull() & F.isnull("_amount")) | (time_text.isNotNull() & F.isnull("_time"))
+    read = _computed_once(read, "is_malformed", ~is_json | is_unreadable)
     if strict:
-        read = read.where(F.assert_true(is_readable, F.concat_ws(" ", F.lit("Malformed payload:"), text)).isNull())
-    fields = [F.when(is_readable, value).alias(column) for column, value in typed.items()]
-    return read.select(*rows.columns, *fields, "is_malformed")
+        complaint = F.concat_ws(" ", F.lit("Malformed payload:"), text)
+        read = read.where(F.assert_true(~F.col("is_malformed"), complaint).isNull())
+
+    typed = {column: f"_event.{key}" for column, key in PAYLOAD_KEYS.items()}
+    typed |= {column: f"left({typed[column]}, {width})" for column, width in TEXT_WIDTHS.items()}
+    typed |= {"amount": "_amount", "transaction_at": "_time"}
+    fields = [f"if(is_malformed, NULL, {value}) AS {column}" for column, value in typed.items()]
+    return read.selectExpr(*[f"`{column}`" for column in rows.columns], *fields, "is_malformed")
 
 
 def profile_payload_keys(raw: DataFrame) -> DataFrame:
     """Count the top-level keys of well-formed JSON objects by the type of their value, with first and last load."""
-    members = F.try_variant_get(_as_variant(F.col("raw_payload")), "$", "array<map<string, variant>>")
-    objects = _computed_once(raw, "_values", members).where(F.size("_values") == 2)
+    members = _values_as(F.col("raw_payload"), "map<string, variant>")
+    objects = _computed_once(raw, "_values", members).where(_is_one_value("_values"))
     first_character = F.substring(F.to_json("value"), 1, 1)
     json_type = (
         F.when(F.col("value").isNull() | (first_character == "n"), "null")
@@ -93,22 +90,16 @@ def _with_end_mark(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(",{}]"))
 
 
-def _as_variant(text: Column) -> Column:
-    return F.try_parse_json(_with_end_mark(text))
+def _is_one_value(marked_values: Column | str) -> Column:
+    return F.size(marked_values).eqNullSafe(2)
 
 
-def _is_json(text: Column) -> Column:
-    return holds(F.size(F.try_variant_get(_as_variant(text), "$", "array<variant>")) == 2)
+def _values_as(text: Column, item_type: str) -> Column:
+    return F.try_variant_get(F.try_parse_json(_with_end_mark(text)), "$", f"array<{item_type}>")
 
 
 def _exact_amount(amount_text: Column, payload: Column) -> Column:
     """A JSON number that is read as text has passed through a double, so all but plain ones are read again."""
-    reread = F.from_json(payload, f"amount {AMOUNT}")["amount"]
-    return F.when(amount_text.rlike(PLAIN_AMOUNT), amount_text.try_cast(AMOUNT)).when(
-        amount_text.rlike(NUMERAL), F.coalesce(reread, amount_text.try_cast(AMOUNT))
-    )
-
-
-def _time(time_text: Column) -> Column:
-    """The time as written: the cast accepts a zone suffix and does not apply it."""
-    return time_text.try_cast("timestamp_ntz")
+    as_written = amount_text.try_cast(AMOUNT)
+    read_again = F.coalesce(F.from_json(payload, f"amount {AMOUNT}")["amount"], as_written)
+    return F.when(amount_text.rlike(PLAIN_AMOUNT), as_written).when(amount_text.rlike(NUMERAL), read_again)

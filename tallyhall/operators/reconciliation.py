@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.money import TOTAL, total
+from tallyhall.functions.money import TOTAL, or_zero, total
 from tallyhall.functions.rules import first_match, holds, is_credit, is_debit, is_transfer_leg, is_type
 from tallyhall.functions.times import day_of
 from tallyhall.plans.joins import pair_join
-from tallyhall.plans.scratch import materialize
+from tallyhall.plans.running import accumulate, group_sum, running_max, running_sum
 from tallyhall.vocabulary import (
     BALANCED,
     CREDIT,
@@ -29,13 +29,12 @@ def legs_of(valid: DataFrame) -> DataFrame:
     )
 
 
-def match_legs(valid: DataFrame) -> DataFrame:
+def match_legs(legs: DataFrame) -> DataFrame:
     """Pair each transfer debit with every credit of its transfer id, keeping the row ids of both.
 
     A debit without a credit gets a row of its own. A credit without a debit gets none; see
-    `transfer_integrity` for those.
+    `transfer_integrity` for those. The `legs_of` are read several times and should be stored.
     """
-    legs = materialize(legs_of(valid))
 
     def side(name: str, party: str) -> list[Column]:
         return [
@@ -66,20 +65,76 @@ def match_legs(valid: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_transfers(valid: DataFrame) -> DataFrame:
+def reconcile_transfers(legs: DataFrame) -> DataFrame:
     """The transfer reconciliation table: `match_legs` without the row ids."""
-    return match_legs(valid).drop(*LEG_IDS)
+    return match_legs(legs).drop(*LEG_IDS)
 
 
-def summarize_reconciliation(reconciliation: DataFrame) -> DataFrame:
-    """Number, value and difference of reconciled transfers per day and status."""
-    return reconciliation.groupBy(day_of("transfer_at").alias("report_date"), "audit_status").agg(
-        F.count("*").alias("row_count"),
-        total("debit_amount").alias("total_debit"),
-        total("credit_amount").alias("total_credit"),
-        total("balance_difference").alias("net_difference"),
-        total(F.abs("balance_difference")).alias("absolute_difference"),
+def summarize_reconciliation(legs: DataFrame) -> DataFrame:
+    """Number, value and difference of the rows of `reconcile_transfers` per day and status.
+
+    A reused transfer id has as many rows as debits times credits, so the rows are counted and never
+    formed. All that a debit needs is how many credits lie below, at and above its amount, and their sums.
+    """
+    amount, credits, credited = F.col("amount"), F.col("credits"), F.col("credited")
+    equal = F.when(F.col("nearest.amount") == amount, F.col("nearest.count")).otherwise(0)
+    net = F.col("priced") * amount - credited
+    shortfall = F.col("priced_so_far") * amount - F.col("credited_so_far")
+    zero = F.lit(0)
+
+    def outcome(status: str, rows: Column, credit: Column, net: Column = zero, absolute: Column = zero) -> Column:
+        sums = {"debit": rows * amount, "credit": credit, "net": net, "absolute": absolute}
+        return F.struct(
+            F.lit(status).alias("audit_status"),
+            (rows * F.col("count")).alias("rows"),
+            *[(value * F.col("count")).cast(TOTAL).alias(name) for name, value in sums.items()],
+        )
+
+    outcomes = F.array(
+        outcome(MISSING_CREDIT_SIDE, (credits == 0).cast("bigint"), zero),
+        outcome(BALANCED, equal, equal * amount),
+        outcome(DISCREPANCY, credits - equal, credited - or_zero(equal * amount), net, 2 * shortfall - net),
+    )
+    return (
+        _debits_among_credits(legs)
+        .select("report_date", F.inline(outcomes))
+        .where(F.col("rows") > 0)
+        .groupBy("report_date", "audit_status")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            total("debit").alias("total_debit"),
+            total("credit").alias("total_credit"),
+            total("net").alias("net_difference"),
+            total("absolute").alias("absolute_difference"),
+        )
+    )
+
+
+def _debits_among_credits(legs: DataFrame) -> DataFrame:
+    """The ``count`` of debits per transfer, amount and day, placed in order of amount among the transfer's credits.
+
+    ``priced`` are the credits that have an amount, and ``nearest`` is the largest that is not above the debit.
+    """
+    alike = (
+        legs.where(is_debit() | F.col("transfer_id").isNotNull())
+        .groupBy("transfer_id", "direction", "amount", F.when(is_debit(), day_of()).alias("report_date"))
+        .count()
+    )
+    credits = F.when(is_credit(), F.col("count")).otherwise(0)
+    priced = F.when(F.col("amount").isNotNull(), credits).otherwise(0)
+    credited = or_zero(credits * F.col("amount"))
+    placed = accumulate(
+        alike,
+        ["transfer_id"],
+        ["amount", is_debit(), "report_date"],
+        credits=group_sum(credits),
+        priced=group_sum(priced),
+        credited=group_sum(credited),
+        priced_so_far=running_sum(priced),
+        credited_so_far=running_sum(credited),
+        nearest=running_max(F.when(is_credit(), F.struct("amount", "count"))),
     )
+    return placed.where(is_debit())
 
 
 def transfer_integrity(valid: DataFrame) -> DataFrame:

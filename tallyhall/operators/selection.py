@@ -1,23 +1,23 @@
 """Exact ways to pick ledger entries for an auditor's desk."""
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.money import AMOUNT, TOTAL
-from tallyhall.plans.joins import lookup
-from tallyhall.plans.running import accumulate, group_sum, running_count, running_sum
-from tallyhall.plans.scratch import materialize
+from tallyhall.plans.running import Groups, group_sum, per_group, running_count, running_sum, single_group
 
 
 def sample_by_dollar(valid: DataFrame, start: Decimal, interval: Decimal) -> DataFrame:
     """Lay all amounts end to end in time order and take the entries under ``start``, ``start + interval`` and so on."""
-    if interval <= 0:
-        raise ValueError("The sampling interval must be positive.")
-    population = valid.where(F.col("amount").isNotNull()).select("id", "transaction_id", "account_id", "amount", "transaction_at")
-    lined_up = accumulate(population, [], [F.asc_nulls_last("transaction_at"), "id"], reached=running_sum("amount"))
+    if start <= 0 or interval <= 0:
+        raise ValueError("The start and the interval of a sample must be positive.")
+    reported = ("id", "transaction_id", "account_id", "amount")
+    population = valid.where(F.col("amount").isNotNull()).select(*reported, "transaction_at")
+    lined_up = single_group(valid.sparkSession).accumulate(
+        population, [F.asc_nulls_last("transaction_at"), "id"], reached=running_sum("amount")
+    )
 
     def points_up_to(position: Column) -> Column:
         whole_intervals = F.call_function("div", position - F.lit(start), F.lit(interval))
@@ -25,27 +25,27 @@ def sample_by_dollar(valid: DataFrame, start: Decimal, interval: Decimal) -> Dat
 
     reached = F.col("reached")
     hits = points_up_to(reached) - points_up_to(reached - F.col("amount"))
-    return lined_up.select(
-        "id", "transaction_id", "account_id", "amount", reached.cast(TOTAL).alias("cumulative_amount"), hits.alias("hits")
-    ).where(F.col("hits") > 0)
+    sampled = lined_up.select(*reported, reached.cast(TOTAL).alias("cumulative_amount"), hits.alias("hits"))
+    return sampled.where(F.col("hits") > 0)
 
 
 def unusually_large(valid: DataFrame, deviations: int = 10, least_rows: int = 10) -> DataFrame:
     """Entries more than ``deviations`` median absolute deviations above the median of their account and type."""
     group = ["account_id", "transaction_type"]
-    rows = materialize(valid.dropna(subset=["amount", "transaction_type"]).select("id", *group, "amount"))
-    medians = _lower_medians(rows, group, "amount", least_rows).withColumnRenamed("amount", "median_amount")
-    above = F.col("amount") - F.col("median_amount")
-    centered = materialize(lookup(rows, medians, group, "inner").withColumn("distance", F.abs(above).cast(AMOUNT)))
-    spreads = _lower_medians(centered, group, "distance", least_rows).withColumnRenamed("distance", "median_deviation")
-    return (
-        lookup(centered.where(above > 0), spreads.where(F.col("median_deviation") > 0), group, "inner")
-        .where(above > deviations * F.col("median_deviation"))
-        .drop("distance")
-    )
+    above, spread = F.col("amount") - F.col("median_amount"), F.col("median_deviation")
+
+    def outliers(rows: DataFrame, groups: Groups) -> DataFrame:
+        centered = _with_lower_median(rows, groups, "amount", "median_amount").where(F.col("size") >= least_rows)
+        distances = centered.withColumn("distance", F.abs(above).cast(AMOUNT))
+        measured = _with_lower_median(distances, groups, "distance", "median_deviation")
+        return measured.where((spread > 0) & (above > deviations * spread))
+
+    rows = valid.dropna(subset=["amount", "transaction_type"]).select("id", *group, "amount")
+    return per_group(rows, group, outliers).select(*rows.columns, "median_amount", "median_deviation")
 
 
-def _lower_medians(rows: DataFrame, group: Sequence[str], value: str, least_rows: int) -> DataFrame:
-    ranked = accumulate(rows, group, [value, "id"], position=running_count(), size=group_sum(F.lit(1)))
+def _with_lower_median(rows: DataFrame, groups: Groups, value: str, name: str) -> DataFrame:
+    """Add the group's ``size`` and its middle value, or the lower of the two middle ones."""
+    ranked = groups.accumulate(rows, [value, "id"], position=running_count(), size=group_sum(F.lit(1)))
     is_middle = F.col("position") == F.shiftright(F.col("size") + 1, 1)
-    return ranked.where(is_middle & (F.col("size") >= least_rows)).select(*group, value)
+    return groups.attach(ranked, name, F.max(F.when(is_middle, F.col(value))))

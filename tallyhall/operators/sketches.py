@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.money import from_cents, to_cents
-from tallyhall.functions.rules import holds
 from tallyhall.functions.times import day_of, month_of
-from tallyhall.plans.joins import lookup
+from tallyhall.plans.membership import KEYS_PER_WORD, BloomFilter
 
 # 2^14 HyperLogLog registers take about 8 kB and have a standard error of 0.8%.
 HLL_LG_REGISTERS = 14
@@ -20,10 +19,6 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 KEY_FIELDS = ("transaction_id", "account_id", "customer_id", "transfer_id")
 SKETCH_MERGERS = 256
 
-# Four ids to a 64-bit word, with five bits each, let about 0.6% of unseen ids through.
-IDS_PER_WORD = 4
-BITS_PER_ID = 5
-
 
 def daily_customer_sketches(valid: DataFrame) -> DataFrame:
     """Per day, the number of rows and a HyperLogLog sketch of the customers, hashed so that empty ids count too."""
@@ -53,10 +48,11 @@ def customers_per_period(daily_sketches: DataFrame) -> DataFrame:
 
 def amount_quantiles(valid: DataFrame) -> DataFrame:
     """Median and tail of the amounts per month and type. The sketch holds whole cents, so each is a real amount."""
+    sketch = F.kll_sketch_agg_bigint(to_cents(F.col("amount")), KLL_SIZE)
     sketches = (
         valid.where(F.col("amount").isNotNull())
         .groupBy(month_of().alias("report_month"), "transaction_type")
-        .agg(F.count("*").alias("amount_count"), F.kll_sketch_agg_bigint(to_cents(F.col("amount")), KLL_SIZE).alias("cents"))
+        .agg(F.count("*").alias("amount_count"), sketch.alias("cents"))
     )
     quantiles = {name: from_cents(F.kll_sketch_get_quantile_bigint("cents", F.lit(q))) for name, q in QUANTILES.items()}
     return sketches.withColumns(quantiles).drop("cents")
@@ -69,18 +65,17 @@ def heavy_values(rows: DataFrame, fields: Sequence[str] = KEY_FIELDS, share: flo
     task reads them all. A sketch that tracks ``16 / share`` values is off by less than ``share / 4``.
     """
     tracked, reported = round(16 / share), round(2 / share)
-    partial = rows.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(
-        F.count("*").alias("rows"), *[F.expr(f"approx_top_k_accumulate({field}, {tracked})").alias(field) for field in fields]
-    )
-    merged = partial.agg(
-        F.sum("rows").alias("rows"), *[F.expr(f"approx_top_k_combine({field}, {tracked})").alias(field) for field in fields]
-    )
-    leaders = [
-        F.struct(F.lit(field).alias("field_name"), F.expr(f"approx_top_k_estimate({field}, {reported})").alias("leaders"))
-        for field in fields
-    ]
+
+    def per_field(function: str, size: int) -> list[Column]:
+        return [F.call_function(function, F.col(field), F.lit(size)).alias(field) for field in fields]
+
+    leaders = [F.struct(F.lit(field).alias("field_name"), F.col(field).alias("leaders")) for field in fields]
     return (
-        merged.where(F.col("rows") > 0)
+        rows.groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(F.count("*").alias("rows"), *per_field("approx_top_k_accumulate", tracked))
+        .agg(F.sum("rows").alias("rows"), *per_field("approx_top_k_combine", tracked))
+        .where(F.col("rows") > 0)
+        .select("rows", *per_field("approx_top_k_estimate", reported))
         .select("rows", F.inline(F.array(*leaders)))
         .select("rows", "field_name", F.inline("leaders"))
         .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("rows")))
@@ -89,29 +84,15 @@ def heavy_values(rows: DataFrame, fields: Sequence[str] = KEY_FIELDS, share: flo
 
 
 def id_filter(history: DataFrame) -> DataFrame:
-    """A blocked Bloom filter of transaction ids, as a table of 64-bit words that takes a few bytes per id.
-
-    Being a table, it grows with the history and never has to fit on one machine.
-    """
+    """A Bloom filter of transaction ids, as a table of words that grows by a few bytes per id."""
     ids = history.select("transaction_id").dropna()
-    distinct_ids = ids.agg(F.approx_count_distinct("transaction_id", 0.02)).first()[0]
-    words = distinct_ids // IDS_PER_WORD + 1
-    filled = ids.groupBy(_word(words).alias("word")).agg(F.bit_or(_mask()).alias("bits"))
-    return filled.withColumn("word_count", F.lit(words).cast("bigint")).sortWithinPartitions("word")
+    distinct_ids = ids.agg(F.approx_count_distinct("transaction_id")).first()[0]
+    seen = BloomFilter.of(ids, ["transaction_id"], distinct_ids // KEYS_PER_WORD + 1)
+    return seen.words.withColumn("word_count", F.lit(seen.word_count).cast("bigint")).sortWithinPartitions("word")
 
 
-def screen_ids(rows: DataFrame, seen: DataFrame) -> DataFrame:
+def screen_ids(rows: DataFrame, words: DataFrame) -> DataFrame:
     """Add ``maybe_seen`` to the rows that have an id: always true if the `id_filter` holds it, and seldom otherwise."""
-    any_word = seen.select("word_count").first()
-    probes = rows.where(F.col("transaction_id").isNotNull()).withColumn("word", _word(any_word[0] if any_word else 1))
-    maybe_seen = holds(F.col("bits").bitwiseAND(_mask()) == _mask())
-    return lookup(probes, seen.select("word", "bits"), ["word"]).select(*rows.columns, maybe_seen.alias("maybe_seen"))
-
-
-def _word(words: int) -> Column:
-    return F.pmod(F.xxhash64("transaction_id"), F.lit(words))
-
-
-def _mask() -> Column:
-    """A shift of a 64-bit word uses only the low six bits of its distance, so one hash picks all five bits."""
-    return F.expr(" | ".join(f"shiftleft(1L, shiftright(hash(transaction_id), {6 * bit}))" for bit in range(BITS_PER_ID)))
+    any_word = words.select("word_count").first()
+    seen = BloomFilter(words, any_word["word_count"] if any_word else 1)
+    return seen.probe(rows.dropna(subset="transaction_id"), ["transaction_id"], "maybe_seen")

@@ -10,15 +10,23 @@ from pyspark.sql import functions as F
 from tallyhall.functions.money import TOTAL, balance_effect, or_zero, total
 from tallyhall.functions.rules import is_debit, is_type
 from tallyhall.functions.times import MICROS_PER_SECOND, hours, micros_between
-from tallyhall.plans.running import accumulate, earlier_max, group_sum, running_count, running_max, running_sum
+from tallyhall.plans.running import (
+    Groups,
+    accumulate,
+    earlier_max,
+    group_sum,
+    per_group,
+    running_count,
+    running_max,
+    running_sum,
+)
 from tallyhall.vocabulary import PURCHASE
 
 
 def running_balances(valid: DataFrame) -> DataFrame:
     """Every entry with its number in the account and the balance after it."""
-    entries = valid.select("id", "account_id", "transaction_id", "transaction_at", balance_effect().alias("signed_amount"))
     trail = accumulate(
-        entries,
+        valid.select("id", "account_id", "transaction_id", "transaction_at", balance_effect().alias("signed_amount")),
         ["account_id"],
         [F.asc_nulls_last("transaction_at"), "id"],
         entry_number=running_count(),
@@ -35,31 +43,29 @@ def running_balances(valid: DataFrame) -> DataFrame:
     )
 
 
-def balances_by_instant(valid: DataFrame) -> DataFrame:
-    """Each account's change and balance at every instant with an entry. Entries of one instant apply together."""
-    instants = (
-        valid.where(F.col("transaction_at").isNotNull())
-        .groupBy("account_id", "transaction_at")
-        .agg(total(balance_effect()).alias("net_change"), F.count("*").alias("entry_count"))
-    )
-    return accumulate(instants, ["account_id"], ["transaction_at"], balance=running_sum("net_change"))
-
-
 def overdraft_episodes(valid: DataFrame) -> DataFrame:
-    """The unbroken stretches of time in which an account's balance is below zero."""
+    """The unbroken stretches of time in which an account is below zero. Entries of one instant apply together."""
     moment = F.col("transaction_at")
     is_below = F.col("balance") < 0
     was_below = F.col("balance") < F.col("net_change")
-    # What remains are the instants inside a stretch and those that end one.
-    involved = balances_by_instant(valid).where(is_below | was_below)
-    labelled = accumulate(
-        involved, ["account_id"], [moment], started_at=running_max(F.when(is_below & ~was_below, moment))
-    )
-    return labelled.groupBy("account_id", "started_at").agg(
-        F.max(F.when(~is_below, moment)).alias("ended_at"),
-        F.min("balance").alias("lowest_balance"),
-        F.sum(F.when(is_below, F.col("entry_count"))).alias("entry_count"),
+
+    def episodes(instants: DataFrame, accounts: Groups) -> DataFrame:
+        balances = accounts.accumulate(instants, [moment], balance=running_sum("net_change"))
+        # What remains are the instants inside a stretch and those that end one.
+        involved = balances.where(is_below | was_below)
+        labelled = accounts.accumulate(involved, [moment], started_at=running_max(F.when(~was_below, moment)))
+        return labelled.groupBy("account_id", "started_at").agg(
+            F.max(F.when(~is_below, moment)).alias("ended_at"),
+            F.min("balance").alias("lowest_balance"),
+            F.sum(F.when(is_below, F.col("entry_count"))).alias("entry_count"),
+        )
+
+    changes = (
+        valid.where(moment.isNotNull())
+        .groupBy("account_id", moment)
+        .agg(total(balance_effect()).alias("net_change"), F.count("*").alias("entry_count"))
     )
+    return per_group(changes, ["account_id"], episodes)
 
 
 def answer_requests(requests: DataFrame, valid: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.rules import first_match, is_blocked, is_non_positive, is_orphan
 from tallyhall.plans.firsts import first_rows, mark_first
+from tallyhall.plans.membership import KeySet
 from tallyhall.plans.running import accumulate, group_sum, running_count
+from tallyhall.plans.scratch import already_stored, stage
 from tallyhall.vocabulary import BLOCKED_IDS, CLEAN, DUP_TXN, EVENT_FACTS, MALFORMED, NEG_AMOUNT, ORPHANED_TXN
 
 LOAD_ORDER = ("loaded_at", "id")
@@ -64,7 +66,7 @@ def judge(
 
 
 def flag_each_rule(transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:
-    """Show for every row its rank among its copies, their number, and each rule apart."""
+    """Show for every row of a stored table its rank among its copies, their number, and each rule apart."""
     rows = transactions.select(
         *LOAD_ORDER,
         "transaction_id",
@@ -73,7 +75,11 @@ def flag_each_rule(transactions: DataFrame, blocked_ids: Collection[str] = BLOCK
         is_orphan().alias("is_orphan"),
     )
     ranked = accumulate(
-        rows, ["transaction_id"], precedence(), occurrence_rank=running_count(), occurrence_count=group_sum(F.lit(1))
+        already_stored(rows),
+        ["transaction_id"],
+        precedence(),
+        occurrence_rank=running_count(),
+        occurrence_count=group_sum(F.lit(1)),
     )
     is_duplicate = (F.col("occurrence_rank") > 1) | is_blocked(blocked_ids)
     is_valid = ~(is_duplicate | F.col("is_non_positive") | F.col("is_orphan"))
@@ -111,10 +117,14 @@ def repeated_ids(transactions: DataFrame) -> DataFrame:
 
 
 def quarantine(raw: DataFrame, silver: DataFrame) -> DataFrame:
-    """The raw rows that silver rejects, verbatim, with the reason and what to do about them."""
-    rejected = silver.where(~F.col("is_valid")).select("id", "transaction_id", "error_code")
+    """The raw rows that silver rejects, verbatim, with the reason and what to do about them.
+
+    Payloads are fetched after the ranking and only for rejected rows, so that ranking never shuffles them.
+    """
+    rejected = stage(silver.where(~F.col("is_valid")).select("id", "transaction_id", "error_code"))
+    payloads = KeySet(rejected, "id").select_from(raw)
     action = F.when(F.col("error_code") == ORPHANED_TXN, "QUARANTINE_AND_ALERT").otherwise("QUARANTINE")
-    return raw.join(rejected, "id").withColumns({"severity": F.lit("Critical"), "action": action})
+    return payloads.join(rejected, "id").withColumns({"severity": F.lit("Critical"), "action": action})
 
 
 def _is_malformed(transactions: DataFrame) -> Column:

@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.plans.scratch import stage
 from tallyhall.session import shuffle_width
 
 BROADCAST_SETTING = "spark.tallyhall.broadcastRows"
@@ -31,18 +30,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def broadcast_if_small(keys: DataFrame, size: int) -> DataFrame:
-    """Mark a narrow table for broadcast if its counted ``size`` allows; otherwise it is shuffled."""
-    settings = keys.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return keys
-    return F.broadcast(keys) if size <= int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS))) else keys
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most narrow rows that may be broadcast; none if the session has turned broadcasts off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def key_set(rows: DataFrame, *keys: str) -> DataFrame:
-    """The distinct ``keys`` of a batch, counted so that a few of them can filter history without shuffling it."""
-    distinct = stage(rows.select(*keys).distinct())
-    return broadcast_if_small(distinct, distinct.count())
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its counted size allows; otherwise it is shuffled."""
+    return F.broadcast(table) if row_count <= broadcast_limit(table.sparkSession) else table
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,30 +50,46 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     most crowded keys get a grid, which bounds the broadcast; all others join in a single tile.
     Both inputs are read twice and should be stored.
     """
-    width = shuffle_width(left.sparkSession)
+    spark = left.sparkSession
     right = right.dropna(subset=list(keys))
-    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    grids = (
+    crowds = _most_crowded(left, right, keys)
+    found = crowds.collect()
+    if not found:
+        return left.join(right, list(keys), how)
+    grids = F.broadcast(spark.createDataFrame(found, crowds.schema))
+
+    def tiles_for(side_count: str) -> Column:
+        return F.least(F.greatest(F.ceil(F.col(side_count) / TILE_SIDE), F.lit(1)), F.lit(shuffle_width(spark)))
+
+    def one_tile(side: DataFrame, side_count: str) -> Column:
+        return F.pmod(F.xxhash64(*side.columns), tiles_for(side_count))
+
+    def every_tile(side_count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), tiles_for(side_count) - 1))
+
+    left_tiles = (
+        lookup(left, grids, keys, match_nulls=True)
+        .withColumn("_row", one_tile(left, "_lefts"))
+        .withColumn("_column", every_tile("_rights"))
+    )
+    right_tiles = lookup(right, grids, keys).select(
+        *right.columns,
+        every_tile("_lefts").alias("_row"),
+        one_tile(right, "_rights").alias("_column"),
+        F.lit(True).alias("_met"),
+    )
+    pairs = left_tiles.join(right_tiles, [*keys, "_row", "_column"], how)
+    # A left row that finds one of its tiles empty is unmatched only if its key has no right rows at all.
+    whole = pairs.where(F.col("_met").isNotNull() | (F.coalesce("_rights", F.lit(0)) == 0))
+    return whole.drop("_row", "_column", "_lefts", "_rights", "_met")
+
+
+def _most_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    return (
         sides.groupBy(*keys)
-        .agg(F.count_if("_left").alias("_rows"), F.count_if(~F.col("_left")).alias("_columns"))
-        .where(F.greatest("_rows", "_columns") > TILE_SIDE)
-        .orderBy(F.desc(F.col("_rows") + F.col("_columns")), *keys)
+        .agg(F.count_if("_is_left").alias("_lefts"), F.count_if(~F.col("_is_left")).alias("_rights"))
+        .where(F.greatest("_lefts", "_rights") > TILE_SIDE)
+        .orderBy(F.desc(F.col("_lefts") + F.col("_rights")))
         .limit(MOST_CROWDED_KEYS)
     )
-
-    def tiled(side: DataFrame, fixed: str, spanned: str) -> DataFrame:
-        fixed_count, spanned_count = (
-            F.least(F.greatest(F.ceil(F.col(f"{axis}s") / TILE_SIDE), F.lit(1)), F.lit(width))
-            for axis in (fixed, spanned)
-        )
-        return (
-            lookup(side, F.broadcast(grids), keys, match_nulls=True)
-            .withColumn(fixed, F.pmod(F.xxhash64(*side.columns), fixed_count))
-            .withColumn(spanned, F.explode(F.sequence(F.lit(0), spanned_count - 1)))
-        )
-
-    right_tiles = tiled(right, "_column", "_row").drop("_rows", "_columns").withColumn("_met", F.lit(True))
-    pairs = tiled(left, "_row", "_column").join(right_tiles, [*keys, "_row", "_column"], how)
-    # A left row that finds one of its tiles empty is unmatched only if its key has no right rows at all.
-    whole = pairs.where(F.col("_met").isNotNull() | (F.coalesce("_columns", F.lit(0)) == 0))
-    return whole.drop("_row", "_column", "_rows", "_columns", "_met")

@@ -3,12 +3,13 @@
 A window sorts each group in one task, and adaptive execution cannot split it. `accumulate` keeps
 the plain window for ordinary groups. Hot groups are cut into consecutive slices by range
 partitioning; each slice is summed on its own and then corrected by what the slices before it carry.
+Which groups count as hot changes the plan but never the result.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.plans.joins import lookup
@@ -19,6 +20,8 @@ HOT_GROUP_SETTING = "spark.tallyhall.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 25_000
 SAMPLED_ROWS_PER_HOT_GROUP = 100
 
+Order = Sequence[Column | str]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -30,10 +33,6 @@ class Measure:
     frame_end: int
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
-
-
 def running_sum(value: Column | str) -> Measure:
     """The sum up to and including the row; null while all values are null."""
     return Measure(value, F.sum, _add, Window.currentRow)
@@ -64,63 +63,93 @@ def group_sum(value: Column | str) -> Measure:
     return Measure(value, F.sum, _add, Window.unboundedFollowing)
 
 
-def accumulate(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
-    """Add one column per measure, taken in ``order`` within the groups of ``keys``.
+@dataclass(frozen=True)
+class Groups:
+    """Groups that each fit in a task. Any number of steps on them share one shuffle."""
 
-    Without keys, all rows form one group. ``order`` should tell a group's rows apart, because rows
-    that tie stay in one slice. Which groups count as hot changes the plan but never the result.
-    """
-    if not keys:
-        return _over_slices(rows, keys, order, measures)
-    rows = materialize(rows).withColumn("_group", F.xxhash64(*keys))
-    hot_groups = _hot_groups(rows)
-    if not hot_groups:
-        return _over_window(rows.drop("_group"), keys, order, measures)
-    is_hot = F.expr(f"_group IN ({', '.join(f'{group}L' for group in hot_groups)})")
-    ordinary = _over_window(rows.where(~is_hot).drop("_group"), keys, order, measures)
-    return ordinary.unionByName(_over_slices(rows.where(is_hot).drop("_group"), keys, order, measures))
-
-
-def _hot_groups(rows: DataFrame) -> list[int]:
+    keys: Sequence[str]
+
+    def accumulate(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
+        """Add one column per measure, taken in ``order`` within each group."""
+        window = Window.partitionBy(*self.keys).orderBy(*order)
+
+        def taken(measure: Measure) -> Column:
+            frame = window.rowsBetween(Window.unboundedPreceding, measure.frame_end)
+            return measure.aggregate(measure.value).over(frame)
+
+        return rows.withColumns({name: taken(measure) for name, measure in measures.items()})
+
+    def attach(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
+        """Add an aggregate of each row's whole group."""
+        return rows.withColumn(name, aggregate.over(Window.partitionBy(*self.keys)))
+
+
+class HotGroups(Groups):
+    """Groups of any size, but no more of them than shuffle partitions, which bounds what is broadcast."""
+
+    def accumulate(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
+        """See `Groups.accumulate`. Rows that tie in ``order`` stay in one slice."""
+        width = shuffle_width(rows.sparkSession)
+        piece = ["_slice", *self.keys]
+        # Range bounds are sampled anew in every plan, so the slices are stored before they are read twice.
+        ranges = rows.repartitionByRange(width, *self.keys, *order)
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+
+        subtotals = sliced.groupBy(*piece).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
+        carried = {
+            f"_carried_{name}": replace(m, value=name, frame_end=-1 if m.frame_end <= 0 else m.frame_end)
+            for name, m in measures.items()
+        }
+        # Ranges do not overlap, so there are fewer pieces than slices and groups together: at most 2 * width.
+        carries = Groups(self.keys).accumulate(subtotals.coalesce(1), ["_slice"], **carried).select(*piece, *carried)
+
+        local = Groups(piece).accumulate(sliced.repartitionById(width, "_slice"), order, **measures)
+        merged = {name: m.merge(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()}
+        return lookup(local, F.broadcast(carries), piece, match_nulls=True).withColumns(merged).drop("_slice", *carried)
+
+    def attach(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
+        """See `Groups.attach`."""
+        rows = materialize(rows)
+        values = rows.groupBy(*self.keys).agg(aggregate.alias(name))
+        return lookup(rows, F.broadcast(values), self.keys, match_nulls=True)
+
+
+def accumulate(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
+    """Add one column per measure, taken within the groups of ``keys`` in an ``order`` that tells rows apart."""
+    return per_group(rows, keys, lambda part, groups: groups.accumulate(part, order, **measures))
+
+
+def per_group(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+    """Apply ``steps`` to the ordinary and to the hot groups of ``keys``, each with the plan that suits them."""
+    rows = materialize(rows)
+    hot_hashes = _hot_hashes(rows, keys)
+    if not hot_hashes:
+        return steps(rows, Groups(keys))
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    return steps(rows.where(~is_hot), Groups(keys)).unionByName(steps(rows.where(is_hot), HotGroups(keys)))
+
+
+def single_group(spark: SparkSession, row_count: int | None = None) -> Groups:
+    """All rows as one group, which is hot unless they have been counted and are few."""
+    return Groups([]) if row_count is not None and row_count < _hot_size(spark) else HotGroups([])
+
+
+def _hot_size(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the large groups, judged by a sample.
 
     One group per shuffle partition is enough: any further group is smaller than an average partition.
     """
     spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    rate = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / hot_rows)
-    sizes = rows.sample(rate, seed=0).groupBy("_group").count().where(F.col("count") >= rate * hot_rows)
-    return [row["_group"] for row in sizes.orderBy(F.desc("count")).limit(shuffle_width(spark)).collect()]
-
-
-def _over_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns(
-        {
-            name: measure.aggregate(measure.value).over(window.rowsBetween(Window.unboundedPreceding, measure.frame_end))
-            for name, measure in measures.items()
-        }
-    )
-
-
-def _over_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
-) -> DataFrame:
-    width = shuffle_width(rows.sparkSession)
-    piece = ["_slice", *keys]
-    # Range bounds are sampled anew in every plan, so the slices are stored before they are read twice.
-    sliced = materialize(rows.repartitionByRange(width, *keys, *order).withColumn("_slice", F.spark_partition_id()))
-
-    subtotals = sliced.groupBy(*piece).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
-    carried = {
-        f"_carried_{name}": Measure(name, m.aggregate, m.merge, -1 if m.frame_end <= 0 else m.frame_end)
-        for name, m in measures.items()
-    }
-    # Ranges do not overlap, so there are fewer pieces than slices and groups together: at most 2 * width.
-    carries = _over_window(subtotals.coalesce(1), keys, ["_slice"], carried).select(*piece, *carried)
-
-    local = _over_window(sliced.repartitionById(width, "_slice"), piece, order, measures)
-    merged = {name: m.merge(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()}
-    return lookup(local, F.broadcast(carries), piece, match_nulls=True).withColumns(merged).drop("_slice", *carried)
+    hot_size = _hot_size(spark)
+    rate = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / hot_size)
+    sizes = rows.sample(rate, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    largest = sizes.where(F.col("count") >= rate * hot_size).orderBy(F.desc("count")).limit(shuffle_width(spark))
+    return [group["hash"] for group in largest.collect()]
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)

@@ -11,20 +11,7 @@ from tallyhall.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_materialized: WeakSet[DataFrame] = WeakSet()
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    current = context.getCheckpointDir()
-    if named and not (current and current.startswith(str(Location(spark, named)))):
-        context.setCheckpointDir(named)
-    elif not current:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhall-"))
-    return context.getCheckpointDir()
+_stored: WeakSet[DataFrame] = WeakSet()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,15 +19,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a plan that reads them more than once. Rows that this returned are not stored again."""
-    if rows not in _materialized:
-        _shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
-        _materialized.add(rows)
+def already_stored(rows: DataFrame) -> DataFrame:
+    """Declare that ``rows`` are a plain scan, which is as cheap to repeat as a copy would be to read."""
+    _stored.add(rows)
     return rows
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, for a plan that reads them several times, unless they are stored already."""
+    if rows in _stored:
+        return rows
+    _shared_folder(rows.sparkSession)
+    return already_stored(rows.checkpoint())
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table and read them back.
 
@@ -50,4 +42,18 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return already_stored(spark.read.schema(rows.schema).parquet(folder))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a session in one process may fall back on a local one."""
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    current = context.getCheckpointDir()
+    if named and not (current and current.startswith(f"{Location(spark, named)}/")):
+        context.setCheckpointDir(named)
+    elif not current:
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhall-"))
+    return context.getCheckpointDir()

@@ -9,14 +9,14 @@ readable. A warehouse takes one writer at a time.
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhall.plans.joins import broadcast_if_small, lookup
+from tallyhall.plans.membership import KeySet
 from tallyhall.sources.files import Location
 
 # What a row passed to `Commit.merge` does to the stored row with the same key.
@@ -24,114 +24,116 @@ INSERT = "insert"
 UPDATE = "update"
 DELETE = "delete"
 
-MERGES_BEFORE_COMPACTION = 100
+FOLDERS_BEFORE_COMPACTION = 200
 
 
 class Version:
-    """The tables of a warehouse as one commit left them."""
+    """The tables of a warehouse, and how far each job had come, as one commit left them."""
 
-    def __init__(self, spark: SparkSession, number: int, manifest: dict):
+    def __init__(self, spark: SparkSession, number: int, tables: dict[str, dict], marks: dict[str, int]):
         self.spark = spark
         self.number = number
-        self.manifest = manifest
+        self.tables = tables
+        self.marks = marks
 
     def has(self, table: str) -> bool:
         """Whether the table has been written."""
-        return table in self.manifest["tables"]
+        return table in self.tables
 
     def has_applied(self, job: str, batch: int) -> bool:
-        """Whether ``job`` has committed this batch or a later one."""
-        return job in self.manifest["batches"] and batch <= self.manifest["batches"][job]
+        """Whether the mark of ``job`` has reached this batch."""
+        return job in self.marks and batch <= self.marks[job]
 
-    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those that equal a row of ``matching`` in its columns, null equalling null."""
+    def read(self, table: str, matching: KeySet | None = None) -> DataFrame:
+        """The table's rows, or only those with one of the ``matching`` keys."""
         if not self.has(table):
             raise KeyError(f"The warehouse has no table {table!r} in version {self.number}.")
-        entry = self.manifest["tables"][table]
+        entry = self.tables[table]
         schema = StructType.fromJson(entry["schema"])
-        rows = self._scan(schema, [part["folder"] for part in entry["parts"]])
+        rows = self._scan(schema, entry["folders"])
         if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi", match_nulls=True)
-        revising = [part for part in entry["parts"] if part["revisions"]]
-        if revising:
-            revisions = self._scan(schema, [part["folder"] for part in revising]).where(F.col("_change") != INSERT)
-            revisions = broadcast_if_small(revisions, sum(part["revisions"] for part in revising))
-            same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in entry["key"]]
-            is_later = F.coalesce("old._version", F.lit(0)) < F.col("new._version")
-            kept = rows.where(~F.col("_change").eqNullSafe(DELETE))
-            rows = kept.alias("old").join(revisions.alias("new"), [*same_key, is_later], "left_anti")
-        return rows.select(*schema.names)
+            rows = matching.select_from(rows)
+        if entry["revisions"]:
+            revisions = self._scan(schema, entry["revisions"])
+            same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in entry["key"])
+            is_superseded = F.expr(f"{same_key} AND coalesce(old._version, 0) < new._version")
+            rows = rows.alias("old").join(revisions.alias("new"), is_superseded, "left_anti")
+        return rows.drop("_version")
+
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(table)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        stored = StructType(list(schema.fields)).add("_change", "string").add("_version", "integer")
-        if not folders:
-            return self.spark.createDataFrame([], stored).limit(0)
+        stored = StructType(list(schema)).add("_version", "integer")
         return self.spark.read.schema(stored).option("recursiveFileLookup", True).parquet(*folders)
 
 
 class Commit(Version):
-    """A version in the making, which reads its own writes. A table takes one write per commit."""
+    """A version in the making, which reads its own writes. Different tables may be written side by side."""
 
     def __init__(self, base: Version, root: Location):
-        super().__init__(base.spark, base.number + 1, copy.deepcopy(base.manifest))
-        self._root = root
+        super().__init__(base.spark, base.number + 1, copy.deepcopy(base.tables), dict(base.marks))
+        self._root = str(root)
 
-    def create(self, table: str, schema: str, from_path: str | None = None) -> None:
+    def create(self, table: str, schema: StructType | str, from_path: str | None = None) -> None:
         """Create a table unless it exists: empty, or from Parquet files that stay where they are."""
-        parts = [{"folder": str(Location(self.spark, from_path)), "revisions": 0}] if from_path else []
-        self.manifest["tables"].setdefault(table, {"schema": StructType.fromDDL(schema).jsonValue(), "parts": parts})
+        if not self.has(table):
+            entry = self._entry(table, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+            entry["folders"] = [str(Location(self.spark, from_path))] if from_path else []
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
-        self.manifest["tables"].pop(table, None)
-        return self.append(table, rows)
+        self.tables.pop(table, None)
+        self.append(table, rows)
+        return self.read(table)
 
     def append(
-        self, table: str, rows: DataFrame, subfolders: dict[str, Column] | None = None, rows_per_file: int = 0
-    ) -> DataFrame:
-        """Add ``rows``, optionally in subfolders named by expressions, and return them as stored."""
-        subfolders = subfolders or {}
-        folder = self._new_folder(table)
-        self._add_part(table, rows.schema, folder)
-        stamped = rows.withColumns({"_version": F.lit(self.number), **subfolders})
-        stamped.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*subfolders).parquet(folder)
-        return self._scan(rows.schema, [folder]).select(*rows.columns)
-
-    def merge(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert, update or delete by ``key``, as each row's ``change`` column says, and return the rows as stored.
-
-        Only the changes are written; reading hides the rows that they supersede.
+        self, table: str, rows: DataFrame, subfolders: Mapping[str, Column] | None = None, rows_per_file: int = 0
+    ) -> None:
+        """Add ``rows`` to a table that is never merged into, optionally in subfolders named by expressions."""
+        subfolders = dict(subfolders or {})
+        entry, folder = self._entry(table, rows.schema), self._new_folder(table)
+        writer = rows.withColumns(subfolders).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy(*subfolders).parquet(folder)
+        entry["folders"].append(folder)
+
+    def merge(self, table: str, rows: DataFrame, key: Sequence[str], sorted_by: Sequence[str] = ()) -> DataFrame:
+        """Insert, update or delete by ``key``, as each row's ``change`` says, and return the rows as stored.
+
+        Only the changes are written; reading hides the rows that they supersede. Scans can skip data by
+        the ``sorted_by`` columns. A table takes one merge per commit.
         """
-        if self.has(table) and len(self.manifest["tables"][table]["parts"]) >= MERGES_BEFORE_COMPACTION:
-            self._compact(table)
         schema = rows.drop("change").schema
-        folder = self._new_folder(table)
-        rows.withColumnRenamed("change", "_change").withColumn("_version", F.lit(self.number)).write.parquet(folder)
-        stored = self._scan(schema, [folder]).select(*schema.names, F.col("_change").alias("change"))
-        self._add_part(table, schema, folder, stored.where(F.col("change") != INSERT).count() if self.has(table) else 0)
-        self.manifest["tables"][table]["key"] = list(key)
-        return stored
-
-    def record_batch(self, job: str, batch: int) -> None:
-        """Note that this commit applies a batch of ``job``, so that a retry can skip it."""
-        self.manifest["batches"][job] = batch
-
-    def _compact(self, table: str) -> None:
-        rows = self.read(table)
-        folder = self._new_folder(table)
-        rows.write.parquet(folder)
-        del self.manifest["tables"][table]
-        self._add_part(table, rows.schema, folder)
+        if len(self._entry(table, schema)["folders"]) >= FOLDERS_BEFORE_COMPACTION:
+            self.compact(table)
+        entry, folder = self._entry(table, schema), self._new_folder(table)
+        stamped = rows.withColumn("_version", F.lit(self.number)).sortWithinPartitions("change", *sorted_by)
+        stamped.write.partitionBy("change").parquet(folder)
+
+        def written(*changes: str) -> list[str]:
+            subfolders = [f"{folder}/change={change}" for change in changes]
+            return [subfolder for subfolder in subfolders if Location(self.spark, subfolder).exists()]
+
+        entry["key"] = list(key)
+        entry["folders"] += written(INSERT, UPDATE)
+        entry["revisions"] += written(UPDATE, DELETE)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def compact(self, table: str) -> None:
+        """Write a table anew, in one folder and without superseded rows, so that reading it is a plain scan."""
+        self.replace(table, self.read(table))
 
     def _new_folder(self, table: str) -> str:
         return f"{self._root}/{table}/v{self.number}-{uuid.uuid4().hex[:12]}"
 
-    def _add_part(self, table: str, schema: StructType, folder: str, revisions: int = 0) -> None:
-        entry = self.manifest["tables"].setdefault(table, {"schema": schema.jsonValue(), "parts": []})
+    def _entry(self, table: str, schema: StructType) -> dict:
+        entry = self.tables.setdefault(table, {"schema": schema.jsonValue(), "folders": [], "revisions": []})
         stored = StructType.fromJson(entry["schema"])
-        if {f.name: f.dataType for f in stored} != {f.name: f.dataType for f in schema}:
+        if stored.simpleString() != schema.simpleString():
             raise ValueError(f"Table {table!r} holds {stored.simpleString()}, not {schema.simpleString()}.")
-        entry["parts"].append({"folder": folder, "revisions": revisions})
+        return entry
 
 
 class Warehouse:
@@ -144,8 +146,8 @@ class Warehouse:
     def version(self, number: int | None = None) -> Version:
         """The latest version, or an earlier one by its number. Version 0 is empty."""
         number = self._latest_number() if number is None else number
-        manifest = json.loads(self._manifest(number).read_text()) if number else {"tables": {}, "batches": {}}
-        return Version(self.spark, number, manifest)
+        manifest = json.loads(self._manifest(number).read_text()) if number else {"tables": {}, "marks": {}}
+        return Version(self.spark, number, manifest["tables"], manifest["marks"])
 
     def read(self, table: str) -> DataFrame:
         """A table as of the latest version."""
@@ -153,12 +155,12 @@ class Warehouse:
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
-        """Gather writes, which all become visible when the block ends without an error."""
+        """Gather writes and marks, which all become visible when the block ends without an error."""
         base = self.version()
         pending = Commit(base, self.root)
         yield pending
-        if pending.manifest != base.manifest:
-            self._manifest(pending.number).create_with(json.dumps(pending.manifest))
+        if (pending.tables, pending.marks) != (base.tables, base.marks):
+            self._manifest(pending.number).create_with(json.dumps({"tables": pending.tables, "marks": pending.marks}))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return it as stored."""
@@ -169,7 +171,7 @@ class Warehouse:
         return self.root / f"_versions/{number:010d}.json"
 
     def _latest_number(self) -> int:
-        """Manifests are numbered without gaps, so a search needs few probes where a listing grows with every batch."""
+        """Manifests are numbered without gaps, so a few probes find the last where a listing would keep growing."""
         number, step = 0, 1
         while step:
             if self._manifest(number + step).exists():
