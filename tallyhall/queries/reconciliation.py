@@ -66,7 +66,7 @@ GROUP BY scope, day
 
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, value and difference of reconciled transfers per day and audit status."""
-    return reconciliation.summarize_reconciliation(reconciliation.reconcile_transfers(valid_raw(spark, data_dir)))
+    return reconciliation.summarize_reconciliation(reconciliation.legs_of(valid_raw(spark, data_dir)))
 
 
 RECONCILIATION_SUMMARY_SQL = f"""

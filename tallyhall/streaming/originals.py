@@ -14,7 +14,7 @@ from tallyhall.functions.money import total
 from tallyhall.functions.rules import is_blocked, is_orphan
 from tallyhall.functions.times import hour_of
 from tallyhall.plans.firsts import first_rows
-from tallyhall.plans.joins import key_set
+from tallyhall.plans.membership import KeySet
 from tallyhall.plans.running import accumulate, group_sum, running_min, running_sum
 from tallyhall.plans.scratch import materialize
 from tallyhall.sources.topic import ARRIVAL_ORDER, MESSAGE_ID
@@ -38,7 +38,7 @@ def new_originals(commit: Commit, job: str, events: DataFrame) -> DataFrame:
     table = f"{job}_seen_ids"
     originals = materialize(first_rows(events, ["transaction_id"], ARRIVAL_ORDER))
     if commit.has(table):
-        seen = commit.read(table, matching=key_set(originals, "transaction_id"))
+        seen = commit.read(table, matching=KeySet(originals, "transaction_id"))
         originals = materialize(originals.join(seen, "transaction_id", "left_anti"))
     commit.append(table, originals.select("transaction_id"))
     return originals
@@ -88,7 +88,7 @@ def start_replay_alerts(
         if commit.has(REPLAY_ORIGINALS):
             # A stored original leads its id's new messages and stands for all the copies so far.
             copies = materialize(copies)
-            stored = commit.read(REPLAY_ORIGINALS, matching=key_set(copies, "transaction_id"))
+            stored = commit.read(REPLAY_ORIGINALS, matching=KeySet(copies, "transaction_id"))
             copies = copies.unionByName(stored, allowMissingColumns=True)
         order = [is_message, *ARRIVAL_ORDER]
         numbered = materialize(

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.functions.money import TOTAL, balance_effect, total
 from tallyhall.jobs.incremental import merge_verdicts
-from tallyhall.plans.joins import key_set, lookup
+from tallyhall.plans.joins import lookup
+from tallyhall.plans.membership import KeySet
 from tallyhall.sources.topic import ARRIVAL_ORDER, MESSAGE_ID
 from tallyhall.sources.warehouse import DELETE, INSERT, UPDATE, Commit, Warehouse
 from tallyhall.streaming.runner import parse_messages, start_committing
@@ -61,10 +62,10 @@ def _move_balances(commit: Commit, movements: DataFrame) -> None:
         F.lit(False).alias("is_stored"),
     )
     if commit.has(BALANCES):
-        losers = key_set(movements.where(weight < 0), "account_id")
-        stored = commit.read(BALANCES, matching=key_set(movements, "account_id"))
+        losers = movements.where(weight < 0).select("account_id")
+        stored = commit.read(BALANCES, matching=KeySet(movements, "account_id"))
         still_latest = lookup(stored.select("account_id", "last_event_at"), losers, ["account_id"], "left_anti")
-        kept = commit.read(BALANCE_VERDICTS, matching=losers).where("is_valid").select("account_id", last_event_at)
+        kept = commit.read(BALANCE_VERDICTS, matching=KeySet(losers, "account_id")).where("is_valid").select("account_id", last_event_at)
         sums = stored.drop("last_event_at").withColumn("is_stored", F.lit(True))
         for part in (sums, still_latest, kept):
             parts = parts.unionByName(part, allowMissingColumns=True)
