@@ -30,10 +30,15 @@ from tallyhall.vocabulary import (
 REQUIRED_FIELDS = ("transaction_id", "account_id", "customer_id", "amount", "direction", "transaction_at")
 
 
+def lacks_field() -> Column:
+    """One of the required fields is null."""
+    return F.greatest(*[F.col(name).isNull() for name in REQUIRED_FIELDS])
+
+
 def missing_fields(silver: DataFrame) -> DataFrame:
     """One row per null in a required field, with the validity of the row that has it."""
     return (
-        silver.where(_lacks_field())
+        silver.where(lacks_field())
         .select("id", "transaction_id", F.explode(_null_field_names()).alias("field_name"), "is_valid")
         .where(F.col("field_name").isNotNull())
     )
@@ -133,7 +138,7 @@ def all_violations(
         DUP_TXN: F.col("error_code") == DUP_TXN,
         NEG_AMOUNT: is_non_positive(),
         ORPHANED_TXN: is_orphan(),
-        "MISSING_FIELD": _lacks_field(),
+        "MISSING_FIELD": lacks_field(),
         "TYPE_DIRECTION": _type_direction_finding().isNotNull(),
         "LOADED_EARLY": _is_loaded_early(),
         "ACCOUNT_REFERENCE": F.col("is_unregistered"),
@@ -155,10 +160,6 @@ def _null_field_names() -> Column:
     return F.array(*[F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS])
 
 
-def _lacks_field() -> Column:
-    return F.greatest(*[F.col(name).isNull() for name in REQUIRED_FIELDS])
-
-
 def _type_direction_finding() -> Column:
     return first_match(
         ("UNKNOWN_TYPE", ~holds(is_type(*TRANSACTION_TYPES))),

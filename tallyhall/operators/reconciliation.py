@@ -8,6 +8,7 @@ from tallyhall.functions.rules import first_match, holds, is_credit, is_debit, i
 from tallyhall.functions.times import day_of
 from tallyhall.plans.joins import pair_join
 from tallyhall.plans.running import accumulate, group_sum, running_max, running_sum
+from tallyhall.plans.scratch import materialize
 from tallyhall.vocabulary import (
     BALANCED,
     CREDIT,
@@ -33,8 +34,9 @@ def match_legs(legs: DataFrame) -> DataFrame:
     """Pair each transfer debit with every credit of its transfer id, keeping the row ids of both.
 
     A debit without a credit gets a row of its own. A credit without a debit gets none; see
-    `transfer_integrity` for those. The `legs_of` are read several times and should be stored.
+    `transfer_integrity` for those.
     """
+    legs = materialize(legs)
 
     def side(name: str, party: str) -> list[Column]:
         return [
@@ -191,21 +193,24 @@ def break_causes(silver: DataFrame) -> DataFrame:
     )
 
 
-def daily_control_totals(silver: DataFrame) -> DataFrame:
-    """Debits against credits per day, for all movements and for transfers alone.
+def daily_control_totals(transactions: DataFrame, valid: DataFrame) -> DataFrame:
+    """Debits against credits per day, for all movements and for transfers alone, and the number of rejected rows.
 
     Top-ups and purchases have one leg inside the system, so only the transfers can be expected to pass.
+    Rejected rows are counted as all ``transactions`` less the ``valid`` ones, which spares ranking them.
     """
-    is_valid = F.col("is_valid")
-    parts = silver.groupBy(day_of().alias("recon_date"), holds(is_type(TRANSFER)).alias("is_transfer")).agg(
-        total(where=is_valid & is_debit()).alias("debit"),
-        total(where=is_valid & is_credit()).alias("credit"),
-        F.count_if(~is_valid).alias("invalid"),
+    cell = day_of().alias("recon_date"), holds(is_type(TRANSFER)).alias("is_transfer")
+    arrived = transactions.groupBy(*cell).agg(F.count("*").alias("invalid"))
+    accepted = valid.groupBy(*cell).agg(
+        (-F.count("*")).alias("invalid"),
+        total(where=is_debit()).alias("debit"),
+        total(where=is_credit()).alias("credit"),
     )
     scopes = F.when(F.col("is_transfer"), F.lit(["all", "transfers"])).otherwise(F.lit(["all"]))
     difference = total("credit") - total("debit")
     return (
-        parts.withColumn("scope", F.explode(scopes))
+        accepted.unionByName(arrived, allowMissingColumns=True)
+        .withColumn("scope", F.explode(scopes))
         .groupBy("scope", "recon_date")
         .agg(
             total("debit").alias("total_debit"),

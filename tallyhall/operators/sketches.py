@@ -73,8 +73,8 @@ def heavy_values(rows: DataFrame, fields: Sequence[str] = KEY_FIELDS, share: flo
     return (
         rows.groupBy(F.spark_partition_id() % SKETCH_MERGERS)
         .agg(F.count("*").alias("rows"), *per_field("approx_top_k_accumulate", tracked))
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("rows"), *per_field("approx_top_k_combine", tracked))
-        .where(F.col("rows") > 0)
         .select("rows", *per_field("approx_top_k_estimate", reported))
         .select("rows", F.inline(F.array(*leaders)))
         .select("rows", "field_name", F.inline("leaders"))

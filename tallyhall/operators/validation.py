@@ -11,7 +11,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.rules import first_match, is_blocked, is_non_positive, is_orphan
+from tallyhall.functions.rules import first_match, holds, is_blocked, is_non_positive, is_orphan
 from tallyhall.plans.firsts import first_rows, mark_first
 from tallyhall.plans.membership import KeySet
 from tallyhall.plans.running import accumulate, group_sum, running_count
@@ -41,28 +41,22 @@ def keep_valid(
     transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS, arrival: Sequence[str] = LOAD_ORDER
 ) -> DataFrame:
     """The valid rows alone. This takes one shuffle where `judge` takes two."""
-    contenders = transactions.where(~is_blocked(blocked_ids) & ~_is_malformed(transactions))
-    return first_rows(contenders, ["transaction_id"], precedence(arrival)).where(is_sound())
+    return _first_copies(transactions, blocked_ids, arrival).where(is_sound())
 
 
 def judge(
     transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS, arrival: Sequence[str] = LOAD_ORDER
 ) -> DataFrame:
     """Keep every row and add ``error_code``, the first rule that it breaks, and ``is_valid``."""
-    rows = transactions.withColumn("_malformed", _is_malformed(transactions))
-    error_code = first_match(
-        (MALFORMED, F.col("_malformed")),
-        (DUP_TXN, ~F.col("is_first") | is_blocked(blocked_ids)),
-        (NEG_AMOUNT, is_non_positive()),
-        (ORPHANED_TXN, is_orphan()),
-        otherwise=CLEAN,
-    )
-    return (
-        mark_first(rows, ["transaction_id", "_malformed"], precedence(arrival), arrival)
-        .withColumn("error_code", error_code)
-        .withColumn("is_valid", F.col("error_code") == CLEAN)
-        .drop("_malformed", "is_first")
-    )
+    copies = [column for column in ("transaction_id", "is_malformed") if column in transactions.columns]
+    return _with_verdict(mark_first(transactions, copies, precedence(arrival), arrival), blocked_ids)
+
+
+def judge_some(transactions: DataFrame, wanted: Column, blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:
+    """`judge` for the ``wanted`` part of a stored table. Of the other rows, only what ranks them is shuffled."""
+    firsts = _first_copies(transactions.withColumn("_wanted", wanted), blocked_ids, LOAD_ORDER).where("_wanted")
+    marked = transactions.where(wanted).join(firsts.select("id", F.col("_wanted").alias("is_first")), "id", "left")
+    return _with_verdict(marked, blocked_ids)
 
 
 def flag_each_rule(transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:
@@ -127,6 +121,23 @@ def quarantine(raw: DataFrame, silver: DataFrame) -> DataFrame:
     return payloads.join(rejected, "id").withColumns({"severity": F.lit("Critical"), "action": action})
 
 
+def _first_copies(transactions: DataFrame, blocked_ids: Collection[str], arrival: Sequence[str]) -> DataFrame:
+    contenders = transactions.where(~is_blocked(blocked_ids) & ~_is_malformed(transactions))
+    return first_rows(contenders, ["transaction_id"], precedence(arrival))
+
+
+def _with_verdict(marked: DataFrame, blocked_ids: Collection[str]) -> DataFrame:
+    error_code = first_match(
+        (MALFORMED, _is_malformed(marked)),
+        (DUP_TXN, ~holds(F.col("is_first")) | is_blocked(blocked_ids)),
+        (NEG_AMOUNT, is_non_positive()),
+        (ORPHANED_TXN, is_orphan()),
+        otherwise=CLEAN,
+    )
+    judged = marked.withColumn("error_code", error_code).drop("is_first")
+    return judged.withColumn("is_valid", F.col("error_code") == CLEAN)
+
+
 def _is_malformed(transactions: DataFrame) -> Column:
     """Rows that were typed from the start have no such column and cannot be malformed."""
     return F.col("is_malformed") if "is_malformed" in transactions.columns else F.lit(False)

@@ -9,7 +9,8 @@ from tallyhall.session import shuffle_width
 
 BROADCAST_SETTING = "spark.tallyhall.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
-TILE_SIDE = 1_000
+TILE_SETTING = "spark.tallyhall.tileRows"
+DEFAULT_TILE_ROWS = 1_000
 MOST_CROWDED_KEYS = 10_000
 
 
@@ -52,14 +53,15 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     """
     spark = left.sparkSession
     right = right.dropna(subset=list(keys))
-    crowds = _most_crowded(left, right, keys)
+    tile_side = int(spark.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
+    crowds = _most_crowded(left, right, keys, tile_side)
     found = crowds.collect()
     if not found:
         return left.join(right, list(keys), how)
     grids = F.broadcast(spark.createDataFrame(found, crowds.schema))
 
     def tiles_for(side_count: str) -> Column:
-        return F.least(F.greatest(F.ceil(F.col(side_count) / TILE_SIDE), F.lit(1)), F.lit(shuffle_width(spark)))
+        return F.least(F.greatest(F.ceil(F.col(side_count) / tile_side), F.lit(1)), F.lit(shuffle_width(spark)))
 
     def one_tile(side: DataFrame, side_count: str) -> Column:
         return F.pmod(F.xxhash64(*side.columns), tiles_for(side_count))
@@ -84,12 +86,12 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return whole.drop("_row", "_column", "_lefts", "_rights", "_met")
 
 
-def _most_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _most_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int) -> DataFrame:
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     return (
         sides.groupBy(*keys)
         .agg(F.count_if("_is_left").alias("_lefts"), F.count_if(~F.col("_is_left")).alias("_rights"))
-        .where(F.greatest("_lefts", "_rights") > TILE_SIDE)
+        .where(F.greatest("_lefts", "_rights") > tile_side)
         .orderBy(F.desc(F.col("_lefts") + F.col("_rights")))
         .limit(MOST_CROWDED_KEYS)
     )

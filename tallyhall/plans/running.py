@@ -95,17 +95,18 @@ class HotGroups(Groups):
         ranges = rows.repartitionByRange(width, *self.keys, *order)
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
+        # A running measure carries what the earlier slices hold. Any other is taken from all slices at once.
+        running = {name: m for name, m in measures.items() if m.frame_end <= Window.currentRow}
+        carried = {f"_before_{name}": replace(m, value=name, frame_end=-1) for name, m in running.items()}
+        whole = {name: replace(m, value=name) for name, m in measures.items() if name not in running}
         subtotals = sliced.groupBy(*piece).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
-        carried = {
-            f"_carried_{name}": replace(m, value=name, frame_end=-1 if m.frame_end <= 0 else m.frame_end)
-            for name, m in measures.items()
-        }
         # Ranges do not overlap, so there are fewer pieces than slices and groups together: at most 2 * width.
-        carries = Groups(self.keys).accumulate(subtotals.coalesce(1), ["_slice"], **carried).select(*piece, *carried)
+        carries = Groups(self.keys).accumulate(subtotals.coalesce(1), ["_slice"], **carried, **whole).drop(*running)
 
-        local = Groups(piece).accumulate(sliced.repartitionById(width, "_slice"), order, **measures)
-        merged = {name: m.merge(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()}
-        return lookup(local, F.broadcast(carries), piece, match_nulls=True).withColumns(merged).drop("_slice", *carried)
+        local = Groups(piece).accumulate(sliced.repartitionById(width, "_slice"), order, **running)
+        merged = {name: m.merge(F.col(name), F.col(f"_before_{name}")) for name, m in running.items()}
+        corrected = lookup(local, F.broadcast(carries), piece, match_nulls=True).withColumns(merged)
+        return corrected.drop("_slice", *carried)
 
     def attach(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
         """See `Groups.attach`."""

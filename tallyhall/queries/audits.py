@@ -42,7 +42,7 @@ FROM wallet_transactions GROUP BY transaction_id HAVING count(transaction_id) >
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null in a required field, and whether its row still reaches the ledger."""
-    return audits.missing_fields(validation.judge(history(spark, data_dir)))
+    return audits.missing_fields(validation.judge_some(history(spark, data_dir), audits.lacks_field()))
 
 
 CHECK_REQUIRED_FIELDS_SQL = f"WITH {HISTORY} " + " UNION ALL ".join(

@@ -10,7 +10,7 @@ from tallyhall.queries._inputs import RUN_TIME, history, landing_area, open_ware
 from tallyhall.queries._statements import parsed
 from tallyhall.sources.tables import read_table, table_path
 from tallyhall.sources.topic import stream_topic_table
-from tallyhall.streaming.landing import read_landed_lines, start_landing
+from tallyhall.streaming.landing import LINES_PER_FILE, read_landed_lines, start_landing
 
 _LINES = r"""
 lines AS (
@@ -22,13 +22,14 @@ _IS_TRANSACTION_FILE = "contains(file_name, 'wallet-transactions') AND ends_with
 
 
 def land_topic_messages(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, lines_per_file: int = 100_000
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, lines_per_file: int = LINES_PER_FILE
 ) -> DataFrame:
     """Land the topic as JSON lines in daily folders by arrival time, and read the lines back."""
-    root = open_warehouse(spark, warehouse_dir).root
+    warehouse = open_warehouse(spark, warehouse_dir)
+    landing_dir = str(warehouse.root / "landing")
     messages = stream_topic_table(spark, table_path(data_dir, "topic_messages"))
-    start_landing(messages, str(root / "landing"), str(root / "_streams/landing"), lines_per_file).awaitTermination()
-    return read_landed_lines(spark, str(root / "landing"))
+    start_landing(messages, landing_dir, warehouse.stream_checkpoint("landing"), lines_per_file).awaitTermination()
+    return read_landed_lines(spark, landing_dir)
 
 
 LAND_TOPIC_MESSAGES_SQL = r"""
@@ -99,7 +100,11 @@ FROM (
 
 
 def compact_landed_files(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, lines_per_file: int = 5_000_000
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    lines_per_file: int = loading.ARCHIVE_LINES_PER_FILE,
 ) -> DataFrame:
     """Pack the many small landed files into a few large ones per arrival day, and read the archive back."""
     warehouse = open_warehouse(spark, warehouse_dir)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhall.functions.rules import is_transfer_leg
 from tallyhall.operators import bank, reconciliation
-from tallyhall.operators.validation import judge
+from tallyhall.operators.validation import judge_some
 from tallyhall.queries._inputs import history, open_warehouse, valid_history, valid_raw
 from tallyhall.queries._statements import HISTORY
 from tallyhall.queries.layers import TRANSFER_RECONCILIATION_SQL
@@ -29,7 +30,7 @@ FROM valid WHERE transaction_type = 'TRANSFER' AND transfer_id IS NOT NULL GROUP
 
 def transfer_break_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each one-sided transfer: was its other leg rejected by validation, or did it never arrive?"""
-    return reconciliation.break_causes(judge(history(spark, data_dir)))
+    return reconciliation.break_causes(judge_some(history(spark, data_dir), is_transfer_leg()))
 
 
 TRANSFER_BREAK_CAUSES_SQL = f"""
@@ -48,7 +49,7 @@ FROM breaks b LEFT JOIN legs l ON l.transfer_id = b.transfer_id AND l.direction
 
 def daily_reconciliation(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Store the daily control record of debits, credits and rejected rows, for all movements and for transfers."""
-    totals = reconciliation.daily_control_totals(judge(history(spark, data_dir)))
+    totals = reconciliation.daily_control_totals(history(spark, data_dir), valid_history(spark, data_dir))
     return open_warehouse(spark, warehouse_dir).replace("reconciliation_results", totals)
 
 

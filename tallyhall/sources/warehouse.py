@@ -167,6 +167,10 @@ class Warehouse:
         with self.commit() as commit:
             return commit.replace(table, rows)
 
+    def stream_checkpoint(self, job: str) -> str:
+        """Where a stream that feeds this warehouse keeps its progress, so that the two are never parted."""
+        return str(self.root / f"_streams/{job}")
+
     def _manifest(self, number: int) -> Location:
         return self.root / f"_versions/{number:010d}.json"
 

@@ -41,3 +41,14 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     found, wanted = bag_of(result.toArrow()), bag_of(expected)
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a result, or some of their columns, sorted with nulls first."""
+    rows = (result.select(*columns) if columns else result).toArrow().to_pylist()
+    return sorted((tuple(row.values()) for row in rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_same_rows(result: DataFrame, expected: DataFrame) -> None:
+    """Fail unless the result has exactly the expected rows, in the expected columns."""
+    assert bag_of(result.select(*expected.columns).toArrow()) == bag_of(expected.toArrow())
