@@ -9,9 +9,9 @@ from tallyhall.functions.rules import first_match, holds, is_blank, is_credit, i
 from tallyhall.functions.times import micros_between
 from tallyhall.operators.reconciliation import transfer_integrity
 from tallyhall.operators.refunds import refund_links
-from tallyhall.operators.validation import judge, status_of
+from tallyhall.operators.validation import first_copies, is_sound, status_of
 from tallyhall.plans.joins import lookup
-from tallyhall.plans.scratch import materialize
+from tallyhall.plans.scratch import already_stored, materialize
 from tallyhall.vocabulary import (
     ADJUSTMENT,
     BALANCED,
@@ -29,6 +29,20 @@ from tallyhall.vocabulary import (
 
 REQUIRED_FIELDS = ("transaction_id", "account_id", "customer_id", "amount", "direction", "transaction_at")
 
+# The codes of strict validation, in the order in which they are listed.
+VIOLATIONS = (
+    DUP_TXN,
+    NEG_AMOUNT,
+    ORPHANED_TXN,
+    "MISSING_FIELD",
+    "TYPE_DIRECTION",
+    "LOADED_EARLY",
+    "ACCOUNT_REFERENCE",
+    "ADJUSTMENT_AUDIT",
+    "REFUND_LINK",
+    "TRANSFER_INTEGRITY",
+)
+
 
 def lacks_field() -> Column:
     """One of the required fields is null."""
@@ -125,32 +139,34 @@ def all_violations(
 
     Failures do not cascade: refunds and transfers are judged against the rows that may enter the ledger.
     """
-    without_texts = transactions.withColumn("is_undocumented", _is_undocumented()).drop("admin_id", "audit_reason")
-    rows = materialize(judge(without_texts, blocked_ids))
-    valid = rows.where("is_valid")
-    unregistered = register_findings(transactions, accounts, customers).select("id", F.lit(True).alias("is_unregistered"))
-    bad_refunds = refund_links(valid).where(F.col("refund_status") != "OK").select("id", F.lit(True).alias("is_unlinked"))
-    balanced = transfer_integrity(valid).where(F.col("integrity_status") == BALANCED).select("transfer_id")
-    bad_legs = lookup(valid.where(is_type(TRANSFER)), balanced, ["transfer_id"], "left_anti").select(
-        "id", F.lit(True).alias("is_unbalanced")
+    linked = ("transaction_type", "direction", "amount", "transaction_at", "reference_transaction_id", "transfer_id")
+    firsts = materialize(
+        first_copies(transactions, blocked_ids).select("id", "transaction_id", *linked, is_sound().alias("is_valid"))
     )
-    rules = {
-        DUP_TXN: F.col("error_code") == DUP_TXN,
+    valid = firsts.where("is_valid")
+    balanced = transfer_integrity(valid).where(F.col("integrity_status") == BALANCED).select("transfer_id")
+    row_rules = {
         NEG_AMOUNT: is_non_positive(),
         ORPHANED_TXN: is_orphan(),
         "MISSING_FIELD": lacks_field(),
         "TYPE_DIRECTION": _type_direction_finding().isNotNull(),
         "LOADED_EARLY": _is_loaded_early(),
-        "ACCOUNT_REFERENCE": F.col("is_unregistered"),
-        "ADJUSTMENT_AUDIT": F.col("is_undocumented"),
-        "REFUND_LINK": F.col("is_unlinked"),
-        "TRANSFER_INTEGRITY": F.col("is_unbalanced"),
+        "ADJUSTMENT_AUDIT": _is_undocumented(),
     }
-    violations = F.concat_ws(",", *[F.when(is_broken, code) for code, is_broken in rules.items()])
+    rows_by_mark = {
+        "is_first": firsts,
+        "ACCOUNT_REFERENCE": register_findings(transactions, accounts, customers),
+        "REFUND_LINK": refund_links(already_stored(valid)).where(F.col("refund_status") != "OK"),
+        "TRANSFER_INTEGRITY": lookup(valid.where(is_type(TRANSFER)), balanced, ["transfer_id"], "left_anti"),
+    }
+
+    # Each row is reduced to its flags before the joins, which all share one shuffle by id.
+    flags = transactions.select("id", "transaction_id", *[rule.alias(code) for code, rule in row_rules.items()])
+    for mark, rows in rows_by_mark.items():
+        flags = flags.join(rows.select("id", F.lit(True).alias(mark)), "id", "left")
+    violations = F.concat_ws(",", *[F.when(F.col(code), code) for code in VIOLATIONS])
     return (
-        rows.join(unregistered, "id", "left")
-        .join(bad_refunds, "id", "left")
-        .join(bad_legs, "id", "left")
+        flags.withColumn(DUP_TXN, F.isnull("is_first"))
         .select("id", "transaction_id", violations.alias("violations"))
         .withColumn("status", status_of(F.col("violations") == ""))
     )

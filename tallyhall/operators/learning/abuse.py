@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.money import total
 from tallyhall.functions.rules import first_match, is_credit, is_debit, is_type
 from tallyhall.functions.times import day_of, hour_of, instant
 from tallyhall.plans.firsts import first_rows
@@ -18,6 +17,7 @@ SMALL_PURCHASE = 10
 LARGE_TRANSFER = 200
 NIGHT_ENDS_AT = 6
 BURST_PURCHASES = 3
+PASS_THROUGH_SHARE = 0.9
 TRAINING_ROWS_PER_TASK = 100_000
 
 
@@ -29,60 +29,20 @@ def deciding_verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def conduct_features(valid: DataFrame) -> DataFrame:
-    """Per account, an array of ``features``: its mix of types, refund rate, purchase bursts and money passed on.
-
-    Sums stay exact until the last step, so the features do not depend on the order of rows.
-    """
-    received, sent = is_type(TRANSFER) & is_credit(), is_type(TRANSFER) & is_debit()
-    counted = {
-        "entries": F.lit(True),
-        "top_ups": is_type(TOPUP),
-        "purchases": is_type(PURCHASE),
-        "refunds": is_type(REFUND),
-        "adjustments": is_type(ADJUSTMENT),
-        "receipts": received,
-        "payments": sent,
-        "small_purchases": is_type(PURCHASE) & (F.col("amount") < SMALL_PURCHASE),
-        "large_transfers": is_type(TRANSFER) & (F.col("amount") >= LARGE_TRANSFER),
-        "at_night": F.hour("transaction_at") < NIGHT_ENDS_AT,
-    }
-    summed = {"topped_up": is_type(TOPUP), "spent": is_type(PURCHASE), "refunded": is_type(REFUND), "received": received, "sent": sent}
-    carried = [F.sum(name).alias(name) for name in (*counted, *summed)]
-
-    by_hour = valid.groupBy("account_id", hour_of().alias("hour")).agg(
-        *[F.count_if(condition).alias(name) for name, condition in counted.items()],
-        *[total(where=condition).alias(name) for name, condition in summed.items()],
-    )
-    by_day = by_hour.groupBy("account_id", day_of("hour")).agg(
-        *carried,
-        F.max("purchases").alias("peak_purchases"),
-        F.count_if(F.col("purchases") >= BURST_PURCHASES).alias("bursts"),
-    )
-    passed_on = F.least("received", "sent")
-    accounts = by_day.groupBy("account_id").agg(
-        *carried,
-        F.max("peak_purchases").alias("peak_purchases"),
-        F.sum("bursts").alias("bursts"),
-        F.count("*").alias("days"),
-        F.sum(passed_on).alias("passed_on"),
-        F.count_if(passed_on * 10 > F.greatest("received", "sent") * 9).alias("pass_through_days"),
-    )
+    """Per account, an array of ``features``: its mix of types, refund rate, purchase bursts and money passed on."""
+    accounts = _conduct(valid)
 
     def rate(part: str, *whole: str) -> Column:
-        return F.col(part).cast("double") / sum((F.col(name).cast("double") for name in whole), F.lit(1.0))
+        return F.col(part) / sum(map(F.col, whole), F.lit(1.0))
 
     rates = [
-        *[rate(name, "entries") for name in ("top_ups", "refunds", "adjustments", "at_night", "days")],
-        rate("refunds", "purchases"),
+        *[rate(name, "entries") for name in ("top_ups", "refunds", "adjustments", "at_night")],
+        *[rate(name, "purchases") for name in ("refunds", "small_purchases", "bursts", "spent")],
+        *[rate(name, "payments", "receipts") for name in ("large_transfers", "pass_through_days")],
         rate("refunded", "spent"),
-        rate("small_purchases", "purchases"),
-        rate("bursts", "days"),
-        rate("spent", "purchases"),
         rate("sent", "payments"),
         rate("received", "receipts"),
-        rate("large_transfers", "payments", "receipts"),
         rate("passed_on", "sent", "received"),
-        rate("pass_through_days", "days"),
     ]
     levels = [F.col(name).cast("double") for name in accounts.columns[1:]]
     return accounts.select("account_id", F.array(*levels, *rates).alias("features"))
@@ -94,14 +54,15 @@ def score_accounts(valid: DataFrame, reviews: DataFrame, test_from: datetime) ->
     Later verdicts are held out as ``TEST`` to measure the scores against. If the training verdicts are
     not of both kinds, there is nothing to tell apart and every account gets their smoothed abuse rate.
     """
-    split = first_match(
-        ("UNLABELLED", F.col("verdict").isNull()), ("TRAIN", F.col("reviewed_at") < instant(test_from)), otherwise="TEST"
-    )
+    is_early = F.col("reviewed_at") < instant(test_from)
+    split = first_match(("UNLABELLED", F.col("verdict").isNull()), ("TRAIN", is_early), otherwise="TEST")
+    reviewed = conduct_features(valid).join(deciding_verdicts(reviews), "account_id", "left")
+    accounts = stage(reviewed.withColumn("split", split))
     is_training, is_abuse = F.col("split") == "TRAIN", F.col("verdict") == ABUSE
-    accounts = stage(conduct_features(valid).join(deciding_verdicts(reviews), "account_id", "left").withColumn("split", split))
     examples, abusive = accounts.where(is_training).agg(F.count("*"), F.count_if(is_abuse)).first()
     if abusive in (0, examples):
-        return accounts.select("account_id", "split", "verdict", F.lit((abusive + 1) / (examples + 2)).alias("abuse_score"))
+        smoothed_rate = F.lit((abusive + 1) / (examples + 2))
+        return accounts.select("account_id", "split", "verdict", smoothed_rate.alias("abuse_score"))
 
     points = accounts.withColumn("features", array_to_vector("features"))
     # The forest draws its samples by position, so a fixed layout makes the scores repeatable.
@@ -114,3 +75,43 @@ def score_accounts(valid: DataFrame, reviews: DataFrame, test_from: datetime) ->
     forest = RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=3, seed=0).fit(training)
     score = vector_to_array("probability")[1]
     return forest.transform(points).select("account_id", "split", "verdict", score.alias("abuse_score"))
+
+
+def _conduct(valid: DataFrame) -> DataFrame:
+    """Counts and sums per account. Amounts are taken in whole dollars, which add up exactly in any order of rows."""
+    received, sent = is_type(TRANSFER) & is_credit(), is_type(TRANSFER) & is_debit()
+    counted = {
+        "entries": F.lit(True),
+        "top_ups": is_type(TOPUP),
+        "purchases": is_type(PURCHASE),
+        "refunds": is_type(REFUND),
+        "adjustments": is_type(ADJUSTMENT),
+        "receipts": received,
+        "payments": sent,
+        "small_purchases": is_type(PURCHASE) & (F.col("amount") < SMALL_PURCHASE),
+        "large_transfers": is_type(TRANSFER) & (F.col("amount") >= LARGE_TRANSFER),
+        "at_night": F.hour("transaction_at") < NIGHT_ENDS_AT,
+    }
+    summed = {
+        "topped_up": is_type(TOPUP),
+        "spent": is_type(PURCHASE),
+        "refunded": is_type(REFUND),
+        "received": received,
+        "sent": sent,
+    }
+    dollars = F.coalesce(F.rint("amount"), F.lit(0.0))
+
+    # Purchases are first gathered by hour, to see bursts, and transfers by day, to see money passed on.
+    period = F.when(is_type(PURCHASE), hour_of()).when(is_type(TRANSFER), day_of().cast("timestamp_ntz"))
+    periods = valid.groupBy("account_id", period).agg(
+        *[F.count_if(condition).alias(name) for name, condition in counted.items()],
+        *[F.sum(F.when(condition, dollars).otherwise(0)).alias(name) for name, condition in summed.items()],
+    )
+    passed_on = F.least("received", "sent")
+    return periods.groupBy("account_id").agg(
+        *[F.sum(name).alias(name) for name in (*counted, *summed)],
+        F.max("purchases").alias("peak_purchases"),
+        F.count_if(F.col("purchases") >= BURST_PURCHASES).alias("bursts"),
+        F.sum(passed_on).alias("passed_on"),
+        F.count_if(passed_on > PASS_THROUGH_SHARE * F.greatest("received", "sent")).alias("pass_through_days"),
+    )

@@ -6,6 +6,8 @@ with little history borrow from the whole population, so neither a large outlier
 distorts the scale.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +16,15 @@ from tallyhall.functions.times import hour_of
 from tallyhall.operators.network.payments import both_ways, payments_of
 from tallyhall.plans.joins import lookup
 from tallyhall.plans.running import running_count, single_group
-from tallyhall.plans.scratch import materialize
+from tallyhall.plans.scratch import materialize, stage
+from tallyhall.session import side_by_side
 
 # The population weighs as much as this many entries of the account itself.
 PRIOR_ENTRIES = 3
 LEAST_LOG_VARIANCE = 0.01
 TAIL_DEGREES_OF_FREEDOM = 8
 HOURS_PER_BAND = 4
+SCORE_STEPS = 1_000_000
 
 ENTRY_COLUMNS = ("id", "transaction_id", "account_id", "transaction_type", "direction", "amount", "transaction_at")
 ASPECTS = {"AMOUNT": "amount_score", "TIMING": "timing_score", "COUNTERPARTY": "counterparty_score"}
@@ -28,70 +32,89 @@ ASPECTS = {"AMOUNT": "amount_score", "TIMING": "timing_score", "COUNTERPARTY": "
 
 def rank_entries(valid: DataFrame) -> DataFrame:
     """Every entry with its three scores, their sum, the largest as ``main_reason``, and its rank from 1."""
-    entries = materialize(valid.select(*ENTRY_COLUMNS, "transfer_id"))
-    entries = entries.withColumns({"hour": hour_of(), "size": F.log("amount")})
-    scored = _with_amount_score(_with_counterparty_score(entries), entries)
-    scored = lookup(scored, _timing_scores(entries), ["account_id", "hour"])
-    scores = [F.round(F.greatest(name, F.lit(0.0)), 6).alias(name) for name in ASPECTS.values()]
-    scored = scored.select(*ENTRY_COLUMNS, "counterparty_account", *scores)
+    entries = materialize(valid, *ENTRY_COLUMNS, "transfer_id").withColumns(
+        {"size": F.log("amount"), "hour": hour_of(), "band": F.floor(F.hour("transaction_at") / HOURS_PER_BAND)}
+    )
+    # The norms are much smaller than the entries. Stored, they are broadcast wherever their real size allows.
+    payments = payments_of(entries).select("transfer_id", "sender", "receiver")
+    norms = (_amount_norms(entries), _band_rarities(entries), _crowded_hours(entries), payments)
+    amounts, bands, hours, payments = side_by_side(valid.sparkSession, [partial(stage, norm) for norm in norms])
+
+    rows = _with_counterparty_score(entries, payments)
+    rows = lookup(rows, amounts, ["account_id", "transaction_type"], match_nulls=True)
+    rows = lookup(lookup(rows, bands, ["account_id", "band"]), hours, ["account_id", "hour"])
+    scored = rows.select(
+        *ENTRY_COLUMNS,
+        "counterparty_account",
+        _score(_amount_surprise()).alias("amount_score"),
+        (_score("rarity") + _score("crowding")).alias("timing_score"),
+        _score("counterparty_score").alias("counterparty_score"),
+    )
 
     largest = F.greatest(*ASPECTS.values())
     leading = [(aspect, F.col(name) == largest) for aspect, name in ASPECTS.items()]
-    reason = first_match(("NONE", largest == 0), *leading)
-    totalled = scored.withColumns({"anomaly_score": sum(map(F.col, ASPECTS.values())), "main_reason": reason})
+    totalled = materialize(scored).withColumn("anomaly_score", sum(map(F.col, ASPECTS.values())))
     ranked = single_group(valid.sparkSession).accumulate(
-        materialize(totalled), [F.desc("anomaly_score"), "id"], anomaly_rank=running_count()
+        totalled, [F.desc("anomaly_score"), "id"], anomaly_rank=running_count()
     )
-    return ranked.select("anomaly_rank", *totalled.columns)
+    reason = first_match(("NONE", largest == 0), *leading)
+    return ranked.select("anomaly_rank", *totalled.columns, reason.alias("main_reason"))
 
 
-def _with_amount_score(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """The distance of the log amount from the account's norm for the type, on the scale of a t distribution."""
+def _score(surprise: Column | str) -> Column:
+    """Unknown and negative surprises count as none. Rounding keeps the order of summation from moving ranks."""
+    return F.rint(F.greatest(surprise, F.lit(0.0)) * SCORE_STEPS) / SCORE_STEPS
+
+
+def _amount_norms(entries: DataFrame) -> DataFrame:
+    """Count, sum and sum of squares of the log amounts per account and type, and their means in the population."""
     size = F.col("size")
     habits = entries.groupBy("account_id", "transaction_type").agg(
         F.count(size).alias("n"), F.sum(size).alias("sizes"), F.sum(size * size).alias("squares")
     )
-    population = entries.groupBy("transaction_type").agg(
-        F.avg(size).alias("usual"), F.avg(size * size).alias("usual_square")
+    population = habits.groupBy("transaction_type").agg(
+        F.try_divide(F.sum("sizes"), F.sum("n")).alias("usual"),
+        F.try_divide(F.sum("squares"), F.sum("n")).alias("usual_square"),
     )
-    norms = lookup(habits, population, ["transaction_type"], match_nulls=True)
+    return lookup(habits, population, ["transaction_type"], match_nulls=True)
+
+
+def _amount_surprise() -> Column:
+    """The distance of the log amount from its `_amount_norms`, on the scale of a t distribution."""
 
     def among_others(summed: str, own: Column, usual: str) -> Column:
         return (F.col(summed) - own + PRIOR_ENTRIES * F.col(usual)) / (F.col("n") - 1 + PRIOR_ENTRIES)
 
+    size = F.col("size")
     mean = among_others("sizes", size, "usual")
     variance = F.greatest(among_others("squares", size * size, "usual_square") - mean * mean, F.lit(LEAST_LOG_VARIANCE))
-    surprise = (TAIL_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((size - mean) ** 2 / variance / TAIL_DEGREES_OF_FREEDOM)
-    with_norms = lookup(rows, norms, ["account_id", "transaction_type"], match_nulls=True)
-    return with_norms.withColumn("amount_score", surprise)
-
-
-def _timing_scores(entries: DataFrame) -> DataFrame:
-    """Per account and clock hour: how rare that time of day is for the account, plus how crowded the hour is."""
-    hours = (
-        entries.where(F.col("hour").isNotNull())
-        .groupBy("account_id", "hour")
-        .count()
-        .withColumn("band", F.floor(F.hour("hour") / HOURS_PER_BAND))
-    )
-    bands = hours.groupBy("band").agg(F.count("*").alias("hours"))
-    population = bands.select("band", (F.col("hours") / F.sum("hours").over(Window.partitionBy())).alias("usual_share"))
+    return (TAIL_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((size - mean) ** 2 / variance / TAIL_DEGREES_OF_FREEDOM)
 
-    account = Window.partitionBy("account_id")
-    other_hours = F.count("*").over(account) - 1
-    other_hours_in_band = F.count("*").over(account.orderBy("band").rangeBetween(0, 0)) - 1
-    share = (other_hours_in_band + PRIOR_ENTRIES * F.col("usual_share")) / (other_hours + PRIOR_ENTRIES)
+
+def _band_rarities(entries: DataFrame) -> DataFrame:
+    """Per account and band of the day, how much rarer the band is among its entries than an even share."""
+    bands = entries.dropna(subset="band").groupBy("account_id", "band").count()
+    usual_share = F.sum("count") / F.sum(F.sum("count")).over(Window.partitionBy())
+    population = bands.groupBy("band").agg(usual_share.alias("usual_share"))
+    others = F.sum("count").over(Window.partitionBy("account_id")) - 1
+    share = (F.col("count") - 1 + PRIOR_ENTRIES * F.col("usual_share")) / (others + PRIOR_ENTRIES)
     rarity = -F.log(share * 24 / HOURS_PER_BAND)
-    usual_count = (F.sum("count").over(account) - F.col("count") + PRIOR_ENTRIES) / (other_hours + PRIOR_ENTRIES)
-    crowding = F.log(F.col("count") / usual_count)
-    score = F.greatest(rarity, F.lit(0.0)) + F.greatest(crowding, F.lit(0.0))
     # The population has one row per band of the day.
-    return hours.join(F.broadcast(population), "band").select("account_id", "hour", score.alias("timing_score"))
+    return bands.join(F.broadcast(population), "band").select("account_id", "band", rarity.alias("rarity"))
+
+
+def _crowded_hours(entries: DataFrame) -> DataFrame:
+    """The clock hours in which an account has more entries than in its other active hours, and by how much."""
+    hours = entries.dropna(subset="hour").groupBy("account_id", "hour").count()
+    account = Window.partitionBy("account_id")
+    other_entries = F.sum("count").over(account) - F.col("count")
+    usual_count = (other_entries + PRIOR_ENTRIES) / (F.count("*").over(account) - 1 + PRIOR_ENTRIES)
+    crowding = F.log(F.col("count") / usual_count)
+    return hours.select("account_id", "hour", crowding.alias("crowding")).where(F.col("crowding") > 0)
 
 
-def _with_counterparty_score(entries: DataFrame) -> DataFrame:
+def _with_counterparty_score(entries: DataFrame, payments: DataFrame) -> DataFrame:
     """A one-off counterparty is as surprising as one-off counterparties are rare for the account."""
-    payments = materialize(payments_of(entries).select("transfer_id", "sender", "receiver"))
     dealings = both_ways(payments.drop("transfer_id"), "sender", "receiver").groupBy("node", "neighbor").count()
     is_one_off = F.col("count") == 1
     surprise = F.log((F.sum("count") + 1) / (F.count_if(is_one_off) + 1))

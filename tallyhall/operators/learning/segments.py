@@ -1,5 +1,7 @@
 """Segments of accounts that use their wallets alike."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.rules import is_type
 from tallyhall.plans.scratch import stage
+from tallyhall.session import side_by_side
 from tallyhall.vocabulary import TRANSACTION_TYPES
 
 
@@ -33,6 +36,7 @@ def segment_accounts(valid: DataFrame, segments: int = 4, attempts: int = 3) ->
         return (F.col(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
 
     points = accounts.withColumn("features", array_to_vector(F.array(*map(standardized, names))))
-    models = [KMeans(k=segments, seed=seed, tol=0.02, maxIter=50, initSteps=3).fit(points) for seed in range(attempts)]
+    starts = [KMeans(k=segments, seed=seed, tol=0.02, maxIter=50, initSteps=3) for seed in range(attempts)]
+    models = side_by_side(valid.sparkSession, [partial(start.fit, points) for start in starts])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).select("account_id", "entry_count", F.col("prediction").alias("segment"))

@@ -1,19 +1,26 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node takes the name of the lowest-hashed node in its neighbourhood, and nodes of
-one name become one node. The graph shrinks by a constant factor in expectation, so the number of
-passes is logarithmic even for long chains.
+In each pass every node draws a random ticket and takes the name of the node with the lowest ticket
+in its neighbourhood, and nodes of one name become one node. The graph shrinks by a constant factor in
+expectation, so the number of passes is logarithmic even for long chains. A task widens the
+neighbourhoods to all that its own share of the edges connects, which saves most of the late passes.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.network.payments import both_ways
 from tallyhall.plans.joins import lookup
 from tallyhall.plans.scratch import materialize, stage
 
+# A task holds this many Arrow batches of edges at a time: a million edges by default.
+BATCHES_IN_MEMORY = 100
+
 
 def connected_accounts(payments: DataFrame) -> DataFrame:
     """Each paying or paid account with the smallest account id and the size of its component."""
@@ -23,9 +30,11 @@ def connected_accounts(payments: DataFrame) -> DataFrame:
         renamings.append(_new_names(edges, seed=len(renamings)))
 
     # Starting from the last and smallest renaming, each is joined only once.
-    members = materialize(reduce(_followed_through, reversed(renamings)))
-    components = members.groupBy("name").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
-    return lookup(members, components, ["name"]).select(F.col("node").alias("account_id"), "component_id", "component_size")
+    members = materialize(reduce(_followed_through, reversed(renamings))).toDF("account_id", "name")
+    components = members.groupBy("name").agg(
+        F.min("account_id").alias("component_id"), F.count("*").alias("component_size")
+    )
+    return lookup(members, components, ["name"]).drop("name")
 
 
 def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -34,11 +43,21 @@ def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("name"))
-
-    lowest = F.min(F.least(ticket("node"), ticket("neighbor")))
-    return both_ways(edges, "low", "high").groupBy("node").agg(lowest["name"].alias("name"))
+    def offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while held := list(islice(batches, BATCHES_IN_MEMORY)):
+            ends, nodes = pd.factorize(pd.concat(held).to_numpy().ravel())
+            # Hook the larger root of each edge onto the smaller, and shorten the paths, until all edges agree.
+            root = np.arange(len(nodes))
+            while np.ptp(pairs := root[ends].reshape(-1, 2), axis=1).any():
+                np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
+                while (root != root[root]).any():
+                    root = root[root]
+            tickets = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view(np.int64)
+            lowest = pd.Series(tickets).groupby(root).transform("idxmin")
+            yield pd.DataFrame({"node": nodes, "ticket": tickets[lowest], "name": nodes[lowest]})
+
+    offered = edges.mapInPandas(offers, "node string, ticket bigint, name string")
+    return stage(offered.groupBy("node").agg(F.min(F.struct("ticket", "name"))["name"].alias("name")))
 
 
 def _contracted(edges: DataFrame, names: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhall.plans.joins import broadcast_if_small, lookup
 from tallyhall.plans.scratch import materialize, stage
 
-STEPS_PER_CHECK = 8
+STEPS_PER_BLOCK = 6
 
 
 def influence_scores(payments: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -20,25 +20,35 @@ def influence_scores(payments: DataFrame, damping: float = 0.85, tolerance: floa
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("The damping must lie between 0 and 1, and the tolerance above 0.")
-    flows = materialize(payments.groupBy("sender", "receiver").agg(F.sum("amount").cast("double").alias("paid")))
-    spent = flows.groupBy("sender").agg(F.sum("paid").alias("spent"))
-    passed_on = (damping * F.col("paid") / F.col("spent")).alias("passed_on")
-    shares = stage(lookup(flows, spent, ["sender"]).select(F.col("sender").alias("account_id"), "receiver", passed_on))
+    shares = stage(_shares_passed_on(payments))
     links = broadcast_if_small(shares, shares.count())
-    accounts = flows.select(F.explode(F.array("sender", "receiver")).alias("account_id")).distinct()
-    base = materialize(accounts.withColumn("weight", F.lit(1.0)))
+    next_weight = (1 + damping * F.sum(F.col("weight") * F.col("share"))).alias("weight")
+    moved = F.max((F.col("weight") - F.col("previous")) / F.col("first_block"))
 
     def advanced(weights: DataFrame, steps: int) -> DataFrame:
         for _ in range(steps):
-            inflow = lookup(links, weights.select("account_id", "weight"), ["account_id"], "inner")
-            shared_out = base.union(inflow.select("receiver", F.col("weight") * F.col("passed_on")))
-            weights = shared_out.groupBy("account_id").agg(F.sum("weight").alias("weight"))
+            inflow = lookup(links, weights.toDF("sender", "weight"), ["sender"], "inner")
+            weights = inflow.groupBy("account_id").agg(next_weight)
         return weights
 
-    state = stage(advanced(base, STEPS_PER_CHECK - 1).withColumn("first_block", F.col("weight")))
+    start = shares.where(F.col("sender") == F.col("account_id")).select("account_id", F.lit(1.0))
+    state = stage(advanced(start, STEPS_PER_BLOCK - 1).withColumn("first_block", F.col("weight")))
     while True:
+        weights = advanced(state.select("account_id", "weight"), STEPS_PER_BLOCK)
         previous = state.select("account_id", "first_block", F.col("weight").alias("previous"))
-        state = stage(advanced(state, STEPS_PER_CHECK).join(previous, "account_id"))
-        moved, total = state.agg(F.max((F.col("weight") - F.col("previous")) / F.col("first_block")), F.sum("weight")).first()
-        if moved is None or moved <= tolerance / (1 + tolerance):
+        state = stage(weights.join(previous, "account_id"))
+        largest_move, total = state.agg(moved, F.sum("weight")).first()
+        if largest_move is None or largest_move <= tolerance / (1 + tolerance):
             return state.select("account_id", (F.col("weight") / F.lit(total)).alias("score"))
+
+
+def _shares_passed_on(payments: DataFrame) -> DataFrame:
+    """The ``share`` of its spending that a ``sender`` paid to ``account_id``.
+
+    Every account also has a share of zero in itself, which keeps it in the iteration if nobody pays it.
+    """
+    flows = materialize(payments.groupBy("sender", "receiver").agg(F.sum("amount").cast("double").alias("paid")))
+    spent = flows.groupBy("sender").agg(F.sum("paid").alias("spent"))
+    paid = lookup(flows, spent, ["sender"]).select("sender", "receiver", F.col("paid") / F.col("spent"))
+    accounts = flows.select(F.explode(F.array("sender", "receiver")).alias("account")).distinct()
+    return paid.toDF("sender", "account_id", "share").union(accounts.select("account", "account", F.lit(0.0)))

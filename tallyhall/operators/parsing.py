@@ -1,5 +1,7 @@
 """From schemaless JSON payloads to typed transactions."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ PAYLOAD_KEYS = EVENT_KEYS | AUDIT_KEYS
 PAYLOAD_SCHEMA = f"struct<{', '.join(f'{key}: string' for key in PAYLOAD_KEYS.values())}>"
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's JSON readers ignore whatever follows the first value. So a payload is read as the first item of an
+# array, and is one whole value if the second item is an event with this id, which no payload can know.
+END_MARK = secrets.token_hex(8)
+
 # The widths, in code points, to which text columns are cut.
 TEXT_WIDTHS = {
     "transaction_id": 50,
@@ -41,7 +47,8 @@ def parse_payloads(rows: DataFrame, payload: str = "raw_payload", strict: bool =
         {"_event": event, "_amount": _exact_amount(amount_text, text), "_time": time_text.try_cast("timestamp_ntz")}
     )
 
-    is_json = _is_one_value("_values") | _is_one_value(_values_as(text, "variant"))
+    # Only payloads that are not JSON objects get as far as the second reading.
+    is_json = _ends_in_mark(F.col("_values")) | _is_mark(F.try_variant_get(_as_variant(text), "$[1].event_id", "string"))
     is_unreadable = (amount_text.isNotNull() & F.isnull("_amount")) | (time_text.isNotNull() & F.isnull("_time"))
     read = _computed_once(read, "is_malformed", ~is_json | is_unreadable)
     if strict:
@@ -57,8 +64,8 @@ def parse_payloads(rows: DataFrame, payload: str = "raw_payload", strict: bool =
 
 def profile_payload_keys(raw: DataFrame) -> DataFrame:
     """Count the top-level keys of well-formed JSON objects by the type of their value, with first and last load."""
-    members = _values_as(F.col("raw_payload"), "map<string, variant>")
-    objects = _computed_once(raw, "_values", members).where(_is_one_value("_values"))
+    members = F.try_variant_get(_as_variant(F.col("raw_payload")), "$", "array<map<string, variant>>")
+    objects = _computed_once(raw, "_values", members).where(_ends_in_mark(F.col("_values")))
     first_character = F.substring(F.to_json("value"), 1, 1)
     json_type = (
         F.when(F.col("value").isNull() | (first_character == "n"), "null")
@@ -86,16 +93,19 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _with_end_mark(text: Column) -> Column:
-    """Spark's JSON readers ignore whatever follows the first value. As the first of two array items, nothing may."""
-    return F.concat(F.lit("["), text, F.lit(",{}]"))
+    return F.concat(F.lit("["), text, F.lit(f',{{"event_id":"{END_MARK}"}}]'))
+
+
+def _as_variant(text: Column) -> Column:
+    return F.try_parse_json(_with_end_mark(text))
 
 
-def _is_one_value(marked_values: Column | str) -> Column:
-    return F.size(marked_values).eqNullSafe(2)
+def _is_mark(event_id: Column) -> Column:
+    return event_id.eqNullSafe(END_MARK)
 
 
-def _values_as(text: Column, item_type: str) -> Column:
-    return F.try_variant_get(F.try_parse_json(_with_end_mark(text)), "$", f"array<{item_type}>")
+def _ends_in_mark(objects: Column) -> Column:
+    return _is_mark(F.get(objects, 1)["event_id"].cast("string"))
 
 
 def _exact_amount(amount_text: Column, payload: Column) -> Column:

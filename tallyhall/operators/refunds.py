@@ -15,7 +15,7 @@ LINK = "reference_transaction_id"
 
 def refund_links(valid: DataFrame) -> DataFrame:
     """Judge each refund alone: it must point at an earlier valid purchase and not exceed it."""
-    rows = materialize(valid.select("id", "transaction_id", "transaction_type", "amount", "transaction_at", LINK))
+    rows = materialize(valid, "id", "transaction_id", "transaction_type", "amount", "transaction_at", LINK)
     originals = rows.select(
         F.col("transaction_id").alias(LINK),
         holds(is_type(PURCHASE)).alias("is_purchase"),
@@ -83,7 +83,7 @@ def chain_roots(valid: DataFrame) -> DataFrame:
     any finite chain is unfinished, every pass finishes part of it. So once a pass finishes nothing,
     the rows still under way are those that lead into a loop.
     """
-    rows = materialize(valid.select("id", "transaction_id", "transaction_type", LINK))
+    rows = materialize(valid, "id", "transaction_id", "transaction_type", LINK)
     parents = rows.select(
         F.col("transaction_id").alias(LINK), F.col(LINK).isNull().alias("is_root"), F.col("transaction_type").alias("kind")
     )

@@ -7,7 +7,7 @@ sorted together and never joined, so a busy account costs the sum of the two and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.money import TOTAL, balance_effect, or_zero, total
+from tallyhall.functions.money import AMOUNT, TOTAL, balance_effect, or_zero, total
 from tallyhall.functions.rules import is_debit, is_type
 from tallyhall.functions.times import MICROS_PER_SECOND, hours, micros_between
 from tallyhall.plans.running import (
@@ -137,40 +137,42 @@ def peak_spending(valid: DataFrame) -> DataFrame:
     """Each account's most debits in a trailing hour and largest sum of debits in a trailing 24 hours.
 
     A debit is added when it happens and taken off when it leaves the period. That is linear, whereas
-    a sliding window frame sums its whole content again for every row.
+    a sliding window frame sums its whole content again for every row. Within an instant, debits leave
+    before others enter, so no level on the way exceeds the one at the instant's end.
     """
 
-    def step(after_hours: int, debits: int, hour_step: int, day_sign: int) -> Column:
+    def step(after_hours: int, hour_step: int, day_sign: int) -> Column:
         return F.struct(
             (F.col("transaction_at") + hours(after_hours)).alias("moment"),
-            F.lit(debits).alias("debits"),
             F.lit(hour_step).alias("hour_step"),
-            (F.col("amount") * day_sign).alias("day_step"),
+            (F.col("amount") * day_sign).cast(AMOUNT).alias("day_step"),
         )
 
-    steps = (
-        valid.where(is_debit())
-        .dropna(subset=["amount", "transaction_at"])
-        .select("account_id", F.inline(F.array(step(0, 1, 1, 1), step(1, 0, -1, 0), step(24, 0, 0, -1))))
-        .groupBy("account_id", "moment")
-        .agg(*[F.sum(name).alias(name) for name in ("debits", "hour_step", "day_step")])
-    )
-    periods = accumulate(steps, ["account_id"], ["moment"], hour=running_sum("hour_step"), day=running_sum("day_step"))
-
     def earliest_peak(level: str) -> Column:
         return F.min(F.struct(-F.col(level), "moment"))["moment"]
 
-    return (
-        periods.where(F.col("debits") > 0)
-        .groupBy("account_id")
-        .agg(
-            F.sum("debits").alias("debit_count"),
-            F.max("hour").alias("peak_hour_count"),
-            earliest_peak("hour").alias("peak_hour_end"),
-            F.max("day").cast(TOTAL).alias("peak_day_amount"),
-            earliest_peak("day").alias("peak_day_end"),
+    def peaks(debits: DataFrame, accounts: Groups) -> DataFrame:
+        steps = F.inline(F.array(step(0, 1, 1), step(1, -1, 0), step(24, 0, -1)))
+        levels = accounts.accumulate(
+            accounts.gather(debits).select("account_id", "id", steps),
+            ["moment", "hour_step", "id"],
+            hour=running_sum("hour_step"),
+            day=running_sum("day_step"),
         )
-    )
+        return (
+            levels.where(F.col("hour_step") > 0)
+            .groupBy("account_id")
+            .agg(
+                F.count("*").alias("debit_count"),
+                F.max("hour").alias("peak_hour_count"),
+                earliest_peak("hour").alias("peak_hour_end"),
+                F.max("day").cast(TOTAL).alias("peak_day_amount"),
+                earliest_peak("day").alias("peak_day_end"),
+            )
+        )
+
+    spending = valid.where(is_debit()).select("id", "account_id", "amount", "transaction_at").dropna()
+    return per_group(spending, ["account_id"], peaks)
 
 
 def double_charges(valid: DataFrame, within_seconds: int = 60) -> DataFrame:

@@ -37,11 +37,19 @@ def status_of(passed: Column) -> Column:
     return F.when(passed, "SUCCESS").otherwise("FAILED")
 
 
+def first_copies(
+    transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS, arrival: Sequence[str] = LOAD_ORDER
+) -> DataFrame:
+    """The rows that are neither malformed nor duplicates, sound or not."""
+    contenders = transactions.where(~is_blocked(blocked_ids) & ~_is_malformed(transactions))
+    return first_rows(contenders, ["transaction_id"], precedence(arrival))
+
+
 def keep_valid(
     transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS, arrival: Sequence[str] = LOAD_ORDER
 ) -> DataFrame:
     """The valid rows alone. This takes one shuffle where `judge` takes two."""
-    return _first_copies(transactions, blocked_ids, arrival).where(is_sound())
+    return first_copies(transactions, blocked_ids, arrival).where(is_sound())
 
 
 def judge(
@@ -54,7 +62,7 @@ def judge(
 
 def judge_some(transactions: DataFrame, wanted: Column, blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:
     """`judge` for the ``wanted`` part of a stored table. Of the other rows, only what ranks them is shuffled."""
-    firsts = _first_copies(transactions.withColumn("_wanted", wanted), blocked_ids, LOAD_ORDER).where("_wanted")
+    firsts = first_copies(transactions.withColumn("_wanted", wanted), blocked_ids).where("_wanted")
     marked = transactions.where(wanted).join(firsts.select("id", F.col("_wanted").alias("is_first")), "id", "left")
     return _with_verdict(marked, blocked_ids)
 
@@ -121,11 +129,6 @@ def quarantine(raw: DataFrame, silver: DataFrame) -> DataFrame:
     return payloads.join(rejected, "id").withColumns({"severity": F.lit("Critical"), "action": action})
 
 
-def _first_copies(transactions: DataFrame, blocked_ids: Collection[str], arrival: Sequence[str]) -> DataFrame:
-    contenders = transactions.where(~is_blocked(blocked_ids) & ~_is_malformed(transactions))
-    return first_rows(contenders, ["transaction_id"], precedence(arrival))
-
-
 def _with_verdict(marked: DataFrame, blocked_ids: Collection[str]) -> DataFrame:
     error_code = first_match(
         (MALFORMED, _is_malformed(marked)),

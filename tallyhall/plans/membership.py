@@ -45,7 +45,7 @@ class BloomFilter:
 
 
 class KeySet:
-    """The distinct ``keys`` of stored rows, null included, counted so that a search can suit their number.
+    """The ``keys`` of stored rows, null included, counted so that a search can suit their number.
 
     A few keys are broadcast. More are broadcast as a Bloom filter of bounded size, and only the rows
     that pass it are shuffled. If even that filter would be too full, the search is an ordinary join.
@@ -53,8 +53,11 @@ class KeySet:
 
     def __init__(self, rows: DataFrame, *keys: str):
         self._keys = keys
-        self._values = rows.select(*keys).distinct()
+        self._values = rows.select(*keys)
         self._count = self._values.count()
+        if self._count > broadcast_limit(rows.sparkSession):
+            self._values = self._values.distinct()
+            self._count = self._values.count()
 
     def select_from(self, table: DataFrame) -> DataFrame:
         """Exactly the rows of ``table`` that have one of the keys."""

@@ -17,7 +17,7 @@ from tallyhall.plans.scratch import materialize
 from tallyhall.session import shuffle_width
 
 HOT_GROUP_SETTING = "spark.tallyhall.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 25_000
+LEAST_HOT_GROUP_ROWS = 25_000
 SAMPLED_ROWS_PER_HOT_GROUP = 100
 
 Order = Sequence[Column | str]
@@ -69,6 +69,10 @@ class Groups:
 
     keys: Sequence[str]
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Do that shuffle now, ahead of a step that multiplies the rows."""
+        return rows.repartition(*self.keys)
+
     def accumulate(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
         """Add one column per measure, taken in ``order`` within each group."""
         window = Window.partitionBy(*self.keys).orderBy(*order)
@@ -87,6 +91,10 @@ class Groups:
 class HotGroups(Groups):
     """Groups of any size, but no more of them than shuffle partitions, which bounds what is broadcast."""
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Hot groups stay spread out."""
+        return rows
+
     def accumulate(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
         """See `Groups.accumulate`. Rows that tie in ``order`` stay in one slice."""
         width = shuffle_width(rows.sparkSession)
@@ -132,24 +140,27 @@ def per_group(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame,
 
 def single_group(spark: SparkSession, row_count: int | None = None) -> Groups:
     """All rows as one group, which is hot unless they have been counted and are few."""
-    return Groups([]) if row_count is not None and row_count < _hot_size(spark) else HotGroups([])
+    is_small = row_count is not None and row_count < (_given_hot_size(spark) or LEAST_HOT_GROUP_ROWS)
+    return Groups([]) if is_small else HotGroups([])
 
 
-def _hot_size(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+def _given_hot_size(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_GROUP_SETTING, "0"))
 
 
 def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the large groups, judged by a sample.
+    """Hashes of the groups that, judged by a sample, are larger than an average shuffle partition.
 
-    One group per shuffle partition is enough: any further group is smaller than an average partition.
+    There cannot be more of them than partitions, so that many groups and the total are all that is collected.
     """
     spark = rows.sparkSession
-    hot_size = _hot_size(spark)
-    rate = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / hot_size)
-    sizes = rows.sample(rate, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    largest = sizes.where(F.col("count") >= rate * hot_size).orderBy(F.desc("count")).limit(shuffle_width(spark))
-    return [group["hash"] for group in largest.collect()]
+    width, given_size = shuffle_width(spark), _given_hot_size(spark)
+    rate = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / (given_size or LEAST_HOT_GROUP_ROWS))
+    sizes = rows.sample(rate, seed=0).select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    largest = {key: count / rate for key, count in sizes.orderBy(F.desc("count")).limit(width + 1).collect()}
+    all_rows = largest.pop(None, 0)
+    hot_size = given_size or max(LEAST_HOT_GROUP_ROWS, all_rows / width)
+    return [key for key, size in largest.items() if size >= hot_size]
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -25,16 +25,20 @@ def already_stored(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a plan that reads them several times, unless they are stored already."""
+def materialize(rows: DataFrame, *columns: str) -> DataFrame:
+    """Compute ``rows``, or some of their columns, once for a plan that reads them several times.
+
+    Rows that are stored already are not copied.
+    """
+    kept = rows.select(*columns) if columns else rows
     if rows in _stored:
-        return rows
+        return already_stored(kept)
     _shared_folder(rows.sparkSession)
-    return already_stored(rows.checkpoint())
+    return already_stored(kept.checkpoint())
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back.
+    """Write ``rows`` to a new scratch table, which lasts as long as the application, and read them back.
 
     Loops use this and not `materialize`: a checkpoint inherits the size estimate of its plan, which
     multiplies with every join, whereas a table gives the planner its real size and is cheap to count.
@@ -42,6 +46,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
+    Location(spark, folder).remove_on_exit()
     return already_stored(spark.read.schema(rows.schema).parquet(folder))
 
 

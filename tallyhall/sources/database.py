@@ -14,6 +14,8 @@ from tallyhall.session import runs_in_one_process
 
 URL_SETTING = "spark.tallyhall.databaseUrl"
 DERBY_DECIMAL_DIGITS = 31
+ROWS_PER_INSERT = 10_000
+WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -71,16 +73,26 @@ class Database:
         return self.url.startswith("jdbc:derby:")
 
     def _fill(self, table: str, rows: DataFrame) -> None:
-        """Write a new table and count it, because a task that is retried after its commit inserts its rows twice."""
+        """Write a new table and count it.
+
+        A task that is lost just after its commit is run again and inserts its rows twice. The table is
+        then written anew.
+        """
+        spark = rows.sparkSession
         sent = stage(self._with_storable_decimals(rows))
-        writer = sent.write.options(numPartitions=self.connections, batchsize=10_000)
-        writer.jdbc(self.url, table, properties=dict(self.properties))
-        with self._transaction(rows.sparkSession) as connection:
+        expected = sent.count()
+        writer = sent.write.options(numPartitions=self.connections, batchsize=ROWS_PER_INSERT)
+        for _ in range(WRITE_ATTEMPTS):
+            writer.jdbc(self.url, table, "overwrite", dict(self.properties))
+            if self._count(spark, table) == expected:
+                return
+        raise RuntimeError(f"{table} never held exactly the {expected} rows that were sent. Nothing was published.")
+
+    def _count(self, spark: SparkSession, table: str) -> int:
+        with self._transaction(spark) as connection:
             answer = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
             answer.next()
-            stored = answer.getLong(1)
-        if stored != (expected := sent.count()):
-            raise RuntimeError(f"{table} holds {stored} rows, not {expected}. Nothing was published.")
+            return answer.getLong(1)
 
     def _with_storable_decimals(self, rows: DataFrame) -> DataFrame:
         """Left alone, Spark fits a wide decimal into Derby by giving up its cents."""

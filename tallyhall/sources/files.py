@@ -29,6 +29,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def remove_on_exit(self) -> None:
+        """Have a scratch folder that this application has made removed when the application ends."""
+        self._system.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

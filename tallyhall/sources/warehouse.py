@@ -11,12 +11,14 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhall.plans.membership import KeySet
+from tallyhall.session import side_by_side
 from tallyhall.sources.files import Location
 
 # What a row passed to `Commit.merge` does to the stored row with the same key.
@@ -167,6 +169,12 @@ class Warehouse:
         with self.commit() as commit:
             return commit.replace(table, rows)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables side by side in one commit, and return them as stored."""
+        with self.commit() as commit:
+            stored = side_by_side(self.spark, [partial(commit.replace, *table) for table in tables.items()])
+        return dict(zip(tables, stored))
+
     def stream_checkpoint(self, job: str) -> str:
         """Where a stream that feeds this warehouse keeps its progress, so that the two are never parted."""
         return str(self.root / f"_streams/{job}")

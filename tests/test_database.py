@@ -38,6 +38,19 @@ def test_if_one_table_fails_all_keep_their_previous_version(spark, database):
         assert_same_rows(database.read(spark, table, previous.schema), previous)
 
 
+def test_rows_that_a_repeated_task_inserts_again_are_not_published(spark, database, monkeypatch):
+    rows, count, repeats = spark.range(5), Database._count, [spark.range(2)]
+
+    def count_after_a_repeated_task(self, session, table):
+        if repeats:
+            repeats.pop().write.jdbc(self.url, table, "append")
+        return count(self, session, table)
+
+    monkeypatch.setattr(Database, "_count", count_after_a_repeated_task)
+    database.replace_tables(spark, {"repeated": rows})
+    assert_same_rows(database.read(spark, "repeated", rows.schema), rows)
+
+
 def test_a_cluster_must_name_its_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=URL_SETTING):

@@ -13,7 +13,7 @@ from tallyhall.operators.network import communities, components, influence, roun
 from tallyhall.operators.refunds import chain_roots
 from tallyhall.queries._statements import HISTORY, PAYMENTS
 from tallyhall.queries.network import transfer_communities, transfer_influence_rank
-from tests.building import frame, march, numbered, transaction
+from tests.building import frame, march, numbered, settings, transaction
 from tests.comparing import run_sql, tuples
 
 
@@ -43,10 +43,13 @@ def exact_pagerank(links):
     return dict(zip(accounts, np.linalg.solve(np.eye(size) - 0.85 * paid / paid.sum(axis=0), [0.15 / size] * size)))
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("edges_per_task", [1_000, 40])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "BATCHES_IN_MEMORY", 1)
     chain = [f"c{number:03d}" for number in Random(0).sample(range(200), 200)]
     star = [("hub", f"s{number}") for number in range(100)]
-    found = components.connected_accounts(payments(spark, [*pairwise(chain), *star, ("é", "z"), ("z", "é")]))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_task}):
+        found = components.connected_accounts(payments(spark, [*pairwise(chain), *star, ("é", "z"), ("z", "é")]))
     sizes = Counter(tuples(found, "component_id", "component_size"))
     assert sizes == {("c000", 200): 200, ("hub", 101): 101, ("z", 2): 2}
 
