@@ -5,13 +5,23 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.rules import first_match, holds, is_blank, is_credit, is_debit, is_non_positive, is_orphan, is_type
+from tallyhall.functions.rules import (
+    first_match,
+    holds,
+    is_blank,
+    is_credit,
+    is_debit,
+    is_non_positive,
+    is_orphan,
+    is_type,
+)
 from tallyhall.functions.times import micros_between
 from tallyhall.operators.reconciliation import transfer_integrity
 from tallyhall.operators.refunds import refund_links
 from tallyhall.operators.validation import first_copies, is_sound, status_of
-from tallyhall.plans.joins import lookup
+from tallyhall.plans.joins import lookup, salted_lookup
 from tallyhall.plans.scratch import already_stored, materialize
+from tallyhall.plans.skew import hot_keys
 from tallyhall.vocabulary import (
     ADJUSTMENT,
     BALANCED,
@@ -101,7 +111,7 @@ def register_findings(transactions: DataFrame, accounts: DataFrame, customers: D
     is_early = holds(F.col("transaction_at") < F.col("opened_at"))
     is_cleared = holds(F.col("owner_is_registered") & (F.col("owner") == F.col("customer_id"))) & ~is_early
     rows = transactions.select("id", "transaction_id", "account_id", "customer_id", "transaction_at")
-    doubtful = lookup(rows, register, ["account_id"]).where(~is_cleared)
+    doubtful = salted_lookup(rows, register, ["account_id"], hot_keys(rows, "account_id")).where(~is_cleared)
     finding = first_match(
         ("MISSING_OWNER", is_orphan()),
         ("UNKNOWN_ACCOUNT", F.col("owner_is_registered").isNull()),
@@ -110,7 +120,7 @@ def register_findings(transactions: DataFrame, accounts: DataFrame, customers: D
         ("BEFORE_OPENING", is_early),
     )
     return (
-        lookup(doubtful, registered, ["customer_id"])
+        salted_lookup(doubtful, registered, ["customer_id"], hot_keys(rows, "customer_id"))
         .select("id", "transaction_id", "account_id", "customer_id", finding.alias("finding"))
         .where(F.col("finding").isNotNull())
     )
@@ -145,6 +155,8 @@ def all_violations(
     )
     valid = firsts.where("is_valid")
     balanced = transfer_integrity(valid).where(F.col("integrity_status") == BALANCED).select("transfer_id")
+    legs = valid.where(is_type(TRANSFER))
+    unbalanced = salted_lookup(legs, balanced, ["transfer_id"], hot_keys(legs, "transfer_id"), "left_anti")
     row_rules = {
         NEG_AMOUNT: is_non_positive(),
         ORPHANED_TXN: is_orphan(),
@@ -157,7 +169,7 @@ def all_violations(
         "is_first": firsts,
         "ACCOUNT_REFERENCE": register_findings(transactions, accounts, customers),
         "REFUND_LINK": refund_links(already_stored(valid)).where(F.col("refund_status") != "OK"),
-        "TRANSFER_INTEGRITY": lookup(valid.where(is_type(TRANSFER)), balanced, ["transfer_id"], "left_anti"),
+        "TRANSFER_INTEGRITY": unbalanced,
     }
 
     # Each row is reduced to its flags before the joins, which all share one shuffle by id.

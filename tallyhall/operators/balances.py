@@ -198,7 +198,8 @@ def dormant(accounts: DataFrame, valid: DataFrame, report_date: date, idle_days:
     return (
         accounts.join(activity, "account_id", "left")
         .where(idle >= idle_days)
-        .select("account_id", "customer_id", "last_entry_at", idle.alias("idle_days"), or_zero("balance").alias("balance"))
+        .withColumns({"idle_days": idle, "balance": or_zero("balance")})
+        .select("account_id", "customer_id", "last_entry_at", "idle_days", "balance")
     )
 
 

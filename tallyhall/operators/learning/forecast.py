@@ -32,7 +32,11 @@ def forecast_counts(valid: DataFrame, first_date: date, horizon_days: int = 14)
     weekdays = (
         counts.where(F.col("day") < first_date)
         .groupBy("transaction_type", F.weekday("day").alias("weekday"))
-        .agg(faded(LEVEL_MEMORY).alias("level"), faded(PATTERN_MEMORY).alias("pattern"), F.max(weeks_ago).alias("oldest"))
+        .agg(
+            faded(LEVEL_MEMORY).alias("level"),
+            faded(PATTERN_MEMORY).alias("pattern"),
+            F.max(weeks_ago).alias("oldest"),
+        )
     )
     week = Window.partitionBy("transaction_type")
     weight_of_history = (1 - F.pow(F.lit(LEVEL_MEMORY), F.max("oldest").over(week) + 1)) / (1 - LEVEL_MEMORY)
@@ -47,6 +51,7 @@ def forecast_counts(valid: DataFrame, first_date: date, horizon_days: int = 14)
         grid.withColumn("weekday", F.weekday("day"))
         .join(model, ["transaction_type", "weekday"], "left")
         .join(counts, ["transaction_type", "day"], "left")
-        .select("transaction_type", F.col("day").alias("forecast_date"), F.col("count").alias("actual_count"), "forecast_count")
+        .withColumnsRenamed({"day": "forecast_date", "count": "actual_count"})
+        .select("transaction_type", "forecast_date", "actual_count", "forecast_count")
         .fillna(0)
     )

@@ -96,7 +96,7 @@ def edited_entries(old: DataFrame, new: DataFrame) -> DataFrame:
     both = old.select("transaction_id", entry.alias("old")).unionByName(
         new.select("transaction_id", entry.alias("new")), allowMissingColumns=True
     )
-    paired = both.groupBy("transaction_id").agg(*[F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")])
+    paired = both.groupBy("transaction_id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
 
     def described(side: str) -> list[Column]:
         return [

@@ -37,7 +37,10 @@ def payment_circles(payments: DataFrame, passes_per_level: Sequence[int] = (3, 2
 
 
 def _local_moves(edges: DataFrame, total_weight: int, passes: int) -> DataFrame:
-    """All nodes choose at once. So that two never swap places, passes allow moves to larger and to smaller communities in turn."""
+    """The community of each node after some passes, in which all nodes choose at once.
+
+    So that two never swap places, the passes allow moves to larger and to smaller communities in turn.
+    """
     state = edges.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
     for number in range(passes):
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
@@ -49,7 +52,8 @@ def _local_moves(edges: DataFrame, total_weight: int, passes: int) -> DataFrame:
             .groupBy("node", "community")
             .agg(F.sum("weight").alias("weight"))
         )
-        options = lookup(lookup(options, volumes, ["community"]), state.withColumnRenamed("community", "home"), ["node"])
+        homes = state.withColumnRenamed("community", "home")
+        options = lookup(lookup(options, volumes, ["community"]), homes, ["node"])
 
         is_home = F.col("community") == F.col("home")
         others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
@@ -63,7 +67,8 @@ def _local_moves(edges: DataFrame, total_weight: int, passes: int) -> DataFrame:
 
 
 def _with_communities(edges: DataFrame, communities: DataFrame) -> DataFrame:
-    return lookup(lookup(edges, communities.toDF("neighbor", "neighbor_community"), ["neighbor"]), communities, ["node"])
+    neighbors = communities.toDF("neighbor", "neighbor_community")
+    return lookup(lookup(edges, neighbors, ["neighbor"]), communities, ["node"])
 
 
 def _between_communities(edges: DataFrame, communities: DataFrame) -> DataFrame:
@@ -84,7 +89,9 @@ def _described(edges: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy(F.col("node").alias("account_id"), "community")
         .agg(F.sum("weight").alias("payment_count"), (F.sum(internal) / F.sum("weight")).alias("internal_share"))
     )
-    circles = members.groupBy("community").agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
+    circles = members.groupBy("community").agg(
+        F.min("node").alias("community_id"), F.count("*").alias("community_size")
+    )
     return lookup(accounts, circles, ["community"]).select(
         "account_id", "community_id", "community_size", "payment_count", "internal_share"
     )

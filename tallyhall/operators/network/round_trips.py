@@ -80,7 +80,8 @@ def _indirect_ways_back(hops: DataFrame, span: Column) -> DataFrame:
     """
 
     def leg(sender: str, receiver: str, is_third: bool) -> Column:
-        return F.struct(F.col(sender).alias("sender"), F.col(receiver).alias("receiver"), F.lit(is_third).alias("is_third"))
+        parties = F.col(sender).alias("sender"), F.col(receiver).alias("receiver")
+        return F.struct(*parties, F.lit(is_third).alias("is_third"))
 
     route = ["a", "b", "c"]
     legs = _routes(hops).select(*route, F.inline(F.array(leg("b", "c", False), leg("c", "a", True))))
@@ -111,16 +112,20 @@ def _routes(hops: DataFrame) -> DataFrame:
     Links meet only at the end with fewer links, so at most the square root of their number meet
     anywhere, and none at the largest hub.
     """
+
+    def standing(end: str) -> Column:
+        return F.struct(F.col(f"{end}_links").alias("links"), F.col(end).alias("account"))
+
+    def rotation(corners: str) -> Column:
+        return F.struct(*[F.col(old).alias(new) for old, new in zip(corners, "abc")])
+
     links = hops.select(*PAIR).distinct()
     degrees = links.select(F.explode(F.array(*PAIR)).alias("account")).groupBy("account").count()
     for end in PAIR:
         links = lookup(links, degrees.toDF(end, f"{end}_links"), [end])
-    leads_up = F.struct(F.col("sender_links").alias("links"), F.col("sender").alias("account")) < F.struct(
-        F.col("receiver_links").alias("links"), F.col("receiver").alias("account")
-    )
-    oriented = stage(links.select(*PAIR, leads_up.alias("leads_up")))
+    oriented = stage(links.select(*PAIR, (standing("sender") < standing("receiver")).alias("leads_up")))
     into_corner = oriented.where(~F.col("leads_up")).select(*PAIR).toDF("a", "b")
     out_of_corner = oriented.where("leads_up").select(*PAIR).toDF("b", "c")
-    triangles = lookup(into_corner.join(out_of_corner, "b"), oriented.select(*PAIR).toDF("c", "a"), ["c", "a"], "left_semi")
-    rotations = [F.struct(*[F.col(old).alias(new) for old, new in zip(corners, "abc")]) for corners in ("abc", "bca", "cab")]
-    return triangles.select(F.inline(F.array(*rotations)))
+    closing = oriented.select(*PAIR).toDF("c", "a")
+    triangles = lookup(into_corner.join(out_of_corner, "b"), closing, ["c", "a"], "left_semi")
+    return triangles.select(F.inline(F.array(rotation("abc"), rotation("bca"), rotation("cab"))))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.money import AMOUNT
+from tallyhall.functions.rules import first_match
 from tallyhall.vocabulary import AUDIT_KEYS, EVENT_KEYS
 
 PAYLOAD_KEYS = EVENT_KEYS | AUDIT_KEYS
@@ -27,6 +28,9 @@ TEXT_WIDTHS = {
     "transfer_id": 50,
 }
 
+# The JSON type behind each type of variant. All other types are numbers.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
 PLAIN_AMOUNT = r"\A-?\d{1,13}(\.\d\d?)?\z"
 NUMERAL = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\s*\z"
 
@@ -48,7 +52,7 @@ def parse_payloads(rows: DataFrame, payload: str = "raw_payload", strict: bool =
     )
 
     # Only payloads that are not JSON objects get as far as the second reading.
-    is_json = _ends_in_mark(F.col("_values")) | _is_mark(F.try_variant_get(_as_variant(text), "$[1].event_id", "string"))
+    is_json = F.get("_values", 1)["event_id"].eqNullSafe(END_MARK) | _ends_in_mark(_as_variant(text))
     is_unreadable = (amount_text.isNotNull() & F.isnull("_amount")) | (time_text.isNotNull() & F.isnull("_time"))
     read = _computed_once(read, "is_malformed", ~is_json | is_unreadable)
     if strict:
@@ -64,20 +68,14 @@ def parse_payloads(rows: DataFrame, payload: str = "raw_payload", strict: bool =
 
 def profile_payload_keys(raw: DataFrame) -> DataFrame:
     """Count the top-level keys of well-formed JSON objects by the type of their value, with first and last load."""
-    members = F.try_variant_get(_as_variant(F.col("raw_payload")), "$", "array<map<string, variant>>")
-    objects = _computed_once(raw, "_values", members).where(_ends_in_mark(F.col("_values")))
-    first_character = F.substring(F.to_json("value"), 1, 1)
-    json_type = (
-        F.when(F.col("value").isNull() | (first_character == "n"), "null")
-        .when(first_character == "{", "object")
-        .when(first_character == "[", "array")
-        .when(first_character.isin("t", "f"), "boolean")
-        .when((first_character == '"') & (F.schema_of_variant("value") == "STRING"), "string")
-        .otherwise("number")
-    )
+    members = F.when(_ends_in_mark("_values"), F.try_variant_get("_values", "$[0]", "map<string, variant>"))
+    kind = F.coalesce(F.substring(F.schema_of_variant("value"), 1, 4), F.lit("VOID"))
+    named = [(name, F.col("kind") == spark_type[:4]) for spark_type, name in JSON_TYPES.items()]
     return (
-        objects.select("loaded_at", F.explode(F.get("_values", 0)).alias("json_key", "value"))
-        .groupBy("json_key", json_type.alias("json_type"))
+        _computed_once(raw, "_values", _as_variant(F.col("raw_payload")))
+        .select("loaded_at", F.explode(members).alias("json_key", "value"))
+        .withColumn("kind", kind)
+        .groupBy("json_key", first_match(*named, otherwise="number").alias("json_type"))
         .agg(
             F.count("*").alias("row_count"),
             F.min("loaded_at").alias("first_loaded_at"),
@@ -100,12 +98,8 @@ def _as_variant(text: Column) -> Column:
     return F.try_parse_json(_with_end_mark(text))
 
 
-def _is_mark(event_id: Column) -> Column:
-    return event_id.eqNullSafe(END_MARK)
-
-
-def _ends_in_mark(objects: Column) -> Column:
-    return _is_mark(F.get(objects, 1)["event_id"].cast("string"))
+def _ends_in_mark(variant: Column | str) -> Column:
+    return F.try_variant_get(variant, "$[1].event_id", "string").eqNullSafe(END_MARK)
 
 
 def _exact_amount(amount_text: Column, payload: Column) -> Column:

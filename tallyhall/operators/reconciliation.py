@@ -1,6 +1,6 @@
 """Double-entry checks: do the debits and credits of transfers, and of whole days, agree?"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.money import TOTAL, or_zero, total
@@ -193,6 +193,45 @@ def break_causes(silver: DataFrame) -> DataFrame:
     )
 
 
+def break_backlog(valid: DataFrame) -> DataFrame:
+    """Per load day, the one-sided transfers that appeared, those that got their other side, and what remains open.
+
+    Transfers whose sides were loaded on the same day are never open at a day's end and do not count.
+    """
+
+    def first_load(side: Column) -> Column:
+        return F.min(F.when(side, day_of("loaded_at")))
+
+    def step(day: str, sign: int) -> Column:
+        return F.struct(F.col(day).alias("load_date"), F.lit(sign).alias("sign"))
+
+    debited, credited = first_load(is_debit()), first_load(is_credit())
+    debit_leads = debited == F.least(debited, credited)
+    transfers = (
+        valid.where(is_transfer_leg() & F.col("transfer_id").isNotNull())
+        .groupBy("transfer_id")
+        .agg(
+            F.least(debited, credited).alias("opened_on"),
+            F.when(debit_leads, credited).otherwise(debited).alias("closed_on"),
+            F.when(debit_leads, total(where=is_debit())).otherwise(total(where=is_credit())).alias("amount"),
+        )
+    )
+    sign = F.col("sign")
+    calendar = Window.orderBy("load_date")
+    return (
+        transfers.where(~F.equal_null("opened_on", "closed_on"))
+        .select("amount", F.inline(F.array(step("opened_on", 1), step("closed_on", -1))))
+        .dropna(subset="load_date")
+        .groupBy("load_date")
+        .agg(
+            F.count_if(sign > 0).alias("opened"),
+            F.count_if(sign < 0).alias("closed"),
+            F.sum(F.sum(sign)).over(calendar).alias("open_transfers"),
+            F.sum(total(where=sign > 0) - total(where=sign < 0)).over(calendar).alias("open_amount"),
+        )
+    )
+
+
 def daily_control_totals(transactions: DataFrame, valid: DataFrame) -> DataFrame:
     """Debits against credits per day, for all movements and for transfers alone, and the number of rejected rows.
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.money import TOTAL
 from tallyhall.functions.rules import first_match, holds, is_type
-from tallyhall.plans.joins import lookup
-from tallyhall.plans.running import accumulate, group_sum, running_sum
+from tallyhall.plans.joins import lookup, salted_lookup
+from tallyhall.plans.running import accumulate, group_sum, running_max, running_sum
 from tallyhall.plans.scratch import materialize, stage
+from tallyhall.plans.skew import hot_keys
 from tallyhall.vocabulary import PURCHASE, REFUND
 
 LINK = "reference_transaction_id"
@@ -31,7 +32,8 @@ def refund_links(valid: DataFrame) -> DataFrame:
         ("EXCEEDS", F.col("amount") > F.col("original_amount")),
         otherwise="OK",
     )
-    return lookup(rows.where(is_type(REFUND)), originals, [LINK]).select(
+    refunds = rows.where(is_type(REFUND))
+    return salted_lookup(refunds, originals, [LINK], hot_keys(refunds, LINK)).select(
         "id",
         "transaction_id",
         LINK,
@@ -42,37 +44,37 @@ def refund_links(valid: DataFrame) -> DataFrame:
 
 
 def refund_overruns(valid: DataFrame) -> DataFrame:
-    """Purchases whose refunds together exceed them, with the refund that first goes over."""
-    rows = materialize(
-        valid.where(is_type(PURCHASE, REFUND) & F.col("amount").isNotNull()).select(
-            "id", "transaction_id", "account_id", "transaction_type", "amount", "transaction_at", LINK
-        )
-    )
-    purchases = rows.where(is_type(PURCHASE)).select("transaction_id", "account_id", F.col("amount").alias("purchase_amount"))
-    refunds = rows.where(is_type(REFUND) & F.col(LINK).isNotNull()).select(
-        F.col(LINK).alias("transaction_id"), "transaction_at", "id", "amount"
+    """Purchases whose refunds together exceed them, with the refund that first goes over.
+
+    A purchase is sorted in ahead of its refunds and handed down to them, so the two are never joined.
+    """
+    is_refund = F.col("is_refund")
+    rows = (
+        valid.where(is_type(PURCHASE, REFUND))
+        .withColumn("is_refund", is_type(REFUND))
+        .withColumn("transaction_id", F.when(is_refund, F.col(LINK)).otherwise(F.col("transaction_id")))
+        .dropna(subset=["transaction_id", "amount"])
+        .select("transaction_id", "is_refund", "transaction_at", "id", "account_id", "amount")
     )
-    refunded = accumulate(
-        refunds,
+    refunded = F.when(is_refund, F.col("amount"))
+    summed = accumulate(
+        rows,
         ["transaction_id"],
-        [F.asc_nulls_last("transaction_at"), "id"],
-        so_far=running_sum("amount"),
-        refund_count=group_sum(F.lit(1)),
-        refunded_total=group_sum("amount"),
+        ["is_refund", F.asc_nulls_last("transaction_at"), "id"],
+        purchase=running_max(F.when(~is_refund, F.struct("account_id", "amount"))),
+        so_far=running_sum(refunded),
+        refund_count=group_sum(is_refund.cast("int")),
+        refunded_total=group_sum(refunded),
     )
-    overshoot = F.col("so_far") - F.col("purchase_amount")
-    return (
-        lookup(refunded, purchases, ["transaction_id"], "inner")
-        .where((overshoot > 0) & (overshoot <= F.col("amount")))
-        .select(
-            "transaction_id",
-            "account_id",
-            "purchase_amount",
-            "refund_count",
-            F.col("refunded_total").cast(TOTAL),
-            (F.col("refunded_total") - F.col("purchase_amount")).cast(TOTAL).alias("excess"),
-            F.col("id").alias("first_excess_id"),
-        )
+    price = F.col("purchase.amount")
+    return summed.where((F.col("so_far") > price) & (F.col("so_far") - F.col("amount") <= price)).select(
+        "transaction_id",
+        "purchase.account_id",
+        price.alias("purchase_amount"),
+        "refund_count",
+        F.col("refunded_total").cast(TOTAL),
+        (F.col("refunded_total") - price).cast(TOTAL).alias("excess"),
+        F.col("id").alias("first_excess_id"),
     )
 
 
@@ -84,30 +86,29 @@ def chain_roots(valid: DataFrame) -> DataFrame:
     the rows still under way are those that lead into a loop.
     """
     rows = materialize(valid, "id", "transaction_id", "transaction_type", LINK)
-    parents = rows.select(
-        F.col("transaction_id").alias(LINK), F.col(LINK).isNull().alias("is_root"), F.col("transaction_type").alias("kind")
-    )
+    parents = rows.select("transaction_id", F.isnull(LINK), "transaction_type").toDF(LINK, "is_root", "kind")
     first_step = F.struct(
         F.col(LINK).alias("target"),
         first_match(("DANGLING", F.col("is_root").isNull()), ("ROOTED", F.col("is_root"))).alias("chain_status"),
         "kind",
         F.lit(1).cast("bigint").alias("depth"),
     )
-    linked = lookup(rows.where(F.col(LINK).isNotNull()), parents, [LINK])
+    position = F.struct("target", "chain_status", "kind", "depth")
+    further = F.col("next").withField("depth", F.col("depth") + F.col("next.depth"))
     is_under_way = F.col("chain_status").isNull()
 
-    def stored(walks: DataFrame, position: Column) -> DataFrame:
-        return stage(walks.select("id", "transaction_id", position.alias("at")).select("id", "transaction_id", "at.*"))
+    def stored(walks: DataFrame, reached: Column) -> DataFrame:
+        return stage(walks.withColumn("at", reached).select("id", "transaction_id", "at.*"))
 
-    chains = stored(linked, first_step)
+    linked = rows.where(F.col(LINK).isNotNull())
+    chains = stored(salted_lookup(linked, parents, [LINK], hot_keys(linked, LINK)), first_step)
     before = None
     while (under_way := chains.where(is_under_way).count()) not in (0, before):
         before = under_way
-        position = F.struct("target", "chain_status", "kind", "depth")
         onward = chains.select(F.col("transaction_id").alias("target"), position.alias("next"))
         jumped = lookup(chains.where(is_under_way), onward, ["target"], "inner")
         walks = jumped.unionByName(chains.where(~is_under_way), allowMissingColumns=True)
-        chains = stored(walks, F.coalesce(F.col("next").withField("depth", F.col("depth") + F.col("next.depth")), position))
+        chains = stored(walks, F.coalesce(further, position))
 
     is_rooted = F.col("chain_status") == "ROOTED"
     return chains.select(

@@ -8,7 +8,7 @@ rejects later sound ones.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.rules import first_match, holds, is_blocked, is_non_positive, is_orphan
@@ -118,6 +118,24 @@ def repeated_ids(transactions: DataFrame) -> DataFrame:
     )
 
 
+def shadowed_copies(transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:
+    """For each id of a stored table that a faulty first copy keeps out of the ledger, its best sound copy.
+
+    Few rows are faulty, so only the copies of their ids are ranked.
+    """
+    named = transactions.where(F.col("transaction_id").isNotNull() & ~is_blocked(blocked_ids))
+    copies = KeySet(named.where(~is_sound()), "transaction_id").select_from(named).withColumn("is_sound", is_sound())
+    # At most two rows of each id reach this window: its best faulty copy and its best sound one.
+    rivals = Window.partitionBy("transaction_id").orderBy(*precedence())
+    fault = F.when(is_non_positive(), NEG_AMOUNT).otherwise(ORPHANED_TXN)
+    return (
+        first_rows(copies, ["transaction_id", "is_sound"], precedence())
+        .withColumns({"faulty_id": F.lag("id").over(rivals), "fault": F.lag(fault).over(rivals)})
+        .where(F.col("is_sound") & F.col("faulty_id").isNotNull())
+        .select("id", "transaction_id", *EVENT_FACTS, "faulty_id", "fault")
+    )
+
+
 def quarantine(raw: DataFrame, silver: DataFrame) -> DataFrame:
     """The raw rows that silver rejects, verbatim, with the reason and what to do about them.
 

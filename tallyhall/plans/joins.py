@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.plans.skew import HotKeys
 from tallyhall.session import shuffle_width
 
 BROADCAST_SETTING = "spark.tallyhall.broadcastRows"
@@ -12,6 +13,7 @@ DEFAULT_BROADCAST_ROWS = 500_000
 TILE_SETTING = "spark.tallyhall.tileRows"
 DEFAULT_TILE_ROWS = 1_000
 MOST_CROWDED_KEYS = 10_000
+SALTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -31,6 +33,21 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "left", match_nulls: bool = False
+) -> DataFrame:
+    """A `lookup` for rows with an ``id`` whose ``hot`` keys are known, so that nothing is left to adaptive execution.
+
+    The rows of a hot key are dealt out over all partitions, and its few rows in ``table`` are copied to each.
+    """
+    if not hot:
+        return lookup(rows, table, keys, how, match_nulls)
+    salts = F.when(hot.matches(), SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash("id"), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most narrow rows that may be broadcast; none if the session has turned broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhall.plans.joins import lookup
 from tallyhall.plans.scratch import materialize
+from tallyhall.plans.skew import hot_keys, hot_size
 from tallyhall.session import shuffle_width
 
-HOT_GROUP_SETTING = "spark.tallyhall.hotGroupRows"
-LEAST_HOT_GROUP_ROWS = 25_000
-SAMPLED_ROWS_PER_HOT_GROUP = 100
-
 Order = Sequence[Column | str]
 
 
@@ -113,7 +110,7 @@ class HotGroups(Groups):
 
         local = Groups(piece).accumulate(sliced.repartitionById(width, "_slice"), order, **running)
         merged = {name: m.merge(F.col(name), F.col(f"_before_{name}")) for name, m in running.items()}
-        corrected = lookup(local, F.broadcast(carries), piece, match_nulls=True).withColumns(merged)
+        corrected = lookup(local.drop(*whole), F.broadcast(carries), piece, match_nulls=True).withColumns(merged)
         return corrected.drop("_slice", *carried)
 
     def attach(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
@@ -131,36 +128,16 @@ def accumulate(rows: DataFrame, keys: Sequence[str], order: Order, **measures: M
 def per_group(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
     """Apply ``steps`` to the ordinary and to the hot groups of ``keys``, each with the plan that suits them."""
     rows = materialize(rows)
-    hot_hashes = _hot_hashes(rows, keys)
-    if not hot_hashes:
+    hot = hot_keys(rows, *keys)
+    if not hot:
         return steps(rows, Groups(keys))
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    is_hot = hot.matches()
     return steps(rows.where(~is_hot), Groups(keys)).unionByName(steps(rows.where(is_hot), HotGroups(keys)))
 
 
 def single_group(spark: SparkSession, row_count: int | None = None) -> Groups:
     """All rows as one group, which is hot unless they have been counted and are few."""
-    is_small = row_count is not None and row_count < (_given_hot_size(spark) or LEAST_HOT_GROUP_ROWS)
-    return Groups([]) if is_small else HotGroups([])
-
-
-def _given_hot_size(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_GROUP_SETTING, "0"))
-
-
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the groups that, judged by a sample, are larger than an average shuffle partition.
-
-    There cannot be more of them than partitions, so that many groups and the total are all that is collected.
-    """
-    spark = rows.sparkSession
-    width, given_size = shuffle_width(spark), _given_hot_size(spark)
-    rate = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / (given_size or LEAST_HOT_GROUP_ROWS))
-    sizes = rows.sample(rate, seed=0).select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
-    largest = {key: count / rate for key, count in sizes.orderBy(F.desc("count")).limit(width + 1).collect()}
-    all_rows = largest.pop(None, 0)
-    hot_size = given_size or max(LEAST_HOT_GROUP_ROWS, all_rows / width)
-    return [key for key, size in largest.items() if size >= hot_size]
+    return Groups([]) if row_count is not None and row_count < hot_size(spark, row_count) else HotGroups([])
 
 
 def _add(left: Column, right: Column) -> Column:

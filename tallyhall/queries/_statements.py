@@ -48,15 +48,15 @@ def parsed(source: str, payload: str) -> str:
             FROM {source}))"""
 
 
-def judged(source: str, arrival: str = "loaded_at, id", within: str = "") -> str:
-    """Select parsed rows with their verdict. ``within`` names a column, comma included, whose values are judged apart."""
+def judged(source: str, arrival: str = "loaded_at, id", copies: str = "transaction_id") -> str:
+    """Select parsed rows with their verdict. Rows are copies of each other if they agree in ``copies``."""
     return f"""
     SELECT *, error_code = 'CLEAN' AS is_valid
     FROM (
         SELECT *, transaction_at::DATE AS day, CASE
             WHEN is_malformed THEN 'MALFORMED'
             WHEN transaction_id = 'BLOCKED' OR 1 < row_number() OVER (
-                PARTITION BY {within} is_malformed, transaction_id ORDER BY transaction_at NULLS LAST, {arrival}
+                PARTITION BY is_malformed, {copies} ORDER BY transaction_at NULLS LAST, {arrival}
             ) THEN 'DUP_TXN'
             WHEN amount <= 0 THEN 'NEG_AMOUNT'
             WHEN account_id IS NULL OR customer_id IS NULL THEN 'ORPHANED_TXN'
@@ -89,7 +89,8 @@ valid AS (FROM silver WHERE is_valid)"""
 SUMMARY_MEASURES = """
     count(transaction_id) AS total_transactions,
     sum(amount) AS total_financial_volume,
-    ((((200 * sum(amount))::HUGEINT + count(amount)) // nullif(2 * count(amount), 0))::DECIMAL(30) * 0.01)::DECIMAL(18, 2)
+    ((((200 * sum(amount))::HUGEINT + count(amount)) // nullif(2 * count(amount), 0))::DECIMAL(30) * 0.01)::DECIMAL(18,
+    2)
         AS avg_transaction_value,
     count(DISTINCT customer_id) AS unique_active_customers"""
 

@@ -40,6 +40,22 @@ FROM wallet_transactions GROUP BY transaction_id HAVING count(transaction_id) >
 """
 
 
+def recoverable_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sound copies of transactions that the ledger lacks only because a faulty copy came first."""
+    return validation.shadowed_copies(history(spark, data_dir))
+
+
+RECOVERABLE_TRANSACTIONS_SQL = f"""
+WITH {HISTORY}
+SELECT s.id, transaction_id, s.account_id, s.customer_id, s.transaction_type, s.amount, s.direction,
+    s.reference_transaction_id, s.transfer_id, s.transaction_at,
+    f.id AS faulty_id, if(f.is_non_positive, 'NEG_AMOUNT', 'ORPHANED_TXN') AS fault
+FROM flagged f JOIN flagged s USING (transaction_id)
+WHERE NOT (f.is_duplicate OR f.is_valid OR s.is_non_positive OR s.is_orphan)
+QUALIFY s.occurrence_rank = min(s.occurrence_rank) OVER (PARTITION BY transaction_id)
+"""
+
+
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null in a required field, and whether its row still reaches the ledger."""
     return audits.missing_fields(validation.judge_some(history(spark, data_dir), audits.lacks_field()))
@@ -58,9 +74,11 @@ def check_type_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHECK_TYPE_DIRECTION_SQL = """
 SELECT id, transaction_id, transaction_type, direction, CASE
-    WHEN coalesce(transaction_type, '') NOT IN ('TOPUP', 'PURCHASE', 'REFUND', 'TRANSFER', 'ADJUSTMENT') THEN 'UNKNOWN_TYPE'
+    WHEN coalesce(transaction_type, '') NOT IN ('TOPUP', 'PURCHASE', 'REFUND', 'TRANSFER', 'ADJUSTMENT')
+        THEN 'UNKNOWN_TYPE'
     WHEN coalesce(direction, '') NOT IN ('CREDIT', 'DEBIT') THEN 'UNKNOWN_DIRECTION'
-    WHEN transaction_type || ' ' || direction IN ('TOPUP DEBIT', 'REFUND DEBIT', 'PURCHASE CREDIT') THEN 'WRONG_DIRECTION'
+    WHEN transaction_type || ' ' || direction IN ('TOPUP DEBIT', 'REFUND DEBIT', 'PURCHASE CREDIT')
+        THEN 'WRONG_DIRECTION'
     END AS finding
 FROM wallet_transactions WHERE finding IS NOT NULL
 """
@@ -72,7 +90,8 @@ def check_temporal_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_TEMPORAL_ORDER_SQL = """
-SELECT id, transaction_id, transaction_at, loaded_at, epoch_us(transaction_at) - epoch_us(loaded_at) AS microseconds_ahead
+SELECT id, transaction_id, transaction_at, loaded_at,
+    epoch_us(transaction_at) - epoch_us(loaded_at) AS microseconds_ahead
 FROM wallet_transactions WHERE loaded_at < transaction_at
 """
 
@@ -106,7 +125,8 @@ SELECT r.id, r.transaction_id, r.reference_transaction_id, r.amount AS refund_am
     WHEN r.reference_transaction_id IS NULL THEN 'MISSING_REF' WHEN o.id IS NULL THEN 'UNKNOWN_REF'
     WHEN o.transaction_type IS DISTINCT FROM 'PURCHASE' THEN 'NOT_A_PURCHASE'
     WHEN o.transaction_at > r.transaction_at THEN 'REF_IN_FUTURE'
-    WHEN r.amount > o.amount THEN 'EXCEEDS' WHEN r.amount <= o.amount THEN 'OK' ELSE 'AMOUNT_UNKNOWN' END AS refund_status
+    WHEN r.amount > o.amount THEN 'EXCEEDS'
+    WHEN r.amount <= o.amount THEN 'OK' ELSE 'AMOUNT_UNKNOWN' END AS refund_status
 FROM valid r LEFT JOIN valid o ON o.transaction_id = r.reference_transaction_id WHERE r.transaction_type = 'REFUND'
 """
 
@@ -143,7 +163,8 @@ descent AS (
     UNION ALL
     SELECT v.id, v.transaction_id, is_rooted, top, top_type, links + 1
     FROM descent d JOIN valid v ON v.reference_transaction_id = d.transaction_id)
-SELECT id, v.transaction_id, CASE is_rooted WHEN true THEN 'ROOTED' WHEN false THEN 'DANGLING' ELSE 'CYCLE' END AS chain_status,
+SELECT id, v.transaction_id,
+    CASE is_rooted WHEN true THEN 'ROOTED' WHEN false THEN 'DANGLING' ELSE 'CYCLE' END AS chain_status,
     if(is_rooted, top, NULL) AS root_transaction_id, if(is_rooted, top_type, NULL) AS root_type,
     if(is_rooted, links, NULL) AS depth
 FROM valid v LEFT JOIN descent USING (id) WHERE reference_transaction_id IS NOT NULL

@@ -26,14 +26,17 @@ def _every_day_until(last_day: str) -> str:
         FROM calendar LEFT JOIN valid USING (account_id, day) GROUP BY account_id, day)"""
 
 
-def balance_as_of(spark: SparkSession, data_dir: str, *, moment: datetime = datetime(2024, 2, 29, 23, 59, 59)) -> DataFrame:
+def balance_as_of(
+    spark: SparkSession, data_dir: str, *, moment: datetime = datetime(2024, 2, 29, 23, 59, 59)
+) -> DataFrame:
     """Every account's balance at one instant, by replaying the ledger."""
     return balances.balances_at(ledger.signed_entries(valid_history(spark, data_dir)), moment)
 
 
 BALANCE_AS_OF_SQL = f"""
 WITH {HISTORY}
-SELECT account_id, sum({SIGNED}) AS current_balance FROM valid WHERE transaction_at <= '2024-02-29 23:59:59' GROUP BY ALL
+SELECT account_id, sum({SIGNED}) AS current_balance FROM valid WHERE transaction_at <= '2024-02-29 23:59:59'
+GROUP BY ALL
 """
 
 
@@ -85,7 +88,8 @@ def negative_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEGATIVE_CLOSING_BALANCES_SQL = f"""
 WITH {HISTORY}
-SELECT account_id, day AS snapshot_date, {_CLOSING} AS end_of_day_balance, 'BAL_NEGATIVE' AS error_code, 'High' AS severity
+SELECT account_id, day AS snapshot_date, {_CLOSING} AS end_of_day_balance, 'BAL_NEGATIVE' AS error_code,
+    'High' AS severity
 FROM valid GROUP BY account_id, day QUALIFY end_of_day_balance < 0
 """
 
@@ -102,8 +106,10 @@ instants AS (
         sum(sum(effect)) OVER (PARTITION BY account_id ORDER BY transaction_at) AS balance
     FROM valid WHERE transaction_at IS NOT NULL GROUP BY account_id, transaction_at),
 healed AS (
-    SELECT *, min(moment) FILTER (balance >= 0) OVER (PARTITION BY account_id ORDER BY moment DESC) AS ended_at FROM instants)
-SELECT account_id, min(moment) AS started_at, ended_at, min(balance) AS lowest_balance, sum(entries)::BIGINT AS entry_count
+    SELECT *, min(moment) FILTER (balance >= 0) OVER (PARTITION BY account_id ORDER BY moment DESC) AS ended_at
+    FROM instants)
+SELECT account_id, min(moment) AS started_at, ended_at, min(balance) AS lowest_balance,
+    sum(entries)::BIGINT AS entry_count
 FROM healed WHERE balance < 0 GROUP BY ALL
 """
 
@@ -146,7 +152,7 @@ FROM movement
 
 
 def monthly_account_statements(spark: SparkSession, data_dir: str, *, last_month: date = QUARTER_END) -> DataFrame:
-    """A statement for every account and month: opening and closing balance, credits, debits and average daily balance."""
+    """A statement per account and month: opening and closing balance, credits, debits and average daily balance."""
     return balances.monthly_statements(valid_history(spark, data_dir), last_month)
 
 
@@ -159,7 +165,8 @@ months AS (
         (sum(closing) * 100)::HUGEINT AS cents, max(dayofmonth(day)) AS days
     FROM movement GROUP BY ALL)
 SELECT * EXCLUDE (cents, days),
-    ((sign(cents) * ((2 * abs(cents) + days) // (2 * days)))::DECIMAL(30) * 0.01)::DECIMAL(38, 2) AS average_daily_balance
+    ((sign(cents) * ((2 * abs(cents) + days) // (2 * days)))::DECIMAL(30) * 0.01)::DECIMAL(38, 2)
+        AS average_daily_balance
 FROM months
 """
 
@@ -178,7 +185,9 @@ FROM movement GROUP BY day
 """
 
 
-def dormant_accounts(spark: SparkSession, data_dir: str, *, report_date: date = QUARTER_END, idle_days: int = 30) -> DataFrame:
+def dormant_accounts(
+    spark: SparkSession, data_dir: str, *, report_date: date = QUARTER_END, idle_days: int = 30
+) -> DataFrame:
     """Registered accounts without ledger activity for ``idle_days`` or more, with the money left in them."""
     accounts = read_table(spark, data_dir, "wallet_accounts")
     return balances.dormant(accounts, valid_history(spark, data_dir), report_date, idle_days)
@@ -187,7 +196,8 @@ def dormant_accounts(spark: SparkSession, data_dir: str, *, report_date: date =
 DORMANT_ACCOUNTS_SQL = f"""
 WITH {HISTORY}
 SELECT a.account_id, a.customer_id, max(transaction_at) AS last_entry_at,
-    (DATE '2024-03-31' - coalesce(last_entry_at, opened_at)::DATE)::INTEGER AS idle_days, coalesce(sum(effect), 0) AS balance
+    (DATE '2024-03-31' - coalesce(last_entry_at, opened_at)::DATE)::INTEGER AS idle_days,
+    coalesce(sum(effect), 0) AS balance
 FROM wallet_accounts a LEFT JOIN valid v ON v.account_id = a.account_id AND day <= '2024-03-31'
 GROUP BY a.account_id, a.customer_id, opened_at HAVING idle_days >= 30
 """

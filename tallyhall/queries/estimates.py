@@ -11,7 +11,7 @@ from tallyhall.queries._inputs import PREVIOUS_CLOSE, history, open_warehouse, v
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Store a small sketch of each day's customers, and estimate distinct customers per day, week and month from those."""
+    """Store a small sketch of each day's customers, and from those estimate their number per day, week and month."""
     daily = sketches.daily_customer_sketches(valid_history(spark, data_dir))
     return sketches.customers_per_period(open_warehouse(spark, warehouse_dir).replace("daily_customer_sketches", daily))
 
@@ -29,7 +29,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, *, share: float = 0.00
 def approx_seen_id_screen(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, new_from: datetime = PREVIOUS_CLOSE
 ) -> DataFrame:
-    """Store a Bloom filter of earlier ids and screen new rows with it, so that only possible duplicates need a lookup."""
+    """Screen new rows with a stored Bloom filter of earlier ids, so that only possible duplicates need a lookup."""
     earlier = sketches.id_filter(history(spark, data_dir, new_from))
     seen = open_warehouse(spark, warehouse_dir).replace("seen_id_filter", earlier)
     new_rows = history(spark, data_dir).where(F.col("loaded_at") >= instant(new_from))

@@ -29,7 +29,8 @@ def encode_event_messages(
 
 def assign_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in missing directions: top-ups and refunds are credits, and everything else is a debit."""
-    return events.fill_directions(history(spark, data_dir)).select("id", "transaction_type", "direction", "was_assigned")
+    directed = events.fill_directions(history(spark, data_dir))
+    return directed.select("id", "transaction_type", "direction", "was_assigned")
 
 
 ASSIGN_DIRECTION_SQL = """

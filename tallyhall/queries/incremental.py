@@ -21,9 +21,9 @@ BATCH_STARTS = (datetime(2024, 3, 12), datetime(2024, 3, 13))
 _VERSIONS = f"""
 parsed AS ({parsed('raw_transactions', 'raw_payload')}),
 known AS (
-    SELECT *, unnest(generate_series(1 + (loaded_at >= '2024-03-12')::INT + (loaded_at >= '2024-03-13')::INT, 3))::INT AS batch
-    FROM parsed),
-versions AS ({judged('known', within='batch,')})"""
+    SELECT *, unnest(generate_series(own_batch, 3))::INT AS batch
+    FROM (SELECT *, 1 + (loaded_at >= '2024-03-12')::INT + (loaded_at >= '2024-03-13')::INT AS own_batch FROM parsed)),
+versions AS ({judged('known', copies='batch, transaction_id')})"""
 
 
 def _with_last_change(table_after_each_batch: str) -> str:
@@ -35,7 +35,11 @@ def _with_last_change(table_after_each_batch: str) -> str:
 
 
 def _after_all_batches(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, batch_starts: Sequence[datetime], gold: Collection[str]
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    batch_starts: Sequence[datetime],
+    gold: Collection[str],
 ) -> Warehouse:
     warehouse = open_warehouse(spark, warehouse_dir)
     for number, (start, end) in enumerate(pairwise([None, *batch_starts, None]), 1):
@@ -49,7 +53,11 @@ def _after_all_batches(
 
 
 def incremental_silver_merge(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, batch_starts: Sequence[datetime] = BATCH_STARTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    batch_starts: Sequence[datetime] = BATCH_STARTS,
 ) -> DataFrame:
     """Merge each batch of raw rows into stored silver, flagging the earlier rows that a late duplicate displaces."""
     warehouse = _after_all_batches(spark, data_dir, warehouse_dir, batch_starts, [])
@@ -60,11 +68,16 @@ INCREMENTAL_SILVER_MERGE_SQL = _with_last_change(f"SELECT batch, {', '.join(SILV
 
 
 def incremental_snapshot_refresh(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, batch_starts: Sequence[datetime] = BATCH_STARTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    batch_starts: Sequence[datetime] = BATCH_STARTS,
 ) -> DataFrame:
     """Update the stored daily balances after each batch, restating only the accounts that it affects."""
     warehouse = _after_all_batches(spark, data_dir, warehouse_dir, batch_starts, [incremental.SNAPSHOTS])
-    return warehouse.read(incremental.SNAPSHOTS).select("account_id", "snapshot_date", "end_of_day_balance", "changed_in_batch")
+    snapshots = warehouse.read(incremental.SNAPSHOTS)
+    return snapshots.select("account_id", "snapshot_date", "end_of_day_balance", "changed_in_batch")
 
 
 INCREMENTAL_SNAPSHOT_REFRESH_SQL = _with_last_change(f"""
@@ -74,10 +87,15 @@ INCREMENTAL_SNAPSHOT_REFRESH_SQL = _with_last_change(f"""
 
 
 def incremental_summary_refresh(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, batch_starts: Sequence[datetime] = BATCH_STARTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    batch_starts: Sequence[datetime] = BATCH_STARTS,
 ) -> DataFrame:
     """Update the stored daily summary after each batch, replacing only the days that it touches."""
-    return _after_all_batches(spark, data_dir, warehouse_dir, batch_starts, [incremental.SUMMARY]).read(incremental.SUMMARY)
+    warehouse = _after_all_batches(spark, data_dir, warehouse_dir, batch_starts, [incremental.SUMMARY])
+    return warehouse.read(incremental.SUMMARY)
 
 
 INCREMENTAL_SUMMARY_REFRESH_SQL = _with_last_change(f"""
@@ -86,7 +104,11 @@ INCREMENTAL_SUMMARY_REFRESH_SQL = _with_last_change(f"""
 
 
 def incremental_reconciliation(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, batch_starts: Sequence[datetime] = BATCH_STARTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    batch_starts: Sequence[datetime] = BATCH_STARTS,
 ) -> DataFrame:
     """Update the stored reconciliation after each batch: late legs close breaks, and displaced legs reopen them."""
     warehouse = _after_all_batches(spark, data_dir, warehouse_dir, batch_starts, [incremental.RECONCILIATION])

@@ -39,6 +39,20 @@ FROM topic_messages WHERE trim(payload, ' ') <> ''
 """
 
 
+def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each partition of the topic for lost offsets, wrong keys and silence, before its messages are trusted."""
+    return ingestion.audit_partitions(read_table(spark, data_dir, "topic_messages"))
+
+
+TOPIC_PARTITION_AUDIT_SQL = f"""
+SELECT topic_partition, count(*) AS message_count, min(message_offset) AS first_offset,
+    max(message_offset) AS last_offset, last_offset - first_offset + 1 - message_count AS missing_offsets,
+    count(*) - count(message_key) AS unkeyed_count,
+    count(*) FILTER (left(message_key, 50) <> transaction_id) AS miskeyed_count, max(arrived_at) AS last_arrived_at
+FROM ({parsed('topic_messages', 'message_value')}) GROUP BY topic_partition
+"""
+
+
 def load_new_files(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -88,7 +102,9 @@ def ingestion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGESTION_AUDIT_SQL = f"""
 WITH {_LINES},
-landed AS (SELECT file_name, count(raw_payload) AS landed_lines FROM landed_files LEFT JOIN lines USING (file_name) GROUP BY ALL)
+landed AS (
+    SELECT file_name, count(raw_payload) AS landed_lines FROM landed_files LEFT JOIN lines USING (file_name)
+    GROUP BY ALL)
 SELECT *, CASE
     WHEN processed_at IS NULL THEN 'UNLOGGED' WHEN load_count > 1 THEN 'LOADED_AGAIN'
     WHEN landed_lines <> raw_rows THEN 'COUNT_MISMATCH' WHEN raw_rows = 0 THEN 'NO_ROWS' ELSE 'OK' END AS finding

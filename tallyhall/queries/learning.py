@@ -21,11 +21,13 @@ def daily_volume_forecast(
     return forecast.forecast_counts(valid_history(spark, data_dir), first_date, horizon_days)
 
 
-def account_abuse_scores(spark: SparkSession, data_dir: str, *, test_from: datetime = datetime(2024, 4, 20)) -> DataFrame:
+def account_abuse_scores(
+    spark: SparkSession, data_dir: str, *, test_from: datetime = datetime(2024, 4, 20)
+) -> DataFrame:
     """Learn from auditors' verdicts which ledger behaviour marks an abusive account, and score every account."""
     return abuse.score_accounts(valid_history(spark, data_dir), read_table(spark, data_dir, "audit_reviews"), test_from)
 
 
 def transaction_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank ledger entries by how unusual their amount, timing and counterparty are for the account, for the audit queue."""
+    """The audit queue: entries ranked by how unusual their amount, timing and counterparty are for the account."""
     return anomalies.rank_entries(valid_history(spark, data_dir))

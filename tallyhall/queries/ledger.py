@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.jobs.journal import JOURNAL, extend_journal
-from tallyhall.operators import ledger, selection
+from tallyhall.operators import closing, ledger, selection
 from tallyhall.queries._inputs import PREVIOUS_CLOSE, history, open_warehouse, valid_history
 from tallyhall.queries._statements import FORMER_HISTORY, HISTORY, SIGNED
 
@@ -35,7 +35,8 @@ APPEND_ONLY_JOURNAL_SQL = f"""
 WITH {HISTORY},
 tenures AS (
     SELECT *, min(loaded_at) OVER (
-        PARTITION BY transaction_id ORDER BY occurrence_rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS outranked_at
+        PARTITION BY transaction_id ORDER BY occurrence_rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS outranked_at
     FROM flagged WHERE transaction_id IS DISTINCT FROM 'BLOCKED'
     QUALIFY coalesce(outranked_at > loaded_at, true) AND NOT is_non_positive AND NOT is_orphan)
 SELECT id AS source_id, 'POST' AS entry_kind, transaction_id, account_id, effect AS amount,
@@ -47,6 +48,44 @@ FROM tenures WHERE outranked_at IS NOT NULL
 """
 
 
+def closed_month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much late and displaced entries changed each month after it had ended, to decide whether to reissue it."""
+    return closing.restatements(ledger.journal(history(spark, data_dir)))
+
+
+CLOSED_MONTH_RESTATEMENTS_SQL = f"""
+SELECT date_trunc('month', event_time)::DATE AS restated_month, date_trunc('month', posted_at)::DATE AS posted_month,
+    count(*) FILTER (entry_kind = 'POST') AS late_entries,
+    count(*) FILTER (entry_kind = 'REVERSAL') AS reversed_entries,
+    count(DISTINCT account_id) AS account_count, sum(amount) AS net_change, sum(abs(amount)) AS gross_change
+FROM ({APPEND_ONLY_JOURNAL_SQL}) WHERE posted_month > restated_month GROUP BY ALL
+"""
+
+
+def monthly_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wallets and their contra accounts as books that sum to zero, showing money in transit or in suspense."""
+    return closing.trial_balance(valid_history(spark, data_dir))
+
+
+MONTHLY_TRIAL_BALANCE_SQL = f"""
+WITH {HISTORY},
+postings AS (
+    SELECT date_trunc('month', day)::DATE AS month, unnest([effect, -effect]) AS posted,
+        unnest(['CUSTOMER_WALLETS', CASE transaction_type
+            WHEN 'TOPUP' THEN 'BANK_CLEARING' WHEN 'PURCHASE' THEN 'MERCHANT_SETTLEMENT'
+            WHEN 'REFUND' THEN 'MERCHANT_SETTLEMENT' WHEN 'TRANSFER' THEN 'TRANSFERS_IN_TRANSIT'
+            WHEN 'ADJUSTMENT' THEN 'MANUAL_ADJUSTMENTS' ELSE 'SUSPENSE' END]) AS book
+    FROM valid),
+books AS (
+    SELECT month AS book_month, unnest(['CUSTOMER_WALLETS', 'BANK_CLEARING', 'MERCHANT_SETTLEMENT',
+        'TRANSFERS_IN_TRANSIT', 'MANUAL_ADJUSTMENTS', 'SUSPENSE']) AS book_account
+    FROM (SELECT DISTINCT month FROM postings))
+SELECT book_month, book_account, sum(greatest(-posted, 0)) AS total_debit, sum(greatest(posted, 0)) AS total_credit,
+    sum(coalesce(sum(posted), 0)) OVER (PARTITION BY book_account ORDER BY book_month NULLS LAST) AS closing_balance
+FROM books LEFT JOIN postings ON month IS NOT DISTINCT FROM book_month AND book = book_account GROUP BY 1, 2
+"""
+
+
 def check_append_only(spark: SparkSession, data_dir: str, *, closed_at: datetime = PREVIOUS_CLOSE) -> DataFrame:
     """Entries of the ledger as known at ``closed_at`` that late duplicates have since changed or removed."""
     return ledger.edited_entries(valid_history(spark, data_dir, closed_at), valid_history(spark, data_dir))
@@ -71,7 +110,8 @@ def ledger_daily_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 LEDGER_DAILY_CHECKSUMS_SQL = f"""
 WITH {HISTORY},
 prints AS (
-    SELECT day, ('0x' || sha256(concat(transaction_id, '|', account_id, '|', (amount::DECIMAL(30, 2) * 100)::BIGINT, '|',
+    SELECT day, ('0x' || sha256(concat(transaction_id, '|', account_id, '|', (amount::DECIMAL(30, 2) * 100)::BIGINT,
+        '|',
         direction, '|', transfer_id, '|', epoch_us(transaction_at)))[:15])::BIGINT::DECIMAL(38, 0) AS fingerprint
     FROM valid)
 SELECT day AS ledger_date, count(*) AS entry_count, sum(fingerprint) AS checksum,
@@ -83,7 +123,7 @@ FROM prints GROUP BY day
 def monetary_unit_sample(
     spark: SparkSession, data_dir: str, *, start: Decimal = Decimal("2500.00"), interval: Decimal = Decimal("10000.00")
 ) -> DataFrame:
-    """A repeatable audit sample in which every dollar has the same chance and entries of ``interval`` or more are certain."""
+    """A repeatable audit sample: every dollar has the same chance, and entries of ``interval`` or more are certain."""
     return selection.sample_by_dollar(valid_history(spark, data_dir), start, interval)
 
 
@@ -110,6 +150,7 @@ centered AS (
     SELECT id, account_id, transaction_type, amount, quantile_disc(amount, 0.5) OVER alike AS median_amount
     FROM valid WHERE amount IS NOT NULL AND transaction_type IS NOT NULL
     WINDOW alike AS (PARTITION BY account_id, transaction_type) QUALIFY count(*) OVER alike >= 10)
-SELECT *, quantile_disc(abs(amount - median_amount), 0.5) OVER (PARTITION BY account_id, transaction_type) AS median_deviation
+SELECT *, quantile_disc(abs(amount - median_amount), 0.5) OVER (PARTITION BY account_id, transaction_type)
+    AS median_deviation
 FROM centered QUALIFY median_deviation > 0 AND amount - median_amount > 10 * median_deviation::DECIMAL(30, 2)
 """

@@ -35,7 +35,8 @@ def transfer_break_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRANSFER_BREAK_CAUSES_SQL = f"""
 WITH {HISTORY},
-legs AS (FROM flagged WHERE transaction_type = 'TRANSFER' AND direction IN ('DEBIT', 'CREDIT') AND transfer_id IS NOT NULL),
+legs AS (
+    FROM flagged WHERE transaction_type = 'TRANSFER' AND direction IN ('DEBIT', 'CREDIT') AND transfer_id IS NOT NULL),
 breaks AS (
     SELECT transfer_id, if(min(direction) = 'DEBIT', 'CREDIT', 'DEBIT') AS missing_side,
         coalesce(sum(amount), 0) AS open_amount, min(transaction_at) AS open_since
@@ -47,6 +48,29 @@ FROM breaks b LEFT JOIN legs l ON l.transfer_id = b.transfer_id AND l.direction
 """
 
 
+def transfer_break_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and value of transfers still waiting for their other side after each load day that changed them."""
+    return reconciliation.break_backlog(valid_history(spark, data_dir))
+
+
+TRANSFER_BREAK_BACKLOG_SQL = f"""
+WITH {HISTORY},
+sides AS (
+    SELECT transfer_id, min(loaded_at)::DATE AS came_on, coalesce(sum(amount), 0) AS amount FROM valid
+    WHERE transaction_type = 'TRANSFER' AND direction IN ('DEBIT', 'CREDIT') AND transfer_id IS NOT NULL
+    GROUP BY transfer_id, direction),
+breaks AS (
+    SELECT min(came_on) AS opened_on, if(count(*) = 2, max(came_on), NULL) AS closed_on,
+        arg_min(amount, came_on) AS amount
+    FROM sides GROUP BY transfer_id HAVING opened_on IS DISTINCT FROM closed_on),
+days AS (SELECT DISTINCT unnest([opened_on, closed_on]) AS load_date FROM breaks)
+SELECT load_date, count(*) FILTER (opened_on = load_date) AS opened, count(*) FILTER (closed_on = load_date) AS closed,
+    count(*) - count(*) FILTER (closed_on <= load_date) AS open_transfers,
+    sum(if(closed_on <= load_date, 0, amount)) AS open_amount
+FROM days JOIN breaks ON opened_on <= load_date GROUP BY load_date
+"""
+
+
 def daily_reconciliation(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Store the daily control record of debits, credits and rejected rows, for all movements and for transfers."""
     totals = reconciliation.daily_control_totals(history(spark, data_dir), valid_history(spark, data_dir))
@@ -60,7 +84,9 @@ SELECT scope, day AS recon_date,
     coalesce(sum(amount) FILTER (is_valid AND direction = 'CREDIT'), 0) AS total_credit,
     total_credit - total_debit AS unresolved_difference, count(*) FILTER (NOT is_valid) AS invalid_txns_count,
     if(unresolved_difference = 0, 'PASS', 'FAILED') AS recon_status
-FROM (SELECT 'all' AS scope, * FROM flagged UNION ALL SELECT 'transfers', * FROM flagged WHERE transaction_type = 'TRANSFER')
+FROM (
+    SELECT 'all' AS scope, * FROM flagged
+    UNION ALL SELECT 'transfers', * FROM flagged WHERE transaction_type = 'TRANSFER')
 GROUP BY scope, day
 """
 
@@ -73,7 +99,8 @@ def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 RECONCILIATION_SUMMARY_SQL = f"""
 SELECT transfer_at::DATE AS report_date, audit_status, count(*) AS row_count,
     coalesce(sum(debit_amount), 0) AS total_debit, coalesce(sum(credit_amount), 0) AS total_credit,
-    coalesce(sum(balance_difference), 0) AS net_difference, coalesce(sum(abs(balance_difference)), 0) AS absolute_difference
+    coalesce(sum(balance_difference), 0) AS net_difference,
+    coalesce(sum(abs(balance_difference)), 0) AS absolute_difference
 FROM ({TRANSFER_RECONCILIATION_SQL}) GROUP BY ALL
 """
 
@@ -85,7 +112,8 @@ def bank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _BANK_SIDES = f"""
 {HISTORY},
-top_ups AS (SELECT *, nullif(lower(trim(transaction_id, ' ')), '') AS reference FROM valid WHERE transaction_type = 'TOPUP'),
+top_ups AS (
+    SELECT *, nullif(lower(trim(transaction_id, ' ')), '') AS reference FROM valid WHERE transaction_type = 'TOPUP'),
 lines AS (SELECT DISTINCT *, nullif(lower(trim(transaction_ref, ' ')), '') AS reference FROM bank_statement_lines)"""
 
 BANK_RECONCILIATION_SQL = f"""
@@ -93,7 +121,8 @@ WITH {_BANK_SIDES},
 l AS (SELECT reference, count(*) AS n, sum(amount) AS amount FROM top_ups GROUP BY ALL),
 b AS (SELECT reference, count(*) AS n, sum(amount) AS amount FROM lines GROUP BY ALL)
 SELECT reference, coalesce(l.n, 0) AS ledger_count, coalesce(b.n, 0) AS bank_count,
-    coalesce(l.amount, 0) AS ledger_amount, coalesce(b.amount, 0) AS bank_amount, bank_amount - ledger_amount AS difference,
+    coalesce(l.amount, 0) AS ledger_amount, coalesce(b.amount, 0) AS bank_amount,
+    bank_amount - ledger_amount AS difference,
     CASE WHEN l.n IS NULL THEN 'BANK_ONLY' WHEN b.n IS NULL THEN 'LEDGER_ONLY' WHEN l.n + b.n > 2 THEN 'MULTIPLE'
         WHEN l.amount = b.amount THEN 'MATCHED' ELSE 'AMOUNT_MISMATCH' END AS match_status
 FROM l FULL JOIN b USING (reference) WHERE reference IS NOT NULL

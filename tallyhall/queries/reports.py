@@ -87,7 +87,8 @@ def top_accounts_by_volume(spark: SparkSession, data_dir: str, *, count: int = 1
 
 TOP_ACCOUNTS_BY_VOLUME_SQL = f"""
 WITH {HISTORY}
-SELECT day AS report_date, row_number() OVER (PARTITION BY day ORDER BY sum(amount) DESC, account_id)::INTEGER AS volume_rank,
+SELECT day AS report_date,
+    row_number() OVER (PARTITION BY day ORDER BY sum(amount) DESC, account_id)::INTEGER AS volume_rank,
     account_id, sum(amount) AS volume, count(*) AS transaction_count,
     sum(amount)::DOUBLE / sum(sum(amount)) OVER (PARTITION BY day)::DOUBLE AS share
 FROM valid WHERE day IS NOT NULL AND amount IS NOT NULL GROUP BY day, account_id QUALIFY volume_rank <= 10
@@ -102,7 +103,8 @@ def volume_by_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 VOLUME_BY_CUSTOMER_PROFILE_SQL = f"""
 WITH {HISTORY}
 SELECT grouping(home_region, tier, transaction_type)::INTEGER AS rolled_up, home_region, tier, transaction_type,
-    count(*) AS transaction_count, coalesce(sum(amount), 0) AS total_value, count(DISTINCT customer_id) AS customer_count
+    count(*) AS transaction_count, coalesce(sum(amount), 0) AS total_value,
+    count(DISTINCT customer_id) AS customer_count
 FROM valid LEFT JOIN wallet_customers USING (customer_id)
 GROUP BY CUBE (home_region, tier, transaction_type) HAVING count(*) > 0
 """

@@ -25,7 +25,10 @@ copies AS (
 
 
 def _caught_up(
-    start: Callable[[DataFrame, Warehouse], StreamingQuery], spark: SparkSession, data_dir: str, warehouse_dir: str | None
+    start: Callable[[DataFrame, Warehouse], StreamingQuery],
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
 ) -> Version:
     warehouse = open_warehouse(spark, warehouse_dir)
     start(stream_topic_table(spark, table_path(data_dir, "topic_messages")), warehouse).awaitTermination()
@@ -35,12 +38,14 @@ def _caught_up(
 def stream_validate_messages(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Judge messages as they come, revising a verdict when a duplicate with an earlier event time arrives."""
     stored = _caught_up(verdicts.start_validation, spark, data_dir, warehouse_dir).read(verdicts.VERDICTS)
-    return stored.select(*MESSAGE_ID, "transaction_id", "account_id", "amount", "transaction_at", "error_code", "is_valid")
+    shown = ("transaction_id", "account_id", "amount", "transaction_at", "error_code", "is_valid")
+    return stored.select(*MESSAGE_ID, *shown)
 
 
 STREAM_VALIDATE_MESSAGES_SQL = f"""
 WITH {_MESSAGES}
-SELECT topic_partition, message_offset, transaction_id, account_id, amount, transaction_at, error_code, is_valid FROM verdicts
+SELECT topic_partition, message_offset, transaction_id, account_id, amount, transaction_at, error_code, is_valid
+FROM verdicts
 """
 
 
@@ -66,7 +71,8 @@ WITH {_MESSAGES}
 SELECT date_trunc('hour', transaction_at) AS hour_start, transaction_type, count(*) AS transaction_count,
     sum(amount) AS total_value, max(amount) AS largest_amount
 FROM copies
-WHERE copy_number = 1 AND amount > 0 AND account_id IS NOT NULL AND customer_id IS NOT NULL AND transaction_at IS NOT NULL
+WHERE copy_number = 1 AND amount > 0 AND account_id IS NOT NULL AND customer_id IS NOT NULL
+    AND transaction_at IS NOT NULL
 GROUP BY ALL
 """
 
@@ -97,7 +103,8 @@ def stream_orphan_alerts(spark: SparkSession, data_dir: str, *, warehouse_dir: s
 STREAM_ORPHAN_ALERTS_SQL = f"""
 WITH {_MESSAGES}
 SELECT topic_partition, message_offset, arrived_at, transaction_id, amount,
-    CASE WHEN account_id IS NOT NULL THEN 'CUSTOMER' WHEN customer_id IS NOT NULL THEN 'ACCOUNT' ELSE 'BOTH' END AS missing,
+    CASE WHEN account_id IS NOT NULL THEN 'CUSTOMER'
+    WHEN customer_id IS NOT NULL THEN 'ACCOUNT' ELSE 'BOTH' END AS missing,
     'Critical' AS severity
 FROM messages WHERE NOT is_malformed AND (account_id IS NULL OR customer_id IS NULL)
 """

@@ -47,77 +47,74 @@ def new_originals(commit: Commit, job: str, events: DataFrame) -> DataFrame:
 def start_hourly_volume(
     messages: DataFrame, warehouse: Warehouse, blocked_ids: Collection[str] = BLOCKED_IDS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep count and value per event hour and type in the table ``hourly_volume``. No event is too late for its hour."""
-
-    def apply(commit: Commit, events: DataFrame, batch: int) -> None:
-        counts = (F.col("amount") > 0) & ~is_orphan() & F.col("transaction_at").isNotNull()
-        measured = events.select(
-            *ARRIVAL_ORDER, "transaction_id", "transaction_type", "amount", F.when(counts, hour_of()).alias("hour_start")
-        )
-        parts = (
-            new_originals(commit, HOURLY_VOLUME, measured)
-            .dropna(subset="hour_start")
-            .select(
-                "hour_start",
-                "transaction_type",
-                F.lit(1).alias("transaction_count"),
-                F.col("amount").alias("total_value"),
-                F.col("amount").alias("largest_amount"),
-            )
-        )
-        if commit.has(HOURLY_VOLUME):
-            parts = parts.unionByName(commit.read(HOURLY_VOLUME))
-        hours = parts.groupBy("hour_start", "transaction_type").agg(
-            F.sum("transaction_count").alias("transaction_count"),
-            total("total_value").alias("total_value"),
-            F.max("largest_amount").alias("largest_amount"),
-        )
-        commit.replace(HOURLY_VOLUME, hours)
-
-    return start_committing(identified_events(messages, blocked_ids), warehouse, HOURLY_VOLUME, apply, every)
+    """Keep count and value per event hour and type in the table ``hourly_volume``. No event is too late for it."""
+    counts = (F.col("amount") > 0) & ~is_orphan()
+    events = identified_events(messages, blocked_ids).select(
+        *ARRIVAL_ORDER, "transaction_id", "transaction_type", "amount", F.when(counts, hour_of()).alias("hour_start")
+    )
+    return start_committing(events, warehouse, HOURLY_VOLUME, _add_to_hours, every)
 
 
 def start_replay_alerts(
     messages: DataFrame, warehouse: Warehouse, blocked_ids: Collection[str] = BLOCKED_IDS, every: str | None = None
 ) -> StreamingQuery:
-    """Append a row to the table ``replay_alerts`` for each message that reuses an id, saying if it contradicts the original."""
-
-    def apply(commit: Commit, events: DataFrame, batch: int) -> None:
-        is_message = F.col("message_offset").isNotNull()
-        copies = events.select(*ARRIVAL_ORDER, "transaction_id", F.struct(*EVENT_FACTS).alias("facts"), F.lit(1).alias("copies"))
-        if commit.has(REPLAY_ORIGINALS):
-            # A stored original leads its id's new messages and stands for all the copies so far.
-            copies = materialize(copies)
-            stored = commit.read(REPLAY_ORIGINALS, matching=KeySet(copies, "transaction_id"))
-            copies = copies.unionByName(stored, allowMissingColumns=True)
-        order = [is_message, *ARRIVAL_ORDER]
-        numbered = materialize(
-            accumulate(
-                copies,
-                ["transaction_id"],
-                order,
-                copy_number=running_sum("copies"),
-                all_copies=group_sum("copies"),
-                original=running_min(F.struct(*order, "facts")),
-            )
-        )
-        is_replay = is_message & (F.col("copy_number") > 1)
-        alerts = numbered.where(is_replay).select(
-            *MESSAGE_ID,
-            "transaction_id",
-            "arrived_at",
-            "copy_number",
-            F.col("original.arrived_at").alias("first_arrived_at"),
-            (F.col("facts") != F.col("original.facts")).alias("is_conflict"),
+    """Append to ``replay_alerts`` each message that reuses an id, saying whether it contradicts the original."""
+    copies = identified_events(messages, blocked_ids).select(
+        *ARRIVAL_ORDER, "transaction_id", F.struct(*EVENT_FACTS).alias("facts"), F.lit(1).alias("copies")
+    )
+    return start_committing(copies, warehouse, REPLAY_ALERTS, _report_replays, every)
+
+
+def _add_to_hours(commit: Commit, events: DataFrame, batch: int) -> None:
+    """The table has one row per hour and type, however many events there are, so it is replaced whole."""
+    key = ("hour_start", "transaction_type")
+    counted = new_originals(commit, HOURLY_VOLUME, events).dropna(subset="hour_start")
+    parts = counted.select(*key, F.lit(1), "amount", "amount").toDF(
+        *key, "transaction_count", "total_value", "largest_amount"
+    )
+    if commit.has(HOURLY_VOLUME):
+        parts = parts.unionByName(commit.read(HOURLY_VOLUME))
+    hours = parts.groupBy(*key).agg(
+        F.sum("transaction_count").alias("transaction_count"),
+        total("total_value").alias("total_value"),
+        F.max("largest_amount").alias("largest_amount"),
+    )
+    commit.replace(HOURLY_VOLUME, hours)
+
+
+def _report_replays(commit: Commit, copies: DataFrame, batch: int) -> None:
+    """A stored original leads the new messages of its id and stands for all the copies so far."""
+    if commit.has(REPLAY_ORIGINALS):
+        copies = materialize(copies)
+        stored = commit.read(REPLAY_ORIGINALS, matching=KeySet(copies, "transaction_id"))
+        copies = copies.unionByName(stored, allowMissingColumns=True)
+    is_message = F.col("message_offset").isNotNull()
+    order = [is_message, *ARRIVAL_ORDER]
+    numbered = materialize(
+        accumulate(
+            copies,
+            ["transaction_id"],
+            order,
+            copy_number=running_sum("copies"),
+            all_copies=group_sum("copies"),
+            original=running_min(F.struct(*order, "facts")),
         )
-        originals = numbered.where(~is_replay).select(
-            "transaction_id",
-            "arrived_at",
-            "facts",
-            F.col("all_copies").alias("copies"),
-            F.when(is_message, INSERT).otherwise(UPDATE).alias("change"),
-        )
-        commit.append(REPLAY_ALERTS, alerts)
-        commit.merge(REPLAY_ORIGINALS, originals, ["transaction_id"])
-
-    return start_committing(identified_events(messages, blocked_ids), warehouse, REPLAY_ALERTS, apply, every)
+    )
+    is_replay = is_message & (F.col("copy_number") > 1)
+    alerts = numbered.where(is_replay).select(
+        *MESSAGE_ID,
+        "transaction_id",
+        "arrived_at",
+        "copy_number",
+        F.col("original.arrived_at").alias("first_arrived_at"),
+        (F.col("facts") != F.col("original.facts")).alias("is_conflict"),
+    )
+    originals = numbered.where(~is_replay).select(
+        "transaction_id",
+        "arrived_at",
+        "facts",
+        F.col("all_copies").alias("copies"),
+        F.when(is_message, INSERT).otherwise(UPDATE).alias("change"),
+    )
+    commit.append(REPLAY_ALERTS, alerts)
+    commit.merge(REPLAY_ORIGINALS, originals, ["transaction_id"])

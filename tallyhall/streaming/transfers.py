@@ -1,6 +1,7 @@
 """Pairing the legs of transfers as they arrive. Micro-batches are expected in order of arrival."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,31 +35,10 @@ def start_transfer_matching(
     Legs pair if they share a transfer id and arrive within ``patience_hours`` of each other. The clock is
     the latest arrival of a new id, and only legs that can still pair are carried to the next batch.
     """
-    patience = round(patience_hours * MICROS_PER_HOUR)
-
-    def apply(commit: Commit, events: DataFrame, batch: int) -> None:
-        originals = new_originals(commit, MATCHES, events).withColumn("arrival", epoch_micros(F.col("arrived_at")))
-        clock = originals.agg(F.max("arrival")).first()[0]
-        legs = originals.where(F.col("is_leg")).select(
-            *LEG_COLUMNS, "arrival", F.lit(False).alias("is_paired"), F.lit(True).alias("is_new")
-        )
-        if commit.has(RECENT_LEGS):
-            legs = legs.unionByName(commit.read(RECENT_LEGS).withColumn("is_new", F.lit(False)))
-
-        pairs = materialize(_new_pairs(legs, patience))
-        partners = pairs.select(F.explode(F.array("debit_transaction_id", "credit_transaction_id")).alias("transaction_id"))
-        legs = materialize(
-            legs.join(partners.distinct().withColumn("has_paired", F.lit(True)), "transaction_id", "left")
-            .withColumn("is_paired", F.coalesce("has_paired", "is_paired"))
-            .drop("has_paired", "is_new")
-        )
-        is_over = F.lit(False) if clock is None else F.col("arrival") < clock - patience
-        commit.append(MATCHES, pairs.unionByName(_lone(legs.where(is_over))))
-        commit.replace(RECENT_LEGS, legs.where(~is_over))
-
     is_leg = is_transfer_leg() & (F.col("amount") > 0) & F.col("transfer_id").isNotNull()
     events = identified_events(messages, blocked_ids).select(*ARRIVAL_ORDER, *LEG_COLUMNS, is_leg.alias("is_leg"))
-    return start_committing(events, warehouse, MATCHES, apply, every)
+    match = partial(_match_batch, patience=round(patience_hours * MICROS_PER_HOUR))
+    return start_committing(events, warehouse, MATCHES, match, every)
 
 
 def matches_so_far(version: Version) -> DataFrame:
@@ -66,8 +46,30 @@ def matches_so_far(version: Version) -> DataFrame:
     return version.read(MATCHES).unionByName(_lone(version.read(RECENT_LEGS)))
 
 
+def _match_batch(commit: Commit, events: DataFrame, batch: int, patience: int) -> None:
+    originals = new_originals(commit, MATCHES, events).withColumn("arrival", epoch_micros(F.col("arrived_at")))
+    clock = originals.agg(F.max("arrival")).first()[0]
+    legs = originals.where(F.col("is_leg")).select(
+        *LEG_COLUMNS, "arrival", F.lit(False).alias("is_paired"), F.lit(True).alias("is_new")
+    )
+    if commit.has(RECENT_LEGS):
+        legs = legs.unionByName(commit.read(RECENT_LEGS).withColumn("is_new", F.lit(False)))
+
+    pairs = materialize(_new_pairs(legs, patience))
+    paired_id = F.explode(F.array("debit_transaction_id", "credit_transaction_id"))
+    paired = pairs.select(paired_id.alias("transaction_id"), F.lit(True).alias("has_paired")).distinct()
+    legs = materialize(
+        legs.join(paired, "transaction_id", "left")
+        .withColumn("is_paired", F.coalesce("has_paired", "is_paired"))
+        .drop("has_paired", "is_new")
+    )
+    is_over = F.lit(False) if clock is None else F.col("arrival") < clock - patience
+    commit.append(MATCHES, pairs.unionByName(_lone(legs.where(is_over))))
+    commit.replace(RECENT_LEGS, legs.where(~is_over))
+
+
 def _new_pairs(legs: DataFrame, patience: int) -> DataFrame:
-    """Pairs with at least one new leg. The join is also on a time slot, so a reused id meets only its neighbours in time."""
+    """Pairs with a new leg. The join is also on a time slot, so a reused id meets only its neighbours in time."""
 
     def slot(offset: int) -> Column:
         moment = F.col("arrival") + offset
@@ -79,6 +81,7 @@ def _new_pairs(legs: DataFrame, patience: int) -> DataFrame:
     slots = F.explode(F.array(slot(-patience), slot(patience)))
     debits = legs.where(is_debit()).select("transfer_id", slots.alias("slot"), side("debit"))
     credits = legs.where(is_credit()).select("transfer_id", slot(0).alias("slot"), side("credit"))
+    status = F.when(F.col("debit.amount") == F.col("credit.amount"), BALANCED).otherwise(DISCREPANCY)
     return (
         pair_join(debits, credits, ["transfer_id", "slot"])
         .where(F.abs(F.col("debit.arrival") - F.col("credit.arrival")) <= patience)
@@ -89,7 +92,7 @@ def _new_pairs(legs: DataFrame, patience: int) -> DataFrame:
             F.col("credit.transaction_id").alias("credit_transaction_id"),
             F.col("debit.amount").alias("debit_amount"),
             F.col("credit.amount").alias("credit_amount"),
-            F.when(F.col("debit.amount") == F.col("credit.amount"), BALANCED).otherwise(DISCREPANCY).alias("match_status"),
+            status.alias("match_status"),
         )
     )
 

@@ -53,7 +53,7 @@ def _move_balances(commit: Commit, movements: DataFrame) -> None:
 
     A latest time cannot be subtracted, so accounts that lose an entry take it from the entries they keep.
     """
-    weight, last_event_at = F.col("weight"), F.col("transaction_at").alias("last_event_at")
+    weight = F.col("weight")
     parts = movements.select(
         "account_id",
         (balance_effect() * weight).cast(TOTAL).alias("current_balance"),
@@ -65,7 +65,8 @@ def _move_balances(commit: Commit, movements: DataFrame) -> None:
         losers = movements.where(weight < 0).select("account_id")
         stored = commit.read(BALANCES, matching=KeySet(movements, "account_id"))
         still_latest = lookup(stored.select("account_id", "last_event_at"), losers, ["account_id"], "left_anti")
-        kept = commit.read(BALANCE_VERDICTS, matching=KeySet(losers, "account_id")).where("is_valid").select("account_id", last_event_at)
+        entries = commit.read(BALANCE_VERDICTS, matching=KeySet(losers, "account_id")).where("is_valid")
+        kept = entries.select("account_id", F.col("transaction_at").alias("last_event_at"))
         sums = stored.drop("last_event_at").withColumn("is_stored", F.lit(True))
         for part in (sums, still_latest, kept):
             parts = parts.unionByName(part, allowMissingColumns=True)

@@ -120,7 +120,12 @@ def _history(random: Random) -> list[dict]:
 def _messages(random: Random, lines: list[tuple[str, datetime]]) -> list[dict]:
     unusual = [(text, _moment(random)) for text in (None, "", " \r\n", '{"event_id":\r\n"split"}')]
     messages = [
-        {"topic_partition": random.randrange(3), "message_value": text, "arrived_at": moment}
+        {
+            "topic_partition": random.randrange(3),
+            "message_key": random.choice(["STORM", None]),
+            "message_value": text,
+            "arrived_at": moment,
+        }
         for text, moment in lines + unusual
     ]
     return numbered(messages, "message_offset")

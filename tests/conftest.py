@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tallyhall.plans.joins import BROADCAST_SETTING, TILE_SETTING
-from tallyhall.plans.running import HOT_GROUP_SETTING
 from tallyhall.plans.scratch import SHARED_FOLDER_SETTING
+from tallyhall.plans.skew import HOT_KEY_SETTING
 from tallyhall.session import build_session
 from tallyhall.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -35,7 +35,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Lower the thresholds, so that a few rows take the plans for hot keys and for tables too large to broadcast."""
-    with settings(spark, {HOT_GROUP_SETTING: 12, TILE_SETTING: 2, BROADCAST_SETTING: 3}):
+    with settings(spark, {HOT_KEY_SETTING: 12, TILE_SETTING: 2, BROADCAST_SETTING: 3}):
         yield
 
 

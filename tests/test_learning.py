@@ -1,6 +1,6 @@
 """Models are measured on rows that they have not seen, and must not depend on those rows."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 from random import Random
 
@@ -86,7 +86,8 @@ def test_a_forecast_without_history_is_zero(spark, empty):
 
 def test_abuse_scores_rank_held_out_verdicts(spark, large_sample):
     rows = tuples(learning.account_abuse_scores(spark, large_sample), "split", "verdict", "abuse_score")
-    abusive, cleared = (np.array([row[2] for row in rows if row[:2] == ("TEST", said)]) for said in ("ABUSE", "CLEARED"))
+    abusive = np.array([row[2] for row in rows if row[:2] == ("TEST", "ABUSE")])
+    cleared = np.array([row[2] for row in rows if row[:2] == ("TEST", "CLEARED")])
     assert min(len(abusive), len(cleared)) >= 30 and all(0 <= row[2] <= 1 for row in rows)
     assert (np.sign(abusive[:, None] - cleared[None]).mean() + 1) / 2 >= 0.8
 
@@ -103,7 +104,8 @@ def test_held_out_verdicts_change_no_score(spark, medium_sample):
 
 
 def test_the_latest_closed_review_decides(spark):
-    reviews = [(march(2), "CLEARED"), (march(2), "ABUSE"), (march(1), "CLEARED"), (march(3), "abuse"), (None, "CLEARED")]
+    closed = [(march(2), "CLEARED"), (march(2), "ABUSE"), (march(1), "CLEARED")]
+    reviews = [*closed, (march(3), "abuse"), (None, "CLEARED")]
     rows = numbered([{"account_id": "A", "reviewed_at": at, "verdict": said} for at, said in reviews], "review_id")
     assert tuples(abuse.deciding_verdicts(frame(spark, "audit_reviews", rows))) == [("A", "ABUSE", march(2))]
 

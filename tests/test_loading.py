@@ -44,7 +44,8 @@ def load(warehouse, landing, day=1):
 
 def test_lines_are_loaded_verbatim_with_ids_in_order_of_file_and_line(warehouse, landing):
     assert load(warehouse, landing) == 3
-    assert [row[1:] for row in tuples(warehouse.read(loading.RAW))] == [(name, text, march(1)) for name, _, text in LINES]
+    loaded = [row[1:] for row in tuples(warehouse.read(loading.RAW))]
+    assert loaded == [(name, text, march(1)) for name, _, text in LINES]
     assert tuples(warehouse.read(loading.LOG)) == [(name, march(1)) for name in list(FILES)[:3]]
 
 

@@ -43,7 +43,7 @@ def test_amounts_are_exact_and_rounded_once(spark):
 
 
 def test_zone_suffixes_are_accepted_and_not_applied(spark):
-    texts = ["2024-03-10T02:30:00Z", "2024-03-10T02:30:00+07:00", "2024-03-10 02:30:00.000000", "2024-03-10T02:30:00-05"]
+    texts = [f"2024-03-10{time}" for time in ("T02:30:00Z", "T02:30:00+07:00", " 02:30:00.000000", "T02:30:00-05")]
     rows = parsed(spark, [json.dumps({"event_time": text}) for text in texts])
     assert {row["transaction_at"] for row in rows} == {datetime(2024, 3, 10, 2, 30)}
 

@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhall.plans import running, scratch
-from tallyhall.plans.joins import BROADCAST_SETTING, lookup, pair_join
+from tallyhall.plans.joins import BROADCAST_SETTING, lookup, pair_join, salted_lookup
 from tallyhall.plans.membership import KeySet
+from tallyhall.plans.skew import hot_keys
 from tallyhall.sources.files import Location
 from tests.building import frame, numbered, settings
 from tests.comparing import assert_same_rows, tuples
@@ -63,11 +64,15 @@ def test_a_crowded_key_without_partners_keeps_each_row_once(spark):
     assert_same_rows(pair_join(left, right, ["key"], "left"), left.join(right, "key", "left"))
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_treats_null_keys_as_a_join_does(spark, how):
+def test_lookups_with_and_without_salt_equal_a_join(spark, how):
     rows = skewed(spark, 60)
     table = skewed(spark, 30, seed=15).groupBy("key").count()
-    assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
+    hot, expected = hot_keys(rows, "key"), rows.join(table, "key", how)
+    assert hot
+    assert_same_rows(lookup(rows, table, ["key"], how), expected)
+    assert_same_rows(salted_lookup(rows, table, ["key"], hot, how), expected)
 
 
 @pytest.mark.parametrize("broadcast_rows", [1_000, 2, 0], ids=["broadcast", "bloom filter", "shuffle"])
