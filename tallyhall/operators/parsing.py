@@ -44,26 +44,26 @@ def parse_payloads(rows: DataFrame, payload: str = "raw_payload", strict: bool =
     payload fails the job instead.
     """
     text = F.col(payload)
-    event = F.get("_values", 0)
-    amount_text, time_text = event["amount"], event["event_time"]
+    given = [f"`{column}`" for column in rows.columns]
     read = rows.withColumn("_values", F.from_json(_with_end_mark(text), f"array<{PAYLOAD_SCHEMA}>", STANDARD_JSON))
-    read = read.withColumns(
-        {"_event": event, "_amount": _exact_amount(amount_text, text), "_time": time_text.try_cast("timestamp_ntz")}
-    )
+    texts = [f"get(_values, 0).{key} AS _{column}_text" for column, key in PAYLOAD_KEYS.items()]
+    read = read.selectExpr(*given, *texts, f"get(_values, 1).event_id <=> '{END_MARK}' AS _is_object")
 
+    amount_text, time_text = F.col("_amount_text"), F.col("_transaction_at_text")
+    read = read.withColumns({"_amount": _exact_amount(amount_text, text), "_time": time_text.try_cast("timestamp_ntz")})
     # Only payloads that are not JSON objects get as far as the second reading.
-    is_json = F.get("_values", 1)["event_id"].eqNullSafe(END_MARK) | _ends_in_mark(_as_variant(text))
+    is_json = F.col("_is_object") | _ends_in_mark(_as_variant(text))
     is_unreadable = (amount_text.isNotNull() & F.isnull("_amount")) | (time_text.isNotNull() & F.isnull("_time"))
     read = _computed_once(read, "is_malformed", ~is_json | is_unreadable)
     if strict:
         complaint = F.concat_ws(" ", F.lit("Malformed payload:"), text)
         read = read.where(F.assert_true(~F.col("is_malformed"), complaint).isNull())
 
-    typed = {column: f"_event.{key}" for column, key in PAYLOAD_KEYS.items()}
+    typed = {column: f"_{column}_text" for column in PAYLOAD_KEYS}
     typed |= {column: f"left({typed[column]}, {width})" for column, width in TEXT_WIDTHS.items()}
     typed |= {"amount": "_amount", "transaction_at": "_time"}
     fields = [f"if(is_malformed, NULL, {value}) AS {column}" for column, value in typed.items()]
-    return read.selectExpr(*[f"`{column}`" for column in rows.columns], *fields, "is_malformed")
+    return read.selectExpr(*given, *fields, "is_malformed")
 
 
 def profile_payload_keys(raw: DataFrame) -> DataFrame:
@@ -86,7 +86,10 @@ def profile_payload_keys(raw: DataFrame) -> DataFrame:
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a generator. After a plain projection, each filter on it would compute it again."""
+    """Add a costly column behind a generator. After a plain projection, each filter on it would compute it again.
+
+    ``value`` must not reach into structs: Spark's pruning of nested fields then drops the wrong columns.
+    """
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 

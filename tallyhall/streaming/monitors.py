@@ -20,9 +20,11 @@ def start_orphan_alerts(messages: DataFrame, warehouse: Warehouse, every: str |
     """Append each readable message without an account or a customer to ``orphan_alerts``, in its own batch."""
     no_account, no_customer = F.col("account_id").isNull(), F.col("customer_id").isNull()
     missing = first_match(("BOTH", no_account & no_customer), ("ACCOUNT", no_account), otherwise="CUSTOMER")
-    orphans = parse_messages(messages).where(~F.col("is_malformed") & is_orphan())
-    alerts = orphans.select(*MESSAGE_ID, "arrived_at", "transaction_id", "amount").withColumns(
-        {"missing": missing, "severity": F.lit("Critical")}
+    alerts = (
+        parse_messages(messages)
+        .where(~F.col("is_malformed") & is_orphan())
+        .select(*MESSAGE_ID, "arrived_at", "transaction_id", "amount", missing.alias("missing"))
+        .withColumn("severity", F.lit("Critical"))
     )
 
     def apply(commit: Commit, rows: DataFrame, batch: int) -> None:

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tallyhall.operators.parsing import PAYLOAD_KEYS, parse_payloads, profile_payload_keys
-from tests.building import frame, march, numbered
+from tallyhall.sources.tables import read_table
+from tallyhall.vocabulary import EVENT_KEYS
+from tests.building import as_raw, frame, march, numbered, transaction, write_tables
 from tests.comparing import tuples
 
 
@@ -78,6 +80,14 @@ def test_text_is_cut_by_code_points_and_never_trimmed(spark):
     assert (row["admin_id"], row["audit_reason"]) == ("x" * 80, 'a "b"\n' * 3000)
 
 
+@pytest.mark.parametrize("column", EVENT_KEYS)
+def test_any_field_can_be_filtered_on_and_selected_without_the_others(spark, tmp_path, column):
+    event = transaction("a", reference_transaction_id="b", transfer_id="c")
+    stored = read_table(spark, write_tables(tmp_path, raw_transactions=as_raw([event])), "raw_transactions")
+    typed = parse_payloads(stored).select("loaded_at", *EVENT_KEYS).where(f"{column} IS NOT NULL")
+    assert tuples(typed.selectExpr("loaded_at", f"{column} AS field", "amount")) == [(march(1, 23), event[column], 10)]
+
+
 def test_strict_parsing_fails_on_a_malformed_payload_even_if_no_field_is_read(spark):
     assert parse_payloads(raw(spark, ["{}", "[1]"]), strict=True).count() == 2
     with pytest.raises(SparkRuntimeException, match="Malformed payload"):
