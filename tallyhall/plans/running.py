@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tallyhall.plans.joins import lookup
 from tallyhall.plans.scratch import materialize
 from tallyhall.plans.skew import hot_keys, hot_size
-from tallyhall.session import shuffle_width
 
 Order = Sequence[Column | str]
 
@@ -94,10 +93,9 @@ class HotGroups(Groups):
 
     def accumulate(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
         """See `Groups.accumulate`. Rows that tie in ``order`` stay in one slice."""
-        width = shuffle_width(rows.sparkSession)
         piece = ["_slice", *self.keys]
         # Range bounds are sampled anew in every plan, so the slices are stored before they are read twice.
-        ranges = rows.repartitionByRange(width, *self.keys, *order)
+        ranges = rows.repartitionByRange(*self.keys, *order)
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
         # A running measure carries what the earlier slices hold. Any other is taken from all slices at once.
@@ -105,10 +103,11 @@ class HotGroups(Groups):
         carried = {f"_before_{name}": replace(m, value=name, frame_end=-1) for name, m in running.items()}
         whole = {name: replace(m, value=name) for name, m in measures.items() if name not in running}
         subtotals = sliced.groupBy(*piece).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
-        # Ranges do not overlap, so there are fewer pieces than slices and groups together: at most 2 * width.
+        # Ranges do not overlap, so there are fewer pieces than slices and groups together, whatever the rows.
         carries = Groups(self.keys).accumulate(subtotals.coalesce(1), ["_slice"], **carried, **whole).drop(*running)
 
-        local = Groups(piece).accumulate(sliced.repartitionById(width, "_slice"), order, **running)
+        one_task_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+        local = Groups(piece).accumulate(one_task_each, order, **running)
         merged = {name: m.merge(F.col(name), F.col(f"_before_{name}")) for name, m in running.items()}
         corrected = lookup(local.drop(*whole), F.broadcast(carries), piece, match_nulls=True).withColumns(merged)
         return corrected.drop("_slice", *carried)

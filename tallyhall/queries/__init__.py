@@ -1,7 +1,8 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
 Queries that store something take a ``warehouse_dir``. Without one they work in a new folder under
-``spark.checkpoint.dir``; with one they resume from what it holds.
+``spark.checkpoint.dir``; with one they resume from what it holds. Queries that read landed files take a
+``landing_dir``, a folder tree to use in place of the table ``landed_files``.
 
 A constant named after a query and ending in ``_SQL`` states its result in plain DuckDB SQL over the
 same tables, with no regard for scale. The tests compare the two.

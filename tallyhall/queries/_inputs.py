@@ -11,7 +11,7 @@ from tallyhall.jobs.loading import LOG, RAW
 from tallyhall.operators.parsing import parse_payloads
 from tallyhall.operators.validation import keep_valid
 from tallyhall.plans.scratch import scratch_folder
-from tallyhall.sources.landing import PackedLanding
+from tallyhall.sources.landing import LandingArea, PackedLanding, open_folder
 from tallyhall.sources.tables import SCHEMAS, read_table, table_path
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.vocabulary import BLOCKED_IDS
@@ -43,8 +43,10 @@ def valid_raw(spark: SparkSession, data_dir: str, blocked_ids: Collection[str] =
     return keep_valid(parse_payloads(raw_rows(spark, data_dir)), blocked_ids)
 
 
-def landing_area(spark: SparkSession, data_dir: str) -> PackedLanding:
-    """The landing area, as the table of landed files holds it."""
+def landing_area(spark: SparkSession, data_dir: str, landing_dir: str | None) -> LandingArea:
+    """The landing area in a given folder tree, or else the one that the table of landed files holds."""
+    if landing_dir:
+        return open_folder(spark, landing_dir)
     return PackedLanding(read_table(spark, data_dir, "landed_files"))
 
 

@@ -54,17 +54,23 @@ FROM ({parsed('topic_messages', 'message_value')}) GROUP BY topic_partition
 
 
 def load_new_files(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load each landed file that is not in the log, once, and return the whole raw table."""
     warehouse = seeded_warehouse(spark, data_dir, warehouse_dir)
-    loading.load_files(warehouse, landing_area(spark, data_dir), run_time)
+    loading.load_files(warehouse, landing_area(spark, data_dir, landing_dir), run_time)
     return warehouse.read(loading.RAW)
 
 
-def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_files(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
     """The loader's backlog: the landed files that the next load would take."""
-    return ingestion.unseen_files(landing_area(spark, data_dir).files(), read_table(spark, data_dir, "ingestion_logs"))
+    files = landing_area(spark, data_dir, landing_dir).files()
+    return ingestion.unseen_files(files, read_table(spark, data_dir, "ingestion_logs"))
 
 
 PENDING_FILES_SQL = f"""
@@ -94,10 +100,10 @@ FROM raw_transactions GROUP BY ALL
 """
 
 
-def ingestion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingestion_audit(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
     """Find files that were loaded twice, in part, or without being logged."""
     log = read_table(spark, data_dir, "ingestion_logs")
-    return ingestion.audit_loads(raw_rows(spark, data_dir), log, landing_area(spark, data_dir))
+    return ingestion.audit_loads(raw_rows(spark, data_dir), log, landing_area(spark, data_dir, landing_dir))
 
 
 INGESTION_AUDIT_SQL = f"""
@@ -120,11 +126,12 @@ def compact_landed_files(
     data_dir: str,
     *,
     warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
     lines_per_file: int = loading.ARCHIVE_LINES_PER_FILE,
 ) -> DataFrame:
     """Pack the many small landed files into a few large ones per arrival day, and read the archive back."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    loading.archive_files(warehouse, landing_area(spark, data_dir), lines_per_file)
+    loading.archive_files(warehouse, landing_area(spark, data_dir, landing_dir), lines_per_file)
     return warehouse.read(loading.ARCHIVE)
 
 

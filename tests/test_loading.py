@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.jobs import loading, refresh
+from tallyhall.queries.catalog import QUERIES, statement_of
 from tallyhall.queries.layers import LOAD_AND_REFRESH_ALL_SQL, load_and_refresh_all
 from tallyhall.sources.files import Location
 from tallyhall.sources.landing import FolderLanding, open_folder
+from tallyhall.sources.tables import read_table
 from tests.building import march, settings, write_files
 from tests.comparing import assert_matches_sql, tuples
 from tests.stopping import stopped
@@ -103,6 +105,13 @@ def test_the_archive_holds_each_line_once_and_leaves_the_landed_files_alone(spar
     assert {name: (landing / name).read_bytes().decode() for name in FILES} == FILES
 
 
+@pytest.mark.parametrize("name", ["load_new_files", "ingestion_audit", "compact_landed_files"])
+def test_a_folder_tree_gives_the_same_result_as_a_table_of_its_files(spark, awkward, tmp_path, name):
+    files = dict(tuples(read_table(spark, awkward, "landed_files"), "file_name", "content"))
+    result = QUERIES[name](spark, awkward, landing_dir=write_files(tmp_path, files))
+    assert_matches_sql(result, statement_of(name), awkward)
+
+
 def test_a_refresh_that_stops_between_load_and_rebuild_can_be_retried(spark, awkward, tmp_path):
     with stopped("before", commit=3):
         load_and_refresh_all(spark, awkward, warehouse_dir=str(tmp_path))

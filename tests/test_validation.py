@@ -3,11 +3,14 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhall.operators.validation import judge, judge_some, keep_valid
+from tallyhall.queries.balances import balances_as_known
+from tallyhall.sources.tables import table_path
 from tests.building import frame, march, numbered, transaction
 from tests.comparing import tuples
 
@@ -28,7 +31,7 @@ def verdict(row, rows):
         return "DUP_TXN"
     if row["amount"] is not None and row["amount"] <= 0:
         return "NEG_AMOUNT"
-    return "ORPHANED_TXN" if row["account_id"] is None else "CLEAN"
+    return "ORPHANED_TXN" if None in (row["account_id"], row["customer_id"]) else "CLEAN"
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -45,3 +48,14 @@ def test_the_blocked_ids_are_the_callers_choice(spark):
     table = frame(spark, "wallet_transactions", numbered([transaction(name) for name in ("BLOCKED", "probe", None)]))
     assert tuples(keep_valid(table, ["probe"]), "transaction_id") == [(None,), ("BLOCKED",)]
     assert judge(table, []).where("is_valid").count() == 3
+
+
+def test_a_balance_as_known_is_what_validating_the_rows_loaded_by_then_gives(spark, awkward):
+    history = pq.read_table(table_path(awkward, "wallet_transactions")).to_pylist()
+    answers = tuples(balances_as_known(spark, awkward), "account_id", "as_of", "known_at", "known_balance")
+    for account, as_of, known_at, balance in answers:
+        known = [row for row in history if known_at is None or row["loaded_at"] <= known_at]
+        entries = [row for row in known if row["account_id"] == account and verdict(row, known) == "CLEAN"]
+        covered = [row for row in entries if as_of and (row["transaction_at"] or datetime.max) <= as_of]
+        signs = {"CREDIT": 1, "DEBIT": -1}
+        assert balance == sum(signs.get(row["direction"], 0) * (row["amount"] or 0) for row in covered)
