@@ -111,7 +111,7 @@ def register_findings(transactions: DataFrame, accounts: DataFrame, customers: D
     is_early = holds(F.col("transaction_at") < F.col("opened_at"))
     is_cleared = holds(F.col("owner_is_registered") & (F.col("owner") == F.col("customer_id"))) & ~is_early
     rows = transactions.select("id", "transaction_id", "account_id", "customer_id", "transaction_at")
-    doubtful = salted_lookup(rows, register, ["account_id"], hot_keys(rows, "account_id")).where(~is_cleared)
+    doubtful = salted_lookup(rows, register, hot_keys(rows, "account_id")).where(~is_cleared)
     finding = first_match(
         ("MISSING_OWNER", is_orphan()),
         ("UNKNOWN_ACCOUNT", F.col("owner_is_registered").isNull()),
@@ -120,7 +120,7 @@ def register_findings(transactions: DataFrame, accounts: DataFrame, customers: D
         ("BEFORE_OPENING", is_early),
     )
     return (
-        salted_lookup(doubtful, registered, ["customer_id"], hot_keys(rows, "customer_id"))
+        salted_lookup(doubtful, registered, hot_keys(rows, "customer_id"))
         .select("id", "transaction_id", "account_id", "customer_id", finding.alias("finding"))
         .where(F.col("finding").isNotNull())
     )
@@ -156,7 +156,7 @@ def all_violations(
     valid = firsts.where("is_valid")
     balanced = transfer_integrity(valid).where(F.col("integrity_status") == BALANCED).select("transfer_id")
     legs = valid.where(is_type(TRANSFER))
-    unbalanced = salted_lookup(legs, balanced, ["transfer_id"], hot_keys(legs, "transfer_id"), "left_anti")
+    unbalanced = salted_lookup(legs, balanced, hot_keys(legs, "transfer_id"), "left_anti")
     row_rules = {
         NEG_AMOUNT: is_non_positive(),
         ORPHANED_TXN: is_orphan(),

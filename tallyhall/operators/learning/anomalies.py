@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tallyhall.functions.rules import first_match, holds, is_debit, is_transfer_leg
 from tallyhall.functions.times import hour_of
 from tallyhall.operators.network.payments import both_ways, payments_of
-from tallyhall.plans.joins import lookup
+from tallyhall.plans.joins import lookup, salted_lookup
 from tallyhall.plans.running import running_count, single_group
 from tallyhall.plans.scratch import materialize, stage
+from tallyhall.plans.skew import HotKeys, hot_keys
 from tallyhall.session import side_by_side
 
 # The population weighs as much as this many entries of the account itself.
@@ -35,14 +36,20 @@ def rank_entries(valid: DataFrame) -> DataFrame:
     entries = materialize(valid, *ENTRY_COLUMNS, "transfer_id").withColumns(
         {"size": F.log("amount"), "hour": hour_of(), "band": F.floor(F.hour("transaction_at") / HOURS_PER_BAND)}
     )
-    # The norms are much smaller than the entries. Stored, they are broadcast wherever their real size allows.
-    payments = payments_of(entries).select("transfer_id", "sender", "receiver")
-    norms = (_amount_norms(entries), _band_rarities(entries), _crowded_hours(entries), payments)
-    amounts, bands, hours, payments = side_by_side(valid.sparkSession, [partial(stage, norm) for norm in norms])
-
-    rows = _with_counterparty_score(entries, payments)
-    rows = lookup(rows, amounts, ["account_id", "transaction_type"], match_nulls=True)
-    rows = lookup(lookup(rows, bands, ["account_id", "band"]), hours, ["account_id", "hour"])
+    norms = {
+        ("account_id", "transaction_type"): _amount_norms(entries),
+        ("account_id", "band"): _band_rarities(entries),
+        ("account_id", "hour"): _crowded_hours(entries),
+    }
+
+    def prepared(keys: tuple[str, str]) -> tuple[DataFrame, HotKeys]:
+        """Stored, a norm is broadcast wherever its real size allows."""
+        return stage(norms[keys]), hot_keys(entries, *keys)
+
+    steps = [partial(_with_counterparty_score, entries), *[partial(prepared, keys) for keys in norms]]
+    rows, *stored_norms = side_by_side(valid.sparkSession, steps)
+    for norm, hot in stored_norms:
+        rows = salted_lookup(rows, norm, hot, match_nulls=True)
     scored = rows.select(
         *ENTRY_COLUMNS,
         "counterparty_account",
@@ -113,8 +120,9 @@ def _crowded_hours(entries: DataFrame) -> DataFrame:
     return hours.select("account_id", "hour", crowding.alias("crowding")).where(F.col("crowding") > 0)
 
 
-def _with_counterparty_score(entries: DataFrame, payments: DataFrame) -> DataFrame:
+def _with_counterparty_score(entries: DataFrame) -> DataFrame:
     """A one-off counterparty is as surprising as one-off counterparties are rare for the account."""
+    payments = stage(payments_of(entries).select("transfer_id", "sender", "receiver"))
     dealings = both_ways(payments.drop("transfer_id"), "sender", "receiver").groupBy("node", "neighbor").count()
     is_one_off = F.col("count") == 1
     surprise = F.log((F.sum("count") + 1) / (F.count_if(is_one_off) + 1))

@@ -10,6 +10,8 @@ from tallyhall.functions.rules import is_blocked
 from tallyhall.functions.times import day_of, epoch_micros
 from tallyhall.operators.validation import is_sound, precedence
 from tallyhall.plans.firsts import first_rows
+from tallyhall.plans.running import Groups, earlier_min, per_group
+from tallyhall.plans.scratch import materialize
 from tallyhall.vocabulary import BLOCKED_IDS
 
 FINGERPRINT_HEX_DIGITS = 15
@@ -45,11 +47,8 @@ def accounting_entries(valid: DataFrame) -> DataFrame:
 def journal(transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:
     """Replay the loads: post a row when it enters the ledger and reverse it when a later copy outranks it.
 
-    Only the best copy of each load can take the lead, so even a replay storm brings no more rows
-    into the window than there are loads.
+    Only the best copy of each load can take the lead, so a row that its own load outranks is never posted.
     """
-    contenders = transactions.where(~is_blocked(blocked_ids))
-    best_of_load = first_rows(contenders, ["transaction_id", "loaded_at"], precedence(["id"]))
     copy = F.struct(
         F.col("transaction_at").isNull().alias("is_untimed"),
         "transaction_at",
@@ -59,12 +58,16 @@ def journal(transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS)
         balance_effect().alias("effect"),
         is_sound().alias("is_sound"),
     )
-    earlier_loads = Window.partitionBy("transaction_id").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    takeovers = (
-        best_of_load.select("transaction_id", "loaded_at", copy.alias("copy"))
-        .withColumn("leader", F.min("copy").over(earlier_loads))
-        .where(F.col("leader").isNull() | (F.col("copy") < F.col("leader")))
-    )
+
+    def taking_the_lead(rows: DataFrame, ids: Groups) -> DataFrame:
+        contenders = ids.gather(rows.where(~is_blocked(blocked_ids)))
+        best_of_load = first_rows(contenders, ["transaction_id", "loaded_at"], precedence(["id"]))
+        led = ids.accumulate(best_of_load, ["loaded_at"], leader=earlier_min(copy))
+        return led.withColumn("copy", copy).where(F.col("leader").isNull() | (F.col("copy") < F.col("leader")))
+
+    facts = ("account_id", "customer_id", "amount", "direction", "transaction_at")
+    copies = materialize(transactions, "id", "transaction_id", "loaded_at", *facts)
+    takeovers = per_group(copies, ["transaction_id"], taking_the_lead)
 
     def posting(kind: str, source: str, sign: int) -> Column:
         return F.struct(F.lit(kind).alias("entry_kind"), F.col(source).alias("source"), F.lit(sign).alias("sign"))

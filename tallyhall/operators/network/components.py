@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.plans.joins import lookup
+from tallyhall.plans.joins import lookup, salted_lookup
 from tallyhall.plans.scratch import materialize, stage
+from tallyhall.plans.skew import hot_keys
 
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
 BATCHES_IN_MEMORY = 100
@@ -34,7 +35,7 @@ def connected_accounts(payments: DataFrame) -> DataFrame:
     components = members.groupBy("name").agg(
         F.min("account_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return lookup(members, components, ["name"]).drop("name")
+    return salted_lookup(members, components, hot_keys(members, "name"), row_id="account_id").drop("name")
 
 
 def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.plans.joins import broadcast_if_small, lookup
+from tallyhall.plans.joins import broadcast_if_small, lookup, salted_lookup
 from tallyhall.plans.scratch import materialize, stage
+from tallyhall.plans.skew import hot_keys
 
 STEPS_PER_BLOCK = 6
 
@@ -21,13 +22,13 @@ def influence_scores(payments: DataFrame, damping: float = 0.85, tolerance: floa
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("The damping must lie between 0 and 1, and the tolerance above 0.")
     shares = stage(_shares_passed_on(payments))
-    links = broadcast_if_small(shares, shares.count())
+    links, hubs = broadcast_if_small(shares, shares.count()), hot_keys(shares, "sender")
     next_weight = (1 + damping * F.sum(F.col("weight") * F.col("share"))).alias("weight")
     moved = F.max((F.col("weight") - F.col("previous")) / F.col("first_block"))
 
     def advanced(weights: DataFrame, steps: int) -> DataFrame:
         for _ in range(steps):
-            inflow = lookup(links, weights.toDF("sender", "weight"), ["sender"], "inner")
+            inflow = salted_lookup(links, weights.toDF("sender", "weight"), hubs, "inner", row_id="account_id")
             weights = inflow.groupBy("account_id").agg(next_weight)
         return weights
 

@@ -3,17 +3,23 @@
 Trips are counted and never listed. Joining payments head to tail would pair everything a hub
 receives with everything it pays. Instead, the triangles of the network are found first, each from
 its least connected corner, and the payments along them are swept in time order.
+
+A link is a sender and a receiver, a hop is all their payments at one instant, and a route is a ring of three links.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.times import hours
-from tallyhall.plans.joins import lookup, pair_join
-from tallyhall.plans.running import accumulate, running_max, running_min, running_sum
+from tallyhall.plans.joins import lookup, pair_join, tile_rows
+from tallyhall.plans.running import accumulate, earlier_max, running_max, running_min, running_sum
 from tallyhall.plans.scratch import materialize, stage
 
 PAIR = ["sender", "receiver"]
+ROUTE = ["a", "b", "c"]
+
+# Merging a link's hops pays off once it has this many times the hops of the route's other two links.
+BUSY_LINK_RATIO = 4
 
 
 def round_trips(payments: DataFrame, within_hours: int = 24) -> DataFrame:
@@ -78,17 +84,10 @@ def _indirect_ways_back(hops: DataFrame, span: Column) -> DataFrame:
     A third hop that comes into reach completes a way back with each second hop in reach, and a second
     hop that drops out takes one away for each third hop in reach.
     """
-
-    def leg(sender: str, receiver: str, is_third: bool) -> Column:
-        parties = F.col(sender).alias("sender"), F.col(receiver).alias("receiver")
-        return F.struct(*parties, F.lit(is_third).alias("is_third"))
-
-    route = ["a", "b", "c"]
-    legs = _routes(hops).select(*route, F.inline(F.array(leg("b", "c", False), leg("c", "a", True))))
     is_third, is_leaving, step = F.col("is_third"), F.col("is_leaving"), F.col("step")
     swept = accumulate(
-        _in_reach(pair_join(materialize(legs), hops, PAIR).drop(*PAIR), span),
-        route,
+        _in_reach(_later_hops(hops, span), span),
+        ROUTE,
         ["moment", F.desc("is_leaving"), F.desc("is_third")],
         seconds=running_sum(F.when(~is_third, step)),
         thirds=running_sum(F.when(is_third, step)),
@@ -106,8 +105,55 @@ def _indirect_ways_back(hops: DataFrame, span: Column) -> DataFrame:
     )
 
 
+def _later_hops(hops: DataFrame, span: Column) -> DataFrame:
+    """The second and third hops of each route, told apart by ``is_third``.
+
+    A link that is far busier than the rest of a route is not copied to it, as it may lie on very many routes.
+    """
+    is_third = F.col("is_third")
+    own = F.when(is_third, F.col("ca")).otherwise(F.col("bc"))
+    is_busy = own > tile_rows(hops.sparkSession) + BUSY_LINK_RATIO * (F.col("ab") + F.col("bc") + F.col("ca") - own)
+    both_legs = _routes(hops).withColumn("is_third", F.explode(F.lit([False, True])))
+    legs = materialize(both_legs.select(*ROUTE, is_third, is_busy.alias("is_busy")))
+    copied = pair_join(legs.where(~F.col("is_busy")).withColumns(_link(is_third)), hops, PAIR)
+    later = copied.select(*ROUTE, is_third, "paid_at", "count")
+    busy = legs.where("is_busy").drop("is_busy")
+    return later if busy.isEmpty() else later.unionByName(_merged_hops(busy, hops, span))
+
+
+def _merged_hops(legs: DataFrame, hops: DataFrame, span: Column) -> DataFrame:
+    """The hops of busy legs, merged wherever no hop on the route's other two links can tell them apart.
+
+    Those hops cut time into stretches. One pass along the busy link counts its hops after every cut of
+    every route, and each stretch becomes a single hop at the time of its first.
+    """
+    is_third, moment = F.col("is_third"), F.col("paid_at")
+    openings = legs.withColumns({"sender": F.col("a"), "receiver": F.col("b")})
+    others = pair_join(openings.union(legs.withColumns(_link(~is_third))), hops, PAIR)
+    cut = F.explode(F.array(moment - F.expr("INTERVAL 1 MICROSECOND"), moment, moment + span))
+    cuts = others.select(*ROUTE, is_third, cut.alias("paid_at")).withColumns(_link(is_third))
+    busy_hops = lookup(hops, legs.withColumns(_link(is_third)).select(*PAIR).distinct(), PAIR, "left_semi")
+    counted = accumulate(
+        cuts.unionByName(busy_hops, allowMissingColumns=True),
+        PAIR,
+        [F.desc(moment), F.asc_nulls_first("count"), *ROUTE],
+        hops_after=running_sum("count"),
+        first_after=running_min(F.when(F.col("count").isNotNull(), moment)),
+    )
+    starts = counted.select(*ROUTE, is_third, F.col("first_after").alias("paid_at"), "hops_after").dropna().distinct()
+    stretches = accumulate(starts, ROUTE, ["hops_after"], beyond=earlier_max("hops_after"))
+    within = F.col("hops_after") - F.coalesce("beyond", F.lit(0))
+    return stretches.select(*ROUTE, is_third, moment, within.alias("count"))
+
+
+def _link(is_third: Column) -> dict[str, Column]:
+    """The ends of a route's third link, or else of its second."""
+    ends = {"sender": ("c", "b"), "receiver": ("a", "c")}
+    return {end: F.when(is_third, F.col(third)).otherwise(F.col(second)) for end, (third, second) in ends.items()}
+
+
 def _routes(hops: DataFrame) -> DataFrame:
-    """Every ``a``, ``b``, ``c`` where a has paid b, b has paid c and c has paid a.
+    """Every ``a``, ``b``, ``c`` that have paid each other in a ring, with the hop counts ``ab``, ``bc`` and ``ca``.
 
     Links meet only at the end with fewer links, so at most the square root of their number meet
     anywhere, and none at the largest hub.
@@ -116,16 +162,18 @@ def _routes(hops: DataFrame) -> DataFrame:
     def standing(end: str) -> Column:
         return F.struct(F.col(f"{end}_links").alias("links"), F.col(end).alias("account"))
 
-    def rotation(corners: str) -> Column:
-        return F.struct(*[F.col(old).alias(new) for old, new in zip(corners, "abc")])
+    def named(chosen: DataFrame, link: str) -> DataFrame:
+        return chosen.select(*PAIR, "count").toDF(*link, link)
+
+    def rotation(x: str, y: str, z: str) -> Column:
+        renamed = {"a": x, "b": y, "c": z, "ab": x + y, "bc": y + z, "ca": z + x}
+        return F.struct(*[F.col(old).alias(new) for new, old in renamed.items()])
 
-    links = hops.select(*PAIR).distinct()
+    links = hops.groupBy(*PAIR).count()
     degrees = links.select(F.explode(F.array(*PAIR)).alias("account")).groupBy("account").count()
     for end in PAIR:
         links = lookup(links, degrees.toDF(end, f"{end}_links"), [end])
-    oriented = stage(links.select(*PAIR, (standing("sender") < standing("receiver")).alias("leads_up")))
-    into_corner = oriented.where(~F.col("leads_up")).select(*PAIR).toDF("a", "b")
-    out_of_corner = oriented.where("leads_up").select(*PAIR).toDF("b", "c")
-    closing = oriented.select(*PAIR).toDF("c", "a")
-    triangles = lookup(into_corner.join(out_of_corner, "b"), closing, ["c", "a"], "left_semi")
-    return triangles.select(F.inline(F.array(rotation("abc"), rotation("bca"), rotation("cab"))))
+    oriented = stage(links.select(*PAIR, "count", (standing("sender") < standing("receiver")).alias("leads_up")))
+    corners = named(oriented.where(~F.col("leads_up")), "ab").join(named(oriented.where("leads_up"), "bc"), "b")
+    triangles = lookup(corners, named(oriented, "ca"), ["c", "a"], "inner")
+    return triangles.select(F.inline(F.array(rotation(*"abc"), rotation(*"bca"), rotation(*"cab"))))

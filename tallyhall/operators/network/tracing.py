@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.plans.joins import broadcast_if_small, lookup
+from tallyhall.plans.joins import broadcast_if_small, lookup, salted_lookup
 from tallyhall.plans.scratch import materialize, stage
+from tallyhall.plans.skew import hot_keys
 
 
 def reachable_accounts(payments: DataFrame, sources: DataFrame) -> DataFrame:
@@ -15,11 +16,12 @@ def reachable_accounts(payments: DataFrame, sources: DataFrame) -> DataFrame:
     expanded, and the loop runs until there is none.
     """
     sources = sources.select("account_id").distinct()
-    timed = payments.where(F.col("paid_at").isNotNull()).select("sender", "receiver", "paid_at")
+    timed = payments.where(F.col("paid_at").isNotNull()).select("transfer_id", "sender", "receiver", "paid_at")
     # A trail that passes through a source could as well start there.
     onward = materialize(lookup(timed, sources.toDF("receiver"), ["receiver"], "left_anti"))
+    hubs = hot_keys(onward, "sender")
 
-    usable = lookup(onward, sources.toDF("sender"), ["sender"], "left_semi")
+    usable = salted_lookup(onward, sources.toDF("sender"), hubs, "left_semi", row_id="transfer_id")
     known = usable.limit(0).select(
         F.col("receiver").alias("account_id"), F.col("paid_at").alias("first_reached_at"), F.lit(0).alias("min_hops")
     )
@@ -40,6 +42,7 @@ def reachable_accounts(payments: DataFrame, sources: DataFrame) -> DataFrame:
         frontier_size = frontier.count()
         if not frontier_size:
             return known
-        offered = lookup(onward, broadcast_if_small(frontier, frontier_size), ["sender"], "inner")
+        frontier = broadcast_if_small(frontier, frontier_size)
+        offered = salted_lookup(onward, frontier, hubs, "inner", row_id="transfer_id")
         usable = offered.where(F.col("paid_at") >= F.col("first_reached_at"))
         hops += 1

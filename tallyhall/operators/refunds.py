@@ -33,7 +33,7 @@ def refund_links(valid: DataFrame) -> DataFrame:
         otherwise="OK",
     )
     refunds = rows.where(is_type(REFUND))
-    return salted_lookup(refunds, originals, [LINK], hot_keys(refunds, LINK)).select(
+    return salted_lookup(refunds, originals, hot_keys(refunds, LINK)).select(
         "id",
         "transaction_id",
         LINK,
@@ -101,7 +101,7 @@ def chain_roots(valid: DataFrame) -> DataFrame:
         return stage(walks.withColumn("at", reached).select("id", "transaction_id", "at.*"))
 
     linked = rows.where(F.col(LINK).isNotNull())
-    chains = stored(salted_lookup(linked, parents, [LINK], hot_keys(linked, LINK)), first_step)
+    chains = stored(salted_lookup(linked, parents, hot_keys(linked, LINK)), first_step)
     before = None
     while (under_way := chains.where(is_under_way).count()) not in (0, before):
         before = under_way

@@ -94,45 +94,52 @@ def answer_requests_as_known(requests: DataFrame, journal: DataFrame) -> DataFra
     A request bounds two times, so one sort cannot answer it. An account's requests are numbered by
     ``known_at``, and that axis is cut into the power-of-two ranges of a binary indexed tree (Fenwick,
     1994). A posting joins, and a request reads, logarithmically many ranges, and within a range only
-    the event time is left to sort by. Range 0 holds all postings.
+    the event time is left to sort by.
     """
     postings = journal.where(F.col("event_time").isNotNull() & (F.col("amount") != 0)).select(
         "account_id", F.col("event_time").alias("as_of"), F.col("posted_at").alias("known_at"), "source_id", "amount"
     )
-    is_request = F.col("request_id").isNotNull()
-    postings_first = [F.asc_nulls_first("request_id"), "source_id"]
-    numbered = accumulate(
-        postings.unionByName(requests, allowMissingColumns=True),
-        ["account_id"],
-        [F.asc_nulls_last("known_at"), *postings_first],
-        asked=running_count(is_request),
-        asked_in_all=group_sum(is_request.cast("int")),
-    ).where(F.col("asked_in_all") > 0)
+    cells = per_group(postings.unionByName(requests, allowMissingColumns=True), ["account_id"], _among_requests)
 
     # Request k sees a posting made after j requests if j < k: at the highest bit where they differ, k has the one.
-    bits = F.sequence(F.lit(-1), F.length(F.bin("asked_in_all")) - 1)
-    has_bit = F.expr("(shiftright(asked, bit) & 1) = 1")
-    span = F.when(F.col("bit") >= 0, F.expr("shiftleft(shiftright(asked, bit) | 1, bit)")).otherwise(0)
+    is_request = F.col("request_id").isNotNull()
+    has_bit = F.expr("(shiftright(known_rank, bit) & 1) = 1")
     spread = (
-        numbered.withColumn("bit", F.explode(bits))
-        .withColumn("span", span)
-        .where((F.col("span") == 0) | ((has_bit == is_request) & (F.col("span") <= F.col("asked_in_all"))))
-        .drop("bit", "asked", "asked_in_all")
-    )
-    summed = accumulate(
-        spread, ["account_id", "span"], [F.asc_nulls_first("as_of"), *postings_first], part=running_sum("amount")
+        cells.withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("requests")) - 1)))
+        .withColumn("span", F.expr("shiftleft(shiftright(known_rank, bit) | 1, bit)"))
+        .where((has_bit == is_request) & (F.col("span") <= F.col("requests")))
+        .drop("bit", "requests")
     )
+    order = ["as_of_rank", ~is_request, "known_rank"]
     return (
-        summed.where(is_request)
+        accumulate(spread, ["account_id", "span"], order, part=running_sum("amount"))
+        .where(is_request)
         .groupBy("request_id", "account_id", "as_of", "known_at")
-        .agg(
-            total("part", where=F.col("span") > 0).alias("known_balance"),
-            total("part", where=F.col("span") == 0).alias("final_balance"),
-        )
+        .agg(total("part").alias("known_balance"), or_zero(F.max("final_balance")).alias("final_balance"))
         .withColumn("restatement", F.col("final_balance") - F.col("known_balance"))
     )
 
 
+def _among_requests(timeline: DataFrame, accounts: Groups) -> DataFrame:
+    """Count the requests up to each row on both time axes, and merge the postings that no request tells apart."""
+    is_request = F.col("request_id").isNotNull()
+    postings_first = [F.asc_nulls_first("request_id"), "source_id"]
+    by_event = accounts.accumulate(
+        timeline,
+        [F.asc_nulls_first("as_of"), *postings_first],
+        as_of_rank=running_count(is_request),
+        final_balance=running_sum("amount"),
+        requests=group_sum(is_request.cast("int")),
+    )
+    asked_about = by_event.where(is_request | (F.col("as_of_rank") < F.col("requests")))
+    ranked = accounts.accumulate(
+        asked_about, [F.asc_nulls_last("known_at"), *postings_first], known_rank=running_count(is_request)
+    )
+    of_request = [F.when(is_request, F.col(name)).alias(name) for name in ("as_of", "known_at", "final_balance")]
+    cell = ["account_id", "requests", "as_of_rank", "known_rank", "request_id", *of_request]
+    return ranked.groupBy(*cell).agg(F.sum("amount").alias("amount"))
+
+
 def peak_spending(valid: DataFrame) -> DataFrame:
     """Each account's most debits in a trailing hour and largest sum of debits in a trailing 24 hours.
 

@@ -13,7 +13,7 @@ DEFAULT_BROADCAST_ROWS = 500_000
 TILE_SETTING = "spark.tallyhall.tileRows"
 DEFAULT_TILE_ROWS = 1_000
 MOST_CROWDED_KEYS = 10_000
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 8
 
 
 def lookup(
@@ -34,18 +34,19 @@ def lookup(
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "left", match_nulls: bool = False
+    rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "left", match_nulls: bool = False, row_id: str = "id"
 ) -> DataFrame:
-    """A `lookup` for rows with an ``id`` whose ``hot`` keys are known, so that nothing is left to adaptive execution.
+    """A `lookup` on columns whose ``hot`` values are known, so that nothing is left to adaptive execution.
 
-    The rows of a hot key are dealt out over all partitions, and its few rows in ``table`` are copied to each.
+    The rows of a hot key are dealt out by ``row_id`` over salts in proportion to their number, and its few rows
+    in ``table`` are copied to each. So the copies grow with the number of partitions and not with the data.
     """
     if not hot:
-        return lookup(rows, table, keys, how, match_nulls)
-    salts = F.when(hot.matches(), SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash("id"), salts))
+        return lookup(rows, table, hot.columns, how, match_nulls)
+    salts = hot.portion_of(SALTS_PER_PARTITION * shuffle_width(rows.sparkSession))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(dealt, copied, [*keys, "_salt"], how, match_nulls).drop("_salt")
+    return lookup(dealt, copied, [*hot.columns, "_salt"], how, match_nulls).drop("_salt")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -60,6 +61,11 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= broadcast_limit(table.sparkSession) else table
 
 
+def tile_rows(spark: SparkSession) -> int:
+    """The number of rows from which one side of a key counts as crowded."""
+    return int(spark.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
+
+
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which a key may be crowded on either side or on both.
 
@@ -70,7 +76,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     """
     spark = left.sparkSession
     right = right.dropna(subset=list(keys))
-    tile_side = int(spark.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
+    tile_side = tile_rows(spark)
     crowds = _most_crowded(left, right, keys, tile_side)
     found = crowds.collect()
     if not found:

@@ -49,6 +49,11 @@ def running_max(value: Column | str) -> Measure:
     return Measure(value, F.max, F.greatest, Window.currentRow)
 
 
+def earlier_min(value: Column | str) -> Measure:
+    """The least value before the row."""
+    return Measure(value, F.min, F.least, -1)
+
+
 def earlier_max(value: Column | str) -> Measure:
     """The greatest value before the row. On a struct that starts with the sort columns, this is ``lag``."""
     return Measure(value, F.max, F.greatest, -1)

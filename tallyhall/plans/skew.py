@@ -1,7 +1,8 @@
 """Finding the keys that hold too many rows for one task. Which keys are found changes plans but never results."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,22 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot values of some columns: never more than there are shuffle partitions."""
+    """The hot values of some columns, by hash, with their shares of the rows: at most one per shuffle partition."""
 
     columns: Sequence[str]
-    hashes: Sequence[int]
+    shares: Mapping[int, float]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shares)
 
     def matches(self) -> Column:
         """The row has one of the hot values, of which null may be one. Never null."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.xxhash64(*self.columns).isin(*self.shares)
+
+    def portion_of(self, parts: int) -> Column:
+        """How many of ``parts`` fall to the row's value by its share, and 1 if it is not hot."""
+        entries = ", ".join(f"{value}L, {ceil(share * parts)}" for value, share in self.shares.items())
+        return F.when(self.matches(), F.expr(f"map({entries})")[F.xxhash64(*self.columns)]).otherwise(1)
 
 
 def hot_size(spark: SparkSession, row_count: float) -> float:
@@ -41,5 +47,6 @@ def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     sizes = rows.sample(rate, seed=0).select(F.xxhash64(*columns).alias("hash")).rollup("hash").count()
     largest = sizes.orderBy(F.desc("count")).limit(shuffle_width(spark) + 1)
     estimates = {value: count / rate for value, count in largest.collect()}
-    least = hot_size(spark, row_count=estimates.pop(None, 0))
-    return HotKeys(columns, [value for value, size in estimates.items() if size >= least])
+    all_rows = estimates.pop(None, 0)
+    least = hot_size(spark, all_rows)
+    return HotKeys(columns, {value: size / all_rows for value, size in estimates.items() if size >= least})

@@ -10,7 +10,7 @@ from tallyhall.functions.times import instant
 from tallyhall.jobs.loading import LOG, RAW
 from tallyhall.operators.parsing import parse_payloads
 from tallyhall.operators.validation import keep_valid
-from tallyhall.plans.scratch import scratch_folder
+from tallyhall.plans.scratch import already_stored, scratch_folder
 from tallyhall.sources.landing import LandingArea, PackedLanding, open_folder
 from tallyhall.sources.tables import SCHEMAS, read_table, table_path
 from tallyhall.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ PREVIOUS_CLOSE = datetime(2024, 3, 1)
 def history(spark: SparkSession, data_dir: str, loaded_before: datetime | None = None) -> DataFrame:
     """The typed event history, optionally as it stood before a load time."""
     rows = read_table(spark, data_dir, "wallet_transactions")
-    return rows if loaded_before is None else rows.where(F.col("loaded_at") < instant(loaded_before))
+    return already_stored(rows if loaded_before is None else rows.where(F.col("loaded_at") < instant(loaded_before)))
 
 
 def valid_history(spark: SparkSession, data_dir: str, loaded_before: datetime | None = None) -> DataFrame:

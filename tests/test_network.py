@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 from random import Random
 
 import numpy as np
@@ -16,6 +16,9 @@ from tallyhall.queries.network import transfer_communities, transfer_influence_r
 from tests.building import frame, march, numbered, settings, transaction
 from tests.comparing import run_sql, tuples
 
+EVEN_PAIRS = list(permutations("ABCD", 2)) * 15
+LOPSIDED_PAIRS = [("X", "Y")] * 200 + [pair for other in "ABCDEFGHIJKL" for pair in ((other, "X"), ("Y", other))] * 3
+
 
 def payments(spark, links):
     """Payments from ``(sender, receiver, hour, amount)``; the hour and the amount may be left out."""
@@ -81,9 +84,10 @@ def test_the_earliest_trail_and_the_shortest_may_differ_and_none_runs_backward(s
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_round_trips_among_few_busy_accounts_equal_an_enumeration(spark):
+@pytest.mark.parametrize("pairs", [EVEN_PAIRS, LOPSIDED_PAIRS], ids=["even", "one busy link"])
+def test_round_trips_equal_an_enumeration(spark, pairs):
     random = Random(3)
-    links = [(*random.sample("ABCD", 2), random.randrange(0, 60, 3)) for _ in range(120)]
+    links = [(*pair, random.randrange(60)) for pair in pairs]
     expected = []
     for number, (home, away, start) in enumerate(links):
         later = [link for link in links if start < link[2] <= start + 24]

@@ -72,7 +72,7 @@ def test_lookups_with_and_without_salt_equal_a_join(spark, how):
     hot, expected = hot_keys(rows, "key"), rows.join(table, "key", how)
     assert hot
     assert_same_rows(lookup(rows, table, ["key"], how), expected)
-    assert_same_rows(salted_lookup(rows, table, ["key"], hot, how), expected)
+    assert_same_rows(salted_lookup(rows, table, hot, how), expected)
 
 
 @pytest.mark.parametrize("broadcast_rows", [1_000, 2, 0], ids=["broadcast", "bloom filter", "shuffle"])
