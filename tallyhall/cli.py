@@ -94,6 +94,12 @@ def _compact(options: Options) -> None:
             commit.compact(table)
 
 
+def _unused(options: Options) -> None:
+    """List the data folders that recent versions no longer need. Nothing is deleted."""
+    for folder in _warehouse(options).unused_folders(options.versions_kept):
+        print(folder)
+
+
 def _sql(options: Options) -> None:
     """Run Spark SQL on the tables of the warehouse."""
     version = _warehouse(options).version(options.version)
@@ -172,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--url", required=True, help="JDBC URL")
     publish.add_argument("--tables", nargs="+", default=(refresh.SUMMARY, refresh.RECONCILIATION))
     command("compact", _compact, store).add_argument("tables", nargs="+")
+    command("unused", _unused, store).add_argument("--versions-kept", type=int, default=10)
     sql = command("sql", _sql, store, output)
     sql.add_argument("statement")
     sql.add_argument("--version", type=int, help="read an earlier version of the warehouse")

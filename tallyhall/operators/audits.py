@@ -18,7 +18,7 @@ from tallyhall.functions.rules import (
 from tallyhall.functions.times import micros_between
 from tallyhall.operators.reconciliation import transfer_integrity
 from tallyhall.operators.refunds import refund_links
-from tallyhall.operators.validation import first_copies, is_sound, status_of
+from tallyhall.operators.validation import first_copies, status_of
 from tallyhall.plans.joins import lookup, salted_lookup
 from tallyhall.plans.scratch import already_stored, materialize
 from tallyhall.plans.skew import hot_keys
@@ -150,10 +150,8 @@ def all_violations(
     Failures do not cascade: refunds and transfers are judged against the rows that may enter the ledger.
     """
     linked = ("transaction_type", "direction", "amount", "transaction_at", "reference_transaction_id", "transfer_id")
-    firsts = materialize(
-        first_copies(transactions, blocked_ids).select("id", "transaction_id", *linked, is_sound().alias("is_valid"))
-    )
-    valid = firsts.where("is_valid")
+    firsts = materialize(first_copies(transactions, blocked_ids), "id", "transaction_id", *linked, "is_sound")
+    valid = firsts.where("is_sound")
     balanced = transfer_integrity(valid).where(F.col("integrity_status") == BALANCED).select("transfer_id")
     legs = valid.where(is_type(TRANSFER))
     unbalanced = salted_lookup(legs, balanced, hot_keys(legs, "transfer_id"), "left_anti")

@@ -40,16 +40,19 @@ def status_of(passed: Column) -> Column:
 def first_copies(
     transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS, arrival: Sequence[str] = LOAD_ORDER
 ) -> DataFrame:
-    """The rows that are neither malformed nor duplicates, sound or not."""
+    """The rows that are neither malformed nor duplicates, each with whether it `is_sound`.
+
+    That is settled ahead of the shuffle, which can then leave behind the columns that only the test needs.
+    """
     contenders = transactions.where(~is_blocked(blocked_ids) & ~_is_malformed(transactions))
-    return first_rows(contenders, ["transaction_id"], precedence(arrival))
+    return first_rows(contenders.withColumn("is_sound", is_sound()), ["transaction_id"], precedence(arrival))
 
 
 def keep_valid(
     transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS, arrival: Sequence[str] = LOAD_ORDER
 ) -> DataFrame:
     """The valid rows alone. This takes one shuffle where `judge` takes two."""
-    return first_copies(transactions, blocked_ids, arrival).where(is_sound())
+    return first_copies(transactions, blocked_ids, arrival).where("is_sound").drop("is_sound")
 
 
 def judge(
@@ -57,14 +60,14 @@ def judge(
 ) -> DataFrame:
     """Keep every row and add ``error_code``, the first rule that it breaks, and ``is_valid``."""
     copies = [column for column in ("transaction_id", "is_malformed") if column in transactions.columns]
-    return _with_verdict(mark_first(transactions, copies, precedence(arrival), arrival), blocked_ids)
+    return _with_verdict(mark_first(_with_own_fault(transactions), copies, precedence(arrival), arrival), blocked_ids)
 
 
 def judge_some(transactions: DataFrame, wanted: Column, blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:
     """`judge` for the ``wanted`` part of a stored table. Of the other rows, only what ranks them is shuffled."""
     firsts = first_copies(transactions.withColumn("_wanted", wanted), blocked_ids).where("_wanted")
     marked = transactions.where(wanted).join(firsts.select("id", F.col("_wanted").alias("is_first")), "id", "left")
-    return _with_verdict(marked, blocked_ids)
+    return _with_verdict(_with_own_fault(marked), blocked_ids)
 
 
 def flag_each_rule(transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:
@@ -127,10 +130,9 @@ def shadowed_copies(transactions: DataFrame, blocked_ids: Collection[str] = BLOC
     copies = KeySet(named.where(~is_sound()), "transaction_id").select_from(named).withColumn("is_sound", is_sound())
     # At most two rows of each id reach this window: its best faulty copy and its best sound one.
     rivals = Window.partitionBy("transaction_id").orderBy(*precedence())
-    fault = F.when(is_non_positive(), NEG_AMOUNT).otherwise(ORPHANED_TXN)
     return (
         first_rows(copies, ["transaction_id", "is_sound"], precedence())
-        .withColumns({"faulty_id": F.lag("id").over(rivals), "fault": F.lag(fault).over(rivals)})
+        .withColumns({"faulty_id": F.lag("id").over(rivals), "fault": F.lag(_own_fault()).over(rivals)})
         .where(F.col("is_sound") & F.col("faulty_id").isNotNull())
         .select("id", "transaction_id", *EVENT_FACTS, "faulty_id", "fault")
     )
@@ -147,15 +149,19 @@ def quarantine(raw: DataFrame, silver: DataFrame) -> DataFrame:
     return payloads.join(rejected, "id").withColumns({"severity": F.lit("Critical"), "action": action})
 
 
+def _own_fault() -> Column:
+    return first_match((NEG_AMOUNT, is_non_positive()), (ORPHANED_TXN, is_orphan()))
+
+
+def _with_own_fault(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn("error_code", _own_fault())
+
+
 def _with_verdict(marked: DataFrame, blocked_ids: Collection[str]) -> DataFrame:
-    error_code = first_match(
-        (MALFORMED, _is_malformed(marked)),
-        (DUP_TXN, ~holds(F.col("is_first")) | is_blocked(blocked_ids)),
-        (NEG_AMOUNT, is_non_positive()),
-        (ORPHANED_TXN, is_orphan()),
-        otherwise=CLEAN,
-    )
-    judged = marked.withColumn("error_code", error_code).drop("is_first")
+    """Turn each row's own fault and its ``is_first`` into the final verdict."""
+    is_duplicate = ~holds(F.col("is_first")) | is_blocked(blocked_ids)
+    overriding = first_match((MALFORMED, _is_malformed(marked)), (DUP_TXN, is_duplicate))
+    judged = marked.withColumn("error_code", F.coalesce(overriding, "error_code", F.lit(CLEAN))).drop("is_first")
     return judged.withColumn("is_valid", F.col("error_code") == CLEAN)
 
 

@@ -29,6 +29,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        return [status.getPath().toString() for status in self._system.globStatus((self / pattern)._path) or []]
+
     def remove_on_exit(self) -> None:
         """Have a scratch folder that this application has made removed when the application ends."""
         self._system.deleteOnExit(self._path)

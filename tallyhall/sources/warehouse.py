@@ -8,6 +8,7 @@ readable. A warehouse takes one writer at a time.
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -27,6 +28,7 @@ UPDATE = "update"
 DELETE = "delete"
 
 FOLDERS_BEFORE_COMPACTION = 200
+DATA_FOLDER = re.compile(r".*/v(?P<version>\d+)-[0-9a-f]{12}")
 
 
 class Version:
@@ -175,6 +177,18 @@ class Warehouse:
             stored = side_by_side(self.spark, [partial(commit.replace, *table) for table in tables.items()])
         return dict(zip(tables, stored))
 
+    def unused_folders(self, versions_kept: int = 1) -> list[str]:
+        """The data folders that none of the last versions needs, for a retention policy to expire.
+
+        Those of stopped jobs are among them, but not those of a commit that may still be under way.
+        """
+        latest = self._latest_number()
+        kept = [self.version(number) for number in range(latest, 0, -1)[: max(versions_kept, 1)]]
+        entries = [entry for version in kept for entry in version.tables.values()]
+        used = {path.split("/change=")[0] for entry in entries for path in entry["folders"] + entry["revisions"]}
+        named = filter(None, map(DATA_FOLDER.fullmatch, self.root.matching("*/v*-*")))
+        return [folder[0] for folder in named if int(folder["version"]) <= latest and folder[0] not in used]
+
     def stream_checkpoint(self, job: str) -> str:
         """Where a stream that feeds this warehouse keeps its progress, so that the two are never parted."""
         return str(self.root / f"_streams/{job}")

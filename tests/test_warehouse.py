@@ -68,3 +68,14 @@ def test_the_latest_version_is_found_after_any_number_of_commits(warehouse):
         with warehouse.commit() as commit:
             commit.marks["job"] = number
         assert (warehouse.version().number, warehouse.version().marks) == (number, {"job": number})
+
+
+def test_only_folders_that_no_kept_version_or_open_commit_needs_are_unused(spark, warehouse):
+    first_file = warehouse.replace("numbers", spark.range(1)).inputFiles()[0]
+    merge(warehouse, ("insert", "a", 1))
+    merge(warehouse, ("delete", "a", 1))
+    warehouse.replace("numbers", spark.range(2))
+    with warehouse.commit() as commit:
+        commit.replace("numbers", spark.range(3))
+        assert warehouse.unused_folders(versions_kept=2) == []
+        assert [folder.split("/")[-1] for folder in warehouse.unused_folders()] == [first_file.split("/")[-2]]
