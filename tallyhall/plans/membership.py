@@ -19,6 +19,10 @@ WORDS_PER_BROADCAST_ROW = 4
 # At this load a filter still stops four in five absent keys. Beyond it, it is not worth building.
 MOST_KEYS_PER_WORD = 16
 
+# Keys that lie in more files than this are sought in the whole scan.
+MOST_NAMED_FILES = 10_000
+LARGE_SCAN_TASKS_PER_CORE = 2
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -64,6 +68,19 @@ class KeySet:
         values = broadcast_if_small(self._values, self._count)
         return lookup(self._thinned(table), values, self._keys, "left_semi", match_nulls=True)
 
+    def select_from_files(self, scan: DataFrame) -> DataFrame:
+        """`select_from` for a plain file scan, which is first searched by its key columns alone if it is large.
+
+        Repeats are mostly of recent rows, so the other columns are then read from few files.
+        """
+        cores = scan.sparkSession.sparkContext.defaultParallelism
+        if scan.rdd.getNumPartitions() > LARGE_SCAN_TASKS_PER_CORE * cores:
+            holders = self.select_from(scan.select(*self._keys, "_metadata.file_name")).select("file_name").distinct()
+            names = [row["file_name"] for row in holders.take(MOST_NAMED_FILES + 1)]
+            if len(names) <= MOST_NAMED_FILES:
+                scan = scan.where(F.col("_metadata.file_name").isin(names))
+        return self.select_from(scan)
+
     def _thinned(self, table: DataFrame) -> DataFrame:
         limit = broadcast_limit(table.sparkSession)
         most_words = limit * WORDS_PER_BROADCAST_ROW

@@ -27,7 +27,7 @@ INSERT = "insert"
 UPDATE = "update"
 DELETE = "delete"
 
-FOLDERS_BEFORE_COMPACTION = 200
+FOLDERS_PER_PACK = 100
 DATA_FOLDER = re.compile(r".*/v(?P<version>\d+)-[0-9a-f]{12}")
 
 
@@ -56,7 +56,7 @@ class Version:
         schema = StructType.fromJson(entry["schema"])
         rows = self._scan(schema, entry["folders"])
         if matching is not None:
-            rows = matching.select_from(rows)
+            rows = matching.select_from_files(rows)
         if entry["revisions"]:
             revisions = self._scan(schema, entry["revisions"])
             same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in entry["key"])
@@ -79,8 +79,20 @@ class Commit(Version):
 
     def __init__(self, base: Version, root: Location):
         super().__init__(base.spark, base.number + 1, copy.deepcopy(base.tables), dict(base.marks))
+        self._base = base
         self._root = str(root)
 
+    def has_changes(self) -> bool:
+        """Whether any table or mark differs from the version that this one follows."""
+        return (self.tables, self.marks) != (self._base.tables, self._base.marks)
+
+    def finish_batch(self, job: str, batch: int) -> None:
+        """Record that ``job`` has applied a batch, and pack the tables that it wrote if they are due."""
+        self.marks[job] = batch
+        for table, entry in self.tables.items():
+            if entry != self._base.tables.get(table):
+                self._pack(table)
+
     def create(self, table: str, schema: StructType | str, from_path: str | None = None) -> None:
         """Create a table unless it exists: empty, or from Parquet files that stay where they are."""
         if not self.has(table):
@@ -109,10 +121,7 @@ class Commit(Version):
         Only the changes are written; reading hides the rows that they supersede. Scans can skip data by
         the ``sorted_by`` columns. A table takes one merge per commit.
         """
-        schema = rows.drop("change").schema
-        if len(self._entry(table, schema)["folders"]) >= FOLDERS_BEFORE_COMPACTION:
-            self.compact(table)
-        entry, folder = self._entry(table, schema), self._new_folder(table)
+        entry, folder = self._entry(table, rows.drop("change").schema), self._new_folder(table)
         stamped = rows.withColumn("_version", F.lit(self.number)).sortWithinPartitions("change", *sorted_by)
         stamped.write.partitionBy("change").parquet(folder)
 
@@ -129,6 +138,19 @@ class Commit(Version):
         """Write a table anew, in one folder and without superseded rows, so that reading it is a plain scan."""
         self.replace(table, self.read(table))
 
+    def _pack(self, table: str) -> None:
+        """Once many small batches have piled up in a table, write them to one folder.
+
+        The table's first folder and earlier packs are left alone, so the cost does not grow with its history.
+        """
+        entry = self.tables[table]
+        for kind in ("folders", "revisions"):
+            settled = entry.get(f"settled_{kind}", 1)
+            if len(entry[kind]) - settled >= FOLDERS_PER_PACK:
+                folder = self._new_folder(table)
+                self._scan(StructType.fromJson(entry["schema"]), entry[kind][settled:]).write.parquet(folder)
+                entry[kind][settled:], entry[f"settled_{kind}"] = [folder], settled + 1
+
     def _new_folder(self, table: str) -> str:
         return f"{self._root}/{table}/v{self.number}-{uuid.uuid4().hex[:12]}"
 
@@ -163,7 +185,7 @@ class Warehouse:
         base = self.version()
         pending = Commit(base, self.root)
         yield pending
-        if (pending.tables, pending.marks) != (base.tables, base.marks):
+        if pending.has_changes():
             self._manifest(pending.number).create_with(json.dumps({"tables": pending.tables, "marks": pending.marks}))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:

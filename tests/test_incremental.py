@@ -82,11 +82,13 @@ def test_stopped_repeated_and_empty_batches_change_nothing(warehouse):
     assert tuples(warehouse.read(incremental.SNAPSHOTS), "end_of_day_balance", "changed_in_batch") == [(10, 2)]
 
 
-def test_a_gold_table_cannot_join_later_and_miss_a_batch(spark, warehouse):
+def test_no_table_can_miss_a_batch(spark, warehouse):
     raw = frame(spark, "raw_transactions", as_raw([transaction("a")]))
     incremental.apply_batch(warehouse, 1, raw, gold=[])
     with pytest.raises(ValueError, match="same gold tables"):
         incremental.apply_batch(warehouse, 2, raw, gold=[incremental.SUMMARY])
+    with pytest.raises(ValueError, match="Batch 2 must be applied before"):
+        incremental.apply_batch(warehouse, 3, raw, gold=[])
 
 
 def test_the_journal_grows_load_by_load_and_a_rerun_appends_nothing(spark, warehouse, awkward):

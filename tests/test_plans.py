@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhall.plans import running, scratch
+from tallyhall.plans import membership, running, scratch
 from tallyhall.plans.joins import BROADCAST_SETTING, lookup, pair_join, salted_lookup
 from tallyhall.plans.membership import KeySet
 from tallyhall.plans.skew import hot_keys
@@ -84,6 +84,18 @@ def test_a_key_set_selects_the_same_rows_by_every_route(spark, broadcast_rows):
     assert None in keys
 
 
+@pytest.mark.parametrize("most_named_files", [100, 1])
+@pytest.mark.parametrize("ids", [[3, 4, 390], [-1]])
+def test_a_large_scan_is_narrowed_to_its_files_with_the_keys(spark, tmp_path, monkeypatch, most_named_files, ids):
+    monkeypatch.setattr(membership, "LARGE_SCAN_TASKS_PER_CORE", 0)
+    monkeypatch.setattr(membership, "MOST_NAMED_FILES", most_named_files)
+    table = spark.range(400, numPartitions=4).withColumn("square", F.col("id") * F.col("id"))
+    table.write.parquet(str(tmp_path / "squares"))
+    wanted = KeySet(frame(spark, "id bigint", [{"id": number} for number in ids]), "id")
+    found = wanted.select_from_files(spark.read.parquet(str(tmp_path / "squares")))
+    assert_same_rows(found, table.where(F.col("id").isin(ids)))
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     files = scratch.stage(spark.range(5)).inputFiles()

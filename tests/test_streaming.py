@@ -77,6 +77,14 @@ def test_a_stream_with_an_interval_keeps_running(spark, awkward, tmp_path):
     assert_matches_sql(landed, statement_of("land_topic_messages"), awkward)
 
 
+def test_a_backfilled_file_is_not_skipped_and_verdicts_do_not_depend_on_reading_order(spark, awkward, tmp_path):
+    for number, messages in enumerate(reversed(thirds(awkward))):
+        deliver(tmp_path, messages)
+        os.utime(tmp_path / f"topic_messages.parquet/{number}.parquet", (0, 1e9 - number * 1e8))
+        balances = QUERIES["stream_live_balances"](spark, str(tmp_path), warehouse_dir=str(tmp_path / "warehouse"))
+    assert_matches_sql(balances, statement_of("stream_live_balances"), awkward)
+
+
 def test_a_lone_leg_is_appended_only_once_its_hour_has_passed(spark, warehouse, tmp_path):
     def appended_after(arrived_at, transaction_id, transfer_id, direction):
         event = transaction(transaction_id, transaction_type="TRANSFER", transfer_id=transfer_id, direction=direction)

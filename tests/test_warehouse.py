@@ -12,6 +12,7 @@ def merge(warehouse, *changes):
     rows = [dict(zip(("change", "key", "value"), change)) for change in changes]
     with warehouse.commit() as commit:
         commit.merge("pairs", frame(warehouse.spark, "key string, value bigint, change string", rows), ["key"])
+        commit.finish_batch("job", commit.number)
 
 
 def test_readers_see_nothing_of_a_commit_until_it_ends(spark, warehouse):
@@ -52,15 +53,30 @@ def test_an_unknown_table_is_named_in_the_error(warehouse):
         warehouse.read("ledger")
 
 
-@pytest.mark.parametrize("folders_before_compaction", [200, 2])
-def test_merges_insert_update_and_delete_by_key(warehouse, monkeypatch, folders_before_compaction):
-    monkeypatch.setattr(storage, "FOLDERS_BEFORE_COMPACTION", folders_before_compaction)
+@pytest.mark.parametrize("folders_per_pack", [100, 2])
+def test_merges_insert_update_and_delete_by_key(warehouse, monkeypatch, folders_per_pack):
+    monkeypatch.setattr(storage, "FOLDERS_PER_PACK", folders_per_pack)
     merge(warehouse, ("insert", "a", 1), ("insert", "b", 1), ("insert", "c", 1), ("insert", None, 1))
     merge(warehouse, ("update", "a", 2), ("delete", "b", 1), ("update", None, 2))
     merge(warehouse)
     assert tuples(warehouse.read("pairs")) == [(None, 2), ("a", 2), ("c", 1)]
     merge(warehouse, ("update", "a", 3), ("insert", "b", 3), ("delete", None, 2))
     assert tuples(warehouse.read("pairs")) == [("a", 3), ("b", 3), ("c", 1)]
+    with warehouse.commit() as commit:
+        commit.compact("pairs")
+    merge(warehouse, ("update", "c", 4))
+    assert tuples(warehouse.read("pairs")) == [("a", 3), ("b", 3), ("c", 4)]
+
+
+def test_small_batches_are_packed_and_no_row_is_packed_twice(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "FOLDERS_PER_PACK", 3)
+    for batch in range(7):
+        with warehouse.commit() as commit:
+            commit.append("numbers", spark.range(batch, batch + 1))
+            commit.finish_batch("job", batch)
+    after_four, after_seven = (warehouse.version(number).tables["numbers"]["folders"] for number in (4, 7))
+    assert len(after_seven) == 3 and after_seven[:2] == after_four
+    assert tuples(warehouse.read("numbers")) == tuples(spark.range(7))
 
 
 def test_the_latest_version_is_found_after_any_number_of_commits(warehouse):
