@@ -6,13 +6,43 @@ chance, so a hub does not pull the whole network into one circle.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.network.payments import both_ways
-from tallyhall.plans.joins import lookup
+from tallyhall.plans.joins import lookup, salted_lookup
 from tallyhall.plans.scratch import stage
+from tallyhall.plans.skew import hot_keys
+
+
+class _Graph:
+    """One level's stored edges of ``node``, ``neighbor`` and ``weight``, each seen from both ends, and its hubs."""
+
+    def __init__(self, edges: DataFrame):
+        self.edges = stage(edges.groupBy("node", "neighbor").agg(F.sum("weight").alias("weight")))
+        self.hubs = hot_keys(self.edges, "node")
+
+    def toward(self, communities: DataFrame) -> DataFrame:
+        """The ``weight`` that ties each ``node`` to each ``community``, and whether that ``is_home``."""
+        hubs = replace(self.hubs, columns=["neighbor"])
+        ties = salted_lookup(self.edges, communities.toDF("neighbor", "community"), hubs, row_id="node")
+        weight = F.when(F.col("node") != F.col("neighbor"), F.col("weight")).otherwise(0)
+        return (
+            ties.select("node", "community", weight.alias("weight"), F.lit(False).alias("is_home"))
+            .union(communities.select("node", "community", F.lit(0), F.lit(True)))
+            .groupBy("node", "community")
+            .agg(F.sum("weight").alias("weight"), F.bool_or("is_home").alias("is_home"))
+        )
+
+    def between(self, communities: DataFrame) -> "_Graph":
+        """The next level. Weight inside a community becomes a loop, which keeps its degree."""
+        edges = self.edges
+        for end, other in (("node", "neighbor"), ("neighbor", "node")):
+            renaming = communities.toDF(end, f"new_{end}")
+            edges = salted_lookup(edges, renaming, replace(self.hubs, columns=[end]), row_id=other)
+        return _Graph(edges.select("new_node", "new_neighbor", "weight").toDF("node", "neighbor", "weight"))
 
 
 def payment_circles(payments: DataFrame, passes_per_level: Sequence[int] = (3, 2, 2)) -> DataFrame:
@@ -21,77 +51,47 @@ def payment_circles(payments: DataFrame, passes_per_level: Sequence[int] = (3, 2
     ``internal_share`` is the part of the account's payments, sent or received, that stay in the
     community. Fewer levels give smaller circles.
     """
-    accounts = stage(
-        both_ways(payments.select("sender", "receiver"), "sender", "receiver")
-        .groupBy("node", "neighbor")
-        .agg(F.count("*").alias("weight"))
-    )
-    total_weight = accounts.agg(F.sum("weight")).first()[0] or 1
-    edges, members, communities = accounts, None, None
-    for passes in passes_per_level:
-        if communities is not None:
-            edges = stage(_between_communities(edges, communities))
-        communities = _local_moves(edges, total_weight, passes)
-        members = communities if members is None else _lifted(members, communities)
+    accounts = _Graph(both_ways(payments.select("sender", "receiver", F.lit(1).alias("weight")), "sender", "receiver"))
+    total_weight = accounts.edges.agg(F.sum("weight")).first()[0] or 1
+    graph = accounts
+    members = communities = _local_moves(graph, total_weight, passes_per_level[0])
+    for passes in passes_per_level[1:]:
+        graph = graph.between(communities)
+        communities = _local_moves(graph, total_weight, passes)
+        lifted = lookup(members, communities.toDF("community", "parent"), ["community"])
+        members = lifted.select("node", F.col("parent").alias("community"))
     return _described(accounts, stage(members))
 
 
-def _local_moves(edges: DataFrame, total_weight: int, passes: int) -> DataFrame:
+def _local_moves(graph: _Graph, total_weight: int, passes: int) -> DataFrame:
     """The community of each node after some passes, in which all nodes choose at once.
 
     So that two never swap places, the passes allow moves to larger and to smaller communities in turn.
     """
-    state = edges.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
+    is_home = F.col("is_home")
+    others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
+    gain = F.col("weight") - others * (F.col("degree") / total_weight)
+    standing = F.struct("volume", "community")
+    best = F.max(F.struct(gain, is_home, standing.alias("standing")))["standing"]
+    home = F.max(F.when(is_home, standing))
+
+    state = graph.edges.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
     for number in range(passes):
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-        neighbors = state.select(F.col("node").alias("neighbor"), "community")
-        ties = lookup(edges.where(F.col("node") != F.col("neighbor")), neighbors, ["neighbor"])
-        options = (
-            ties.select("node", "community", "weight")
-            .union(state.select("node", "community", F.lit(0)))
-            .groupBy("node", "community")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        homes = state.withColumnRenamed("community", "home")
-        options = lookup(lookup(options, volumes, ["community"]), homes, ["node"])
-
-        is_home = F.col("community") == F.col("home")
-        others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
-        gain = F.col("weight") - others * (F.col("degree") / total_weight)
-        standing = F.struct("volume", "community")
-        best = F.max(F.struct(gain, is_home, standing.alias("standing")))["standing"]
-        home = F.max(F.when(is_home, standing))
+        options = lookup(graph.toward(state.select("node", "community")), volumes, ["community"])
+        options = salted_lookup(options, state.select("node", "degree"), graph.hubs, row_id="community")
         chosen = F.least(best, home) if number % 2 else F.greatest(best, home)
         state = stage(options.groupBy("node", "degree").agg(chosen["community"].alias("community")))
     return state.select("node", "community")
 
 
-def _with_communities(edges: DataFrame, communities: DataFrame) -> DataFrame:
-    neighbors = communities.toDF("neighbor", "neighbor_community")
-    return lookup(lookup(edges, neighbors, ["neighbor"]), communities, ["node"])
-
-
-def _between_communities(edges: DataFrame, communities: DataFrame) -> DataFrame:
-    """The next level's graph. Weight inside a community becomes a loop, which keeps its degree."""
-    ends = F.col("community").alias("node"), F.col("neighbor_community").alias("neighbor")
-    return _with_communities(edges, communities).groupBy(*ends).agg(F.sum("weight").alias("weight"))
-
-
-def _lifted(members: DataFrame, communities: DataFrame) -> DataFrame:
-    lifted = lookup(members, communities.toDF("community", "parent"), ["community"])
-    return lifted.select("node", F.col("parent").alias("community"))
-
-
-def _described(edges: DataFrame, members: DataFrame) -> DataFrame:
-    internal = F.when(F.col("community") == F.col("neighbor_community"), F.col("weight")).otherwise(0)
-    accounts = (
-        _with_communities(edges, members)
-        .groupBy(F.col("node").alias("account_id"), "community")
-        .agg(F.sum("weight").alias("payment_count"), (F.sum(internal) / F.sum("weight")).alias("internal_share"))
+def _described(graph: _Graph, members: DataFrame) -> DataFrame:
+    internal = F.sum(F.when(F.col("is_home"), F.col("weight")))
+    dealings = graph.toward(members).groupBy("node").agg(
+        F.sum("weight").alias("payment_count"), (internal / F.sum("weight")).alias("internal_share")
     )
     circles = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )
-    return lookup(accounts, circles, ["community"]).select(
-        "account_id", "community_id", "community_size", "payment_count", "internal_share"
-    )
+    named = salted_lookup(members, circles, hot_keys(members, "community"), row_id="node")
+    return named.drop("community").join(dealings, "node").withColumnRenamed("node", "account_id")

@@ -101,6 +101,7 @@ def test_round_trips_equal_an_enumeration(spark, pairs):
     assert tuples(found, "transfer_id", "direct_trips", "indirect_trips", "first_return_at") == sorted(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_planted_circles_are_found_although_all_pay_one_hub(spark):
     circles = [[f"{letter}{number}" for number in range(8)] for letter in "abcdef"]
     links = [pair for circle in circles for pair in combinations(circle, 2)]
@@ -111,11 +112,14 @@ def test_planted_circles_are_found_although_all_pay_one_hub(spark):
 
 
 def test_circles_of_the_sample_hold_far_more_payments_than_chance_would(spark, medium_sample):
-    circle = dict(tuples(transfer_communities(spark, medium_sample), "account_id", "community_id"))
+    rows = transfer_communities(spark, medium_sample).collect()
+    circle = {row["account_id"]: row["community_id"] for row in rows}
     ends = [(circle[sender], circle[receiver]) for sender, receiver, *_ in sample_links(medium_sample)]
     inside = sum(one == other for one, other in ends) / len(ends)
     by_chance = sum((count / 2 / len(ends)) ** 2 for count in Counter(end for pair in ends for end in pair).values())
     assert inside > 0.5 and inside - by_chance > 0.45
+    assert sum(row["payment_count"] * row["internal_share"] for row in rows) == pytest.approx(2 * len(ends) * inside)
+    assert {row["community_id"]: row["community_size"] for row in rows} == Counter(circle.values())
 
 
 def test_long_chains_end_at_a_root_a_gap_or_a_loop(spark):
