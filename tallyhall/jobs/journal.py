@@ -31,7 +31,7 @@ def extend_journal(warehouse: Warehouse, transactions: DataFrame, blocked_ids: C
         if seen_through is None:
             postings = journal(transactions, blocked_ids)
         else:
-            affected = KeySet(unseen, "transaction_id").select_from(transactions)
+            affected = KeySet(unseen, "transaction_id").thin(transactions)
             postings = journal(affected, blocked_ids).where(F.col("posted_at") > last_seen)
         commit.append(JOURNAL, postings)
         commit.marks[LOAD_MARK] = last_load

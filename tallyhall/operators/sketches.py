@@ -95,4 +95,4 @@ def screen_ids(rows: DataFrame, words: DataFrame) -> DataFrame:
     """Add ``maybe_seen`` to the rows that have an id: always true if the `id_filter` holds it, and seldom otherwise."""
     any_word = words.select("word_count").first()
     seen = BloomFilter(words, any_word["word_count"] if any_word else 1)
-    return seen.probe(rows.dropna(subset="transaction_id"), ["transaction_id"], "maybe_seen")
+    return seen.probe(rows.dropna(subset="transaction_id"), ["transaction_id"], "maybe_seen", salt_by="id")

@@ -127,7 +127,7 @@ def shadowed_copies(transactions: DataFrame, blocked_ids: Collection[str] = BLOC
     Few rows are faulty, so only the copies of their ids are ranked.
     """
     named = transactions.where(F.col("transaction_id").isNotNull() & ~is_blocked(blocked_ids))
-    copies = KeySet(named.where(~is_sound()), "transaction_id").select_from(named).withColumn("is_sound", is_sound())
+    copies = KeySet(named.where(~is_sound()), "transaction_id").thin(named).withColumn("is_sound", is_sound())
     # At most two rows of each id reach this window: its best faulty copy and its best sound one.
     rivals = Window.partitionBy("transaction_id").orderBy(*precedence())
     return (
@@ -144,7 +144,7 @@ def quarantine(raw: DataFrame, silver: DataFrame) -> DataFrame:
     Payloads are fetched after the ranking and only for rejected rows, so that ranking never shuffles them.
     """
     rejected = stage(silver.where(~F.col("is_valid")).select("id", "transaction_id", "error_code"))
-    payloads = KeySet(rejected, "id").select_from(raw)
+    payloads = KeySet(rejected, "id").thin(raw)
     action = F.when(F.col("error_code") == ORPHANED_TXN, "QUARANTINE_AND_ALERT").otherwise("QUARANTINE")
     return payloads.join(rejected, "id").withColumns({"severity": F.lit("Critical"), "action": action})
 

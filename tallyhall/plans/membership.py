@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.rules import holds
-from tallyhall.plans.joins import broadcast_if_small, broadcast_limit, lookup
+from tallyhall.plans.joins import broadcast_limit, lookup, salted_lookup
+from tallyhall.plans.skew import hot_keys
 
 # Four keys to a 64-bit word, with five bits each, let about 0.6% of absent keys through.
 KEYS_PER_WORD = 4
@@ -40,10 +41,17 @@ class BloomFilter:
         words = rows.groupBy(_word(keys, word_count).alias("word")).agg(F.bit_or(_mask(keys)).alias("bits"))
         return cls(words, word_count)
 
-    def probe(self, rows: DataFrame, keys: Sequence[str], answer: str) -> DataFrame:
-        """Add the column ``answer``: always true for keys that the filter holds, and seldom for others."""
+    def probe(self, rows: DataFrame, keys: Sequence[str], answer: str, salt_by: str | None = None) -> DataFrame:
+        """Add the column ``answer``: always true for keys that the filter holds, and seldom for others.
+
+        Where the filter may be too large to broadcast, ``salt_by`` names a row id to spread hot keys with.
+        """
         words = self.words.select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))
-        probed = lookup(rows.withColumn("_word", _word(keys, self.word_count)), words, ["_word"])
+        placed = rows.withColumn("_word", _word(keys, self.word_count))
+        if salt_by:
+            probed = salted_lookup(placed, words, hot_keys(placed, "_word"), row_id=salt_by)
+        else:
+            probed = lookup(placed, words, ["_word"])
         is_present = holds(F.col("_bits").bitwiseAND(_mask(keys)) == _mask(keys))
         return probed.select(*rows.columns, is_present.alias(answer))
 
@@ -59,14 +67,25 @@ class KeySet:
         self._keys = keys
         self._values = rows.select(*keys)
         self._count = self._values.count()
-        if self._count > broadcast_limit(rows.sparkSession):
+        if not self._is_small:
             self._values = self._values.distinct()
             self._count = self._values.count()
 
+    def thin(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have one of the keys, and any others that only a shuffle could rule out."""
+        most_words = broadcast_limit(table.sparkSession) * WORDS_PER_BROADCAST_ROW
+        if self._is_small:
+            return lookup(table, F.broadcast(self._values), self._keys, "left_semi", match_nulls=True)
+        if self._count > most_words * MOST_KEYS_PER_WORD:
+            return table
+        word_count = min(self._count // KEYS_PER_WORD + 1, most_words)
+        words = F.broadcast(BloomFilter.of(self._values, self._keys, word_count).words)
+        return BloomFilter(words, word_count).probe(table, self._keys, "_passes").where("_passes").drop("_passes")
+
     def select_from(self, table: DataFrame) -> DataFrame:
         """Exactly the rows of ``table`` that have one of the keys."""
-        values = broadcast_if_small(self._values, self._count)
-        return lookup(self._thinned(table), values, self._keys, "left_semi", match_nulls=True)
+        rows = self.thin(table)
+        return rows if self._is_small else lookup(rows, self._values, self._keys, "left_semi", match_nulls=True)
 
     def select_from_files(self, scan: DataFrame) -> DataFrame:
         """`select_from` for a plain file scan, which is first searched by its key columns alone if it is large.
@@ -81,14 +100,9 @@ class KeySet:
                 scan = scan.where(F.col("_metadata.file_name").isin(names))
         return self.select_from(scan)
 
-    def _thinned(self, table: DataFrame) -> DataFrame:
-        limit = broadcast_limit(table.sparkSession)
-        most_words = limit * WORDS_PER_BROADCAST_ROW
-        if not limit < self._count <= most_words * MOST_KEYS_PER_WORD:
-            return table
-        word_count = min(self._count // KEYS_PER_WORD + 1, most_words)
-        words = F.broadcast(BloomFilter.of(self._values, self._keys, word_count).words)
-        return BloomFilter(words, word_count).probe(table, self._keys, "_passes").where("_passes").drop("_passes")
+    @property
+    def _is_small(self) -> bool:
+        return self._count <= broadcast_limit(self._values.sparkSession)
 
 
 def _word(keys: Sequence[str], word_count: int) -> Column:

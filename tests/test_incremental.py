@@ -69,6 +69,15 @@ def test_a_late_leg_closes_a_break_and_its_displacement_reopens_it(warehouse):
     assert states == [("MISSING_CREDIT_SIDE", 1), ("BALANCED", 2), ("MISSING_CREDIT_SIDE", 3)]
 
 
+def test_a_debit_without_a_transfer_id_comes_and_goes_alone(warehouse):
+    def loose(transaction_id, **changes):
+        return {**leg(transaction_id, "DEBIT", **changes), "transfer_id": None}
+
+    apply(warehouse, 1, loose("stays"), loose("displaced"))
+    apply(warehouse, 2, loose("displaced", transaction_at=march(1)))
+    assert tuples(warehouse.read(incremental.RECONCILIATION), "debit_id", "changed_in_batch") == [(100, 1), (200, 2)]
+
+
 def test_stopped_repeated_and_empty_batches_change_nothing(warehouse):
     assert apply(warehouse, 1)
     with stopped("before"):
