@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.functions.rules import first_match, holds, is_debit, is_transfer_leg
+from tallyhall.functions.rules import first_match, holds, is_transfer_leg
 from tallyhall.functions.times import hour_of
 from tallyhall.operators.network.payments import both_ways, payments_of
 from tallyhall.plans.joins import lookup, salted_lookup
@@ -123,15 +123,16 @@ def _crowded_hours(entries: DataFrame) -> DataFrame:
 def _with_counterparty_score(entries: DataFrame) -> DataFrame:
     """A one-off counterparty is as surprising as one-off counterparties are rare for the account."""
     payments = stage(payments_of(entries).select("transfer_id", "sender", "receiver"))
-    dealings = both_ways(payments.drop("transfer_id"), "sender", "receiver").groupBy("node", "neighbor").count()
+    sides = both_ways(payments, "sender", "receiver").toDF("account_id", "counterparty_account", "transfer_id")
+    dealings = sides.groupBy("account_id", "counterparty_account").agg(
+        F.count("*").alias("count"), F.max("transfer_id").alias("transfer_id")
+    )
     is_one_off = F.col("count") == 1
     surprise = F.log((F.sum("count") + 1) / (F.count_if(is_one_off) + 1))
-    accounts = dealings.groupBy("node").agg(surprise.alias("counterparty_score"))
-    one_offs = lookup(dealings.where(is_one_off).drop("count"), accounts, ["node"])
-
-    pair = ["account_id", "counterparty_account"]
-    is_leg = holds(is_transfer_leg())
-    other_party = F.when(is_debit(), F.col("receiver")).otherwise(F.col("sender")).alias("counterparty_account")
-    legs = lookup(entries.where(is_leg), payments, ["transfer_id"]).select(*entries.columns, other_party)
-    scored_legs = lookup(legs, one_offs.toDF(*pair, "counterparty_score"), pair)
-    return scored_legs.unionByName(entries.where(~is_leg), allowMissingColumns=True)
+    accounts = dealings.groupBy("account_id").agg(surprise.alias("counterparty_score"))
+    one_offs = salted_lookup(dealings.where(is_one_off), accounts, hot_keys(sides, "account_id"), row_id="transfer_id")
+
+    side = ["transfer_id", "account_id"]
+    scored_sides = sides.join(one_offs.select(*side, "counterparty_score"), side, "left")
+    legs, others = entries.where(is_transfer_leg()), entries.where(~holds(is_transfer_leg()))
+    return salted_lookup(legs, scored_sides, hot_keys(legs, *side)).unionByName(others, allowMissingColumns=True)
