@@ -25,19 +25,23 @@ BATCHES_IN_MEMORY = 100
 
 def connected_accounts(payments: DataFrame) -> DataFrame:
     """Each paying or paid account with the smallest account id and the size of its component."""
-    edges = stage(_undirected(payments, "sender", "receiver"))
-    renamings = [_new_names(edges, seed=0)]
-    while not (edges := stage(_contracted(edges, renamings[-1]))).isEmpty():
-        renamings.append(_new_names(edges, seed=len(renamings)))
-
-    # Starting from the last and smallest renaming, each is joined only once.
-    members = materialize(reduce(_followed_through, reversed(renamings))).toDF("account_id", "name")
+    members = materialize(component_names(payments, "sender", "receiver")).toDF("account_id", "name")
     components = members.groupBy("name").agg(
         F.min("account_id").alias("component_id"), F.count("*").alias("component_size")
     )
     return salted_lookup(members, components, hot_keys(members, "name"), row_id="account_id").drop("name")
 
 
+def component_names(links: DataFrame, one: str, other: str) -> DataFrame:
+    """Each ``node`` that is linked to another, with the ``name`` of its component: one of its nodes, at random."""
+    edges = stage(_undirected(links, one, other))
+    renamings = [_new_names(edges, seed=0)]
+    while not (edges := stage(_contracted(edges, renamings[-1]))).isEmpty():
+        renamings.append(_new_names(edges, seed=len(renamings)))
+    # Starting from the last and smallest renaming, each is joined only once.
+    return reduce(_followed_through, reversed(renamings))
+
+
 def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
     proper = edges.where(F.col(one) != F.col(other))
     return proper.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct()
@@ -53,11 +57,12 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
                 np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
                 while (root != root[root]).any():
                     root = root[root]
-            tickets = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view(np.int64)
+            tickets = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
             lowest = pd.Series(tickets).groupby(root).transform("idxmin")
             yield pd.DataFrame({"node": nodes, "ticket": tickets[lowest], "name": nodes[lowest]})
 
-    offered = edges.mapInPandas(offers, "node string, ticket bigint, name string")
+    node_type = edges.schema["low"].dataType.simpleString()
+    offered = edges.mapInPandas(offers, f"node {node_type}, ticket bigint, name {node_type}")
     return stage(offered.groupBy("node").agg(F.min(F.struct("ticket", "name"))["name"].alias("name")))
 
 

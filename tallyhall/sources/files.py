@@ -45,12 +45,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_with(self, text: str) -> None:
+    def create_with(self, content: str | bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
