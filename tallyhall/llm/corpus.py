@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm import packing, toxicity
+from tallyhall.llm.kneser_ney import KneserNeyModel, train_kneser_ney
+from tallyhall.llm.pii.detection import Detector, train_detector
+from tallyhall.llm.pii.examples import synthetic_examples
 from tallyhall.llm.token_cache import tokenizer_definition
 from tallyhall.plans.membership import KeySet
 from tallyhall.sources.tables import table_path
@@ -13,6 +16,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 FOLDS = 5
+TOXIC_FROM = 0.5
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +41,16 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
     return toxicity.train_toxicity(labelled(texts, usable.where(F.col("toxic") == 1)), texts, prior)
 
 
+def quality_model(documents: DataFrame, labels: DataFrame) -> KneserNeyModel:
+    """A trigram model of the texts marked good."""
+    return train_kneser_ney(labelled(documents, labels.where(F.col("quality") == 1)))
+
+
+def personal_data_detector(spark: SparkSession) -> Detector:
+    """A detector trained on synthetic lines, since a corpus folder has no annotated spans."""
+    return train_detector(synthetic_examples(spark))
+
+
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum in place of its ids."""
     tokenizer = packing.DocumentTokenizer(tokenizer_definition(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)

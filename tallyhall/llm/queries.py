@@ -1,19 +1,67 @@
 """Each corpus operator applied to its whole table in a folder, with the settings meant for production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm import bpe, corpus, toxicity
+from tallyhall.llm import bpe, corpus, licences, quality, toxicity
+from tallyhall.llm.jaccard.join import near_duplicate_classes
+from tallyhall.llm.masked.scoring import pseudo_likelihood, train_masked_model
+from tallyhall.llm.pii.candidates import BASE_KINDS
+from tallyhall.llm.pii.detection import find_personal_data
+from tallyhall.llm.search import exact, hnsw
 from tallyhall.llm.token_cache import tokenizer_definition
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies: texts linked by sharing 85% of their four-word shingles."""
+    return near_duplicate_classes(corpus.read(spark, data_dir, "documents"), width=4, percent=85).drop("text_hash")
+
+
+def masked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a network trained on the corpus predicts each document's words from those around them."""
+    documents = corpus.read(spark, data_dir, "documents")
+    return pseudo_likelihood(documents, train_masked_model(documents))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in training sequences of 4,096 tokens."""
     return corpus.packing_layout(corpus.read(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings that the graphs find, among all, for each one whose id is divisible by 20."""
+    embeddings = corpus.read(spark, data_dir, "embeddings")
+    return hnsw.search_index(hnsw.build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest embeddings in steps of 1/256, among all, for each one whose id is divisible by 50."""
+    embeddings = corpus.read(spark, data_dir, "embeddings")
+    return exact.exact_top_k(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5, scale=256)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's numbers of base spans by kind, a digest of these, and all its spans of personal data."""
+    found = find_personal_data(corpus.read(spark, data_dir, "documents"), corpus.personal_data_detector(spark))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    digest = F.sha2(listed("base_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, listed("spans").alias("spans"))
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in each document."""
+    documents = corpus.read(spark, data_dir, "documents")
+    return licences.scan_licences(documents, licences.build_index(documents))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     codec = bpe.BytePairCodec(tokenizer_definition(BYTE_TOKENIZER, tokenizer_dir))
@@ -29,6 +77,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether its label was held out from training."""
     documents = corpus.read(spark, data_dir, "documents")
     model = corpus.toxicity_model(documents, corpus.read(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(documents, model).select(
-        "doc_id", corpus.is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
-    )
+    predicted = (F.col("score") >= corpus.TOXIC_FROM).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", corpus.is_held_out().alias("held_out"), "score", predicted)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether that lets it stay."""
+    documents = corpus.read(spark, data_dir, "documents")
+    model = corpus.quality_model(documents, corpus.read(spark, data_dir, "labels"))
+    return quality.classify_quality(documents, model).drop("text_hash")
