@@ -10,12 +10,14 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._path_of(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
+        self._name = self._path.toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._name
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
@@ -45,13 +47,23 @@ class Location:
         finally:
             stream.close()
 
-    def create_with(self, content: str | bytes) -> None:
-        """Create a small file that appears whole or not at all. It must not exist yet."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. It must not exist yet."""
+        stream = self._system.create(self._path, False)
         try:
-            stream.write(content.encode() if isinstance(content, str) else content)
+            stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
+
+    def create_with(self, text: str) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
+        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft.write_bytes(text.encode())
+        if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self} was created by another writer")
+
+    def move_in(self, draft: str, name: str) -> None:
+        """Give a finished draft on the same file system its name below this folder."""
+        target = self._path_of(f"{self}/{name}")
+        if not (self._system.mkdirs(target.getParent()) and self._system.rename(self._path_of(draft), target)):
+            raise OSError(f"{draft} could not be moved to {self}/{name}")
