@@ -1,29 +1,21 @@
 """Running numpy work inside Spark tasks, on slices of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhall.llm.arrays import bounds_of, run_bounds
-from tallyhall.plans.scratch import scratch_folder
+from tallyhall.plans.shipping import ship_package
 from tallyhall.session import shuffle_width
-from tallyhall.sources.files import Location
 
 # A task works on this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 2 << 20
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
 
 def per_task(rows: DataFrame, work: Callable[..., Iterable[Sequence]], schema: str, *shared) -> DataFrame:
     """Call ``work(batches, *shared)`` in each task. It yields the columns of ``schema``, any number of times.
@@ -82,19 +74,3 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def arrow_schema_of(schema: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this library even where it is not installed, through a zip in the shared folder."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    if context in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = Location(spark, f"{scratch_folder(spark, package.name)}.zip")
-    target.create_with(content.getvalue())
-    target.remove_on_exit()
-    context.addPyFile(str(target))
-    _supplied.add(context)
