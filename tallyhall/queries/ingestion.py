@@ -22,12 +22,17 @@ _IS_TRANSACTION_FILE = "contains(file_name, 'wallet-transactions') AND ends_with
 
 
 def land_topic_messages(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, lines_per_file: int = LINES_PER_FILE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    lines_per_file: int = LINES_PER_FILE,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Land the topic as JSON lines in daily folders by arrival time, and read the lines back."""
     warehouse = open_warehouse(spark, warehouse_dir)
     landing_dir = str(warehouse.root / "landing")
-    messages = stream_topic_table(spark, table_path(data_dir, "topic_messages"))
+    messages = stream_topic_table(spark, table_path(data_dir, "topic_messages"), files_per_batch)
     start_landing(messages, landing_dir, warehouse.stream_checkpoint("landing"), lines_per_file).awaitTermination()
     return read_landed_lines(spark, landing_dir)
 

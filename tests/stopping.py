@@ -10,17 +10,17 @@ from tallyhall.sources.files import Location
 
 
 @contextmanager
-def stopped(when: str, commit: int = 1) -> Iterator[None]:
-    """Expect the block to fail ``before`` or ``after`` the given one of its commits takes effect."""
-    create, commits = Location.create_with, count(1)
+def stopped(when: str, commit: int = 1, step: str = "create_with") -> Iterator[None]:
+    """Expect the block to fail ``before`` or ``after`` the given one of its commits, or other steps, takes effect."""
+    take, commits = getattr(Location, step), count(1)
 
-    def create_and_stop(location: Location, text: str) -> None:
+    def take_and_stop(*arguments) -> None:
         is_chosen = next(commits) == commit
         if when == "after" or not is_chosen:
-            create(location, text)
+            take(*arguments)
         if is_chosen:
             raise InterruptedError("stopped for the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(Location, "create_with", create_and_stop)
+        patch.setattr(Location, step, take_and_stop)
         yield

@@ -2,16 +2,17 @@
 
 import os
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhall.jobs import loading, refresh
 from tallyhall.queries.catalog import QUERIES, statement_of
 from tallyhall.queries.layers import LOAD_AND_REFRESH_ALL_SQL, load_and_refresh_all
+from tallyhall.sources import trees
 from tallyhall.sources.files import Location
-from tallyhall.sources.landing import FolderLanding, open_folder
+from tallyhall.sources.landing import FolderLanding, PackedLanding, open_folder
 from tallyhall.sources.tables import read_table
-from tests.building import march, settings, write_files
+from tests.building import frame, march, write_files
 from tests.comparing import assert_matches_sql, tuples
 from tests.stopping import stopped
 
@@ -80,20 +81,43 @@ def test_a_stopped_load_is_completed_by_the_next(warehouse, landing, when):
 def test_a_failed_load_reaches_the_caller_and_nothing_is_rebuilt(spark, warehouse, landing):
     area = open_folder(spark, str(landing))
     (landing / DAY / "a+0+0.json").unlink()
-    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+    with pytest.raises(Exception, match="No such file"):
         refresh.load_and_refresh(warehouse, area, march(1))
     assert warehouse.version().number == 0
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_large_file_is_split_among_tasks_and_keeps_its_line_numbers(spark, landing):
-    lines = ["" if number % 7 == 0 else f'{{"n":{number}}}' for number in range(1, 400)]
-    write_files(landing, {f"{DAY}/large.json": "\r\n".join(lines)})
-    area = FolderLanding(spark, Location(spark, str(landing)), whole_file_bytes=100)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        files = area.files().where(F.col("file_name").startswith(DAY) & F.col("file_name").endswith(".json"))
-        found = tuples(area.lines(files), "file_name", "line_number", "raw_payload")
-    assert found == LINES + [(f"{DAY}/large.json", number, line) for number, line in enumerate(lines, 1) if line]
+def test_a_file_that_grows_after_it_was_listed_fails_the_load(spark, warehouse, landing):
+    area = open_folder(spark, str(landing))
+    write_files(landing, {f"{DAY}/empty.json": "{}\n"})
+    with pytest.raises(Exception, match="changed its size"):
+        loading.load_files(warehouse, area, march(1))
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 100, 2**24])
+def test_a_tree_has_the_files_and_lines_of_a_table_whatever_the_names_and_the_block_size(spark, tmp_path, block_bytes):
+    files = FILES | {
+        "_wallet-transactions+1.json": '﻿{"n":1}\n{"n":2}\r',
+        "_backfill/.hidden/wallet-transactions+2.json": "a\rb\r\r\n\n\n\U0001f600\n",
+        ".wallet-transactions [*]{}.json": "x" * 250,
+        "large.json": "\r\n".join("" if number % 7 == 0 else f'{{"n":{number}}}' for number in range(60)),
+    }
+    table = frame(spark, "landed_files", [{"file_name": name, "content": text} for name, text in files.items()])
+    packed, tree = PackedLanding(table), FolderLanding(spark, Location(spark, write_files(tmp_path, files)), block_bytes)
+    assert tuples(tree.files(), "file_name", "size_bytes") == tuples(packed.files(), "file_name", "size_bytes")
+    lines = tuples(tree.lines(), "file_name", "line_number", "raw_payload")
+    assert lines == tuples(packed.lines())
+    assert [line for name, _, line in lines if name.startswith("_wallet")] == ['﻿{"n":1}', '{"n":2}\r']
+
+
+def test_a_task_hands_back_the_folders_that_it_has_no_room_to_list(tmp_path, monkeypatch):
+    monkeypatch.setattr(trees, "ENTRIES_PER_TASK", 2)
+    write_files(tmp_path, {"a/b/one": "1", "a/two": "22", "skipped/three": ""})
+
+    def walk(folder):
+        batches = trees._walk([pa.record_batch({"file_name": [folder]})], tmp_path.as_uri(), "skipped")
+        return sorted((row["file_name"], row["size_bytes"]) for batch in batches for row in batch.to_pylist())
+
+    assert [walk(""), walk("a/"), walk("a/b/")] == [[("a/", None)], [("a/b/", None), ("a/two", 2)], [("a/b/one", 1)]]
 
 
 def test_the_archive_holds_each_line_once_and_leaves_the_landed_files_alone(spark, warehouse, landing):
