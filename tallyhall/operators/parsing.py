@@ -32,7 +32,19 @@ TEXT_WIDTHS = {
 JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 PLAIN_AMOUNT = r"\A-?\d{1,13}(\.\d\d?)?\z"
-NUMERAL = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\s*\z"
+NUMERAL = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+# Numerals below the first size round to no cent, and those from the second on are far too large for an amount.
+AMOUNT_SIZES = 1e-3, 1e17
+
+# An ISO date and time of day, which is the first group, and perhaps a zone.
+ISO_TIME = r"\A\s*(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?) ?(?:Z|UTC|GMT)?(?:[+-]\d\d(?::?\d\d)?)?\s*\z"
+
+# How Spark spells a JSON number with a fraction or an exponent when it reads it as text.
+DOUBLE_TEXT = r'\A(-?\d+\.\d+(E-?\d+)?|"?-?Infinity"?)\z'
+
+# The next number of a JSON text, which is the second group, after all strings and other characters before it.
+NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
 def parse_payloads(rows: DataFrame, payload: str = "raw_payload", strict: bool = False) -> DataFrame:
@@ -40,17 +52,22 @@ def parse_payloads(rows: DataFrame, payload: str = "raw_payload", strict: bool =
 
     A payload is malformed if it is null or not JSON, or if its amount or time is present but
     unreadable; all its fields are then null. JSON that is no object is well formed and has no fields.
-    Times are taken as written: a zone suffix is accepted and not applied. With ``strict``, a malformed
-    payload fails the job instead.
+    A number in a text field keeps its spelling. A time is an ISO date and time of day, taken as written: a
+    zone suffix is accepted and not applied. With ``strict``, a malformed payload fails the job instead.
     """
     text = F.col(payload)
     given = [f"`{column}`" for column in rows.columns]
     read = rows.withColumn("_values", F.from_json(_with_end_mark(text), f"array<{PAYLOAD_SCHEMA}>", STANDARD_JSON))
-    texts = [f"get(_values, 0).{key} AS _{column}_text" for column, key in PAYLOAD_KEYS.items()]
-    read = read.selectExpr(*given, *texts, f"get(_values, 1).event_id <=> '{END_MARK}' AS _is_object")
+    read = read.select(
+        *given,
+        *[F.expr(f"get(_values, 0).{key}").alias(f"_{column}_text") for column, key in PAYLOAD_KEYS.items()],
+        F.expr("get(_values, 1).event_id").eqNullSafe(END_MARK).alias("_is_object"),
+    )
+    read = _with_exact_numbers(read, text)
 
     amount_text, time_text = F.col("_amount_text"), F.col("_transaction_at_text")
-    read = read.withColumns({"_amount": _exact_amount(amount_text, text), "_time": time_text.try_cast("timestamp_ntz")})
+    time = F.regexp_extract(time_text, ISO_TIME, 1).try_cast("timestamp_ntz")
+    read = read.withColumns({"_amount": _amount_of(amount_text), "_time": time})
     # Only payloads that are not JSON objects get as far as the second reading.
     is_json = F.col("_is_object") | _ends_in_mark(_as_variant(text))
     is_unreadable = (amount_text.isNotNull() & F.isnull("_amount")) | (time_text.isNotNull() & F.isnull("_time"))
@@ -105,8 +122,27 @@ def _ends_in_mark(variant: Column | str) -> Column:
     return F.try_variant_get(variant, "$[1].event_id", "string").eqNullSafe(END_MARK)
 
 
-def _exact_amount(amount_text: Column, payload: Column) -> Column:
-    """A JSON number that is read as text has passed through a double, so all but plain ones are read again."""
-    as_written = amount_text.try_cast(AMOUNT)
-    read_again = F.coalesce(F.from_json(payload, f"amount {AMOUNT}")["amount"], as_written)
-    return F.when(amount_text.rlike(PLAIN_AMOUNT), as_written).when(amount_text.rlike(NUMERAL), read_again)
+def _with_exact_numbers(read: DataFrame, payload: Column) -> DataFrame:
+    """A JSON number that is read as text has passed through a double, so it is read again from a quoted copy.
+
+    No copy is made of a payload whose only such number is a plain amount, which a double keeps.
+    """
+    texts = {key: f"_{column}_text" for column, key in PAYLOAD_KEYS.items() if column != "transaction_at"}
+    others = F.concat_ws("", *(name for name in texts.values() if name != "_amount_text"))
+    is_in_doubt = ~F.col("_amount_text").rlike(PLAIN_AMOUNT) | others.contains(".") | others.contains("Infinity")
+    quoted = read.withColumn("_quoted", F.when(is_in_doubt, F.regexp_replace(payload, NEXT_NUMBER, '$1"$2"')))
+    return quoted.withColumns(
+        {
+            name: F.expr(
+                f"if(_quoted IS NOT NULL AND {name} RLIKE r'{DOUBLE_TEXT}', get_json_object(_quoted, '$.{key}'), {name})"
+            )
+            for key, name in texts.items()
+        }
+    )
+
+
+def _amount_of(numeral: Column) -> Column:
+    """The size is judged first, because rounding a decimal with a huge exponent would spell out all its digits."""
+    size, as_written = F.abs(numeral.try_cast("double")), numeral.try_cast(AMOUNT)
+    judged = F.when(size < AMOUNT_SIZES[0], F.lit(0).cast(AMOUNT)).when(size < AMOUNT_SIZES[1], as_written)
+    return F.when(numeral.rlike(NUMERAL), judged)

@@ -35,6 +35,10 @@ def test_amounts_are_exact_and_rounded_once(spark):
         "1.00499999999999999999": "1.00",
         "1.23456789012345678e15": "1234567890123456.78",
         "25E-1": "2.50",
+        "25e-00001": "2.50",
+        '"1e-00005"': "0.00",
+        "1e-999999999999": "0.00",
+        '"0e999999999"': "0.00",
         '"7.125"': "7.13",
         '"1e2"': "100.00",
         '"+.5"': "0.50",
@@ -44,8 +48,16 @@ def test_amounts_are_exact_and_rounded_once(spark):
     assert [row["amount"] for row in rows] == [Decimal(text) for text in amounts.values()]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    numbers = ["1234567890123456.78", "1234567890123456.79", "12345678.0", "1.10", "-1e5", "2E+999", "1" * 40]
+    note = json.dumps('a "quoted" 1.5, \\' * 2000)
+    rows = parsed(spark, [f'{{"note":{note},"x":[-1.0],"event_id":{text},"admin_id":"1.50"}}' for text in numbers])
+    assert [(row["transaction_id"], row["admin_id"]) for row in rows] == [(text, "1.50") for text in numbers]
+
+
 def test_zone_suffixes_are_accepted_and_not_applied(spark):
     texts = [f"2024-03-10{time}" for time in ("T02:30:00Z", "T02:30:00+07:00", " 02:30:00.000000", "T02:30:00-05")]
+    texts += ["2024-03-10T02:30", "2024-03-10T02:30Z", "2024-03-10 02:30:00.0000009 +0530"]
     rows = parsed(spark, [json.dumps({"event_time": text}) for text in texts])
     assert {row["transaction_at"] for row in rows} == {datetime(2024, 3, 10, 2, 30)}
 
@@ -53,6 +65,8 @@ def test_zone_suffixes_are_accepted_and_not_applied(spark):
 def test_malformed_payloads_lose_all_their_fields(spark):
     bad_amounts = ['"12,50"', '""', "true", "1e16", '"NaN"', "NaN", "[1]", '{"value":1}', "01", '"1d"', "1e400"]
     bad_times = ['"unset"', '""', '"2024-02-30T00:00:00Z"', '"2024-03-01T25:00:00Z"', "false", "1709280000"]
+    bad_times += ["170928", '"170928"', '"2024-03"', '"10:00"']
+    bad_amounts += ["1e999999999", '"1e00000017"']
     broken = ['{"event_id":"a"', "{'event_id':'a'}", '{"event_id":"a"} x', '{"event_id":"a"},{}', '{"event_id":"a",}']
     payloads = [
         *[f'{{"event_id":"a","amount":{text}}}' for text in bad_amounts],
