@@ -1,5 +1,6 @@
 """Segments of accounts that use their wallets alike."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -12,6 +13,8 @@ from tallyhall.plans.scratch import stage
 from tallyhall.session import side_by_side
 from tallyhall.vocabulary import TRANSACTION_TYPES
 
+SETTLED = 0.99
+
 
 def usage_features(valid: DataFrame) -> DataFrame:
     """Per account, ``entry_count`` and ``ln(1 + x)`` of its count of each type and of its mean amount."""
@@ -23,8 +26,12 @@ def usage_features(valid: DataFrame) -> DataFrame:
     )
 
 
-def segment_accounts(valid: DataFrame, segments: int = 4, attempts: int = 3) -> DataFrame:
-    """Cluster the standardised `usage_features` by k-means, keeping the tightest of several attempts."""
+def segment_accounts(valid: DataFrame, segments: int = 4, attempts: int = 3, trial_steps: int = 20) -> DataFrame:
+    """Cluster the standardised `usage_features` by k-means.
+
+    Several attempts get ``trial_steps`` each. The tightest then goes on, for as long as it takes, until the share
+    `SETTLED` of the accounts is nearest to its own segment's mean.
+    """
     accounts = stage(usage_features(valid))
     if accounts.isEmpty():
         return accounts.select("account_id", "entry_count", F.lit(0).alias("segment"))
@@ -35,8 +42,19 @@ def segment_accounts(valid: DataFrame, segments: int = 4, attempts: int = 3) ->
         mean, spread = moments[name]
         return (F.col(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
 
-    points = accounts.withColumn("features", array_to_vector(F.array(*map(standardized, names))))
-    starts = [KMeans(k=segments, seed=seed, tol=0.02, maxIter=50, initSteps=3) for seed in range(attempts)]
-    models = side_by_side(valid.sparkSession, [partial(start.fit, points) for start in starts])
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).select("account_id", "entry_count", F.col("prediction").alias("segment"))
+    points = accounts.withColumns({name: standardized(name) for name in names})
+    vectors = points.select(array_to_vector(F.array(*names)).alias("features"))
+    starts = [KMeans(k=segments, seed=seed, tol=0.02, maxIter=trial_steps, initSteps=3) for seed in range(attempts)]
+    models = side_by_side(valid.sparkSession, [partial(start.fit, vectors) for start in starts])
+    centers = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+    while True:
+        assigned = points.withColumn("segment", _nearest(names, centers))
+        for segment, *mean in assigned.groupBy("segment").avg(*names).collect():
+            centers[segment] = mean
+        if assigned.agg(F.avg((_nearest(names, centers) == F.col("segment")).cast("int"))).first()[0] >= SETTLED:
+            return assigned.select("account_id", "entry_count", "segment")
+
+
+def _nearest(names: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
+    distances = F.array(*[sum((F.col(name) - float(at)) ** 2 for name, at in zip(names, center)) for center in centers])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -5,12 +5,13 @@ nodes of the next level. Modularity discounts the payments that a large communit
 chance, so a hub does not pull the whole network into one circle.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.operators.network.components import component_names
 from tallyhall.operators.network.payments import both_ways
 from tallyhall.plans.joins import lookup, salted_lookup
 from tallyhall.plans.scratch import stage
@@ -38,35 +39,47 @@ class _Graph:
 
     def between(self, communities: DataFrame) -> "_Graph":
         """The next level. Weight inside a community becomes a loop, which keeps its degree."""
+        edges = self._labelled(communities).select("new_node", "new_neighbor", "weight")
+        return _Graph(edges.toDF("node", "neighbor", "weight"))
+
+    def connected_parts(self, communities: DataFrame) -> DataFrame:
+        """Split each community into the parts that its own edges hold together, which can only raise modularity."""
+        inner = self._labelled(communities).where(F.col("new_node") == F.col("new_neighbor"))
+        named = communities.join(component_names(inner, "node", "neighbor"), "node", "left")
+        return stage(named.select("node", F.coalesce("name", "node").alias("community")))
+
+    def _labelled(self, communities: DataFrame) -> DataFrame:
         edges = self.edges
         for end, other in (("node", "neighbor"), ("neighbor", "node")):
             renaming = communities.toDF(end, f"new_{end}")
             edges = salted_lookup(edges, renaming, replace(self.hubs, columns=[end]), row_id=other)
-        return _Graph(edges.select("new_node", "new_neighbor", "weight").toDF("node", "neighbor", "weight"))
+        return edges
 
 
-def payment_circles(payments: DataFrame, passes_per_level: Sequence[int] = (3, 2, 2)) -> DataFrame:
+def payment_circles(payments: DataFrame, least_gain: float = 1e-3) -> DataFrame:
     """Each paying or paid account with its community, named after the smallest account id in it.
 
-    ``internal_share`` is the part of the account's payments, sent or received, that stay in the
-    community. Fewer levels give smaller circles.
+    Passes and levels go on for as long as they raise modularity by more than ``least_gain``. Every community is
+    connected. ``internal_share`` is the part of the account's payments, sent or received, that stay in it.
     """
     accounts = _Graph(both_ways(payments.select("sender", "receiver", F.lit(1).alias("weight")), "sender", "receiver"))
     total_weight = accounts.edges.agg(F.sum("weight")).first()[0] or 1
-    graph = accounts
-    members = communities = _local_moves(graph, total_weight, passes_per_level[0])
-    for passes in passes_per_level[1:]:
+    communities, gain = _local_moves(accounts, total_weight, least_gain)
+    graph, members = accounts, communities
+    while gain > least_gain:
         graph = graph.between(communities)
-        communities = _local_moves(graph, total_weight, passes)
-        lifted = lookup(members, communities.toDF("community", "parent"), ["community"])
-        members = lifted.select("node", F.col("parent").alias("community"))
-    return _described(accounts, stage(members))
+        communities, gain = _local_moves(graph, total_weight, least_gain)
+        parents = communities.toDF("community", "parent")
+        lifted = salted_lookup(members, parents, hot_keys(members, "community"), row_id="node")
+        members = stage(lifted.select("node", F.col("parent").alias("community")))
+    return _described(accounts, accounts.connected_parts(members))
 
 
-def _local_moves(graph: _Graph, total_weight: int, passes: int) -> DataFrame:
-    """The community of each node after some passes, in which all nodes choose at once.
+def _local_moves(graph: _Graph, total_weight: int, least_gain: float) -> tuple[DataFrame, float]:
+    """The best communities that passes reach in which all nodes choose at once, and the modularity that they add.
 
-    So that two never swap places, the passes allow moves to larger and to smaller communities in turn.
+    So that two never swap places, the passes allow moves to larger and to smaller communities in turn. A pass also
+    measures the communities that it starts from, and the loop ends when a pass of each kind has not gained.
     """
     is_home = F.col("is_home")
     others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
@@ -74,15 +87,20 @@ def _local_moves(graph: _Graph, total_weight: int, passes: int) -> DataFrame:
     standing = F.struct("volume", "community")
     best = F.max(F.struct(gain, is_home, standing.alias("standing")))["standing"]
     home = F.max(F.when(is_home, standing))
+    gain_at_home = F.sum(F.when(is_home, gain / total_weight)).alias("gain_at_home")
 
     state = graph.edges.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
-    for number in range(passes):
+    states, gains = [], []
+    for number in count():
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-        options = lookup(graph.toward(state.select("node", "community")), volumes, ["community"])
+        states.append(state.select("node", "community"))
+        options = lookup(graph.toward(states[-1]), volumes, ["community"])
         options = salted_lookup(options, state.select("node", "degree"), graph.hubs, row_id="community")
         chosen = F.least(best, home) if number % 2 else F.greatest(best, home)
-        state = stage(options.groupBy("node", "degree").agg(chosen["community"].alias("community")))
-    return state.select("node", "community")
+        state = stage(options.groupBy("node", "degree").agg(chosen["community"].alias("community"), gain_at_home))
+        gains.append(round(state.agg(F.sum("gain_at_home")).first()[0] or 0, 12))
+        if number >= 2 and max(gains[-2:]) <= max(gains[:-2]) + least_gain:
+            return states[gains.index(max(gains))], max(gains)
 
 
 def _described(graph: _Graph, members: DataFrame) -> DataFrame:

@@ -4,13 +4,16 @@ Trips are counted and never listed. Joining payments head to tail would pair eve
 receives with everything it pays. Instead, the triangles of the network are found first, each from
 its least connected corner, and the payments along them are swept in time order.
 
+Time is cut into periods as long as a trip may take, and each period with the next is a network of its own. So only
+rings that might close in time are formed, however long the history is.
+
 A link is a sender and a receiver, a hop is all their payments at one instant, and a route is a ring of three links.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.times import hours
+from tallyhall.functions.times import MICROS_PER_HOUR, epoch_micros, hours
 from tallyhall.plans.joins import lookup, pair_join, tile_rows
 from tallyhall.plans.running import accumulate, earlier_max, running_max, running_min, running_sum
 from tallyhall.plans.scratch import materialize, stage
@@ -30,7 +33,13 @@ def round_trips(payments: DataFrame, within_hours: int = 24) -> DataFrame:
     """
     span = hours(within_hours)
     timed = materialize(payments.where(F.col("paid_at").isNotNull()))
-    hops = timed.groupBy(*PAIR, "paid_at").count()
+    micros, length = epoch_micros(F.col("paid_at")), max(1, within_hours) * MICROS_PER_HOUR
+    period = ((micros - F.pmod(micros, F.lit(length))) / length).cast("bigint")
+    in_period = {end: F.concat_ws(":", "period", end) for end in PAIR}
+    twice = timed.withColumn("period", F.explode(F.array(period - 1, period)))
+    hops = twice.withColumns(in_period).groupBy(*PAIR, "paid_at").count()
+    accounts = [F.col(end).alias(f"{end}_account") for end in PAIR]
+    openings = timed.select("*", *accounts, period.alias("period")).withColumns(in_period).drop("period")
     changes = (
         _direct_ways_back(hops, span)
         .unionByName(_indirect_ways_back(hops, span), allowMissingColumns=True)
@@ -38,7 +47,7 @@ def round_trips(payments: DataFrame, within_hours: int = 24) -> DataFrame:
         .agg(F.sum("direct").alias("direct"), F.sum("indirect").alias("indirect"), F.min("ends_at").alias("ends_at"))
     )
     timeline = accumulate(
-        timed.withColumnRenamed("paid_at", "moment").unionByName(changes, allowMissingColumns=True),
+        openings.withColumnRenamed("paid_at", "moment").unionByName(changes, allowMissingColumns=True),
         PAIR,
         [F.desc("moment"), F.asc_nulls_last("transfer_id")],
         direct_trips=running_sum(F.coalesce("direct", F.lit(0))),
@@ -47,13 +56,7 @@ def round_trips(payments: DataFrame, within_hours: int = 24) -> DataFrame:
     )
     starts_a_trip = F.col("transfer_id").isNotNull() & (F.col("direct_trips") + F.col("indirect_trips") > 0)
     return timeline.where(starts_a_trip).select(
-        "transfer_id",
-        F.col("sender").alias("sender_account"),
-        F.col("receiver").alias("receiver_account"),
-        "amount",
-        "direct_trips",
-        "indirect_trips",
-        "first_return_at",
+        "transfer_id", "sender_account", "receiver_account", "amount", "direct_trips", "indirect_trips", "first_return_at"
     )
 
 

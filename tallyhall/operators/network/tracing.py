@@ -1,10 +1,14 @@
 """Following money forward in time."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.functions.rules import holds
+from tallyhall.functions.times import epoch_micros
 from tallyhall.plans.joins import broadcast_if_small, lookup, salted_lookup
-from tallyhall.plans.scratch import materialize, stage
+from tallyhall.plans.scratch import ScratchLog, materialize, stage
 from tallyhall.plans.skew import hot_keys
 
 
@@ -12,8 +16,9 @@ def reachable_accounts(payments: DataFrame, sources: DataFrame) -> DataFrame:
     """The accounts, other than ``sources``, at which a trail of payments in time order from a source can end.
 
     After pass n, each account holds its earliest arrival over trails of at most n payments, so the pass
-    that first reaches it gives its fewest hops. Only accounts whose arrival has just improved are
-    expanded, and the loop runs until there is none.
+    that first reaches it gives its fewest hops. A pass stores only the arrivals that have improved, the next
+    one expands only those, and the loop runs until there is none. After passes 4, 8, 16 and so on, the payments
+    that have been used or can no longer be are dropped, so a long trail does not keep scanning them.
     """
     sources = sources.select("account_id").distinct()
     timed = payments.where(F.col("paid_at").isNotNull()).select("transfer_id", "sender", "receiver", "paid_at")
@@ -22,27 +27,28 @@ def reachable_accounts(payments: DataFrame, sources: DataFrame) -> DataFrame:
     hubs = hot_keys(onward, "sender")
 
     usable = salted_lookup(onward, sources.toDF("sender"), hubs, "left_semi", row_id="transfer_id")
-    known = usable.limit(0).select(
-        F.col("receiver").alias("account_id"), F.col("paid_at").alias("first_reached_at"), F.lit(0).alias("min_hops")
-    )
-    hops = 1
-    while True:
-        arrivals = known.union(usable.select("receiver", "paid_at", F.lit(hops)))
-        earliest = F.min("first_reached_at")
-        earliest_before = F.min(F.when(F.col("min_hops") < hops, F.col("first_reached_at")))
-        state = stage(
-            arrivals.groupBy("account_id").agg(
-                earliest.alias("first_reached_at"),
-                F.min("min_hops").alias("min_hops"),
-                (~earliest.eqNullSafe(earliest_before)).alias("has_improved"),
-            )
-        )
-        known = state.drop("has_improved")
-        frontier = state.where("has_improved").select(F.col("account_id").alias("sender"), "first_reached_at")
-        frontier_size = frontier.count()
-        if not frontier_size:
+    improvements = ScratchLog(payments.sparkSession, "account_id string, first_reached_at timestamp_ntz, min_hops int")
+    earliest = F.min("first_reached_at").alias("first_reached_at")
+    for hops in count(1):
+        arrivals = improvements.read().union(usable.select("receiver", "paid_at", F.lit(hops)))
+        before = F.min(F.when(F.col("min_hops") < hops, F.col("first_reached_at"))).alias("before")
+        improved = arrivals.groupBy("account_id").agg(earliest, before).where(~F.equal_null("first_reached_at", "before"))
+        frontier = improvements.append(improved.drop("before").withColumn("min_hops", F.lit(hops)))
+        size, start = frontier.agg(F.count("*"), F.min(epoch_micros(F.col("first_reached_at")))).first()
+        known = improvements.read().groupBy("account_id").agg(earliest, F.min("min_hops").alias("min_hops"))
+        if not size:
             return known
-        frontier = broadcast_if_small(frontier, frontier_size)
-        offered = salted_lookup(onward, frontier, hubs, "inner", row_id="transfer_id")
-        usable = offered.where(F.col("paid_at") >= F.col("first_reached_at"))
-        hops += 1
+        offered = salted_lookup(onward, broadcast_if_small(_as_senders(frontier), size), hubs, "inner", row_id="transfer_id")
+        usable = offered.where(_is_in_time())
+        if hops >= 4 and hops.bit_count() == 1:
+            later = onward.where(epoch_micros(F.col("paid_at")) >= start)
+            unused = salted_lookup(later, _as_senders(known), hubs, row_id="transfer_id").where(~_is_in_time())
+            onward = stage(unused.select(*onward.columns))
+
+
+def _as_senders(arrivals: DataFrame) -> DataFrame:
+    return arrivals.select(F.col("account_id").alias("sender"), "first_reached_at")
+
+
+def _is_in_time() -> Column:
+    return holds(F.col("paid_at") >= F.col("first_reached_at"))

@@ -43,11 +43,31 @@ def stage(rows: DataFrame) -> DataFrame:
     Loops use this and not `materialize`: a checkpoint inherits the size estimate of its plan, which
     multiplies with every join, whereas a table gives the planner its real size and is cheap to count.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    return already_stored(rows.sparkSession.read.schema(rows.schema).parquet(_written(rows)))
+
+
+class ScratchLog:
+    """A scratch table to which a loop adds rows without writing the earlier ones again."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self._reader = spark.read.schema(schema)
+        self._folders: list[str] = []
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` and return them as stored."""
+        self._folders.append(_written(rows))
+        return already_stored(self._reader.parquet(self._folders[-1]))
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return already_stored(self._reader.parquet(*self._folders))
+
+
+def _written(rows: DataFrame) -> str:
+    folder = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
-    Location(spark, folder).remove_on_exit()
-    return already_stored(spark.read.schema(rows.schema).parquet(folder))
+    Location(rows.sparkSession, folder).remove_on_exit()
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

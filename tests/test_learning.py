@@ -38,14 +38,14 @@ def least_cost_found(points, restarts=30):
     return min(costs)
 
 
-@pytest.mark.parametrize("tables", ["medium_sample", "large_sample"])
-def test_segments_are_settled_and_about_as_tight_as_many_restarts_get(spark, request, tables):
+@pytest.mark.parametrize(("tables", "options"), [("medium_sample", {}), ("large_sample", {}), ("large_sample", {"trial_steps": 0})])
+def test_segments_are_settled_and_about_as_tight_as_many_restarts_get(spark, request, tables, options):
     data_dir = request.getfixturevalue(tables)
     counts = ", ".join(f"count(*) FILTER (transaction_type = '{name}')" for name in TRANSACTION_TYPES)
     statement = f"WITH {HISTORY} SELECT {counts}, coalesce(avg(amount), 0) FROM valid GROUP BY account_id"
     usage = np.log1p(run_sql(f"{statement} ORDER BY account_id", data_dir).to_pandas().to_numpy(float))
     points = (usage - usage.mean(axis=0)) / usage.std(axis=0)
-    chosen = np.array([row[-1] for row in tuples(learning.account_segments(spark, data_dir))])
+    chosen = np.array([row[-1] for row in tuples(segments.segment_accounts(valid_history(spark, data_dir), **options))])
     assert set(chosen) == {0, 1, 2, 3}
     distances = squared_distances(points, [points[chosen == segment].mean(axis=0) for segment in range(4)])
     assert (distances.argmin(axis=1) == chosen).mean() >= 0.95

@@ -11,6 +11,7 @@ import pytest
 
 from tallyhall.operators.network import communities, components, influence, round_trips, tracing
 from tallyhall.operators.refunds import chain_roots
+from tallyhall.plans.scratch import ScratchLog
 from tallyhall.queries._statements import HISTORY, PAYMENTS
 from tallyhall.queries.network import transfer_communities, transfer_influence_rank
 from tests.building import frame, march, numbered, settings, transaction
@@ -101,6 +102,33 @@ def test_round_trips_equal_an_enumeration(spark, pairs):
     assert tuples(found, "transfer_id", "direct_trips", "indirect_trips", "first_return_at") == sorted(expected)
 
 
+def test_no_ring_is_formed_among_payments_that_lie_too_far_apart(spark, monkeypatch):
+    rings, find = [], round_trips._routes
+    monkeypatch.setattr(round_trips, "_routes", lambda hops: rings.append(find(hops)) or rings[-1])
+    links = [(*pair, 25 * number) for number, pair in enumerate(permutations(map(str, range(20)), 2))]
+    assert round_trips.round_trips(payments(spark, links)).isEmpty() and rings[0].isEmpty()
+
+
+def test_a_long_trail_is_followed_to_its_end_and_each_arrival_is_stored_once(spark, monkeypatch):
+    stored, append = [], ScratchLog.append
+    monkeypatch.setattr(ScratchLog, "append", lambda log, rows: stored.append(append(log, rows)) or stored[-1])
+    chain = [(str(number), str(number + 1), number // 3) for number in range(10)]
+    links = [*chain, ("0", "side", 50), ("9", "side", 4), ("side", "beyond", 5), ("10", "9", 3)]
+    found = tracing.reachable_accounts(payments(spark, links), frame(spark, "account_id string", [{"account_id": "0"}]))
+    hops = {str(number): number for number in range(1, 11)} | {"side": 1, "beyond": 11}
+    assert dict(tuples(found, "account_id", "min_hops")) == hops
+    assert sum(rows.count() for rows in stored) == len(hops) + 1
+
+
+def test_a_long_ring_of_payments_is_cut_into_connected_arcs_of_nearly_the_best_length(spark):
+    ring = [f"a{number}" for number in Random(0).sample(range(2500), 2500)]
+    links = list(pairwise([*ring, ring[0]]))
+    circle = dict(tuples(communities.payment_circles(payments(spark, links)), "account_id", "community_id"))
+    cuts, sizes = sum(circle[one] != circle[other] for one, other in links), Counter(circle.values()).values()
+    assert cuts == len(sizes)
+    assert 1 - cuts / 2500 - sum((size / 2500) ** 2 for size in sizes) > 0.95
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_planted_circles_are_found_although_all_pay_one_hub(spark):
     circles = [[f"{letter}{number}" for number in range(8)] for letter in "abcdef"]
