@@ -48,30 +48,39 @@ class Version:
         """Whether the mark of ``job`` has reached this batch."""
         return job in self.marks and batch <= self.marks[job]
 
-    def read(self, table: str, matching: KeySet | None = None) -> DataFrame:
-        """The table's rows, or only those with one of the ``matching`` keys."""
+    def read(self, table: str, matching: KeySet | None = None, where: Column | None = None) -> DataFrame:
+        """The table's rows, or only those that have one of the ``matching`` keys and meet the condition ``where``.
+
+        Both also narrow the search for revisions, so they may only test columns that no merge changes for a key.
+        """
         if not self.has(table):
             raise KeyError(f"The warehouse has no table {table!r} in version {self.number}.")
-        entry = self.tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        rows = self._scan(schema, entry["folders"])
-        if matching is not None:
-            rows = matching.select_from_files(rows)
-        if entry["revisions"]:
-            revisions = self._scan(schema, entry["revisions"])
-            same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in entry["key"])
-            is_superseded = F.expr(f"{same_key} AND coalesce(old._version, 0) < new._version")
-            rows = rows.alias("old").join(revisions.alias("new"), is_superseded, "left_anti")
-        return rows.drop("_version")
+        return self._current(table, self.tables[table]["folders"], matching, where).drop("_version")
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for table in self.tables:
             self.read(table).createOrReplaceTempView(table)
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        stored = StructType(list(schema)).add("_version", "integer")
-        return self.spark.read.schema(stored).option("recursiveFileLookup", True).parquet(*folders)
+    def _current(
+        self, table: str, folders: Sequence[str], matching: KeySet | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The rows in some folders of a table that no later revision supersedes."""
+        entry = self.tables[table]
+        rows = self._scan(table, folders, where)
+        rows = matching.select_from_files(rows) if matching else rows
+        if not entry["revisions"]:
+            return rows
+        revisions = self._scan(table, entry["revisions"], where)
+        revisions = matching.thin(revisions) if matching else revisions
+        same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in entry["key"])
+        is_superseded = F.expr(f"{same_key} AND coalesce(old._version, 0) < new._version")
+        return rows.alias("old").join(revisions.alias("new"), is_superseded, "left_anti")
+
+    def _scan(self, table: str, folders: Sequence[str], where: Column | None) -> DataFrame:
+        stored = StructType.fromJson(self.tables[table]["schema"]).add("_version", "integer")
+        rows = self.spark.read.schema(stored).option("recursiveFileLookup", True).parquet(*folders)
+        return rows if where is None else rows.where(where)
 
 
 class Commit(Version):
@@ -139,7 +148,7 @@ class Commit(Version):
         self.replace(table, self.read(table))
 
     def _pack(self, table: str) -> None:
-        """Once many small batches have piled up in a table, write them to one folder.
+        """Once many small batches have piled up in a table, write those of their rows that still count to one folder.
 
         The table's first folder and earlier packs are left alone, so the cost does not grow with its history.
         """
@@ -148,7 +157,7 @@ class Commit(Version):
             settled = entry.get(f"settled_{kind}", 1)
             if len(entry[kind]) - settled >= FOLDERS_PER_PACK:
                 folder = self._new_folder(table)
-                self._scan(StructType.fromJson(entry["schema"]), entry[kind][settled:]).write.parquet(folder)
+                self._current(table, entry[kind][settled:]).write.parquet(folder)
                 entry[kind][settled:], entry[f"settled_{kind}"] = [folder], settled + 1
 
     def _new_folder(self, table: str) -> str:

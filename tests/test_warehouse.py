@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhall.plans.membership import KeySet
 from tallyhall.sources import warehouse as storage
 from tests.building import frame
 from tests.comparing import tuples
@@ -79,6 +80,23 @@ def test_small_batches_are_packed_and_no_row_is_packed_twice(spark, warehouse, m
     assert tuples(warehouse.read("numbers")) == tuples(spark.range(7))
 
 
+def test_a_pack_leaves_superseded_rows_behind(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "FOLDERS_PER_PACK", 3)
+    merge(warehouse, ("insert", "a", 0))
+    for value in (1, 2, 3):
+        merge(warehouse, ("update", "a", value))
+    _, pack = warehouse.version().tables["pairs"]["folders"]
+    assert tuples(spark.read.parquet(pack), "key", "value") == tuples(warehouse.read("pairs")) == [("a", 3)]
+
+
+def test_a_narrowed_read_narrows_the_revisions_too(spark, warehouse):
+    merge(warehouse, ("insert", "a", 1), ("insert", "b", 1))
+    merge(warehouse, ("update", "a", 2), ("update", "b", 2))
+    rows = warehouse.version().read("pairs", KeySet(frame(spark, "key string", [{"key": "a"}]), "key"), F.col("key") < "b")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("LeftSemi"), plan.count("LessThan(key,b)"), tuples(rows)) == (2, 2, [("a", 2)])
+
+
 def test_the_latest_version_is_found_after_any_number_of_commits(warehouse):
     for number in range(1, 20):
         with warehouse.commit() as commit:
