@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhall.jobs import incremental, loading, refresh
+from tallyhall.jobs import dashboard, incremental, loading, refresh
 from tallyhall.queries.catalog import QUERIES
 from tallyhall.session import build_session
 from tallyhall.sources.database import Database
@@ -51,7 +51,7 @@ def _land(options: Options) -> None:
 
 
 def _refresh(options: Options) -> None:
-    """Load new landed files, then rebuild silver and gold from the whole history."""
+    """Load new landed files, then rebuild and audit silver and gold from the whole history."""
     warehouse = _warehouse(options)
     area = open_folder(warehouse.spark, options.landing)
     refresh.load_and_refresh(warehouse, area, options.run_time, options.blocked_ids, _file_rule(options))
@@ -59,10 +59,11 @@ def _refresh(options: Options) -> None:
 
 
 def _catch_up(options: Options) -> None:
-    """Load new landed files, then merge them into the incrementally kept silver and gold."""
+    """Load new landed files, then merge them into the incrementally kept tables and check those."""
     warehouse = _warehouse(options)
     loading.load_files(warehouse, open_folder(warehouse.spark, options.landing), options.run_time, _file_rule(options))
     incremental.catch_up(warehouse, options.blocked_ids)
+    dashboard.check_latest(warehouse.version())
 
 
 def _archive(options: Options) -> None:
@@ -80,11 +81,9 @@ def _stream(options: Options) -> None:
 
 
 def _publish(options: Options) -> None:
-    """Replace tables of a relational database with those of the warehouse."""
-    version = _warehouse(options).version()
+    """Replace tables of a relational database with those that the last refresh or catch-up has left."""
     credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    tables = {table: version.read(table) for table in options.tables}
-    Database(options.url, credentials).replace_tables(version.spark, tables)
+    dashboard.publish(_warehouse(options).version(), Database(options.url, credentials), options.tables)
 
 
 def _compact(options: Options) -> None:
@@ -110,7 +109,8 @@ def _sql(options: Options) -> None:
 def _query(options: Options) -> None:
     """Run a ready-made query on a folder of input tables."""
     query = QUERIES[options.name]
-    _deliver(query(build_session(), options.data, **_accepted_by(query, warehouse_dir=options.warehouse)), options)
+    settings = _accepted_by(query, warehouse_dir=options.warehouse, blocked_ids=options.blocked_ids)
+    _deliver(query(build_session(), options.data, **settings), options)
 
 
 def _list(options: Options) -> None:
@@ -125,12 +125,13 @@ def _warehouse(options: Options) -> Warehouse:
 
 def _topic(options: Options) -> DataFrame:
     if options.kafka:
-        return stream_kafka_topic(build_session(), options.kafka, options.topic)
-    return stream_topic_table(build_session(), options.topic)
+        limits = {"maxOffsetsPerTrigger": str(options.batch_size)} if options.batch_size else {}
+        return stream_kafka_topic(build_session(), options.kafka, options.topic, **limits)
+    return stream_topic_table(build_session(), options.topic, options.batch_size)
 
 
 def _file_rule(options: Options) -> FileRule:
-    return landing.STREAMED_FILES if options.streamed else FileRule(options.name_part, options.suffix)
+    return FileRule(options.name_part, options.suffix)
 
 
 def _accepted_by(function: Callable, **settings) -> dict:
@@ -150,10 +151,10 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--topic", required=True, help="Parquet folder of messages or, with --kafka, a topic name")
     topic.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
     topic.add_argument("--every", metavar="INTERVAL", help="run on, such as every '60 seconds'; else stop when done")
+    topic.add_argument("--batch-size", type=int, help="most files or, with --kafka, messages in one micro-batch")
     files.add_argument("--landing", required=True, help="folder or URI of the landed files")
     files.add_argument("--name-part", default=TRANSACTION_FILES.part, help="take files whose name contains this")
     files.add_argument("--suffix", default=TRANSACTION_FILES.suffix, help="take files whose name ends in this")
-    files.add_argument("--streamed", action="store_true", help="take the files of the land command instead")
     load.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="UTC; default now")
     rules.add_argument("--blocked-ids", nargs="*", default=BLOCKED_IDS, help="transaction ids to reject outright")
     output.add_argument("--output", help="new Parquet folder for the result; without one its first rows are shown")
@@ -182,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, store, output)
     sql.add_argument("statement")
     sql.add_argument("--version", type=int, help="read an earlier version of the warehouse")
-    query = command("query", _query, output)
+    query = command("query", _query, rules, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="folder or URI of the input tables")
     query.add_argument("--warehouse", help="where a query that stores tables keeps them")

@@ -56,9 +56,13 @@ def active_days(valid: DataFrame) -> DataFrame:
 
 def overdrawn_days(valid: DataFrame) -> DataFrame:
     """The active days that an account ends below zero."""
+    return negative_snapshots(active_days(valid))
+
+
+def negative_snapshots(balances: DataFrame) -> DataFrame:
+    """The end-of-day balances that are below zero, as findings."""
     return (
-        active_days(valid)
-        .where(F.col("end_of_day_balance") < 0)
+        balances.where(F.col("end_of_day_balance") < 0)
         .select("account_id", "snapshot_date", "end_of_day_balance")
         .withColumns({"error_code": F.lit("BAL_NEGATIVE"), "severity": F.lit("High")})
     )

@@ -1,6 +1,6 @@
 """The ledger in its signed, accounting and append-only forms, and checks that a copy of it is intact."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from tallyhall.vocabulary import BLOCKED_IDS
 FINGERPRINT_HEX_DIGITS = 15
 
 
-def signed_entries(valid: DataFrame) -> DataFrame:
-    """One entry per valid transaction, credits positive and debits negative."""
+def signed_entries(valid: DataFrame, *further: Column | str) -> DataFrame:
+    """One entry per valid transaction, credits positive and debits negative, and any ``further`` columns."""
     return valid.select(
         F.col("transaction_id").alias("entry_id"),
         "transaction_id",
@@ -27,6 +27,7 @@ def signed_entries(valid: DataFrame) -> DataFrame:
         "direction",
         "transfer_id",
         F.col("transaction_at").alias("event_time"),
+        *further,
     )
 
 
@@ -45,55 +46,54 @@ def accounting_entries(valid: DataFrame) -> DataFrame:
 
 
 def journal(transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:
-    """Replay the loads: post a row when it enters the ledger and reverse it when a later copy outranks it.
-
-    Only the best copy of each load can take the lead, so a row that its own load outranks is never posted.
-    """
-    copy = F.struct(
-        F.col("transaction_at").isNull().alias("is_untimed"),
-        "transaction_at",
-        "loaded_at",
-        "id",
+    """Post a row when it enters the ledger and reverse it when a later copy outranks it."""
+    return replay_loads(transactions, ["account_id", "amount", "direction"], blocked_ids).select(
+        F.col("id").alias("source_id"),
+        F.when(F.col("sign") > 0, "POST").otherwise("REVERSAL").alias("entry_kind"),
+        "transaction_id",
         "account_id",
-        balance_effect().alias("effect"),
-        is_sound().alias("is_sound"),
+        (balance_effect() * F.col("sign")).cast(AMOUNT).alias("amount"),
+        F.col("transaction_at").alias("event_time"),
+        "posted_at",
     )
 
+
+def replay_loads(transactions: DataFrame, facts: Sequence[str], blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:
+    """A row's ids, time and ``facts`` whenever it becomes valid (``sign`` 1) or ceases to be (-1), ``posted_at`` a load.
+
+    Only the best copy of each load can take the lead, so a row that its own load outranks never appears.
+    """
+    ranking = F.col("transaction_at").isNull().alias("is_untimed"), "transaction_at", "loaded_at", "id"
+    copy = F.struct(*ranking, *facts, is_sound().alias("is_sound"))
+
     def taking_the_lead(rows: DataFrame, ids: Groups) -> DataFrame:
         contenders = ids.gather(rows.where(~is_blocked(blocked_ids)))
         best_of_load = first_rows(contenders, ["transaction_id", "loaded_at"], precedence(["id"]))
         led = ids.accumulate(best_of_load, ["loaded_at"], leader=earlier_min(copy))
         return led.withColumn("copy", copy).where(F.col("leader").isNull() | (F.col("copy") < F.col("leader")))
 
-    facts = ("account_id", "customer_id", "amount", "direction", "transaction_at")
-    copies = materialize(transactions, "id", "transaction_id", "loaded_at", *facts)
+    needed = dict.fromkeys(["account_id", "customer_id", "amount", *facts])
+    copies = materialize(transactions, "id", "transaction_id", "transaction_at", "loaded_at", *needed)
     takeovers = per_group(copies, ["transaction_id"], taking_the_lead)
 
-    def posting(kind: str, source: str, sign: int) -> Column:
-        return F.struct(F.lit(kind).alias("entry_kind"), F.col(source).alias("source"), F.lit(sign).alias("sign"))
-
-    postings = F.inline(F.array(posting("POST", "copy", 1), posting("REVERSAL", "leader", -1)))
-    return (
-        takeovers.select("transaction_id", "loaded_at", postings)
-        .where("source.is_sound")
-        .select(
-            F.col("source.id").alias("source_id"),
-            "entry_kind",
-            "transaction_id",
-            "source.account_id",
-            (F.col("source.effect") * F.col("sign")).cast(AMOUNT).alias("amount"),
-            F.col("source.transaction_at").alias("event_time"),
-            F.col("loaded_at").alias("posted_at"),
-        )
-    )
+    def move(source: str, sign: int) -> Column:
+        return F.struct(F.col(source).alias("source"), F.lit(sign).alias("sign"))
+
+    both = F.inline(F.array(move("copy", 1), move("leader", -1)))
+    moves = takeovers.select("transaction_id", F.col("loaded_at").alias("posted_at"), both).where("source.is_sound")
+    described = [f"source.{name}" for name in ("id", "transaction_at", *facts)]
+    return moves.select("transaction_id", *described, "sign", "posted_at")
 
 
 def edited_entries(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Entries of one version of the valid rows that a later version has changed or lost.
+    """Entries of one version of the ledger that a later version has changed or lost.
 
-    The versions are laid side by side by grouping, which matches null ids too and keeps the
-    partitioning that validation has left.
+    A version may be silver, its valid rows, `accounting_entries` or `signed_entries`. The last has no row ids, and
+    no amounts where the direction is unknown. The versions are laid side by side by grouping, which matches null
+    ids too and keeps the partitioning that validation has left.
     """
+    is_any_signed = _is_signed(old) or _is_signed(new)
+    old, new = _as_valid_rows(old, is_any_signed), _as_valid_rows(new, is_any_signed)
     compared = ("account_id", "amount", "direction", "transfer_id", "transaction_at")
     entry = F.struct("id", F.struct(*compared).alias("facts"))
     both = old.select("transaction_id", entry.alias("old")).unionByName(
@@ -134,3 +134,16 @@ def daily_checksums(valid: DataFrame) -> DataFrame:
     )
     calendar = Window.orderBy(F.asc_nulls_last("ledger_date"))
     return days.withColumn("running_checksum", F.sum("checksum").over(calendar))
+
+
+def _is_signed(ledger: DataFrame) -> bool:
+    return "entry_id" in ledger.columns and "signed_amount" not in ledger.columns
+
+
+def _as_valid_rows(ledger: DataFrame, only_directed_amounts: bool) -> DataFrame:
+    rows = ledger.withColumnRenamed("event_time", "transaction_at")
+    if "is_valid" in rows.columns:
+        rows = rows.where("is_valid")
+    if "id" not in rows.columns:
+        rows = rows.withColumn("id", F.lit(None).cast("bigint") if _is_signed(ledger) else F.col("entry_id"))
+    return rows.withColumn("amount", F.abs(signed_amount())) if only_directed_amounts else rows

@@ -1,26 +1,36 @@
 """Double-entry checks: do the debits and credits of transfers, and of whole days, agree?"""
 
+from collections.abc import Callable, Collection
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.functions.money import TOTAL, or_zero, total
+from tallyhall.functions.money import TOTAL, or_zero, signed_amount, total
 from tallyhall.functions.rules import first_match, holds, is_credit, is_debit, is_transfer_leg, is_type
-from tallyhall.functions.times import day_of
-from tallyhall.plans.joins import pair_join
+from tallyhall.functions.times import day_of, instant
+from tallyhall.operators.ledger import replay_loads
+from tallyhall.plans.joins import lookup, pair_join, salted_lookup
 from tallyhall.plans.running import accumulate, group_sum, running_max, running_sum
 from tallyhall.plans.scratch import materialize
+from tallyhall.plans.skew import hot_keys
 from tallyhall.vocabulary import (
+    ADJUSTMENT,
     BALANCED,
+    BLOCKED_IDS,
     CREDIT,
     DEBIT,
     DISCREPANCY,
     EXTRA_LEGS,
     MISSING_CREDIT_SIDE,
     MISSING_DEBIT_SIDE,
+    ORPHANED_TXN,
     TRANSFER,
 )
 
 LEG_IDS = ("debit_id", "credit_id")
+REVERSAL_PREFIX = "REV_"
+REVERSAL_REASON = "Cancels a leg of a transfer whose sides do not offset each other"
 
 
 def legs_of(valid: DataFrame) -> DataFrame:
@@ -36,8 +46,15 @@ def match_legs(legs: DataFrame) -> DataFrame:
     A debit without a credit gets a row of its own. A credit without a debit gets none; see
     `transfer_integrity` for those.
     """
-    legs = materialize(legs)
+    return _matched(materialize(legs), lambda debits, credits: pair_join(debits, credits, ["transfer_id"], "left"))
+
+
+def unmatched_debits(legs: DataFrame) -> DataFrame:
+    """`reconcile_transfers` for legs that are known to have no partner, which needs no shuffle."""
+    return _matched(legs, lambda debits, credits: debits.join(credits.limit(0), "transfer_id", "left")).drop(*LEG_IDS)
 
+
+def _matched(legs: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     def side(name: str, party: str) -> list[Column]:
         return [
             F.col("id").alias(f"{name}_id"),
@@ -52,7 +69,7 @@ def match_legs(legs: DataFrame) -> DataFrame:
     status = first_match(
         (MISSING_CREDIT_SIDE, F.col("credit_id").isNull()), (BALANCED, difference == 0), otherwise=DISCREPANCY
     )
-    return pair_join(debits, credits, ["transfer_id"], "left").select(
+    return join(debits, credits).select(
         *LEG_IDS,
         "transfer_id",
         "sender_account",
@@ -193,45 +210,99 @@ def break_causes(silver: DataFrame) -> DataFrame:
     )
 
 
-def break_backlog(valid: DataFrame) -> DataFrame:
-    """Per load day, the one-sided transfers that appeared, those that got their other side, and what remains open.
+def break_backlog(transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:
+    """Per load day that changed them, the one-sided transfers that appeared, those that ceased, and what is open.
 
-    Transfers whose sides were loaded on the same day are never open at a day's end and do not count.
+    Each day is judged by the rows loaded until its end, so a later load never rewrites it. The windows hold one
+    row per day.
     """
-
-    def first_load(side: Column) -> Column:
-        return F.min(F.when(side, day_of("loaded_at")))
-
-    def step(day: str, sign: int) -> Column:
-        return F.struct(F.col(day).alias("load_date"), F.lit(sign).alias("sign"))
-
-    debited, credited = first_load(is_debit()), first_load(is_credit())
-    debit_leads = debited == F.least(debited, credited)
-    transfers = (
-        valid.where(is_transfer_leg() & F.col("transfer_id").isNotNull())
-        .groupBy("transfer_id")
-        .agg(
-            F.least(debited, credited).alias("opened_on"),
-            F.when(debit_leads, credited).otherwise(debited).alias("closed_on"),
-            F.when(debit_leads, total(where=is_debit())).otherwise(total(where=is_credit())).alias("amount"),
-        )
+    moves = replay_loads(transactions, ["transaction_type", "direction", "amount", "transfer_id"], blocked_ids)
+    sign, history = F.col("sign"), Window.partitionBy("transfer_id").orderBy("load_date")
+
+    def has(side: Column) -> Column:
+        return F.sum(F.sum(F.when(side, sign).otherwise(0))).over(history) > 0
+
+    def change(name: str) -> Column:
+        return (F.col(name) - F.lag(name, default=0).over(history)).alias(name)
+
+    is_open = has(is_debit()) != has(is_credit())
+    open_amount = or_zero(F.when(is_open, F.sum(total(sign * F.col("amount"))).over(history)))
+    changes = (
+        moves.where(is_transfer_leg() & F.col("transfer_id").isNotNull())
+        .withColumn("load_date", day_of("posted_at"))
+        .groupBy("transfer_id", "load_date")
+        .agg(is_open.cast("int").alias("breaks"), open_amount.alias("amount"))
+        .select("load_date", change("breaks"), change("amount"))
     )
-    sign = F.col("sign")
-    calendar = Window.orderBy("load_date")
+    breaks, calendar = F.col("breaks"), Window.orderBy("load_date")
     return (
-        transfers.where(~F.equal_null("opened_on", "closed_on"))
-        .select("amount", F.inline(F.array(step("opened_on", 1), step("closed_on", -1))))
-        .dropna(subset="load_date")
+        changes.where((breaks != 0) | (F.col("amount") != 0))
         .groupBy("load_date")
         .agg(
-            F.count_if(sign > 0).alias("opened"),
-            F.count_if(sign < 0).alias("closed"),
-            F.sum(F.sum(sign)).over(calendar).alias("open_transfers"),
-            F.sum(total(where=sign > 0) - total(where=sign < 0)).over(calendar).alias("open_amount"),
+            F.count_if(breaks > 0).alias("opened"),
+            F.count_if(breaks < 0).alias("closed"),
+            F.sum(F.sum(breaks)).over(calendar).alias("open_transfers"),
+            F.sum(total()).over(calendar).alias("open_amount"),
         )
     )
 
 
+def reversals(
+    transactions: DataFrame, valid: DataFrame, loaded_before: datetime, booked_at: datetime, admin_id: str
+) -> DataFrame:
+    """An adjustment that cancels each ``valid`` leg of a transfer whose debits and credits have different sums.
+
+    A transfer waits while any leg is not ``loaded_before`` the cut-off. A reversal is named after the row of its leg,
+    and is left out if ``transactions`` has that name already.
+    """
+    legs = materialize(
+        valid.where(is_transfer_leg()).dropna(subset=["amount", "transfer_id"]),
+        *("id", "transaction_id", "account_id", "customer_id", "amount", "direction", "transfer_id", "loaded_at"),
+    )
+    is_due = (F.sum(signed_amount()) != 0) & (F.max("loaded_at") < instant(loaded_before))
+    broken = legs.groupBy("transfer_id").agg(is_due.alias("is_due")).where("is_due")
+    drafts = salted_lookup(legs, broken, hot_keys(legs, "transfer_id"), "left_semi").select(
+        F.col("id").alias("source_id"),
+        F.concat(F.lit(REVERSAL_PREFIX), F.col("id").cast("string")).alias("transaction_id"),
+        "account_id",
+        "customer_id",
+        F.lit(ADJUSTMENT).alias("transaction_type"),
+        "amount",
+        F.when(is_debit(), CREDIT).otherwise(DEBIT).alias("direction"),
+        F.col("transaction_id").alias("reference_transaction_id"),
+        "transfer_id",
+        instant(booked_at).alias("transaction_at"),
+        F.lit(admin_id).alias("admin_id"),
+        F.lit(REVERSAL_REASON).alias("audit_reason"),
+    )
+    booked = transactions.where(F.col("transaction_id").startswith(REVERSAL_PREFIX)).select("transaction_id").distinct()
+    return drafts.join(booked, "transaction_id", "left_anti").select(*drafts.columns)
+
+
+def daily_audit(silver: DataFrame, overdrawn: DataFrame) -> DataFrame:
+    """Per event date of silver: debits against credits, the rows in quarantine, and the ``overdrawn`` snapshots."""
+    is_valid = F.col("is_valid")
+    difference = total(signed_amount(), where=is_valid)
+    days = silver.groupBy(day_of().alias("recon_date")).agg(
+        total(where=is_valid & is_debit()).alias("total_debit"),
+        total(where=is_valid & is_credit()).alias("total_credit"),
+        difference.alias("unresolved_difference"),
+        total(signed_amount(), where=is_valid & is_type(TRANSFER)).alias("transfer_difference"),
+        F.count_if(~is_valid).alias("invalid_txns_count"),
+        F.count_if(F.col("error_code") == ORPHANED_TXN).alias("alert_count"),
+    )
+    negatives = overdrawn.groupBy(F.col("snapshot_date").alias("recon_date"), "error_code").agg(
+        F.count("*").alias("accounts"), F.sum("end_of_day_balance").alias("balances")
+    )
+    return lookup(days, negatives, ["recon_date"], match_nulls=True).select(
+        *days.columns,
+        F.coalesce("accounts", F.lit(0)).alias("negative_accounts"),
+        or_zero("balances").alias("negative_total"),
+        F.when(F.col("unresolved_difference") == 0, "PASS").otherwise("FAILED").alias("recon_status"),
+        "error_code",
+    )
+
+
 def daily_control_totals(transactions: DataFrame, valid: DataFrame) -> DataFrame:
     """Debits against credits per day, for all movements and for transfers alone, and the number of rejected rows.
 

@@ -6,7 +6,7 @@ in and together identify a row. Ranking precedes every other test, so a faulty f
 rejects later sound ones.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +16,14 @@ from tallyhall.plans.firsts import first_rows, mark_first
 from tallyhall.plans.membership import KeySet
 from tallyhall.plans.running import accumulate, group_sum, running_count
 from tallyhall.plans.scratch import already_stored, stage
+from tallyhall.plans.skew import hot_keys
 from tallyhall.vocabulary import BLOCKED_IDS, CLEAN, DUP_TXN, EVENT_FACTS, MALFORMED, NEG_AMOUNT, ORPHANED_TXN
 
 LOAD_ORDER = ("loaded_at", "id")
+
+# An order of arrival in which the boundaries and names of the files of one load play no part.
+TEXT_ORDER = ("loaded_at", "raw_payload", "id")
+
 SILVER_COLUMNS = ("id", "transaction_id", *EVENT_FACTS, "loaded_at", "is_valid", "error_code")
 
 
@@ -51,16 +56,30 @@ def first_copies(
 def keep_valid(
     transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS, arrival: Sequence[str] = LOAD_ORDER
 ) -> DataFrame:
-    """The valid rows alone. This takes one shuffle where `judge` takes two."""
+    """The valid rows alone. Unlike `judge`, this needs no sample, and drops most copies before its shuffle."""
     return first_copies(transactions, blocked_ids, arrival).where("is_sound").drop("is_sound")
 
 
 def judge(
-    transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS, arrival: Sequence[str] = LOAD_ORDER
+    transactions: DataFrame,
+    blocked_ids: Collection[str] = BLOCKED_IDS,
+    arrival: Sequence[str] = LOAD_ORDER,
+    parse: Callable[[DataFrame], DataFrame] = lambda typed: typed,
 ) -> DataFrame:
-    """Keep every row and add ``error_code``, the first rule that it breaks, and ``is_valid``."""
-    copies = [column for column in ("transaction_id", "is_malformed") if column in transactions.columns]
-    return _with_verdict(mark_first(_with_own_fault(transactions), copies, precedence(arrival), arrival), blocked_ids)
+    """Keep every row and add ``error_code``, the first rule that it breaks, and ``is_valid``.
+
+    The rows are sampled for hot ids first. If they still need a ``parse``, only the sample is parsed twice.
+    """
+
+    def competes(typed: DataFrame) -> Column:
+        return ~is_blocked(blocked_ids) & ~_is_malformed(typed)
+
+    def contenders(sample: DataFrame) -> DataFrame:
+        return (parsed := parse(sample)).where(competes(parsed))
+
+    typed, hot = parse(transactions), hot_keys(transactions, "transaction_id", derive=contenders)
+    marked = mark_first(_with_own_fault(typed), hot, precedence(arrival), arrival, competes(typed))
+    return _with_verdict(marked, blocked_ids)
 
 
 def judge_some(transactions: DataFrame, wanted: Column, blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.plans.scratch import materialize
+from tallyhall.plans.skew import HotKeys
 from tallyhall.session import shuffle_width
 
 HEATS_PER_PARTITION = 8
@@ -25,20 +27,22 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], row_id: Sequence[str]) -> DataFrame:
-    """Keep every row and add ``is_first``.
+def mark_first(
+    rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], row_id: Sequence[str], competes: Column
+) -> DataFrame:
+    """Keep every row and add ``is_first``: whether it leads those that ``competes`` picks in its group of ``hot.columns``.
 
-    As no row may be dropped, a group is split into heats by a hash of ``row_id``. Only the winners
-    of the heats meet in the second window; the other rows stay apart.
+    That takes one shuffle, in which the rows that do not compete are spread by a hash of ``row_id``. Only hot
+    groups take two: they are split into heats in the same way, and then the winners of the heats meet.
     """
-    heats = HEATS_PER_PARTITION * shuffle_width(rows.sparkSession)
+    heat = F.pmod(F.hash(*row_id), HEATS_PER_PARTITION * shuffle_width(rows.sparkSession))
 
-    def leads(part: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, part).orderBy(*order)) == 1
+    def race(runners: DataFrame, in_heats: bool = False) -> DataFrame:
+        lane = F.when(~F.col("is_first"), -1 - heat).otherwise(heat if in_heats else 0)
+        leads = F.row_number().over(Window.partitionBy(*hot.columns, lane).orderBy(*order)) == 1
+        return runners.withColumn("is_first", F.col("is_first") & leads)
 
-    return (
-        rows.withColumn("_heat", F.pmod(F.hash(*row_id), heats))
-        .withColumn("_lost_heat", F.when(~leads("_heat"), F.col("_heat")))
-        .withColumn("is_first", F.col("_lost_heat").isNull() & leads("_lost_heat"))
-        .drop("_heat", "_lost_heat")
-    )
+    entered = (materialize(rows) if hot else rows).withColumn("is_first", competes)
+    if not hot:
+        return race(entered)
+    return race(entered.where(~hot.matches()).union(race(entered.where(hot.matches()), in_heats=True)))

@@ -1,6 +1,6 @@
 """Finding the keys that hold too many rows for one task. Which keys are found changes plans but never results."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -40,11 +40,14 @@ def hot_size(spark: SparkSession, row_count: float) -> float:
     return int(given) if given else max(LEAST_HOT_KEY_ROWS, row_count / shuffle_width(spark))
 
 
-def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """Judge by a sample which values of ``columns`` are hot. ``rows`` are read for it and should be stored."""
+def hot_keys(rows: DataFrame, *columns: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> HotKeys:
+    """Judge by a sample which values of ``columns`` are hot. ``rows`` are read for it and should be stored.
+
+    Costly steps that lead from the stored rows to the columns belong in ``derive``, which sees only the sample.
+    """
     spark = rows.sparkSession
     rate = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_size(spark, 0))
-    sizes = rows.sample(rate, seed=0).select(F.xxhash64(*columns).alias("hash")).rollup("hash").count()
+    sizes = derive(rows.sample(rate, seed=0)).select(F.xxhash64(*columns).alias("hash")).rollup("hash").count()
     largest = sizes.orderBy(F.desc("count")).limit(shuffle_width(spark) + 1)
     estimates = {value: count / rate for value, count in largest.collect()}
     all_rows = estimates.pop(None, 0)

@@ -1,6 +1,6 @@
 """The inputs and default dates that the queries share."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from tallyhall.operators.validation import keep_valid
 from tallyhall.plans.scratch import already_stored, scratch_folder
 from tallyhall.sources.landing import LandingArea, PackedLanding, open_folder
 from tallyhall.sources.tables import SCHEMAS, read_table, table_path
+from tallyhall.sources.topic import stream_topic_table
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.vocabulary import BLOCKED_IDS
 
@@ -21,6 +22,9 @@ RUN_TIME = datetime(2024, 4, 8)
 QUARTER_END = date(2024, 3, 31)
 PREVIOUS_CLOSE = datetime(2024, 3, 1)
 
+# The times at which the second and the third batch begin.
+BATCH_STARTS = (datetime(2024, 3, 12), datetime(2024, 3, 13))
+
 
 def history(spark: SparkSession, data_dir: str, loaded_before: datetime | None = None) -> DataFrame:
     """The typed event history, optionally as it stood before a load time."""
@@ -28,9 +32,14 @@ def history(spark: SparkSession, data_dir: str, loaded_before: datetime | None =
     return already_stored(rows if loaded_before is None else rows.where(F.col("loaded_at") < instant(loaded_before)))
 
 
-def valid_history(spark: SparkSession, data_dir: str, loaded_before: datetime | None = None) -> DataFrame:
+def valid_history(
+    spark: SparkSession,
+    data_dir: str,
+    loaded_before: datetime | None = None,
+    blocked_ids: Collection[str] = BLOCKED_IDS,
+) -> DataFrame:
     """The valid rows of `history`, judged among its rows alone."""
-    return keep_valid(history(spark, data_dir, loaded_before))
+    return keep_valid(history(spark, data_dir, loaded_before), blocked_ids)
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +52,13 @@ def valid_raw(spark: SparkSession, data_dir: str, blocked_ids: Collection[str] =
     return keep_valid(parse_payloads(raw_rows(spark, data_dir)), blocked_ids)
 
 
+def topic_in_parts(spark: SparkSession, data_dir: str, starts: Sequence[datetime]) -> list[DataFrame]:
+    """Streams of the messages that arrived before the first of ``starts``, and from each until the next."""
+    topic = stream_topic_table(spark, table_path(data_dir, "topic_messages"))
+    passed = sum(((F.col("arrived_at") >= instant(start)).cast("int") for start in starts), F.lit(0))
+    return [topic.where(passed == part) for part in range(len(starts) + 1)]
+
+
 def landing_area(spark: SparkSession, data_dir: str, landing_dir: str | None) -> LandingArea:
     """The landing area in a given folder tree, or else the one that the table of landed files holds."""
     if landing_dir:

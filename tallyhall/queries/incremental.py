@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from tallyhall.functions.times import instant
 from tallyhall.jobs import incremental
 from tallyhall.operators.validation import SILVER_COLUMNS
-from tallyhall.queries._inputs import open_warehouse, raw_rows
+from tallyhall.queries._inputs import BATCH_STARTS, open_warehouse, raw_rows
 from tallyhall.queries._statements import MATCHED_LEGS, SIGNED, SUMMARY_MEASURES, judged, parsed
 from tallyhall.sources.warehouse import Warehouse
 
-# The load times at which the second and the third batch begin.
-BATCH_STARTS = (datetime(2024, 3, 12), datetime(2024, 3, 13))
-
 # The table `versions`: silver as a full refresh gives it after each of the three batches.
 _VERSIONS = f"""
 parsed AS ({parsed('raw_transactions', 'raw_payload')}),

@@ -86,9 +86,20 @@ FROM books LEFT JOIN postings ON month IS NOT DISTINCT FROM book_month AND book
 """
 
 
-def check_append_only(spark: SparkSession, data_dir: str, *, closed_at: datetime = PREVIOUS_CLOSE) -> DataFrame:
-    """Entries of the ledger as known at ``closed_at`` that late duplicates have since changed or removed."""
-    return ledger.edited_entries(valid_history(spark, data_dir, closed_at), valid_history(spark, data_dir))
+def check_append_only(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    closed_at: datetime = PREVIOUS_CLOSE,
+    old: DataFrame | None = None,
+    new: DataFrame | None = None,
+) -> DataFrame:
+    """Entries of the ledger as known at ``closed_at`` that late duplicates have since changed or removed.
+
+    Any two versions of the ledger, such as stored ones, may be given as ``old`` and ``new`` instead.
+    """
+    old = valid_history(spark, data_dir, closed_at) if old is None else old
+    return ledger.edited_entries(old, valid_history(spark, data_dir) if new is None else new)
 
 
 CHECK_APPEND_ONLY_SQL = f"""

@@ -1,14 +1,18 @@
 """Reconciling debits with credits, and the ledger with partner banks."""
 
+from collections.abc import Collection
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.functions.rules import is_transfer_leg
 from tallyhall.operators import bank, reconciliation
 from tallyhall.operators.validation import judge_some
-from tallyhall.queries._inputs import history, open_warehouse, valid_history, valid_raw
-from tallyhall.queries._statements import HISTORY
+from tallyhall.queries._inputs import RUN_TIME, history, open_warehouse, valid_history, valid_raw
+from tallyhall.queries._statements import HISTORY, judged
 from tallyhall.queries.layers import TRANSFER_RECONCILIATION_SQL
 from tallyhall.sources.tables import read_table
+from tallyhall.vocabulary import BLOCKED_IDS
 
 
 def check_transfer_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,24 +54,55 @@ FROM breaks b LEFT JOIN legs l ON l.transfer_id = b.transfer_id AND l.direction
 
 def transfer_break_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and value of transfers still waiting for their other side after each load day that changed them."""
-    return reconciliation.break_backlog(valid_history(spark, data_dir))
+    return reconciliation.break_backlog(history(spark, data_dir))
 
 
+# Every load day is judged afresh, among the rows that were loaded by then.
 TRANSFER_BREAK_BACKLOG_SQL = f"""
-WITH {HISTORY},
-sides AS (
-    SELECT transfer_id, min(loaded_at)::DATE AS came_on, coalesce(sum(amount), 0) AS amount FROM valid
-    WHERE transaction_type = 'TRANSFER' AND direction IN ('DEBIT', 'CREDIT') AND transfer_id IS NOT NULL
-    GROUP BY transfer_id, direction),
+WITH days AS (
+    SELECT DISTINCT loaded_at::DATE AS load_date, dense_rank() OVER (ORDER BY loaded_at::DATE) AS step
+    FROM wallet_transactions),
+known AS (SELECT *, false AS is_malformed FROM wallet_transactions JOIN days ON loaded_at::DATE <= load_date),
 breaks AS (
-    SELECT min(came_on) AS opened_on, if(count(*) = 2, max(came_on), NULL) AS closed_on,
-        arg_min(amount, came_on) AS amount
-    FROM sides GROUP BY transfer_id HAVING opened_on IS DISTINCT FROM closed_on),
-days AS (SELECT DISTINCT unnest([opened_on, closed_on]) AS load_date FROM breaks)
-SELECT load_date, count(*) FILTER (opened_on = load_date) AS opened, count(*) FILTER (closed_on = load_date) AS closed,
-    count(*) - count(*) FILTER (closed_on <= load_date) AS open_transfers,
-    sum(if(closed_on <= load_date, 0, amount)) AS open_amount
-FROM days JOIN breaks ON opened_on <= load_date GROUP BY load_date
+    SELECT step, transfer_id, coalesce(sum(amount), 0) AS amount FROM ({judged('known', copies='step, transaction_id')})
+    WHERE is_valid AND transaction_type = 'TRANSFER' AND direction IN ('DEBIT', 'CREDIT') AND transfer_id IS NOT NULL
+    GROUP BY ALL HAVING count(DISTINCT direction) = 1),
+former AS (SELECT step + 1 AS step, transfer_id, amount AS former_amount FROM breaks)
+SELECT load_date, count(*) - count(former_amount) AS opened, count(*) - count(amount) AS closed,
+    count(amount) AS open_transfers, coalesce(sum(amount), 0) AS open_amount
+FROM breaks FULL JOIN former USING (step, transfer_id) JOIN days USING (step)
+GROUP BY load_date HAVING bool_or(amount IS DISTINCT FROM former_amount)
+"""
+
+
+def reverse_broken_transfers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    loaded_before: datetime = datetime(2024, 4, 1),
+    run_time: datetime = RUN_TIME,
+    admin_id: str = "ADM_RECON",
+    blocked_ids: Collection[str] = BLOCKED_IDS,
+) -> DataFrame:
+    """Store, for review, the counter-entries that cancel each settled transfer whose sides do not offset each other."""
+    valid = valid_history(spark, data_dir, blocked_ids=blocked_ids)
+    drafts = reconciliation.reversals(history(spark, data_dir), valid, loaded_before, run_time, admin_id)
+    return open_warehouse(spark, warehouse_dir).replace("drafted_reversals", drafts)
+
+
+REVERSE_BROKEN_TRANSFERS_SQL = f"""
+WITH {HISTORY},
+legs AS (
+    FROM valid
+    WHERE transaction_type = 'TRANSFER' AND direction IN ('DEBIT', 'CREDIT') AND amount > 0 AND transfer_id IS NOT NULL
+    WINDOW transfer AS (PARTITION BY transfer_id)
+    QUALIFY sum(effect) OVER transfer <> 0 AND max(loaded_at) OVER transfer < '2024-04-01')
+SELECT id AS source_id, 'REV_' || id AS transaction_id, account_id, customer_id, 'ADJUSTMENT' AS transaction_type,
+    amount, if(direction = 'DEBIT', 'CREDIT', 'DEBIT') AS direction, legs.transaction_id AS reference_transaction_id,
+    transfer_id, TIMESTAMP '2024-04-08' AS transaction_at, 'ADM_RECON' AS admin_id,
+    '{reconciliation.REVERSAL_REASON}' AS audit_reason
+FROM legs ANTI JOIN wallet_transactions booked ON booked.transaction_id = 'REV_' || legs.id
 """
 
 

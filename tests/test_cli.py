@@ -10,21 +10,25 @@ from tallyhall.sources.tables import table_path
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
-def test_from_the_topic_to_the_dashboard_database(spark, warehouse, small_sample, tmp_path, capsys):
+def test_from_the_topic_to_the_dashboard_database(spark, warehouse, small_sample, tmp_path, capsys, caplog):
     store, files = ["--warehouse", str(warehouse.root)], ["--landing", str(tmp_path / "landing")]
     main(["land", "--topic", table_path(small_sample, "topic_messages"), *files, *store])
-    for command in ("catch-up", "refresh", "archive"):
-        main([command, "--streamed", *files, *store])
+    database = Database.of_session(spark)
+    for command, tables in (("catch-up", incremental), ("refresh", refresh)):
+        caplog.clear()
+        main([command, *files, *store])
+        assert caplog.text.count("Assertion ") == 4
+        assert_same_rows(warehouse.read(tables.QUARANTINE), warehouse.read(tables.SILVER).where("NOT is_valid")[["id"]])
+        main(["publish", "--url", database.url, *store])
+        summary = warehouse.read(tables.SUMMARY).drop("changed_in_batch")
+        assert_same_rows(database.read(spark, refresh.SUMMARY, summary.schema), summary)
+
+    main(["archive", *files, *store])
     main(["compact", incremental.SUMMARY, *store])
-    summary = warehouse.read(refresh.SUMMARY)
     assert refresh.LEDGER in capsys.readouterr().out
     assert warehouse.read(loading.ARCHIVE).count() == warehouse.read(loading.RAW).count() > 0
     assert_same_rows(warehouse.read(incremental.SUMMARY), summary)
 
-    database = Database.of_session(spark)
-    main(["publish", "--url", database.url, *store])
-    assert_same_rows(database.read(spark, refresh.SUMMARY, summary.schema), summary)
-
     main(["sql", f"SELECT * FROM {refresh.SUMMARY}", "--output", str(tmp_path / "answer"), *store])
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), summary)
 

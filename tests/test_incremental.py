@@ -8,20 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.functions.times import instant
-from tallyhall.jobs import incremental, loading, refresh
+from tallyhall.jobs import dashboard, incremental, loading, refresh
 from tallyhall.jobs.journal import JOURNAL, extend_journal
+from tallyhall.queries.layers import TOPIC_TO_DASHBOARD_SQL, topic_to_dashboard
 from tallyhall.queries.ledger import APPEND_ONLY_JOURNAL_SQL
 from tallyhall.sources.tables import read_table
 from tests.building import as_raw, frame, march, transaction
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from tests.stopping import stopped
 
-COUNTERPARTS = {
-    incremental.SILVER: refresh.SILVER,
-    incremental.SNAPSHOTS: refresh.SNAPSHOTS,
-    incremental.SUMMARY: refresh.SUMMARY,
-    incremental.RECONCILIATION: refresh.RECONCILIATION,
-}
 BORDERS = [datetime(2024, 1, 1), march(2), march(10, 12), march(13), datetime(2025, 1, 1)]
 
 
@@ -36,16 +31,26 @@ def leg(transaction_id, direction, **changes):
 
 def test_after_every_batch_the_tables_equal_a_full_refresh(spark, warehouse, awkward):
     raw = read_table(spark, awkward, "raw_transactions")
-    for number, (start, end) in enumerate(pairwise(BORDERS), 1):
+    for start, end in pairwise(BORDERS):
         batch = raw.where((F.col("loaded_at") >= instant(start)) & (F.col("loaded_at") < instant(end)))
-        incremental.apply_batch(warehouse, number, batch)
         with warehouse.commit() as commit:
-            commit.append(loading.RAW, batch)
-        refresh.rebuild(warehouse, end)
-        for kept, rebuilt in COUNTERPARTS.items():
+            commit.append(loading.RAW, batch.withColumn("id", F.col("id") + 100_000 * commit.number))
+        incremental.catch_up(warehouse)
+        refresh.rebuild(warehouse, end, audited=True)
+        for rebuilt, kept in dashboard.COUNTERPARTS.items():
             assert_same_rows(warehouse.read(kept), warehouse.read(rebuilt).drop("snapshot_id", "computed_at"))
 
 
+def test_the_dashboard_job_resumes_after_a_stop_at_any_stage(spark, awkward, tmp_path):
+    for _ in ("landing", "load", "merge", "log"):
+        with stopped("after"):
+            topic_to_dashboard(spark, awkward, warehouse_dir=str(tmp_path))
+    with stopped("before", commit=4):
+        topic_to_dashboard(spark, awkward, warehouse_dir=str(tmp_path))
+    for _ in range(2):
+        assert_matches_sql(topic_to_dashboard(spark, awkward, warehouse_dir=str(tmp_path)), TOPIC_TO_DASHBOARD_SQL, awkward)
+
+
 def test_a_late_copy_takes_the_entry_away_from_its_former_account_and_day(warehouse):
     apply(warehouse, 1, transaction("moved", transaction_at=march(5)), transaction("stays", transaction_at=march(6)))
     apply(warehouse, 2, transaction("other", account_id="C", transaction_at=march(7)))

@@ -2,10 +2,11 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhall.jobs.refresh import silver_of
+from tallyhall.jobs.refresh import LEDGER, SILVER, SNAPSHOTS, silver_of
 from tallyhall.operators import audits, reconciliation, timelines, validation
 from tallyhall.plans.joins import lookup
 from tallyhall.queries._inputs import raw_rows, valid_raw
@@ -81,6 +82,20 @@ def test_payloads_are_parsed_once_and_never_shuffled(spark, small_sample):
         assert "raw_payload" not in plan[: plan.rindex("Exchange ")]
 
 
+def test_silver_takes_one_shuffle_unless_an_id_is_hot(spark, small_sample):
+    assert plan_of(silver_of(raw_rows(spark, small_sample))).count("Exchange ") == 1
+
+
+def test_a_read_of_one_day_is_pushed_into_files_that_are_in_order_of_date(spark, warehouse, small_sample):
+    QUERIES["load_and_refresh_all"](spark, small_sample, warehouse_dir=str(warehouse.root))
+    for table, day in {SILVER: "event_date", LEDGER: "event_date", SNAPSHOTS: "snapshot_date"}.items():
+        stored = warehouse.read(table)
+        assert f"EqualTo({day},2024-03-01)" in plan_of(stored.where(f"{day} = DATE '2024-03-01'"))
+        for file in stored.inputFiles():
+            days = pq.read_table(file, columns=[day])[day].drop_null().to_pylist()
+            assert days == sorted(days)
+
+
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, small_sample):
     assert "audit_reason" not in plan_of(QUERIES["balance_as_of"](spark, small_sample))
     assert "EqualTo(transaction_type,ADJUSTMENT)" in plan_of(QUERIES["check_adjustments"](spark, small_sample))
