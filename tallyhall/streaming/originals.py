@@ -1,120 +1,155 @@
-"""Jobs in which the first message to arrive with a transaction id is the original and stays so.
+"""Jobs in which the first message to arrive with a transaction id is the original.
 
-They sort each micro-batch themselves, but expect the batches to come in order of arrival. No id is ever
-forgotten: the originals are kept in a table, of which a batch reads the rows with its own ids.
+Messages may be read in any order, as they are when a partition lags or a file is backfilled. One that arrived before
+a stored original displaces it, and whatever was derived from that is revised.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.functions.money import total
 from tallyhall.functions.rules import is_blocked, is_orphan
-from tallyhall.functions.times import hour_of
+from tallyhall.functions.times import epoch_micros, hour_of
 from tallyhall.plans.firsts import first_rows
 from tallyhall.plans.membership import KeySet
-from tallyhall.plans.running import accumulate, group_sum, running_min, running_sum
-from tallyhall.plans.scratch import materialize
+from tallyhall.plans.running import accumulate, running_min, running_sum
 from tallyhall.sources.topic import ARRIVAL_ORDER, MESSAGE_ID
-from tallyhall.sources.warehouse import INSERT, UPDATE, Commit, Warehouse
-from tallyhall.streaming.runner import parse_messages, start_committing
+from tallyhall.sources.warehouse import DELETE, INSERT, UPDATE, Commit, Warehouse
+from tallyhall.streaming.leaders import Batch, start_with_leaders
+from tallyhall.streaming.runner import parse_messages
 from tallyhall.vocabulary import BLOCKED_IDS, EVENT_FACTS
 
 HOURLY_VOLUME = "hourly_volume"
+HOURLY_ORIGINALS = "hourly_volume_originals"
 REPLAY_ALERTS = "replay_alerts"
-REPLAY_ORIGINALS = "replay_alerts_originals"
+REPLAY_COPIES = "replay_alerts_copies"
+REPLAY_CLOCK_MARK = "replay_alerts_last_arrival"
 
 
 def identified_events(messages: DataFrame, blocked_ids: Collection[str]) -> DataFrame:
-    """The parsed messages that have a transaction id and are not blocked. Malformed ones have none."""
-    events = parse_messages(messages).drop("is_malformed")
-    return events.where(F.col("transaction_id").isNotNull() & ~is_blocked(blocked_ids))
+    """All messages, parsed. Blocked ones lose their transaction id, and malformed ones have none.
+
+    ``arrival`` is the arrival time in microseconds, by which scans can skip files.
+    """
+    transaction_id = F.when(~is_blocked(blocked_ids), F.col("transaction_id"))
+    columns = {"transaction_id": transaction_id, "arrival": epoch_micros(F.col("arrived_at"))}
+    return parse_messages(messages).withColumns(columns)
+
+
+def start_by_arrival(
+    events: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    apply: Callable[[Commit, Batch], None],
+    every: str | None,
+    remembered: Sequence[str] = (),
+) -> StreamingQuery:
+    """`start_with_leaders` where the first arrival of an id leads and has the columns ``remembered``."""
+    copy = F.when(F.col("transaction_id").isNotNull(), F.struct(*ARRIVAL_ORDER, *remembered))
+    return start_with_leaders(events, copy, warehouse, job, apply, every)
 
 
-def new_originals(commit: Commit, job: str, events: DataFrame) -> DataFrame:
-    """The first event of each id that ``job`` has not seen before. The ids are remembered with the commit."""
-    table = f"{job}_seen_ids"
-    originals = materialize(first_rows(events, ["transaction_id"], ARRIVAL_ORDER))
-    if commit.has(table):
-        seen = commit.read(table, matching=KeySet(originals, "transaction_id"))
-        originals = materialize(originals.join(seen, "transaction_id", "left_anti"))
-    commit.append(table, originals.select("transaction_id"))
-    return originals
+def merge_originals(commit: Commit, table: str, batch: Batch, wanted: Column) -> DataFrame:
+    """Keep the ``wanted`` originals in a table. Returns those that the batch inserts or deletes, by ``change``."""
+    firsts = first_rows(batch.events.dropna(subset="transaction_id"), ["transaction_id"], ARRIVAL_ORDER)
+    entering = firsts.where(wanted).join(batch.known.where(~F.col("displaces")), "transaction_id", "left_anti")
+    changes = entering.withColumn("change", F.lit(INSERT))
+    displacing = batch.known.where("displaces")
+    since = displacing.agg(F.min(epoch_micros(F.col("leader.arrived_at")))).first()[0]
+    if since is not None:
+        leaving = commit.read(table, KeySet(displacing, "transaction_id"), where=F.col("arrival") >= since)
+        changes = changes.unionByName(leaving.withColumn("change", F.lit(DELETE)))
+    return commit.merge(table, changes, MESSAGE_ID, sorted_by=["arrival"])
 
 
 def start_hourly_volume(
     messages: DataFrame, warehouse: Warehouse, blocked_ids: Collection[str] = BLOCKED_IDS, every: str | None = None
 ) -> StreamingQuery:
     """Keep count and value per event hour and type in the table ``hourly_volume``. No event is too late for it."""
-    counts = (F.col("amount") > 0) & ~is_orphan()
+    hour_start = F.when((F.col("amount") > 0) & ~is_orphan(), hour_of()).alias("hour_start")
     events = identified_events(messages, blocked_ids).select(
-        *ARRIVAL_ORDER, "transaction_id", "transaction_type", "amount", F.when(counts, hour_of()).alias("hour_start")
+        *ARRIVAL_ORDER, "arrival", "transaction_id", "transaction_type", "amount", hour_start
     )
-    return start_committing(events, warehouse, HOURLY_VOLUME, _add_to_hours, every)
+    return start_by_arrival(events, warehouse, HOURLY_VOLUME, _add_to_hours, every)
 
 
 def start_replay_alerts(
     messages: DataFrame, warehouse: Warehouse, blocked_ids: Collection[str] = BLOCKED_IDS, every: str | None = None
 ) -> StreamingQuery:
     """Append to ``replay_alerts`` each message that reuses an id, saying whether it contradicts the original."""
-    copies = identified_events(messages, blocked_ids).select(
-        *ARRIVAL_ORDER, "transaction_id", F.struct(*EVENT_FACTS).alias("facts"), F.lit(1).alias("copies")
-    )
-    return start_committing(copies, warehouse, REPLAY_ALERTS, _report_replays, every)
+    events = identified_events(messages, blocked_ids).dropna(subset="transaction_id")
+    copies = events.select(*ARRIVAL_ORDER, "arrival", "transaction_id", F.struct(*EVENT_FACTS).alias("facts"))
+    return start_by_arrival(copies, warehouse, REPLAY_ALERTS, _report_replays, every, remembered=["facts"])
+
 
+def _add_to_hours(commit: Commit, batch: Batch) -> None:
+    """The table has one row per hour and type, however many events there are, so it is replaced whole.
 
-def _add_to_hours(commit: Commit, events: DataFrame, batch: int) -> None:
-    """The table has one row per hour and type, however many events there are, so it is replaced whole."""
+    A largest amount cannot be subtracted, so an hour that loses an event is summed again from those that it keeps.
+    """
     key = ("hour_start", "transaction_type")
-    counted = new_originals(commit, HOURLY_VOLUME, events).dropna(subset="hour_start")
+    counted = merge_originals(commit, HOURLY_ORIGINALS, batch, F.col("hour_start").isNotNull())
+    stored = commit.read(HOURLY_VOLUME) if commit.has(HOURLY_VOLUME) else None
+    losers = counted.where(F.col("change") == DELETE).select("hour_start")
+    if not losers.isEmpty():
+        stored, counted = (rows.join(losers.distinct(), "hour_start", "left_anti") for rows in (stored, counted))
+        counted = counted.drop("change").unionByName(commit.read(HOURLY_ORIGINALS, KeySet(losers, "hour_start")))
     parts = counted.select(*key, F.lit(1), "amount", "amount").toDF(
         *key, "transaction_count", "total_value", "largest_amount"
     )
-    if commit.has(HOURLY_VOLUME):
-        parts = parts.unionByName(commit.read(HOURLY_VOLUME))
-    hours = parts.groupBy(*key).agg(
+    hours = (parts if stored is None else parts.unionByName(stored)).groupBy(*key)
+    measures = (
         F.sum("transaction_count").alias("transaction_count"),
         total("total_value").alias("total_value"),
         F.max("largest_amount").alias("largest_amount"),
     )
-    commit.replace(HOURLY_VOLUME, hours)
-
-
-def _report_replays(commit: Commit, copies: DataFrame, batch: int) -> None:
-    """A stored original leads the new messages of its id and stands for all the copies so far."""
-    if commit.has(REPLAY_ORIGINALS):
-        copies = materialize(copies)
-        stored = commit.read(REPLAY_ORIGINALS, matching=KeySet(copies, "transaction_id"))
-        copies = copies.unionByName(stored, allowMissingColumns=True)
-    is_message = F.col("message_offset").isNotNull()
-    order = [is_message, *ARRIVAL_ORDER]
-    numbered = materialize(
-        accumulate(
-            copies,
-            ["transaction_id"],
-            order,
-            copy_number=running_sum("copies"),
-            all_copies=group_sum("copies"),
-            original=running_min(F.struct(*order, "facts")),
-        )
+    commit.replace(HOURLY_VOLUME, hours.agg(*measures))
+
+
+def _report_replays(commit: Commit, batch: Batch) -> None:
+    """The leader of a known id goes ahead of its new messages and stands for all the copies so far.
+
+    Stored copies that may have arrived after a new message are taken out of that number and counted again.
+    """
+    stand_ins = batch.known.select("transaction_id", "leader.*", F.col("earlier_copies").alias("copies"))
+    parts = [batch.events.withColumns({"copies": F.lit(1), "change": F.lit(INSERT)}), stand_ins]
+    if (overtaken := _overtaken_copies(commit, batch)) is not None:
+        parts.append(overtaken.withColumns({"copies": F.lit(1), "change": F.lit(UPDATE)}))
+        parts.append(overtaken.withColumn("copies", F.lit(-1)))
+    is_message = F.col("change").isNotNull()
+    numbered = accumulate(
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts),
+        ["transaction_id"],
+        [is_message, *ARRIVAL_ORDER],
+        copy_number=running_sum("copies"),
+        original=running_min(F.struct(*ARRIVAL_ORDER, "facts")),
     )
-    is_replay = is_message & (F.col("copy_number") > 1)
-    alerts = numbered.where(is_replay).select(
+    alerts = numbered.where(is_message & (F.col("copy_number") > 1)).select(
         *MESSAGE_ID,
         "transaction_id",
         "arrived_at",
         "copy_number",
         F.col("original.arrived_at").alias("first_arrived_at"),
         (F.col("facts") != F.col("original.facts")).alias("is_conflict"),
+        "change",
     )
-    originals = numbered.where(~is_replay).select(
-        "transaction_id",
-        "arrived_at",
-        "facts",
-        F.col("all_copies").alias("copies"),
-        F.when(is_message, INSERT).otherwise(UPDATE).alias("change"),
-    )
-    commit.append(REPLAY_ALERTS, alerts)
-    commit.merge(REPLAY_ORIGINALS, originals, ["transaction_id"])
+    commit.merge(REPLAY_ALERTS, alerts, MESSAGE_ID)
+    commit.append(REPLAY_COPIES, batch.events.sortWithinPartitions("arrival"))
+    if (latest := batch.events.agg(F.max("arrival")).first()[0]) is not None:
+        commit.marks[REPLAY_CLOCK_MARK] = max(latest, commit.marks.get(REPLAY_CLOCK_MARK, latest))
+
+
+def _overtaken_copies(commit: Commit, batch: Batch) -> DataFrame | None:
+    """Stored copies among which are all that arrived after a new message of their id; none if the batch is in order."""
+    if REPLAY_CLOCK_MARK not in commit.marks:
+        return None
+    behind = batch.events.where(F.col("arrival") <= commit.marks[REPLAY_CLOCK_MARK])
+    late = KeySet(batch.known, "transaction_id").thin(behind)
+    since = late.agg(F.min("arrival")).first()[0]
+    if since is None:
+        return None
+    return commit.read(REPLAY_COPIES, KeySet(late, "transaction_id"), where=F.col("arrival") >= since)

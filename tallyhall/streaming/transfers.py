@@ -1,4 +1,4 @@
-"""Pairing the legs of transfers as they arrive. Micro-batches are expected in order of arrival."""
+"""Pairing the legs of transfers as they arrive, in whatever order the messages are read."""
 
 from collections.abc import Collection
 from functools import partial
@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.functions.rules import is_credit, is_debit, is_transfer_leg
-from tallyhall.functions.times import MICROS_PER_HOUR, epoch_micros
+from tallyhall.functions.times import MICROS_PER_HOUR
+from tallyhall.jobs.incremental import store_difference
 from tallyhall.plans.joins import pair_join
 from tallyhall.plans.scratch import materialize
 from tallyhall.sources.topic import ARRIVAL_ORDER
 from tallyhall.sources.warehouse import Commit, Version, Warehouse
-from tallyhall.streaming.originals import identified_events, new_originals
-from tallyhall.streaming.runner import start_committing
+from tallyhall.streaming.leaders import Batch
+from tallyhall.streaming.originals import identified_events, merge_originals, start_by_arrival
 from tallyhall.vocabulary import BALANCED, BLOCKED_IDS, DISCREPANCY, MISSING_CREDIT_SIDE, MISSING_DEBIT_SIDE
 
 MATCHES = "transfer_matches"
-RECENT_LEGS = "transfer_matches_recent_legs"
+LEGS = "transfer_matches_legs"
+WAITING = "transfer_matches_waiting"
+CLOCK_MARK = "transfer_matches_clock_of_partition_"
 
 LEG_COLUMNS = ("transfer_id", "transaction_id", "direction", "amount")
+MATCH_KEY = ("debit_transaction_id", "credit_transaction_id", "arrival")
 
 
 def start_transfer_matching(
@@ -29,54 +33,62 @@ def start_transfer_matching(
     blocked_ids: Collection[str] = BLOCKED_IDS,
     every: str | None = None,
     patience_hours: float = 1,
+    most_lag_hours: float = 24,
 ) -> StreamingQuery:
     """Append to ``transfer_matches`` each pair of legs as it forms, and each lone leg once its wait is over.
 
     Legs pair if they share a transfer id and arrive within ``patience_hours`` of each other. The clock is
-    the latest arrival of a new id, and only legs that can still pair are carried to the next batch.
+    the latest arrival of any message on the slowest partition, but an idle one holds it back by at most
+    ``most_lag_hours``. If a message still comes after its time, the rows that it changes are revised.
     """
     is_leg = is_transfer_leg() & (F.col("amount") > 0) & F.col("transfer_id").isNotNull()
-    events = identified_events(messages, blocked_ids).select(*ARRIVAL_ORDER, *LEG_COLUMNS, is_leg.alias("is_leg"))
-    match = partial(_match_batch, patience=round(patience_hours * MICROS_PER_HOUR))
-    return start_committing(events, warehouse, MATCHES, match, every)
+    events = identified_events(messages, blocked_ids)
+    events = events.select(*ARRIVAL_ORDER, "arrival", *LEG_COLUMNS, is_leg.alias("is_leg"))
+    patience, most_lag = (round(span * MICROS_PER_HOUR) for span in (patience_hours, most_lag_hours))
+    return start_by_arrival(events, warehouse, MATCHES, partial(_match_batch, patience, most_lag), every)
 
 
 def matches_so_far(version: Version) -> DataFrame:
     """The appended matches together with the legs that are still waiting for a partner."""
-    return version.read(MATCHES).unionByName(_lone(version.read(RECENT_LEGS)))
+    return version.read(MATCHES).drop("changed_in_batch").unionByName(version.read(WAITING)).drop("arrival")
 
 
-def _match_batch(commit: Commit, events: DataFrame, batch: int, patience: int) -> None:
-    originals = new_originals(commit, MATCHES, events).withColumn("arrival", epoch_micros(F.col("arrived_at")))
-    clock = originals.agg(F.max("arrival")).first()[0]
-    legs = originals.where(F.col("is_leg")).select(
-        *LEG_COLUMNS, "arrival", F.lit(False).alias("is_paired"), F.lit(True).alias("is_new")
-    )
-    if commit.has(RECENT_LEGS):
-        legs = legs.unionByName(commit.read(RECENT_LEGS).withColumn("is_new", F.lit(False)))
-
-    pairs = materialize(_new_pairs(legs, patience))
-    paired_id = F.explode(F.array("debit_transaction_id", "credit_transaction_id"))
-    paired = pairs.select(paired_id.alias("transaction_id"), F.lit(True).alias("has_paired")).distinct()
-    legs = materialize(
-        legs.join(paired, "transaction_id", "left")
-        .withColumn("is_paired", F.coalesce("has_paired", "is_paired"))
-        .drop("has_paired", "is_new")
-    )
-    is_over = F.lit(False) if clock is None else F.col("arrival") < clock - patience
-    commit.append(MATCHES, pairs.unionByName(_lone(legs.where(is_over))))
-    commit.replace(RECENT_LEGS, legs.where(~is_over))
+def _match_batch(patience: int, most_lag: int, commit: Commit, batch: Batch) -> None:
+    """Work out again the rows that a moved leg or the clock can affect. A row's ``arrival`` is its debit's, if any."""
+    earliest_move = merge_originals(commit, LEGS, batch, F.col("is_leg")).agg(F.min("arrival")).first()[0]
+    former_clock = _clock(commit, most_lag)
+    for partition, latest in batch.events.groupBy("topic_partition").agg(F.max("arrival")).collect():
+        mark = f"{CLOCK_MARK}{partition}"
+        commit.marks[mark] = max(latest, commit.marks.get(mark, latest))
+    clock = _clock(commit, most_lag) or 0
+    since = min(moment for moment in (earliest_move, former_clock, clock) if moment is not None) - patience
+
+    arrival = F.col("arrival")
+    legs = materialize(commit.read(LEGS, where=arrival >= since - patience), *LEG_COLUMNS, "arrival")
+    pairs = materialize(_pairs(legs, patience))
+    paired = pairs.select(F.explode(F.array("debit_transaction_id", "credit_transaction_id")).alias("transaction_id"))
+    lone = materialize(_lone(legs.join(paired.distinct(), "transaction_id", "left_anti")))
+    is_over = arrival < clock - patience
+    stale = commit.read(MATCHES, where=arrival >= since) if commit.has(MATCHES) else None
+    fresh = pairs.unionByName(lone.where(is_over)).where(arrival >= since)
+    store_difference(commit, MATCHES, stale, fresh, MATCH_KEY, batch.number, sorted_by=["arrival"])
+    commit.replace(WAITING, lone.where(~is_over))
+
+
+def _clock(version: Version, most_lag: int) -> int | None:
+    latest = [moment for mark, moment in version.marks.items() if mark.startswith(CLOCK_MARK)]
+    return max(min(latest), max(latest) - most_lag) if latest else None
 
 
-def _new_pairs(legs: DataFrame, patience: int) -> DataFrame:
-    """Pairs with a new leg. The join is also on a time slot, so a reused id meets only its neighbours in time."""
+def _pairs(legs: DataFrame, patience: int) -> DataFrame:
+    """The join is also on a time slot, so a reused id meets only its neighbours in time."""
 
     def slot(offset: int) -> Column:
         moment = F.col("arrival") + offset
         return moment - F.pmod(moment, F.lit(2 * patience))
 
     def side(name: str) -> Column:
-        return F.struct("transaction_id", "amount", "arrival", "is_new").alias(name)
+        return F.struct("transaction_id", "amount", "arrival").alias(name)
 
     slots = F.explode(F.array(slot(-patience), slot(patience)))
     debits = legs.where(is_debit()).select("transfer_id", slots.alias("slot"), side("debit"))
@@ -85,7 +97,6 @@ def _new_pairs(legs: DataFrame, patience: int) -> DataFrame:
     return (
         pair_join(debits, credits, ["transfer_id", "slot"])
         .where(F.abs(F.col("debit.arrival") - F.col("credit.arrival")) <= patience)
-        .where(F.col("debit.is_new") | F.col("credit.is_new"))
         .select(
             "transfer_id",
             F.col("debit.transaction_id").alias("debit_transaction_id"),
@@ -93,16 +104,18 @@ def _new_pairs(legs: DataFrame, patience: int) -> DataFrame:
             F.col("debit.amount").alias("debit_amount"),
             F.col("credit.amount").alias("credit_amount"),
             status.alias("match_status"),
+            "debit.arrival",
         )
     )
 
 
 def _lone(legs: DataFrame) -> DataFrame:
-    return legs.where(~F.col("is_paired")).select(
+    return legs.select(
         "transfer_id",
         F.when(is_debit(), F.col("transaction_id")).alias("debit_transaction_id"),
         F.when(is_credit(), F.col("transaction_id")).alias("credit_transaction_id"),
         F.when(is_debit(), F.col("amount")).alias("debit_amount"),
         F.when(is_credit(), F.col("amount")).alias("credit_amount"),
         F.when(is_debit(), MISSING_CREDIT_SIDE).otherwise(MISSING_DEBIT_SIDE).alias("match_status"),
+        "arrival",
     )

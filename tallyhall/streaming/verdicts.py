@@ -1,38 +1,45 @@
 """Validation and balances kept current from the topic, in whatever order its messages are read.
 
-A copy with an earlier event time displaces a verdict of any age, so no watermark applies. The state is
-the verdict table itself, which every executor can read and none has to hold.
+A copy with an earlier event time displaces a verdict of any age, so no watermark applies. The state store
+knows the leader of each id, and only a verdict that is displaced is fetched, from the days on which it can lie.
 """
 
 from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.functions.money import TOTAL, balance_effect, total
-from tallyhall.jobs.incremental import merge_verdicts
-from tallyhall.plans.joins import lookup
+from tallyhall.functions.rules import is_blocked
+from tallyhall.functions.times import day_of
+from tallyhall.jobs.incremental import merge_verdicts, stored_leaders
 from tallyhall.plans.membership import KeySet
+from tallyhall.plans.scratch import stage
 from tallyhall.sources.topic import ARRIVAL_ORDER, MESSAGE_ID
 from tallyhall.sources.warehouse import DELETE, INSERT, UPDATE, Commit, Warehouse
-from tallyhall.streaming.runner import parse_messages, start_committing
+from tallyhall.streaming.leaders import Batch, start_with_leaders
+from tallyhall.streaming.runner import parse_messages
 from tallyhall.vocabulary import BLOCKED_IDS
 
 VERDICTS = "message_verdicts"
 BALANCES = "live_balances"
 BALANCE_VERDICTS = "live_balances_verdicts"
 
+# An account that loses its latest entry is first sought this far back, and only then in the whole history.
+LOOKBACK_DAYS = 31
+
 
 def start_validation(
     messages: DataFrame, warehouse: Warehouse, blocked_ids: Collection[str] = BLOCKED_IDS, every: str | None = None
 ) -> StreamingQuery:
     """Keep a verdict for every message in the table ``message_verdicts``, revising those of displaced messages."""
 
-    def apply(commit: Commit, arrivals: DataFrame, batch: int) -> None:
-        merge_verdicts(commit, VERDICTS, arrivals, batch, blocked_ids, ARRIVAL_ORDER, MESSAGE_ID)
+    def apply(commit: Commit, batch: Batch) -> None:
+        _merge(commit, VERDICTS, batch, blocked_ids)
 
-    return start_committing(parse_messages(messages), warehouse, VERDICTS, apply, every)
+    return start_with_leaders(parse_messages(messages), _copy(blocked_ids), warehouse, VERDICTS, apply, every)
 
 
 def start_live_balances(
@@ -40,18 +47,33 @@ def start_live_balances(
 ) -> StreamingQuery:
     """Keep every account's balance in the table ``live_balances``, taking back displaced entries."""
 
-    def apply(commit: Commit, arrivals: DataFrame, batch: int) -> None:
-        movements = merge_verdicts(commit, BALANCE_VERDICTS, arrivals, batch, blocked_ids, ARRIVAL_ORDER, MESSAGE_ID)
-        _move_balances(commit, movements)
+    def apply(commit: Commit, batch: Batch) -> None:
+        _move_balances(commit, _merge(commit, BALANCE_VERDICTS, batch, blocked_ids))
 
     needed = parse_messages(messages).drop("transaction_type", "reference_transaction_id", "transfer_id")
-    return start_committing(needed, warehouse, BALANCES, apply, every)
+    return start_with_leaders(needed, _copy(blocked_ids), warehouse, BALANCES, apply, every)
+
+
+def _copy(blocked_ids: Collection[str]) -> Column:
+    order = F.struct(F.isnull("transaction_at").alias("is_untimed"), "transaction_at", *ARRIVAL_ORDER)
+    return F.when(~F.col("is_malformed") & ~is_blocked(blocked_ids), order)
+
+
+def _merge(commit: Commit, table: str, batch: Batch, blocked_ids: Collection[str]) -> DataFrame:
+    """A leader that stays needs only what ranks it. A displaced one is no earlier than the copy that displaces it."""
+    leaders = batch.known.where(~F.col("displaces")).select("transaction_id", "leader.*")
+    displacing = batch.known.where("displaces")
+    displaced, since = displacing.agg(F.count("*"), F.min(day_of("leader.transaction_at"))).first()
+    if displaced:
+        is_near = (F.col("event_date") >= F.lit(since)) | F.isnull("event_date")
+        leaders = leaders.unionByName(stored_leaders(commit, table, displacing, is_near), allowMissingColumns=True)
+    return merge_verdicts(commit, table, batch.events, leaders, batch.number, blocked_ids, ARRIVAL_ORDER, MESSAGE_ID)
 
 
 def _move_balances(commit: Commit, movements: DataFrame) -> None:
     """Add the movements to the stored sums and counts.
 
-    A latest time cannot be subtracted, so accounts that lose an entry take it from the entries they keep.
+    A latest time cannot be subtracted, so accounts that lose their latest entry take it from the entries they keep.
     """
     weight = F.col("weight")
     parts = movements.select(
@@ -62,13 +84,12 @@ def _move_balances(commit: Commit, movements: DataFrame) -> None:
         F.lit(False).alias("is_stored"),
     )
     if commit.has(BALANCES):
-        losers = movements.where(weight < 0).select("account_id")
-        stored = commit.read(BALANCES, matching=KeySet(movements, "account_id"))
-        still_latest = lookup(stored.select("account_id", "last_event_at"), losers, ["account_id"], "left_anti")
-        entries = commit.read(BALANCE_VERDICTS, matching=KeySet(losers, "account_id")).where("is_valid")
-        kept = entries.select("account_id", F.col("transaction_at").alias("last_event_at"))
-        sums = stored.drop("last_event_at").withColumn("is_stored", F.lit(True))
-        for part in (sums, still_latest, kept):
+        lost = movements.where(weight < 0).groupBy("account_id").agg(F.max("transaction_at").alias("lost_at"))
+        stored = stage(commit.read(BALANCES, KeySet(movements, "account_id")).join(lost, "account_id", "left"))
+        losers = stored.where(F.col("lost_at") == F.col("last_event_at"))
+        sums = stored.withColumns({"last_event_at": F.nullif("last_event_at", "lost_at"), "is_stored": F.lit(True)})
+        since = losers.agg(F.min(day_of("lost_at"))).first()[0]
+        for part in (sums, *(_latest_kept(commit, losers, since) if since else ())):
             parts = parts.unionByName(part, allowMissingColumns=True)
     change = F.when(F.sum("entry_count") == 0, DELETE).when(F.bool_or("is_stored"), UPDATE).otherwise(INSERT)
     balances = parts.groupBy("account_id").agg(
@@ -78,3 +99,16 @@ def _move_balances(commit: Commit, movements: DataFrame) -> None:
         change.alias("change"),
     )
     commit.merge(BALANCES, balances, ["account_id"])
+
+
+def _latest_kept(commit: Commit, accounts: DataFrame, lost_on: date) -> list[DataFrame]:
+    """The latest event time that each of some accounts has left."""
+
+    def search(sought: DataFrame, days: Column) -> DataFrame:
+        entries = commit.read(BALANCE_VERDICTS, KeySet(sought, "account_id"), where=days).where("is_valid")
+        return stage(entries.groupBy("account_id").agg(F.max("transaction_at").alias("last_event_at")))
+
+    is_recent = F.col("event_date") >= F.date_sub(F.lit(lost_on), LOOKBACK_DAYS)
+    recent = search(accounts, is_recent)
+    others = accounts.join(recent, "account_id", "left_anti")
+    return [recent] if others.isEmpty() else [recent, search(others, ~is_recent)]

@@ -3,18 +3,22 @@
 import os
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhall.queries.catalog import QUERIES, statement_of
 from tallyhall.sources.tables import table_path
 from tallyhall.sources.topic import ARRIVAL_ORDER, from_kafka_records, stream_topic_table
+from tallyhall.sources.warehouse import Commit, Version
 from tallyhall.streaming import landing, transfers
-from tests.building import arrow_table, march, numbered, payload, transaction
+from tests.building import arrow_table, march, payload, transaction
 from tests.comparing import assert_matches_sql, tuples
 from tests.stopping import stopped
 
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
+KEYED_STREAMS = [name for name in STREAMS if name not in ("stream_orphan_alerts", "stream_error_rates")]
 
 
 def deliver(data_dir, messages):
@@ -26,6 +30,13 @@ def deliver(data_dir, messages):
     os.utime(folder / f"{number}.parquet", (1e9 + number, 1e9 + number))
 
 
+def leg(offset, arrived_at, transaction_id, transfer_id, **changes):
+    """A message on partition 0 with a transfer's credit, but for the given changes."""
+    event = transaction(transaction_id, transaction_type="TRANSFER", transfer_id=transfer_id, transaction_at=arrived_at)
+    position = {"topic_partition": 0, "message_offset": offset, "arrived_at": arrived_at}
+    return {**position, "message_value": payload(event | changes)}
+
+
 def thirds(data_dir):
     messages = pq.read_table(table_path(data_dir, "topic_messages"))
     in_order = messages.sort_by([(column, "ascending") for column in ARRIVAL_ORDER])
@@ -49,14 +60,19 @@ def test_stops_before_and_after_a_commit_lose_and_repeat_nothing(spark, awkward,
     assert_matches_sql(catch_up(), statement_of(name), awkward)
 
 
-def test_landing_resumes_in_small_files_and_ignores_what_a_lost_task_left(spark, awkward, tmp_path):
+def test_landing_resumes_in_small_files_and_ignores_what_a_stopped_attempt_left(spark, awkward, tmp_path):
     area = tmp_path / "landing"
-    for messages in thirds(awkward):
-        deliver(tmp_path, messages)
+
+    def land():
         topic = stream_topic_table(spark, table_path(tmp_path, "topic_messages"))
         landing.start_landing(topic, str(area), str(tmp_path / "checkpoint"), lines_per_file=10).awaitTermination()
-    assert max(path.read_bytes().count(b"\n") for path in area.rglob("part-*")) == 10
-    (area / "year=2024/month=03/day=01/part-uncommitted.txt").write_text("{}\n")
+
+    for messages, stop in zip(thirds(awkward), [stopped("before"), stopped("after"), stopped("after", 3, "move_in")]):
+        deliver(tmp_path, messages)
+        with stop:
+            land()
+        land()
+    assert max(path.read_bytes().count(b"\n") for path in area.rglob("wallet-transactions+*.json")) == 10
     assert_matches_sql(landing.read_landed_lines(spark, str(area)), statement_of("land_topic_messages"), awkward)
 
 
@@ -77,28 +93,53 @@ def test_a_stream_with_an_interval_keeps_running(spark, awkward, tmp_path):
     assert_matches_sql(landed, statement_of("land_topic_messages"), awkward)
 
 
-def test_a_backfilled_file_is_not_skipped_and_verdicts_do_not_depend_on_reading_order(spark, awkward, tmp_path):
-    for number, messages in enumerate(reversed(thirds(awkward))):
+@pytest.mark.parametrize("name", KEYED_STREAMS)
+def test_neither_a_lagging_partition_nor_a_backfilled_file_changes_the_result(spark, awkward, tmp_path, name):
+    first, second, third = thirds(awkward)
+    later = pa.concat_tables([second, third])
+    lags = pc.field("topic_partition") == 0
+    for number, messages in enumerate([later.filter(~lags), later.filter(lags), first]):
         deliver(tmp_path, messages)
         os.utime(tmp_path / f"topic_messages.parquet/{number}.parquet", (0, 1e9 - number * 1e8))
-        balances = QUERIES["stream_live_balances"](spark, str(tmp_path), warehouse_dir=str(tmp_path / "warehouse"))
-    assert_matches_sql(balances, statement_of("stream_live_balances"), awkward)
+        result = QUERIES[name](spark, str(tmp_path), warehouse_dir=str(tmp_path / "warehouse"))
+    assert_matches_sql(result, statement_of(name), awkward)
 
 
-def test_a_lone_leg_is_appended_only_once_its_hour_has_passed(spark, warehouse, tmp_path):
-    def appended_after(arrived_at, transaction_id, transfer_id, direction):
-        event = transaction(transaction_id, transaction_type="TRANSFER", transfer_id=transfer_id, direction=direction)
-        message = {"topic_partition": 0, "message_value": payload(event), "arrived_at": arrived_at}
-        deliver(tmp_path, arrow_table("topic_messages", numbered([message], "message_offset", ord(transaction_id))))
+@pytest.mark.parametrize("name", KEYED_STREAMS)
+def test_a_batch_reads_none_of_the_old_history_and_yet_remembers_its_ids(spark, tmp_path, monkeypatch, name):
+    def catch_up(*messages):
+        deliver(tmp_path, arrow_table("topic_messages", messages))
+        return QUERIES[name](spark, str(tmp_path), warehouse_dir=str(tmp_path / "warehouse"))
+
+    def counting_scan(version, *arguments):
+        rows = scan(version, *arguments)
+        scanned.append(rows.count() if isinstance(version, Commit) else 0)
+        return rows
+
+    catch_up(*[leg(number, datetime(2024, 1, 1), f"old{number}", f"T{number}") for number in range(500)], leg(500, march(9), "a", "X"))
+    scan, scanned = Version._scan, []
+    monkeypatch.setattr(Version, "_scan", counting_scan)
+    displacing = leg(502, march(9, 1), "a", "X", transaction_at=march(8))
+    result = catch_up(leg(501, march(9, 1), "old7", "T7"), displacing, leg(503, march(9, 1), "b", "X", direction="DEBIT"))
+    assert sum(scanned) < 20
+    assert_matches_sql(result, statement_of(name), str(tmp_path))
+
+
+def test_a_lone_leg_is_appended_once_its_hour_has_passed_on_every_partition_that_is_not_idle(spark, warehouse, tmp_path):
+    def appended_after(*messages):
+        deliver(tmp_path, arrow_table("topic_messages", messages))
         topic = stream_topic_table(spark, table_path(tmp_path, "topic_messages"))
         transfers.start_transfer_matching(topic, warehouse).awaitTermination()
-        return tuples(warehouse.read(transfers.MATCHES), "transfer_id", "match_status")
+        return dict(tuples(warehouse.read(transfers.MATCHES), "transfer_id", "match_status"))
+
+    def noise(offset, arrived_at, partition):
+        return {"topic_partition": partition, "message_offset": offset, "arrived_at": arrived_at}
 
-    assert appended_after(march(1, 9), "a", "paired", "DEBIT") == []
-    assert appended_after(march(1, 10), "b", "lone", "CREDIT") == []
-    assert appended_after(march(1, 10), "c", "paired", "CREDIT") == [("paired", "BALANCED")]
-    late = appended_after(march(1, 11, 1), "d", "lone", "DEBIT")
-    assert late == [("lone", "MISSING_DEBIT_SIDE"), ("paired", "BALANCED")]
+    assert appended_after(leg(0, march(1, 9), "a", "paired", direction="DEBIT"), noise(0, march(1, 9), 1)) == {}
+    credits = leg(1, march(1, 10), "b", "lone"), leg(2, march(1, 10), "c", "paired"), leg(3, march(1, 12), "d", "last")
+    assert appended_after(*credits) == {"paired": "BALANCED"}
+    assert appended_after(noise(1, march(1, 11, 1), 1)) == {"paired": "BALANCED", "lone": "MISSING_DEBIT_SIDE"}
+    assert "last" in appended_after(leg(4, march(3), "d", "last"))
 
 
 def test_kafka_records_become_topic_messages(spark):
