@@ -7,19 +7,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhall.sources.tables import SCHEMAS, table_path
-
 SIGNIFICANT_DIGITS = 10
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -34,11 +30,23 @@ def bag_of(table: pa.Table) -> Counter:
     return Counter(zip(*columns))
 
 
+def kinds_of(table: pa.Table) -> dict[str, str]:
+    """The type of each column. DuckDB widens sums as it likes, so widths are left out and decimal places are not."""
+
+    def kind(column: pa.DataType) -> str:
+        is_exact = pa.types.is_integer(column) or pa.types.is_decimal(column)
+        return f"exact with {getattr(column, 'scale', 0)} places" if is_exact else str(column)
+
+    return {field.name: kind(field.type) for field in table.schema}
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Fail unless the result has exactly the columns and rows of the statement."""
+    """Fail unless the result has exactly the columns, types and rows of the statement."""
     expected = run_sql(statement, data_dir)
     assert result.columns == expected.column_names
-    found, wanted = bag_of(result.toArrow()), bag_of(expected)
+    computed = result.toArrow()
+    assert kinds_of(computed) == kinds_of(expected), f"{kinds_of(computed)} instead of {kinds_of(expected)}"
+    found, wanted = bag_of(computed), bag_of(expected)
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 

@@ -45,18 +45,25 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_sample(samples):
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def medium_sample(samples):
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample(samples):
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")
