@@ -151,12 +151,14 @@ def _log_odds(share: float) -> float:
 
 
 def risk_gradient(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """The direction against which to move each margin under the non-negative estimate of the logistic risk."""
+    """The direction against which to move each margin under the non-negative estimate of the risk.
+
+    The loss is the sigmoid. Being bounded, it lets a prior that is a little too high do only a little harm.
+    """
     as_toxic = confirmed * prior / confirmed.sum()
     as_harmless = ~confirmed / (~confirmed).sum() - as_toxic
-    if as_harmless @ np.logaddexp(0, margins) < 0:
-        return -as_harmless * sigmoid(margins)
-    return as_harmless * sigmoid(margins) - as_toxic * sigmoid(-margins)
+    scores = sigmoid(margins)
+    return (as_harmless - as_toxic if as_harmless @ scores >= 0 else -as_harmless) * scores * (1 - scores)
 
 
 def _fit(rows: pa.Table, cues: pd.Index, prior: float) -> ToxicityModel:
