@@ -2,7 +2,7 @@
 
 Strict patterns give the base spans, which always count. Loose generators propose further, overlapping spans. Boosted
 trees score each by its format and context, and those whose calibrated probability reaches their kind's threshold are
-taken, the likeliest first. A scan is one pass without a shuffle, in which only lines with a trigger reach Python.
+taken. A scan is one pass without a shuffle, in which only lines with a trigger reach Python.
 """
 
 from collections.abc import Iterator, Sequence
@@ -57,15 +57,15 @@ class Detector:
         return base, every
 
     def _select(self, length: int, certain: list[Span], proposed: list[Span], likely: np.ndarray) -> list[Span]:
-        """The likely candidates that cover something new, and do not overlap each other."""
-        in_base, in_added, added = np.zeros(length, bool), np.zeros(length, bool), []
+        """The likely candidates that cover something new, longest first, so that no part of one stays legible."""
+        covered, added = np.zeros(length, bool), []
         for _, start, end in certain:
-            in_base[start:end] = True
-        for place in np.argsort(-likely, kind="stable"):
-            kind, start, end = proposed[place]
-            if likely[place] >= self.thresholds[kind] and not in_added[start:end].any() and not in_base[start:end].all():
-                in_added[start:end] = True
-                added.append(proposed[place])
+            covered[start:end] = True
+        accepted = [span for span, chance in zip(proposed, likely) if chance >= self.thresholds[span.kind]]
+        for span in sorted(accepted, key=lambda span: span.start - span.end):
+            if not covered[span.start : span.end].all():
+                covered[span.start : span.end] = True
+                added.append(span)
         return added
 
 
@@ -96,7 +96,7 @@ def train_detector(annotated: DataFrame, miss_cost: float = 2.0, most_candidates
 def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
     """``doc_id`` with the ``base_spans`` of its whole ``text`` and all its ``spans``, in code points.
 
-    Base spans of different kinds may overlap. Of equally likely candidates the earlier and then the longer wins.
+    Spans may overlap, but a candidate that lies within longer or earlier ones is left out.
     Every row gives one row, also if it is repeated or has a null id. A null or empty text has no spans.
     """
     schema = f"base_spans {SPAN_LIST}, spans {SPAN_LIST}"

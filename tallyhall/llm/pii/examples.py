@@ -42,6 +42,7 @@ _HARMLESS_SHAPES = {
         *("W_W_W_W_v#", "W-W-W-W-20##", "H" * 40, "UU############", "W at W.W #", "N##,###.##", "N###px", "W#.W"),
     ),
 }
+_FILLERS = ("", "W ", "W W ", "W W, ", "W. W ", "W N# ")
 _JOINTS = ("{cue} {value}", "{cue}: {value}", "{cue} is {value}", '{cue} = "{value}"', "{cue}={value}")
 _ALPHABETS = {
     "#": string.digits,
@@ -54,7 +55,7 @@ _ALPHABETS = {
 
 
 def synthetic_examples(spark: SparkSession, lines: int = 12_000) -> DataFrame:
-    """``text`` and its personal ``spans``. Half of the lines hold a harmless look-alike instead."""
+    """``text`` and its personal ``spans``. Half of the values are harmless look-alikes."""
     return per_task(spark.range(0, lines, 1, 1 + lines // 4000), _write_lines, f"text string, spans {SPAN_LIST}")
 
 
@@ -64,6 +65,18 @@ def _write_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
 
 
 def _line(random: Random) -> tuple[str, list[Span]]:
+    """One value, or now and then two in a row, among random words."""
+    text, spans = _filled(random.choice(_FILLERS), random), []
+    for _ in range(random.choice([1, 1, 1, 2])):
+        phrase, value, kind = _mention(random)
+        start = len(text) + phrase.index(value)
+        spans += [Span(kind, start, start + len(value))] if kind else []
+        text += phrase + random.choice([" ", " ", ". ", ", "])
+    return (text + _filled(random.choice(_FILLERS), random)).rstrip(), spans
+
+
+def _mention(random: Random) -> tuple[str, str, str | None]:
+    """A phrase, the value in it, and its kind if it is personal."""
     shapes = random.choices([_PERSONAL_SHAPES, _ANNOUNCED_SHAPES, _HARMLESS_SHAPES], [4, 1, 5])[0]
     kind = random.choices(list(shapes), [len(choices) for choices in shapes.values()])[0]
     value = _filled(random.choice(shapes[kind]), random)
@@ -72,11 +85,8 @@ def _line(random: Random) -> tuple[str, list[Span]]:
     if kind and (shapes is not _PERSONAL_SHAPES or random.random() < 0.5):
         cue, joint = random.choice(CUES[kind]), random.choice(_JOINTS)
     else:
-        cue, joint = _filled("W", random), random.choice(_JOINTS[:1] * 8 + _JOINTS)
-    opening, closing = (_filled(random.choice(["", "W", "W W,", "W. W", "W N#"]), random) for _ in range(2))
-    text = f"{opening} {joint.format(cue=cue, value=value)}{random.choice([' ', ' ', '. ', ', '])}{closing}".strip()
-    start = text.index(value)
-    return text, [] if shapes is _HARMLESS_SHAPES else [Span(kind, start, start + len(value))]
+        cue, joint = _filled("W", random), random.choice(("{value}",) * 10 + _JOINTS)
+    return joint.format(cue=cue, value=value), value, None if shapes is _HARMLESS_SHAPES else kind
 
 
 def _filled(shape: str, random: Random) -> str:
