@@ -1,7 +1,8 @@
 """Judging documents by their perplexity under a model of trusted text, against others in the same language.
 
-A plain cut at a quantile rejects a fixed share even of a spotless corpus. So the cut-off is Tukey's outer fence over
-the quartiles of each language's log-perplexity, which rejects only what stands far apart from the bulk.
+A plain cut at a quantile rejects a fixed share even of a spotless corpus. So the cut-off is a fence in Tukey's manner
+above the tertiles of each language's log-perplexity. It rejects only what stands far apart from the bulk, and holds
+as long as less than a third of a language is junk.
 """
 
 from math import log
@@ -20,8 +21,8 @@ BINS_PER_NAT = 256
 def classify_quality(
     documents: DataFrame,
     model: KneserNeyModel,
-    quantiles: tuple[float, float] = (0.25, 0.75),
-    fence: float = 3.0,
+    quantiles: tuple[float, float] = (1 / 3, 2 / 3),
+    fence: float = 4.0,
     least_margin: float = 1.5,
     prior_tokens: int = 30,
 ) -> DataFrame:
