@@ -1,5 +1,7 @@
 """Each corpus operator applied to its whole table in a folder, with the settings meant for production."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,24 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(corpus.read(spark, data_dir, "documents"), width=4, percent=85).drop("text_hash")
 
 
+JACCARD_CLASSES_SQL = rf"""
+WITH RECURSIVE cut AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^ \t-\r]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([words[i:i + 3] for i in generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+    FROM cut WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles, min(one) AS component_id
+FROM reached r GROUP BY doc_id
+"""
+
+
 def masked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a network trained on the corpus predicts each document's words from those around them."""
     documents = corpus.read(spark, data_dir, "documents")
@@ -42,6 +62,18 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.exact_top_k(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5, scale=256)
 
 
+EXACT_NEIGHBOURS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) for x in embedding] AS steps FROM embeddings
+    WHERE len([x for x in embedding if isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.steps, c.steps)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON len(q.steps) = len(c.steps) AND q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's numbers of base spans by kind, a digest of these, and all its spans of personal data."""
     found = find_personal_data(corpus.read(spark, data_dir, "documents"), corpus.personal_data_detector(spark))
