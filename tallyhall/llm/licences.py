@@ -18,7 +18,9 @@ from tallyhall.llm.licence_templates import TEMPLATES, Template
 from tallyhall.plans.joins import broadcast_if_small
 from tallyhall.plans.scratch import stage
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All ASCII but letters and digits. Java looks listed characters up in a table, but tests ranges one by one.
+SEPARATORS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
+
 RARE_WORDS_PER_TEMPLATE = 4
 LEAST_AGREEING_WORDS = 2
 
@@ -40,7 +42,7 @@ class LicenceIndex:
 def words_of(text: Column) -> Column:
     """The runs of ASCII letters, digits and other scripts, with A to Z in lower case. A null text has none."""
     folded = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(WORD), 0)
+    return F.array_remove(F.split(folded, SEPARATORS), "")
 
 
 def build_index(documents: DataFrame, templates: Sequence[Template] = TEMPLATES) -> LicenceIndex:
