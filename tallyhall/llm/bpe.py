@@ -147,7 +147,7 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec, decoded: bool =
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """``doc_id`` and the ``text`` of its ``ids``, special tokens included. Null lists, null and unknown ids are empty."""
+    """``doc_id`` and the ``text`` of its ``ids``, special tokens included. Nulls and unknown ids are skipped."""
     schema = f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, text string"
     return per_task(encoded.select("doc_id", "ids"), _decode_batches, schema, codec)
 

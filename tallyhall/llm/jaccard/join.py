@@ -47,15 +47,18 @@ def near_duplicate_classes(
     Words end at ASCII white space, and A to Z count as lower case. Two texts link if at least ``percent`` of their
     distinct shingles of ``width`` words are common to both, the tie included. A text with fewer words is one shingle.
     A null or blank text links with nothing and is its own class. Every row gives one row, also if it is repeated.
-    A row with a null id passes links on but names no class. ``text_hash`` tells rows with one id apart.
+    A row with a null id passes links on but names no class. ``text_hash`` tells rows with one id apart, and
+    ``first_copy`` is the smallest id with the very same set.
     """
     join = _Join(documents, width, percent, sets_per_tile)
     named = lookup(join.sets, join.components(), ["set_id"]).withColumn("name", F.coalesce("component", "set_id"))
     named = stage(named.where(F.col("component").isNotNull() | (F.col("copies") > 1)))
     smallest = named.groupBy("name").agg(F.min("doc_id").alias("component_id"))
-    classes = salted_lookup(named, smallest, hot_keys(named, "name"), row_id="set_id").select("set_id", "component_id")
+    classes = salted_lookup(named, smallest, hot_keys(named, "name"), row_id="set_id")
+    classes = classes.select("set_id", "component_id", F.col("doc_id").alias("first_copy"))
     classed = salted_lookup(join.rows, classes, hot_keys(join.rows, "set_id"), row_id="doc_id")
-    return classed.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
+    named_by = (F.coalesce(name, "doc_id").alias(name) for name in ("component_id", "first_copy"))
+    return classed.select("doc_id", "n_shingles", *named_by, "text_hash")
 
 
 def similar_pairs(
@@ -63,7 +66,7 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link of `near_duplicate_classes` between different sets: ``doc_id``, a larger ``other_id`` and ``jaccard``.
 
-    The smallest id stands for all texts with one set. A group of near copies has quadratically many links, so ask
+    Texts with one set go by their ``first_copy``. A group of near copies has quadratically many links, so ask
     for the classes unless the links themselves are needed.
     """
     join = _Join(documents, width, percent, sets_per_tile)
@@ -126,7 +129,8 @@ class _Join:
         counted = lookup(shared, frequencies, ["signature"], "inner").join(self.sets, "set_id")
         level = level_of("signature")
         rank = F.row_number().over(Window.partitionBy("set_id", level).orderBy(F.desc("count"), "signature"))
-        kept = counted.withColumn("rank", rank).where(F.col("rank") >= least_shared(level, F.col("n_shingles"), self._percent))
+        needed = least_shared(level, F.col("n_shingles"), self._percent)
+        kept = counted.withColumn("rank", rank).where(F.col("rank") >= needed)
         return kept.select("signature", "set_id", "n_shingles", "doc_id")
 
     def _tiled(self) -> DataFrame:
@@ -204,7 +208,9 @@ def _describe(texts: pa.Array, width: int, percent: int) -> Sequence:
     return sets.ids(), sets.sizes, np.bincount(row, minlength=len(texts)), in_first_row
 
 
-def _deal(batches: Iterator[pa.RecordBatch], width: int, percent: int, hot: pd.Index, shards: int) -> Iterator[Sequence]:
+def _deal(
+    batches: Iterator[pa.RecordBatch], width: int, percent: int, hot: pd.Index, shards: int
+) -> Iterator[Sequence]:
     """Send each signature to its shard. Hot ones are taken to be shared, and are spread by their sets instead."""
     for part in slices(batches):
         sets = ShingleSets.of(part["text"], width)

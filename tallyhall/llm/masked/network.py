@@ -22,7 +22,8 @@ class WindowNetwork:
         self.shape = symbols, reach, hidden
         self.symbols, self.reach, self.width = symbols, reach, isqrt(symbols)
         # Output 0 picks the class, and output 1 + c a member of class c.
-        shapes = (2 * reach * (symbols + 1), hidden), (self.width + 1, self.width, hidden), (self.width + 1, self.width, 1)
+        outputs = self.width + 1, self.width
+        shapes = (2 * reach * (symbols + 1), hidden), (*outputs, hidden), (*outputs, 1)
         bounds = bounds_of([prod(shape) for shape in shapes])
         self.parameters = np.zeros(bounds[-1], np.float32) if parameters is None else parameters
         views = (flat.reshape(shape) for flat, shape in zip(np.split(self.parameters, bounds[1:-1]), shapes))

@@ -1,4 +1,4 @@
-"""Masked pseudo-likelihood of documents (Salazar, Liang, Nguyen and Kirchhoff, 2020) under a model of the corpus itself.
+"""Masked pseudo-likelihood (Salazar, Liang, Nguyen and Kirchhoff, 2020) under a model of the corpus itself.
 
 Every word is predicted from the words on both sides of it, and a document's score is the sum of these conditional
 log-probabilities. Training reads the whole corpus: in each epoch every task improves a copy of the network on masked

@@ -43,7 +43,7 @@ class Vocabulary:
 
 
 def count_vocabulary(documents: DataFrame, most_words: int) -> Vocabulary:
-    """Count every word of every ``text``. Those beyond the ``most_words`` most frequent share their stem's rest evenly."""
+    """Count every word of every ``text``. All but the ``most_words`` commonest share their stem's rest evenly."""
     partial = per_task(documents.select("text"), _count_words, "word bigint, stem int, uses bigint")
     counts = stage(partial.groupBy("word", "stem").agg(F.sum("uses").alias("uses")))
     levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(most_words).toArrow()

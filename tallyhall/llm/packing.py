@@ -87,7 +87,7 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed:
         bins, offsets = first_fit(ordered["length"].to_numpy().tolist(), capacity)
         return *ordered.select(columns).columns, ordered["sequence_id"].to_numpy() + bins, offsets
 
-    first_of_group = F.shiftleft(F.pmod(F.xxhash64(*(pieces[name] for name in columns), F.lit(seed)), F.lit(groups)), 32)
+    first_of_group = F.shiftleft(F.pmod(F.xxhash64(F.struct("*"), F.lit(seed)), F.lit(groups)), 32)
     schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
     return per_group(pieces.withColumn("sequence_id", first_of_group), ["sequence_id"], place, schema)
 

@@ -1 +1 @@
-"""Finding personal data: `candidates` proposes spans, `boosting` learns from their `features`, and `detection` decides."""
+"""Personal data: `candidates` proposes spans, `boosting` learns from their `features`, and `detection` decides."""

@@ -22,7 +22,9 @@ class BoostedTrees:
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.4) -> "BoostedTrees":
+    def fit(
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.4
+    ) -> "BoostedTrees":
         """Newton boosting of the logistic loss, with splits found in histograms."""
         edges = np.quantile(rows, np.arange(BINS) / BINS, axis=0, method="lower").T
         edges = [np.unique(column) for column in edges]
@@ -34,7 +36,7 @@ class BoostedTrees:
             slope, curvature = labels - likely, likely * (1 - likely)
             leaf = np.zeros(len(rows), int)
             for level in range(depth):
-                gains = [_gains(leaf, 1 << level, bins, len(cuts), slope, curvature) for bins, cuts in zip(binned, edges)]
+                gains = [_gains(leaf, 1 << level, *column, slope, curvature) for column in zip(binned, map(len, edges))]
                 feature = int(np.argmax([gain.max() for gain in gains]))
                 model.features[tree, level], model.cuts[tree, level] = feature, edges[feature][gains[feature].argmax()]
                 leaf |= (rows[:, feature] > model.cuts[tree, level]).astype(int) << level
@@ -69,7 +71,7 @@ def _gains(
     """How well each cut of one feature would split all present leaves."""
     cell = leaf * (cuts + 1) + bins
     pull, weight = (
-        np.bincount(cell, values, leaves * (cuts + 1)).reshape(leaves, -1).cumsum(axis=1) for values in (slope, curvature)
+        np.bincount(cell, part, leaves * (cuts + 1)).reshape(leaves, -1).cumsum(axis=1) for part in (slope, curvature)
     )
     below = pull**2 / (weight + LEAF_PENALTY)
     above = (pull[:, -1:] - pull) ** 2 / (weight[:, -1:] - weight + LEAF_PENALTY)

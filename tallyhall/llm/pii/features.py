@@ -61,7 +61,7 @@ def _context(kind: str, before: str, after: str) -> list[float]:
     words = set(_WORD.findall(before.lower())[-3:])
     return [
         *(not words.isdisjoint(cues) for cues in (*CUES.values(), CUES[kind])),
-        *(bool(pattern.match(side)) for pattern in (_NUMBER_GOES_ON, _NUMBER_IS_NEAR) for side in (before[::-1], after)),
+        *(bool(test.match(side)) for test in (_NUMBER_GOES_ON, _NUMBER_IS_NEAR) for side in (before[::-1], after)),
         before.endswith(('"', "'")),
         before.rstrip("\"' ").endswith(("=", ":")),
     ]

@@ -18,7 +18,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies: texts linked by sharing 85% of their four-word shingles."""
-    return near_duplicate_classes(corpus.read(spark, data_dir, "documents"), width=4, percent=85).drop("text_hash")
+    classes = near_duplicate_classes(corpus.read(spark, data_dir, "documents"), width=4, percent=85)
+    return classes.select("doc_id", "n_shingles", "component_id")
 
 
 JACCARD_CLASSES_SQL = rf"""

@@ -41,7 +41,10 @@ def finite_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def pack(
-    vectors: DataFrame, part_size: int, build: Callable[[np.ndarray, np.ndarray], Sequence] | None = None, more: str = ""
+    vectors: DataFrame,
+    part_size: int,
+    build: Callable[[np.ndarray, np.ndarray], Sequence] | None = None,
+    more: str = "",
 ) -> Blocks:
     """Deal vectors into parts of about ``part_size``, with the arrays ``ids`` and ``vectors`` in order of id.
 

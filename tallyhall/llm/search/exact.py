@@ -55,7 +55,8 @@ def exact_top_k(
     own id, and gets all of them if they are fewer than ``k``. Ties go to the smaller id. Zero vectors take part.
     An id counts once however often it is repeated. An empty input gives no rows.
     """
-    shards, asked = blocks.pack(quantized(vectors, scale), shard_size), blocks.pack(quantized(queries, scale), block_size)
+    shards = blocks.pack(quantized(vectors, scale), shard_size)
+    asked = blocks.pack(quantized(queries, scale), block_size)
     return blocks.search_all(shards, asked, partial(search_shard, k=k), k, "bigint")
 
 

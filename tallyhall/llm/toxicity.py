@@ -59,7 +59,7 @@ def train_toxicity(
     most_bytes: int = 64 << 20,
     most_cues: int = 4096,
 ) -> ToxicityModel:
-    """Fit a model on the ``text`` of confirmed ``toxic`` rows and of ``unlabelled`` ones, a ``prior`` of which is toxic.
+    """Fit a model on the ``text`` of confirmed ``toxic`` rows and ``unlabelled`` ones, of which ``prior`` are toxic.
 
     Each side is sampled down to ``most_texts`` distinct texts and ``most_bytes``. Null and empty texts teach
     nothing. Without examples, or without any cue, every text scores the prior.

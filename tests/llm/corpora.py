@@ -59,7 +59,13 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
 def document_table(rows: Iterable[Sequence]) -> pa.Table:
     """Documents from an id, a text and optionally a language. Their source is null."""
     named = [dict(zip(DOCUMENTS.names, row)) for row in rows]
-    return pa.Table.from_pylist([row | {"n_chars": len(row["text"]) if row["text"] else None} for row in named], DOCUMENTS)
+    sized = [row | {"n_chars": len(row["text"]) if row["text"] else None} for row in named]
+    return pa.Table.from_pylist(sized, DOCUMENTS)
+
+
+def table_of(schema: pa.Schema, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows in the order of a schema's columns."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
@@ -74,20 +80,20 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3
 
 def vectors(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Ids and embeddings, `with_clashes`."""
-    return with_clashes(spark.createDataFrame(pa.Table.from_pylist([dict(zip(VECTORS.names, row)) for row in rows], VECTORS)))
+    return with_clashes(spark.createDataFrame(table_of(VECTORS, rows)))
 
 
 def write_corpus(folder: Path, rows: Iterable[Sequence] = (), labels: Iterable[Sequence] = ()) -> str:
     """A corpus folder with these documents and labels, and no embeddings."""
     pq.write_table(document_table(rows), folder / "documents.parquet")
-    pq.write_table(pa.Table.from_pylist([dict(zip(LABELS.names, row)) for row in labels], LABELS), folder / "labels.parquet")
+    pq.write_table(table_of(LABELS, labels), folder / "labels.parquet")
     pq.write_table(VECTORS.empty_table(), folder / "embeddings.parquet")
     return str(folder)
 
 
 def read_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a table in a corpus folder."""
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:

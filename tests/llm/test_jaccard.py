@@ -38,7 +38,7 @@ def classes_by_brute_force(rows, width, percent):
 def families():
     """Near copies on both sides of the threshold, a chain of them, exact copies, and texts that share a passage."""
     random = Random(0)
-    texts = [edited(prose(size, size), random.randrange(1 + size // 25), seed) for size in (30, 200) for seed in range(60)]
+    texts = [edited(prose(n, n), random.randrange(1 + n // 25), seed) for n in (30, 200) for seed in range(60)]
     texts += [" ".join(prose(7, 400).split()[:size]) for size in (*range(1, 30), *range(30, 400, 23))]
     texts += [prose(8, 50).upper(), prose(8, 50).replace(" ", "\t\n")] * 5
     texts += [f"{prose(9, 80)} {prose(seed, random.randrange(40))}" for seed in range(30)]

@@ -16,7 +16,8 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 def base_by_brute_force(text):
     words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
     phrases = [(phrase.encode().split(), label) for phrase, label in PHRASES.items()]
-    places = [(at, label) for phrase, label in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+    everywhere = range(len(words))
+    places = [(at, label) for terms, label in phrases for at in everywhere if words[at : at + len(terms)] == terms]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 

@@ -52,7 +52,8 @@ def test_either_side_alone_helps_to_predict_a_word(model, context):
 def test_a_score_is_the_sum_over_all_words_of_one_text_whatever_its_neighbours(spark, model):
     def alone(text):
         symbols, shares, bounds = model.vocabulary.read(pa.array([text], pa.string()))
-        return len(symbols), (model.network.log_probabilities(model.network.windows(symbols, bounds), symbols) + shares).sum()
+        windows = model.network.windows(symbols, bounds)
+        return len(symbols), (model.network.log_probabilities(windows, symbols) + shares).sum()
 
     found = tuples(pseudo_likelihood(documents(spark, odd_rows()), model))
     expected = in_order((doc_id, *alone(text)) for doc_id, text in odd_rows())

@@ -73,7 +73,7 @@ def test_groups_are_even_for_copies_and_ties_do_not_depend_on_the_order_of_rows(
     tokenizer = DocumentTokenizer(tokenizer_definition(corpus.PACKING_TOKENIZER), 2)
     rows = [(doc_id, "the same few words") for doc_id in range(600)]
     one, other = (
-        tuples(pack_pieces(cut_documents(documents(spark, given), tokenizer), groups=4), "doc_id", "sequence_id", "offset")
+        tuples(pack_pieces(cut_documents(documents(spark, given), tokenizer), 4), "doc_id", "sequence_id", "offset")
         for given in (rows, rows[::-1])
     )
     assert one == other

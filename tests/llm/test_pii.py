@@ -41,7 +41,8 @@ def plain_base_spans(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     }
-    return [(kind, *hit.span()) for kind, (pattern, holds) in rules.items() for hit in re.finditer(pattern, text) if holds(hit[0])]
+    matches = [(kind, hit, holds) for kind, (pattern, holds) in rules.items() for hit in re.finditer(pattern, text)]
+    return [(kind, *hit.span()) for kind, hit, holds in matches if holds(hit[0])]
 
 
 @settings(max_examples=600, deadline=None)

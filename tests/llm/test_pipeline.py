@@ -20,9 +20,10 @@ JUNK = [(2000, prose(2000, 100).replace(" ", "### "), "xa")]
 COPIES = [(3000, CLEAN[201][1], "xa"), (3001, edited(CLEAN[201][1], 1, 0), "xa")]
 PRIVATE = [(4000, f"{prose(4000, 100)} jo@example.com", "xa")]
 ODD = [(*row, None) for row in odd_rows()]
-LABELS = [(row[0], 1, 0) for row in CLEAN[:200]] + [(row[0], None, 1) for row in TOXIC[:40]] + [(None, 1, 1), (9000, 1, None)]
+LABELS = [(row[0], 1, 0) for row in CLEAN[:200]] + [(row[0], None, 1) for row in TOXIC[:40]]
+LABELS += [(None, 1, 1), (9000, 1, None)]
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [query for query in vars(queries).values() if inspect.getmodule(query) is queries]
 
 
 @pytest.fixture(scope="module")

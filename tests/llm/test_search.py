@@ -102,5 +102,6 @@ def test_a_graph_has_shrinking_layers_and_leads_into_tight_clusters():
     graph = Graph.build(points, degree=8, beam_width=60)
     assert [links.shape for links in graph.layers()] == [(3, 8), (31, 8), (250, 8), (2000, 16)]
     for links in graph.layers():
-        assert all(node not in near and len(set(near[near >= 0])) == (near >= 0).sum() for node, near in enumerate(links))
+        for node, near in enumerate(links):
+            assert node not in near and len(set(near[near >= 0])) == (near >= 0).sum()
     assert (graph.search(points[-200:], 40)[0][:, 0] == np.arange(1800, 2000)).mean() >= 0.97

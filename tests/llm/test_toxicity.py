@@ -48,7 +48,8 @@ def test_training_turns_back_when_the_estimated_risk_on_harmless_text_is_negativ
 def test_held_out_labels_are_predicted(spark, large_sample):
     labels = dict(read_rows(large_sample, "labels", "doc_id", "toxic"))
     scored = tuples(queries.toxicity_scores(spark, large_sample))
-    pairs = np.array([(labels[doc_id], predicted) for doc_id, held_out, _, predicted in scored if held_out and doc_id in labels])
+    predicted = {doc_id: verdict for doc_id, held_out, _, verdict in scored if held_out}
+    pairs = np.array([(labels[doc_id], predicted[doc_id]) for doc_id in labels.keys() & predicted.keys()])
     assert 2 * pairs.all(axis=1).sum() / pairs.sum() > 0.9
 
 
