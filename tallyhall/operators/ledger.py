@@ -58,8 +58,10 @@ def journal(transactions: DataFrame, blocked_ids: Collection[str] = BLOCKED_IDS)
     )
 
 
-def replay_loads(transactions: DataFrame, facts: Sequence[str], blocked_ids: Collection[str] = BLOCKED_IDS) -> DataFrame:
-    """A row's ids, time and ``facts`` whenever it becomes valid (``sign`` 1) or ceases to be (-1), ``posted_at`` a load.
+def replay_loads(
+    transactions: DataFrame, facts: Sequence[str], blocked_ids: Collection[str] = BLOCKED_IDS
+) -> DataFrame:
+    """A row's ids, time and ``facts`` at the load, ``posted_at``, that makes it valid (``sign`` 1) or not (-1).
 
     Only the best copy of each load can take the lead, so a row that its own load outranks never appears.
     """

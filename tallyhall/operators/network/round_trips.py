@@ -56,7 +56,13 @@ def round_trips(payments: DataFrame, within_hours: int = 24) -> DataFrame:
     )
     starts_a_trip = F.col("transfer_id").isNotNull() & (F.col("direct_trips") + F.col("indirect_trips") > 0)
     return timeline.where(starts_a_trip).select(
-        "transfer_id", "sender_account", "receiver_account", "amount", "direct_trips", "indirect_trips", "first_return_at"
+        "transfer_id",
+        "sender_account",
+        "receiver_account",
+        "amount",
+        "direct_trips",
+        "indirect_trips",
+        "first_return_at",
     )
 
 

@@ -32,13 +32,15 @@ def reachable_accounts(payments: DataFrame, sources: DataFrame) -> DataFrame:
     for hops in count(1):
         arrivals = improvements.read().union(usable.select("receiver", "paid_at", F.lit(hops)))
         before = F.min(F.when(F.col("min_hops") < hops, F.col("first_reached_at"))).alias("before")
-        improved = arrivals.groupBy("account_id").agg(earliest, before).where(~F.equal_null("first_reached_at", "before"))
+        compared = arrivals.groupBy("account_id").agg(earliest, before)
+        improved = compared.where(~F.equal_null("first_reached_at", "before"))
         frontier = improvements.append(improved.drop("before").withColumn("min_hops", F.lit(hops)))
         size, start = frontier.agg(F.count("*"), F.min(epoch_micros(F.col("first_reached_at")))).first()
         known = improvements.read().groupBy("account_id").agg(earliest, F.min("min_hops").alias("min_hops"))
         if not size:
             return known
-        offered = salted_lookup(onward, broadcast_if_small(_as_senders(frontier), size), hubs, "inner", row_id="transfer_id")
+        senders = broadcast_if_small(_as_senders(frontier), size)
+        offered = salted_lookup(onward, senders, hubs, "inner", row_id="transfer_id")
         usable = offered.where(_is_in_time())
         if hops >= 4 and hops.bit_count() == 1:
             later = onward.where(epoch_micros(F.col("paid_at")) >= start)

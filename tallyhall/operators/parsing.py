@@ -131,14 +131,12 @@ def _with_exact_numbers(read: DataFrame, payload: Column) -> DataFrame:
     others = F.concat_ws("", *(name for name in texts.values() if name != "_amount_text"))
     is_in_doubt = ~F.col("_amount_text").rlike(PLAIN_AMOUNT) | others.contains(".") | others.contains("Infinity")
     quoted = read.withColumn("_quoted", F.when(is_in_doubt, F.regexp_replace(payload, NEXT_NUMBER, '$1"$2"')))
-    return quoted.withColumns(
-        {
-            name: F.expr(
-                f"if(_quoted IS NOT NULL AND {name} RLIKE r'{DOUBLE_TEXT}', get_json_object(_quoted, '$.{key}'), {name})"
-            )
-            for key, name in texts.items()
-        }
-    )
+
+    def exact(key: str, name: str) -> Column:
+        is_rounded = f"_quoted IS NOT NULL AND {name} RLIKE r'{DOUBLE_TEXT}'"
+        return F.expr(f"if({is_rounded}, get_json_object(_quoted, '$.{key}'), {name})")
+
+    return quoted.withColumns({name: exact(key, name) for key, name in texts.items()})
 
 
 def _amount_of(numeral: Column) -> Column:

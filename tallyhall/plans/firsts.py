@@ -30,7 +30,7 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 def mark_first(
     rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], row_id: Sequence[str], competes: Column
 ) -> DataFrame:
-    """Keep every row and add ``is_first``: whether it leads those that ``competes`` picks in its group of ``hot.columns``.
+    """Keep every row and add ``is_first``: whether it ``competes`` and wins in its group of ``hot.columns``.
 
     That takes one shuffle, in which the rows that do not compete are spread by a hash of ``row_id``. Only hot
     groups take two: they are split into heats in the same way, and then the winners of the heats meet.

@@ -58,11 +58,13 @@ def test_a_line_without_a_reference_gets_the_latest_open_top_up_of_four_days(run
     times = {"edge": march(1), "latest": march(4), "tied": march(4), "taken": march(5), "after": march(5, 0, 1)}
     history = [credit(name, 10, at) for name, at in times.items()]
     lines = [bank_line(1, " ", 10, march(5)), bank_line(2, "TAKEN", 10), bank_line(3, None, 11, march(5))]
-    assert run("bank_match_suggestions", history, bank_statement_lines=lines) == [(1, 3, 2, "latest"), (3, 0, None, None)]
+    suggestions = run("bank_match_suggestions", history, bank_statement_lines=lines)
+    assert suggestions == [(1, 3, 2, "latest"), (3, 0, None, None)]
 
 
 def test_a_statement_averages_over_all_days_of_its_month(run):
-    history = [credit("a", 100, datetime(2024, 2, 20)), debit("b", 31, march(31, 23)), credit("c", 5, datetime(2024, 4, 1))]
+    history = [credit("a", 100, datetime(2024, 2, 20)), debit("b", 31, march(31, 23))]
+    history += [credit("c", 5, datetime(2024, 4, 1))]
     # 10 of 29 days at 100, and then 30 days at 100 and one at 69.
     assert run("monthly_account_statements", history) == [
         ("A", FEBRUARY, 0, 100, 0, 100, 1, Decimal("34.48")),
@@ -119,7 +121,8 @@ def test_reversals_cancel_settled_breaks_and_are_not_drafted_twice(run):
 
 
 def test_the_daily_audit_counts_the_quarantine_and_the_overdrawn(run):
-    events = [credit("a", 10), credit("a", 10), credit("b", 5, customer_id=None), *of_transfer("T", march(3), debit("c", 30, march(2)))]
+    events = [credit("a", 10), credit("a", 10), credit("b", 5, customer_id=None)]
+    events += of_transfer("T", march(3), debit("c", 30, march(2)))
     raw = [*as_raw(events), {"id": 9, "file_name": "feed.json", "raw_payload": "{", "loaded_at": march(3)}]
     assert run("refresh_and_audit", raw_transactions=raw) == [
         (None, 0, 0, 0, 0, 1, 0, 0, 0, "PASS", None),
@@ -129,7 +132,8 @@ def test_the_daily_audit_counts_the_quarantine_and_the_overdrawn(run):
 
 
 def test_a_sound_copy_behind_a_faulty_one_is_recoverable(run):
-    history = [credit("a", -5, march(1, 8)), credit("a", 6, march(1, 10)), credit("a", 5), credit("b", 5), credit("b", -5)]
+    history = [credit("a", -5, march(1, 8)), credit("a", 6, march(1, 10)), credit("a", 5)]
+    history += [credit("b", 5), credit("b", -5)]
     assert [(row[0], *row[-2:]) for row in run("recoverable_transactions", history)] == [(3, 1, "NEG_AMOUNT")]
 
 

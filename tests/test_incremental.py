@@ -48,7 +48,8 @@ def test_the_dashboard_job_resumes_after_a_stop_at_any_stage(spark, awkward, tmp
     with stopped("before", commit=4):
         topic_to_dashboard(spark, awkward, warehouse_dir=str(tmp_path))
     for _ in range(2):
-        assert_matches_sql(topic_to_dashboard(spark, awkward, warehouse_dir=str(tmp_path)), TOPIC_TO_DASHBOARD_SQL, awkward)
+        logged = topic_to_dashboard(spark, awkward, warehouse_dir=str(tmp_path))
+        assert_matches_sql(logged, TOPIC_TO_DASHBOARD_SQL, awkward)
 
 
 def test_a_late_copy_takes_the_entry_away_from_its_former_account_and_day(warehouse):

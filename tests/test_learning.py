@@ -38,7 +38,9 @@ def least_cost_found(points, restarts=30):
     return min(costs)
 
 
-@pytest.mark.parametrize(("tables", "options"), [("medium_sample", {}), ("large_sample", {}), ("large_sample", {"trial_steps": 0})])
+@pytest.mark.parametrize(
+    ("tables", "options"), [("medium_sample", {}), ("large_sample", {}), ("large_sample", {"trial_steps": 0})]
+)
 def test_segments_are_settled_and_about_as_tight_as_many_restarts_get(spark, request, tables, options):
     data_dir = request.getfixturevalue(tables)
     counts = ", ".join(f"count(*) FILTER (transaction_type = '{name}')" for name in TRANSACTION_TYPES)

@@ -102,7 +102,8 @@ def test_a_tree_has_the_files_and_lines_of_a_table_whatever_the_names_and_the_bl
         "large.json": "\r\n".join("" if number % 7 == 0 else f'{{"n":{number}}}' for number in range(60)),
     }
     table = frame(spark, "landed_files", [{"file_name": name, "content": text} for name, text in files.items()])
-    packed, tree = PackedLanding(table), FolderLanding(spark, Location(spark, write_files(tmp_path, files)), block_bytes)
+    packed = PackedLanding(table)
+    tree = FolderLanding(spark, Location(spark, write_files(tmp_path, files)), block_bytes)
     assert tuples(tree.files(), "file_name", "size_bytes") == tuples(packed.files(), "file_name", "size_bytes")
     lines = tuples(tree.lines(), "file_name", "line_number", "raw_payload")
     assert lines == tuples(packed.lines())

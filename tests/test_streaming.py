@@ -116,16 +116,18 @@ def test_a_batch_reads_none_of_the_old_history_and_yet_remembers_its_ids(spark,
         scanned.append(rows.count() if isinstance(version, Commit) else 0)
         return rows
 
-    catch_up(*[leg(number, datetime(2024, 1, 1), f"old{number}", f"T{number}") for number in range(500)], leg(500, march(9), "a", "X"))
+    old = [leg(number, datetime(2024, 1, 1), f"old{number}", f"T{number}") for number in range(500)]
+    catch_up(*old, leg(500, march(9), "a", "X"))
     scan, scanned = Version._scan, []
     monkeypatch.setattr(Version, "_scan", counting_scan)
     displacing = leg(502, march(9, 1), "a", "X", transaction_at=march(8))
-    result = catch_up(leg(501, march(9, 1), "old7", "T7"), displacing, leg(503, march(9, 1), "b", "X", direction="DEBIT"))
+    replay, partner = leg(501, march(9, 1), "old7", "T7"), leg(503, march(9, 1), "b", "X", direction="DEBIT")
+    result = catch_up(replay, displacing, partner)
     assert sum(scanned) < 20
     assert_matches_sql(result, statement_of(name), str(tmp_path))
 
 
-def test_a_lone_leg_is_appended_once_its_hour_has_passed_on_every_partition_that_is_not_idle(spark, warehouse, tmp_path):
+def test_a_lone_leg_is_appended_once_its_hour_has_passed_on_every_active_partition(spark, warehouse, tmp_path):
     def appended_after(*messages):
         deliver(tmp_path, arrow_table("topic_messages", messages))
         topic = stream_topic_table(spark, table_path(tmp_path, "topic_messages"))

@@ -92,7 +92,8 @@ def test_a_pack_leaves_superseded_rows_behind(spark, warehouse, monkeypatch):
 def test_a_narrowed_read_narrows_the_revisions_too(spark, warehouse):
     merge(warehouse, ("insert", "a", 1), ("insert", "b", 1))
     merge(warehouse, ("update", "a", 2), ("update", "b", 2))
-    rows = warehouse.version().read("pairs", KeySet(frame(spark, "key string", [{"key": "a"}]), "key"), F.col("key") < "b")
+    wanted = KeySet(frame(spark, "key string", [{"key": "a"}]), "key")
+    rows = warehouse.version().read("pairs", wanted, F.col("key") < "b")
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert (plan.count("LeftSemi"), plan.count("LessThan(key,b)"), tuples(rows)) == (2, 2, [("a", 2)])
 
