@@ -183,6 +183,6 @@ def _routes(hops: DataFrame) -> DataFrame:
     for end in PAIR:
         links = lookup(links, degrees.toDF(end, f"{end}_links"), [end])
     oriented = stage(links.select(*PAIR, "count", (standing("sender") < standing("receiver")).alias("leads_up")))
-    corners = named(oriented.where(~F.col("leads_up")), "ab").join(named(oriented.where("leads_up"), "bc"), "b")
+    corners = pair_join(named(oriented.where(~F.col("leads_up")), "ab"), named(oriented.where("leads_up"), "bc"), ["b"])
     triangles = lookup(corners, named(oriented, "ca"), ["c", "a"], "inner")
     return triangles.select(F.inline(F.array(rotation(*"abc"), rotation(*"bca"), rotation(*"cab"))))

@@ -12,6 +12,7 @@ BROADCAST_SETTING = "spark.tallyhall.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 TILE_SETTING = "spark.tallyhall.tileRows"
 DEFAULT_TILE_ROWS = 1_000
+SAMPLED_ROWS_PER_TILE = 20
 MOST_CROWDED_KEYS = 10_000
 SALTS_PER_PARTITION = 8
 
@@ -110,10 +111,13 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 
 
 def _most_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int) -> DataFrame:
+    """The sizes are estimated from a sample. They only shape the grids, and one above zero proves a row."""
+    rate = min(1.0, SAMPLED_ROWS_PER_TILE / tile_side)
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     return (
-        sides.groupBy(*keys)
-        .agg(F.count_if("_is_left").alias("_lefts"), F.count_if(~F.col("_is_left")).alias("_rights"))
+        sides.sample(rate, seed=0)
+        .groupBy(*keys)
+        .agg((F.count_if("_is_left") / rate).alias("_lefts"), (F.count_if(~F.col("_is_left")) / rate).alias("_rights"))
         .where(F.greatest("_lefts", "_rights") > tile_side)
         .orderBy(F.desc(F.col("_lefts") + F.col("_rights")))
         .limit(MOST_CROWDED_KEYS)

@@ -60,3 +60,8 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(result: DataFrame, expected: DataFrame) -> None:
     """Fail unless the result has exactly the expected rows, in the expected columns."""
     assert bag_of(result.select(*expected.columns).toArrow()) == bag_of(expected.toArrow())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -14,7 +14,7 @@ from tallyhall.queries.layers import TOPIC_TO_DASHBOARD_SQL, topic_to_dashboard
 from tallyhall.queries.ledger import APPEND_ONLY_JOURNAL_SQL
 from tallyhall.sources.tables import read_table
 from tests.building import as_raw, frame, march, transaction
-from tests.comparing import assert_matches_sql, assert_same_rows, tuples
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, tuples
 from tests.stopping import stopped
 
 BORDERS = [datetime(2024, 1, 1), march(2), march(10, 12), march(13), datetime(2025, 1, 1)]
@@ -66,6 +66,16 @@ def test_a_late_copy_takes_the_entry_away_from_its_former_account_and_day(wareho
     assert [(day.day, batch) for day, batch in days] == [(4, 3), (6, 1), (7, 2)]
 
 
+def test_the_summary_reads_only_the_days_that_a_batch_touches(warehouse, monkeypatch):
+    apply(warehouse, 1, *[transaction(f"t{day}", transaction_at=march(day)) for day in range(1, 11)])
+    read, summarize = [], incremental.financial_summary
+    monkeypatch.setattr(incremental, "financial_summary", lambda rows: read.append(rows) or summarize(rows))
+    apply(warehouse, 2, transaction("t5", transaction_at=march(4)))
+    assert [day.day for (day,) in tuples(read[0], "event_date")] == [4, 4]
+    scans = [line for line in plan_of(read[0]).splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and all("In(event_date" in scan for scan in scans)
+
+
 def test_a_late_leg_closes_a_break_and_its_displacement_reopens_it(warehouse):
     states = []
     rejected_copy = leg("credit", "CREDIT", amount=Decimal(-1), transaction_at=march(1))

@@ -12,6 +12,7 @@ from tallyhall.plans.joins import lookup
 from tallyhall.queries._inputs import raw_rows, valid_raw
 from tallyhall.queries.catalog import QUERIES
 from tests.building import settings
+from tests.comparing import plan_of
 
 ROWS = 120_000
 
@@ -28,10 +29,6 @@ SHUFFLE_BUDGETS = {
 }
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def busiest_task_share(rows, *columns):
     """The share of the rows that the largest task of the last stage yields, when ``columns`` are computed."""
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), *map(F.max, columns)).collect()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhall.plans.membership import KeySet
 from tallyhall.sources import warehouse as storage
 from tests.building import frame
-from tests.comparing import tuples
+from tests.comparing import plan_of, tuples
 
 
 def merge(warehouse, *changes):
@@ -94,7 +94,7 @@ def test_a_narrowed_read_narrows_the_revisions_too(spark, warehouse):
     merge(warehouse, ("update", "a", 2), ("update", "b", 2))
     wanted = KeySet(frame(spark, "key string", [{"key": "a"}]), "key")
     rows = warehouse.version().read("pairs", wanted, F.col("key") < "b")
-    plan = rows._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(rows)
     assert (plan.count("LeftSemi"), plan.count("LessThan(key,b)"), tuples(rows)) == (2, 2, [("a", 2)])
 
 
