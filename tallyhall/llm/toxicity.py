@@ -67,13 +67,14 @@ def train_toxicity(
     positives, others = (bounded_sample(rows, most_texts, most_bytes) for rows in (toxic, unlabelled))
     sample = positives.withColumn("confirmed", F.lit(True)).union(others.withColumn("confirmed", F.lit(False)))
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
-    cues = _select_cues(sample, positives.count(), others.count(), prior, most_cues)
+    sizes = positives.count(), others.count()
+    cues = _select_cues(sample, *sizes, prior, most_cues)
     if cues.empty:
         return ToxicityModel(cues, np.zeros((2, 0)), _log_odds(prior))
     schema = "cue array<int>, counts array<int>, n_words bigint"
     ticketed = sample.withColumn("ticket", F.xxhash64("text"))
     rows = per_text(ticketed, _cue_columns, schema, cues, keep=["confirmed", "ticket"]).toArrow()
-    return _fit(rows.sort_by([("confirmed", "ascending"), ("ticket", "ascending")]), cues, prior)
+    return _fit(rows.sort_by([("confirmed", "ascending"), ("ticket", "ascending")]), cues, _cautious(prior, *sizes))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -146,6 +147,11 @@ def _margins(weights: np.ndarray, bias: float, cue: np.ndarray, values: np.ndarr
     return bias + sums((weights.take(cue, axis=1) * values).sum(axis=0), bounds)
 
 
+def _cautious(prior: float, positives: int, others: int) -> float:
+    """The prior plus two standard errors. One that is too low makes the fit pass some toxic texts off as harmless."""
+    return min(1.0, prior + 2 * np.sqrt(prior * (1 - prior) * (prior / positives + 1 / others)))
+
+
 def _log_odds(share: float) -> float:
     return float(np.log(share / (1 - share)))
 
