@@ -25,6 +25,7 @@ from tallyhall.llm import postings
 from tallyhall.llm.arrays import run_bounds, run_starts, to_lists
 from tallyhall.llm.jaccard.shingles import ShingleSets, least_shared, level_of
 from tallyhall.llm.jaccard.tiles import LINK_SCHEMA, search_tile
+from tallyhall.llm.sampling import is_among_most_frequent
 from tallyhall.llm.tasks import per_group, per_task, per_text, slices
 from tallyhall.operators.network.components import component_names
 from tallyhall.plans.joins import lookup, pair_join, salted_lookup
@@ -115,8 +116,8 @@ class _Join:
 
     def _shared_signatures(self) -> DataFrame:
         """``signature`` and ``set_id`` wherever a signature is in two sets, and for a few that are in one."""
-        repeats = self.rows.select(F.explode("repeats").alias("signature")).groupBy("signature").count()
-        hot = repeats.orderBy(F.desc("count"), "signature").limit(MOST_HOT_SIGNATURES).toArrow()["signature"]
+        repeats = stage(self.rows.select(F.explode("repeats").alias("signature")).groupBy("signature").count())
+        hot = repeats.where(is_among_most_frequent(repeats, "count", MOST_HOT_SIGNATURES)).toArrow()["signature"]
         total = self.rows.agg(F.sum("n_signatures")).first()[0] or 0
         shards = max(shuffle_width(self.rows.sparkSession), total // SIGNATURES_PER_SHARD)
         arguments = self._width, self._percent, pd.Index(hot.to_numpy()), shards

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.llm.sampling import is_among_most_frequent
 from tallyhall.llm.tasks import per_task, slices
 from tallyhall.llm.words import PUNCTUATION, WHITESPACE, Words
 from tallyhall.plans.scratch import stage
@@ -46,9 +47,7 @@ def count_vocabulary(documents: DataFrame, most_words: int) -> Vocabulary:
     """Count every word of every ``text``. All but the ``most_words`` commonest share their stem's rest evenly."""
     partial = per_task(documents.select("text"), _count_words, "word bigint, stem int, uses bigint")
     counts = stage(partial.groupBy("word", "stem").agg(F.sum("uses").alias("uses")))
-    levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(most_words).toArrow()
-    fitting = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= most_words]
-    is_listed = F.col("uses") >= int(fitting[-1]) if len(fitting) else F.lit(False)
+    is_listed = is_among_most_frequent(counts, "uses", most_words)
     listed = counts.where(is_listed).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
     rests = counts.where(~is_listed).groupBy("stem").agg(F.sum("uses"), F.count("*")).toArrow()
 

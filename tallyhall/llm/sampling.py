@@ -1,7 +1,7 @@
-"""Bounded samples of texts to fit models on."""
+"""Bounded selections from large tables. A threshold picks them, so no task has to gather every task's best rows."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.plans.scratch import stage
@@ -15,7 +15,16 @@ def bounded_sample(documents: DataFrame, most_texts: int, most_bytes: int) -> Da
     """
     ticket, size = F.xxhash64("text"), F.octet_length("text")
     eligible = documents.select("text").where(size.between(1, most_bytes // 10))
-    tickets = eligible.select(ticket.alias("ticket"), size.alias("size")).distinct()
-    first = tickets.orderBy("ticket").limit(most_texts).toArrow().sort_by("ticket")
+    tickets = stage(eligible.select(ticket.alias("ticket"), size.alias("size")).distinct())
+    # Tickets are uniform, so this range of them holds about twice as many as are needed.
+    share = 2 * (most_texts + 20) / max(1, tickets.count())
+    first = tickets.where(F.col("ticket") <= 2.0**64 * (share - 0.5)).toArrow().sort_by("ticket")[:most_texts]
     drawn = first["ticket"].to_numpy()[np.cumsum(first["size"].to_numpy(), dtype=np.int64) <= most_bytes]
     return stage(eligible.where(ticket <= int(drawn[-1]) if len(drawn) else F.lit(False)).distinct())
+
+
+def is_among_most_frequent(counts: DataFrame, column: str, most_rows: int) -> Column:
+    """A test for the rows with the highest counts, of which there are at most ``most_rows``. Ties stay together."""
+    levels = counts.groupBy(column).agg(F.count("*").alias("rows")).orderBy(F.desc(column)).limit(most_rows).toArrow()
+    fitting = levels[column].to_numpy()[np.cumsum(levels["rows"].to_numpy()) <= most_rows]
+    return F.col(column) >= int(fitting[-1]) if len(fitting) else F.lit(False)
