@@ -51,9 +51,6 @@ def personal_data_detector(spark: SparkSession) -> Detector:
     return train_detector(synthetic_examples(spark))
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies among the training sequences, with a checksum in place of its ids."""
-    tokenizer = packing.DocumentTokenizer(tokenizer_definition(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    pieces = packing.cut_documents(documents, tokenizer)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(digests, packing.group_count(documents))
+def packing_tokenizer(tokenizer_dir: str | None = None) -> packing.DocumentTokenizer:
+    """The tokenizer of the training sequences."""
+    return packing.DocumentTokenizer(tokenizer_definition(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)

@@ -22,6 +22,9 @@ from tallyhall.llm.token_cache import ID_TYPE, Encoded, TokenCache
 CAPACITY = 4096
 DOCUMENTS_PER_GROUP = 20_000
 
+# Where the ids travel with their pieces, a group also has no more than about this much text.
+TEXT_BYTES_PER_GROUP = 16 << 20
+
 # A tokenizer that gives these the same ids ignores white space, so it can be run word by word.
 _SPACINGS = ("one, two three", " one,\ntwo \t three ")
 
@@ -67,17 +70,18 @@ def cut_documents(documents: DataFrame, tokenizer: DocumentTokenizer, capacity:
     return per_task(documents.select("doc_id", "text"), _cut, schema, tokenizer, capacity)
 
 
-def group_count(documents: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP) -> int:
+def group_count(documents: DataFrame, with_ids: bool) -> int:
     """How many groups to pack these documents in. Each group leaves about one sequence part empty."""
-    return max(1, ceil(documents.count() / documents_per_group))
+    text_bytes = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) if with_ids else 0
+    return max(1, ceil(documents.count() / DOCUMENTS_PER_GROUP), ceil(text_bytes / TEXT_BYTES_PER_GROUP))
 
 
 def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed: int = 0) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, replacing any columns of these names.
 
     Pieces of equal length are placed by ``doc_id`` and ``start``, so the result does not depend on the order of the
-    rows. All other columns travel along: drop or digest ``ids`` first if only the layout is wanted. No pieces give
-    no rows.
+    rows. All other columns travel along: drop or digest ``ids`` first if only the layout is wanted. The pieces of a
+    sequence come out together and in order. No pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     columns = pieces.columns
@@ -85,7 +89,9 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed:
     def place(group: pa.Table) -> Sequence:
         ordered = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
         bins, offsets = first_fit(ordered["length"].to_numpy().tolist(), capacity)
-        return *ordered.select(columns).columns, ordered["sequence_id"].to_numpy() + bins, offsets
+        order = np.argsort(bins, kind="stable")
+        sequence_ids = group["sequence_id"][0].as_py() + bins[order]
+        return *ordered.select(columns).take(order).columns, sequence_ids, offsets[order]
 
     first_of_group = F.shiftleft(F.pmod(F.xxhash64(F.struct("*"), F.lit(seed)), F.lit(groups)), 32)
     schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"

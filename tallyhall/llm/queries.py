@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm import bpe, corpus, licences, quality, toxicity
+from tallyhall.llm import bpe, corpus, licences, packing, quality, toxicity
 from tallyhall.llm.jaccard.join import near_duplicate_classes
 from tallyhall.llm.masked.scoring import pseudo_likelihood, train_masked_model
 from tallyhall.llm.pii.candidates import BASE_KINDS
@@ -48,7 +48,10 @@ def masked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in training sequences of 4,096 tokens."""
-    return corpus.packing_layout(corpus.read(spark, data_dir, "documents"), tokenizer_dir)
+    documents = corpus.read(spark, data_dir, "documents")
+    pieces = packing.cut_documents(documents, corpus.packing_tokenizer(tokenizer_dir))
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack_pieces(digests, packing.group_count(documents, with_ids=False))
 
 
 def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhall.llm.licence_templates import TEMPLATES, notice
 from tallyhall.llm.licences import build_index, scan_licences
-from tests.comparing import tuples
+from tests.comparing import plan_of, tuples
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -63,5 +63,5 @@ def test_a_template_is_indexed_by_the_words_that_are_rarest_in_the_corpus(spark)
 
 
 def test_no_python_runs_in_the_plan(spark):
-    plan = scanned(spark, [(1, "text")])._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(scanned(spark, [(1, "text")]))
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan)

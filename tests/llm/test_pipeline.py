@@ -4,6 +4,7 @@ The insults, the junk and the address are made up for the tests.
 """
 
 import inspect
+from itertools import pairwise
 
 import pytest
 
@@ -11,7 +12,7 @@ import corpus_pipeline
 from tallyhall.llm import corpus, queries
 from tallyhall.plans.scratch import stage
 from tests.comparing import tuples
-from tests.llm.corpora import edited, in_order, odd_rows, prose, with_clashes, write_corpus
+from tests.llm.corpora import edited, odd_rows, prose, with_clashes, write_corpus
 from tests.llm.test_toxicity import insulting
 
 CLEAN = [(seed, prose(seed + 100, 200), "xa") for seed in range(300)]
@@ -72,7 +73,11 @@ def test_only_personal_data_is_changed(results):
 
 def test_all_that_is_left_is_packed(results):
     before, pieces = results["packing"]
-    assert tuples(pieces.where("start = 0"), "doc_id") == in_order(tuples(before, "doc_id"))
+    assert tuples(pieces.where("start = 0"), "doc_id") == tuples(before, "doc_id")
+    stored = pieces.toArrow().to_pylist()
+    assert all(len(piece["ids"]) == 4 * piece["length"] for piece in stored)
+    for one, following in pairwise(stored):
+        assert following["offset"] == (one["offset"] + one["length"]) * (following["sequence_id"] == one["sequence_id"])
 
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
