@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhall.llm import corpus
 from tallyhall.llm.corpus import DOCUMENT_COLUMNS
 from tallyhall.llm.jaccard.join import near_duplicate_classes
+from tallyhall.llm.packing import cut_documents, group_count, pack_pieces
 from tallyhall.llm.pii.detection import redact
 from tallyhall.llm.quality import classify_quality
 from tallyhall.llm.toxicity import score_toxicity
@@ -59,8 +60,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all rows out in sequences of 4,096 tokens, as one row per piece. A null or empty text is one end token."""
-    return corpus.packing_layout(docs)
+    """Pack all rows into sequences of 4,096 tokens. A null or empty text is one end token.
+
+    The result has one row per piece with its token ``ids``, and the pieces of a sequence follow each other in a file.
+    """
+    return pack_pieces(cut_documents(docs, corpus.packing_tokenizer()), group_count(docs, with_ids=True))
 
 
 STAGES = [
