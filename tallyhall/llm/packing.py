@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhall.llm.arrays import bounds_of, ranges, to_binary
+from tallyhall.llm.arrays import bounds_of, decoded_utf8, ranges, to_binary
 from tallyhall.llm.tasks import per_group, per_task, slices
 from tallyhall.llm.token_cache import ID_TYPE, Encoded, TokenCache
 
@@ -28,6 +28,9 @@ TEXT_BYTES_PER_GROUP = 16 << 20
 # A tokenizer that gives these the same ids ignores white space, so it can be run word by word.
 _SPACINGS = ("one, two three", " one,\ntwo \t three ")
 
+_MARK = "\x01"
+_WORDS_PER_TEXT = 256
+
 
 class DocumentTokenizer:
     """A tokenizer of the `tokenizers` library, from its JSON definition, that ends each document with ``end_id``."""
@@ -36,7 +39,7 @@ class DocumentTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id = end_id
+        self._end_id, self._mark_ids = end_id, self._ids(_MARK)
         self._cache = TokenCache([token.content for token in self._tokenizer.get_added_tokens_decoder().values()])
         by_word = [number for word in _SPACINGS[0].split() for number in self._ids(word)]
         self._ignores_spacing = all(self._ids(text) == by_word for text in _SPACINGS)
@@ -46,17 +49,27 @@ class DocumentTokenizer:
         if self._ignores_spacing:
             ids, bounds = self._cache.encode(texts, self._encode_words)
         else:
-            lists = [self._ids(text or "") for text in texts.to_pylist()]
-            ids, bounds = np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of([len(ids) for ids in lists])
+            ids, bounds = self._encode_each(decoded_utf8(texts).to_pylist())
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: list[str]) -> Encoded:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return np.array(encoding.ids, ID_TYPE), bounds_of(sizes)
+        """The library is much quicker on running text without offsets, so a mark after each word tells them apart."""
+        groups = (words[first : first + _WORDS_PER_TEXT] for first in range(0, len(words), _WORDS_PER_TEXT))
+        texts = [f" {_MARK} ".join([*group, ""]) for group in groups]
+        # One text per call keeps the task on one core.
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        marks = np.flatnonzero(np.isin(ids, self._mark_ids))
+        if len(marks) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, marks), np.append(0, marks - np.arange(len(words)))
+
+    def _encode_each(self, texts: list[str]) -> Encoded:
+        lists = [self._ids(text) for text in texts]
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of([len(ids) for ids in lists])
 
 
 def cut_documents(documents: DataFrame, tokenizer: DocumentTokenizer, capacity: int = CAPACITY) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhall.llm.token_cache import tokenizer_definition
 from tests.comparing import tuples
 from tests.llm.corpora import documents, in_order, odd_rows, prose, write_corpus
 
-FRAGMENTS = [*" \n\t\r\v\f\x1c\x85\xa0 　́'<!.a1Σİ", "  ", "'s", "'LL", "the", "aaa", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\v\f\x01\x1c\x85\xa0 　́'<!.a1Σİ", "  ", "'s", "'LL", "the", "aaa", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(
     st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join),
     min_size=1,
