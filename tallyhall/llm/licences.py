@@ -63,10 +63,11 @@ def build_index(documents: DataFrame, templates: Sequence[Template] = TEMPLATES)
     terms = stage(terms.join(present.groupBy("word").count(), "word", "left").withColumn("idf", idf))
 
     rarest_first = Window.partitionBy("template").orderBy(F.desc("idf"), F.length("word").desc(), "offset")
+    rarer_half = F.greatest(F.ceil(F.col("length") / 2), F.lit(LEAST_AGREEING_WORDS))
     postings = (
         terms.withColumn("slack", F.when(F.col("is_base"), 0).otherwise(SLACK_WORDS))
         .select("word", "template", "offset", "length", "slack", F.row_number().over(rarest_first).alias("rank"))
-        .where(F.col("rank") <= RARE_WORDS_PER_TEMPLATE)
+        .where(F.col("rank") <= F.least(rarer_half, F.lit(RARE_WORDS_PER_TEMPLATE)))
     )
     weighted = terms.groupBy("template", "label", "is_base", "key_phrases", "length").agg(
         F.array_sort(F.collect_set(F.struct("word", "idf"))).alias("terms")

@@ -58,7 +58,8 @@ def test_wording_may_vary_but_key_phrases_and_word_order_may_not(spark):
 
 
 def test_a_template_is_indexed_by_the_words_that_are_rarest_in_the_corpus(spark):
-    index = build_index(documents(spark, [(1, "a b c"), (2, "a c"), (3, "c")]), [notice("own", "a b c d e f", "d e")])
+    corpus = documents(spark, [(1, "a b c"), (2, "a c"), (3, "c")])
+    index = build_index(corpus, [notice("own", "a b c d e f a c", "d e")])
     assert tuples(index.postings, "word", "offset") == [("b", 1), ("d", 3), ("e", 4), ("f", 5)]
 
 
