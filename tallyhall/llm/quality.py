@@ -7,7 +7,7 @@ as long as less than a third of a language is junk.
 
 from math import log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.llm.kneser_ney import KneserNeyModel, perplexities
@@ -54,13 +54,7 @@ def classify_quality(
 
 
 def _quantiles(scored: DataFrame, low: float, high: float) -> DataFrame:
-    """Quantiles of log-perplexity, rounded up to a bin. They come from a histogram, so no language is ever sorted."""
-    edge = (F.ceil(F.log("perplexity") * BINS_PER_NAT) / BINS_PER_NAT).alias("edge")
-    language = Window.partitionBy("lang")
-    reached = F.sum("count").over(language.orderBy("edge")) / F.sum("count").over(language)
-    histogram = scored.groupBy("lang", edge).count().withColumn("reached", reached)
-
-    def at(share: float) -> Column:
-        return F.min(F.when(F.col("reached") >= share, F.col("edge")))
-
-    return histogram.groupBy("lang").agg(at(low).alias("low"), at(0.5).alias("median"), at(high).alias("high"))
+    """Quantiles of log-perplexity rounded up to a bin. Each task sends one histogram of bounded size per language."""
+    edge = F.ceil(F.log("perplexity") * BINS_PER_NAT) / BINS_PER_NAT
+    levels = scored.groupBy("lang").agg(F.percentile(edge, [low, 0.5, high]).alias("at"))
+    return levels.selectExpr("lang", "at[0] AS low", "at[1] AS median", "at[2] AS high")
