@@ -7,8 +7,8 @@ from tallyhall.llm import packing, toxicity
 from tallyhall.llm.kneser_ney import KneserNeyModel, train_kneser_ney
 from tallyhall.llm.pii.detection import Detector, train_detector
 from tallyhall.llm.pii.examples import synthetic_examples
+from tallyhall.llm.sampling import MOST_TEXTS, lowest_tickets
 from tallyhall.llm.token_cache import tokenizer_definition
-from tallyhall.plans.membership import KeySet
 from tallyhall.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -29,9 +29,11 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
 
 
-def labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that have one of these labels."""
-    return KeySet(labels.dropna(subset="doc_id"), "doc_id").select_from(documents.select("doc_id", "text"))
+def labelled(documents: DataFrame, labels: DataFrame, most_labels: int = MOST_TEXTS) -> DataFrame:
+    """The documents of up to ``most_labels`` of these labels, drawn by a hash of the id. No text is shuffled."""
+    drawn = lowest_tickets(labels.select(F.xxhash64("doc_id").alias("ticket"), "doc_id"), most_labels)
+    ids = F.broadcast(documents.sparkSession.createDataFrame(drawn.select(["doc_id"])))
+    return documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:

@@ -1,11 +1,22 @@
 """Bounded selections from large tables. A threshold picks them, so no task has to gather every task's best rows."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.plans.scratch import stage
 
+MOST_TEXTS = 20_000
+
+
+def lowest_tickets(rows: DataFrame, most_rows: int) -> pa.Table:
+    """Up to ``most_rows`` distinct narrow rows, in the order of their ``ticket``, which must be a 64-bit hash."""
+    distinct = stage(rows.distinct())
+    # Tickets are uniform, so this range of them holds about twice as many as are needed.
+    share = 2 * (most_rows + 20) / max(1, distinct.count())
+    return distinct.where(F.col("ticket") <= 2.0**64 * (share - 0.5)).toArrow().sort_by("ticket")[:most_rows]
+
 
 def bounded_sample(documents: DataFrame, most_texts: int, most_bytes: int) -> DataFrame:
     """Distinct, non-empty values of ``text`` within both bounds, stored.
@@ -15,10 +26,7 @@ def bounded_sample(documents: DataFrame, most_texts: int, most_bytes: int) -> Da
     """
     ticket, size = F.xxhash64("text"), F.octet_length("text")
     eligible = documents.select("text").where(size.between(1, most_bytes // 10))
-    tickets = stage(eligible.select(ticket.alias("ticket"), size.alias("size")).distinct())
-    # Tickets are uniform, so this range of them holds about twice as many as are needed.
-    share = 2 * (most_texts + 20) / max(1, tickets.count())
-    first = tickets.where(F.col("ticket") <= 2.0**64 * (share - 0.5)).toArrow().sort_by("ticket")[:most_texts]
+    first = lowest_tickets(eligible.select(ticket.alias("ticket"), size.alias("size")), most_texts)
     drawn = first["ticket"].to_numpy()[np.cumsum(first["size"].to_numpy(), dtype=np.int64) <= most_bytes]
     return stage(eligible.where(ticket <= int(drawn[-1]) if len(drawn) else F.lit(False)).distinct())
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.llm.arrays import GOLDEN, from_lists, owners_of, sigmoid, sums, to_lists
-from tallyhall.llm.sampling import bounded_sample
+from tallyhall.llm.sampling import MOST_TEXTS, bounded_sample
 from tallyhall.llm.tasks import per_task, per_text, slices
 from tallyhall.llm.words import PUNCTUATION, WHITESPACE, Words
 
@@ -55,7 +55,7 @@ def train_toxicity(
     toxic: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    most_texts: int = 20_000,
+    most_texts: int = MOST_TEXTS,
     most_bytes: int = 64 << 20,
     most_cues: int = 4096,
 ) -> ToxicityModel:
