@@ -21,6 +21,7 @@ from tallyhall.plans.skew import hot_keys
 
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
 BATCHES_IN_MEMORY = 100
+LEAST_EDGES_PER_TASK = 100_000
 
 
 def connected_accounts(payments: DataFrame) -> DataFrame:
@@ -62,7 +63,9 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
             yield pd.DataFrame({"node": nodes, "ticket": tickets[lowest], "name": nodes[lowest]})
 
     node_type = edges.schema["low"].dataType.simpleString()
-    offered = edges.mapInPandas(offers, f"node {node_type}, ticket bigint, name {node_type}")
+    # Edges that are spread thinly over many tasks would hardly connect within any.
+    packed = edges.coalesce(edges.count() // LEAST_EDGES_PER_TASK + 1)
+    offered = packed.mapInPandas(offers, f"node {node_type}, ticket bigint, name {node_type}")
     return stage(offered.groupBy("node").agg(F.min(F.struct("ticket", "name"))["name"].alias("name")))
 
 
