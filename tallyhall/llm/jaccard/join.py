@@ -4,9 +4,9 @@
 2. One shuffle of packed signatures finds those that occur in two sets. A set can only have a partner if many of its
    signatures do, which rules out nearly all texts, including those that merely share a passage. The others keep
    their rarest signatures, as in a prefix filter: similar sets are sure to keep a common one.
-3. Sets gather in tiles of bounded size around an anchor with which they share a signature. In each tile a count-vector
-   R-tree bounds the overlaps, and the pairs that survive are verified.
-4. Sets that share a signature across tiles, and are not connected by then, visit each other's trees.
+3. Sets gather in tiles of bounded size around the most typical set with which they share a signature. In each tile a
+   count-vector R-tree bounds the overlaps, and the pairs that survive are verified.
+4. Sets that share a signature across tiles, are not connected by then and may yet be, visit each other's trees.
 
 Shingles and sets are named by 64-bit hashes. Short of a collision of these, the result is exact.
 """
@@ -129,18 +129,23 @@ class _Join:
         frequencies = shared.groupBy("signature").count().where(F.col("count") > 1)
         counted = lookup(shared, frequencies, ["signature"], "inner").join(self.sets, "set_id")
         level = level_of("signature")
-        rank = F.row_number().over(Window.partitionBy("set_id", level).orderBy(F.desc("count"), "signature"))
-        needed = least_shared(level, F.col("n_shingles"), self._percent)
-        kept = counted.withColumn("rank", rank).where(F.col("rank") >= needed)
-        return kept.select("signature", "set_id", "n_shingles", "doc_id")
+        own = Window.partitionBy("set_id", level)
+        rank = F.row_number().over(own.orderBy(F.desc("count"), "signature"))
+        ranked = counted.withColumns({"rank": rank, "typicality": F.sum("count").over(own) / F.pow(2, level)})
+        kept = ranked.where(F.col("rank") >= least_shared(level, F.col("n_shingles"), self._percent))
+        return kept.select("signature", "set_id", "n_shingles", "doc_id", "typicality")
 
     def _tiled(self) -> DataFrame:
-        """Each set follows the first set that it shares a signature with, and many followers make several tiles."""
-        blocks = self._prefixes.groupBy("signature").agg(F.min("set_id").alias("anchor"), F.count("*").alias("sets"))
+        """Each set follows an anchor, and many followers make several tiles.
+
+        The anchor is the set with the most frequent signatures, which in a group of near copies is their original.
+        """
+        best = F.max(F.struct("typicality", "set_id")).alias("best")
+        blocks = self._prefixes.groupBy("signature").agg(best, F.count("*").alias("sets"))
         followers = (
             lookup(self._prefixes, blocks.where(F.col("sets") > 1), ["signature"], "inner")
             .groupBy("set_id", "n_shingles", "doc_id")
-            .agg(F.min("anchor").alias("anchor"))
+            .agg(F.max("best")["set_id"].alias("anchor"))
         )
         split = lookup(followers, followers.groupBy("anchor").agg(self._parts()), ["anchor"])
         return split.withColumn("tile", F.xxhash64("anchor", F.pmod("set_id", "parts"))).drop("parts")
@@ -155,10 +160,8 @@ class _Join:
 
         Of two such sets it is enough that one travels, so the largest component of each signature stays at home.
         """
-        entries = stage(self._prefixes.select("signature", "set_id").join(placed, "set_id"))
-        largest = entries.groupBy("signature", "component").count().groupBy("signature")
-        largest = largest.agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        strays = stage(lookup(entries, largest, ["signature"]).where(F.col("component") != F.col("largest")))
+        entries = stage(self._hopeful(stage(self._contested(placed))))
+        strays = entries.where(F.col("component") != F.col("largest"))
         sole = F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole")
         tiles = stage(entries.groupBy("signature", F.col("tile").alias("visited")).agg(sole))
         visits = stage(
@@ -174,6 +177,28 @@ class _Join:
         every_party = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         return _as_hosts(hosts, every_party, seeking=False).union(_as_guests(guests, F.pmod("set_id", "parts")))
 
+    def _contested(self, placed: DataFrame) -> DataFrame:
+        """The sets of each signature that spans tiles and components, with the ``largest`` and ``smallest`` there."""
+        entries = self._prefixes.select("signature", "set_id").join(placed, "set_id")
+        extent = F.min("tile").alias("first"), F.max("tile").alias("last"), F.min("n_shingles").alias("smallest")
+        parts = entries.groupBy("signature", "component").agg(F.count("*").alias("sets"), *extent)
+        blocks = parts.groupBy("signature").agg(
+            F.max(F.struct("sets", "component"))["component"].alias("largest"),
+            F.min("smallest").alias("smallest"),
+            ((F.count("*") > 1) & (F.min("first") != F.max("last"))).alias("is_contested"),
+        )
+        return lookup(entries, blocks.where("is_contested"), ["signature"], "inner")
+
+    def _hopeful(self, entries: DataFrame) -> DataFrame:
+        """Leave out a set that has too many shingles of its own to link even with the smallest set of a signature."""
+        owned = self.members.join(entries.select("set_id").distinct(), "set_id")
+        holders = owned.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        unique = holders.agg(F.min("set_id").alias("set_id"), F.count("*").alias("sets")).where(F.col("sets") == 1)
+        overlap = F.col("n_shingles") - F.coalesce("count", F.lit(0))
+        union = F.col("n_shingles") + F.greatest("smallest", overlap) - overlap
+        counted = entries.join(unique.groupBy("set_id").count(), "set_id", "left")
+        return counted.where(100 * overlap >= self._percent * union)
+
     def _parts(self) -> Column:
         """An aggregate: into how many parts these sets must be cut for each to fit a tile."""
         load = F.greatest(F.count("*") / self._sets_per_tile, F.sum("n_shingles") / SHINGLES_PER_TILE)
