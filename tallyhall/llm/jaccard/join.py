@@ -122,7 +122,8 @@ class _Join:
         shards = max(shuffle_width(self.rows.sparkSession), total // SIGNATURES_PER_SHARD)
         arguments = self._width, self._percent, pd.Index(hot.to_numpy()), shards
         dealt = per_task(self._texts.select("text"), _deal, f"{postings.PACKED_SCHEMA}, is_hot boolean", *arguments)
-        return per_group(dealt, ["shard"], _shared_in_shard, "signature bigint, set_id bigint").distinct()
+        shared = per_group(dealt, ["shard"], _shared_in_shard, "signature bigint, set_id bigint", F.col("shard"))
+        return shared.distinct()
 
     def _rarest(self, shared: DataFrame) -> DataFrame:
         """Two sets with k common signatures still have one after each has dropped its k - 1 most frequent."""

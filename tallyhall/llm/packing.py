@@ -108,7 +108,8 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed:
 
     first_of_group = F.shiftleft(F.pmod(F.xxhash64(F.struct("*"), F.lit(seed)), F.lit(groups)), 32)
     schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
-    return per_group(pieces.withColumn("sequence_id", first_of_group), ["sequence_id"], place, schema)
+    dealt = pieces.withColumn("sequence_id", first_of_group)
+    return per_group(dealt, ["sequence_id"], place, schema, F.shiftright("sequence_id", 32))
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:

@@ -65,7 +65,8 @@ def pack(
         .withColumns({"dimension": F.size("embedding"), "part": F.pmod(F.hash("vec_id"), F.lit(parts))})
     )
     columns = ["dimension int, part int, ids array<bigint>", f"vectors {dict(vectors.dtypes)['embedding']}", more]
-    return Blocks(per_group(dealt, ["dimension", "part"], packed, ", ".join(filter(None, columns))), parts)
+    schema = ", ".join(filter(None, columns))
+    return Blocks(per_group(dealt, ["dimension", "part"], packed, schema, F.col("part")), parts)
 
 
 def search_all(
@@ -87,7 +88,8 @@ def search_all(
         spread(queries, "block", "shard", shards.parts), allowMissingColumns=True
     )
     schema = f"query_id bigint, vec_id bigint, score {score_type}"
-    matches = per_group(tiles, ["dimension", "shard", "block"], search_tile, schema)
+    number = F.col("shard").cast("long") * queries.parts + F.col("block")
+    matches = per_group(tiles, ["dimension", "shard", "block"], search_tile, schema, number)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -5,7 +5,8 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,10 +49,17 @@ def per_text(
     return per_task(documents.select(*dict.fromkeys([*keep, "text"])), task, ", ".join([*kept, schema]), *shared)
 
 
-def per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
+def per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table], Sequence],
+    schema: str,
+    number: Column | None = None,
+) -> DataFrame:
     """Call ``work`` on each group, which must be of bounded size. It returns the columns of ``schema``.
 
     The partitions are fixed, since adaptive execution would merge groups that are small in bytes but slow to compute.
+    Groups that have a serial ``number`` are dealt out in turn, which is more even than by a hash of their keys.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -60,7 +68,9 @@ def per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], S
     def task(group: pa.Table) -> pa.Table:
         return pa.Table.from_arrays(list(work(group)), schema=arrow_schema)
 
-    return rows.repartition(shuffle_width(spark), *keys).groupBy(*keys).applyInArrow(task, schema)
+    width = shuffle_width(spark)
+    dealt = rows.withColumn("_task", F.pmod(F.hash(*keys) if number is None else number, F.lit(width)).cast("int"))
+    return dealt.repartitionById(width, "_task").groupBy("_task", *keys).applyInArrow(task, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
