@@ -58,16 +58,13 @@ def parse_payloads(rows: DataFrame, payload: str = "raw_payload", strict: bool =
     text = F.col(payload)
     given = [f"`{column}`" for column in rows.columns]
     read = rows.withColumn("_values", F.from_json(_with_end_mark(text), f"array<{PAYLOAD_SCHEMA}>", STANDARD_JSON))
-    read = read.select(
-        *given,
-        *[F.expr(f"get(_values, 0).{key}").alias(f"_{column}_text") for column, key in PAYLOAD_KEYS.items()],
-        F.expr("get(_values, 1).event_id").eqNullSafe(END_MARK).alias("_is_object"),
-    )
-    read = _with_exact_numbers(read, text)
+    texts = [f"get(_values, 0).{key} AS _{column}_text" for column, key in PAYLOAD_KEYS.items()]
+    read = read.selectExpr(*given, *texts, f"get(_values, 1).event_id <=> '{END_MARK}' AS _is_object")
+    read = read.selectExpr("*", f"{_quoted_copy(payload)} AS _quoted")
+    read = read.selectExpr("*", f"{_exact_text('amount')} AS _numeral")
 
     amount_text, time_text = F.col("_amount_text"), F.col("_transaction_at_text")
-    time = F.regexp_extract(time_text, ISO_TIME, 1).try_cast("timestamp_ntz")
-    read = read.withColumns({"_amount": _amount_of(amount_text), "_time": time})
+    read = read.selectExpr("*", f"{_amount_of('_numeral')} AS _amount", f"{_time_of('_transaction_at_text')} AS _time")
     # Only payloads that are not JSON objects get as far as the second reading.
     is_json = F.col("_is_object") | _ends_in_mark(_as_variant(text))
     is_unreadable = (amount_text.isNotNull() & F.isnull("_amount")) | (time_text.isNotNull() & F.isnull("_time"))
@@ -76,7 +73,7 @@ def parse_payloads(rows: DataFrame, payload: str = "raw_payload", strict: bool =
         complaint = F.concat_ws(" ", F.lit("Malformed payload:"), text)
         read = read.where(F.assert_true(~F.col("is_malformed"), complaint).isNull())
 
-    typed = {column: f"_{column}_text" for column in PAYLOAD_KEYS}
+    typed = {column: _exact_text(column) for column in PAYLOAD_KEYS}
     typed |= {column: f"left({typed[column]}, {width})" for column, width in TEXT_WIDTHS.items()}
     typed |= {"amount": "_amount", "transaction_at": "_time"}
     fields = [f"if(is_malformed, NULL, {value}) AS {column}" for column, value in typed.items()]
@@ -122,25 +119,34 @@ def _ends_in_mark(variant: Column | str) -> Column:
     return F.try_variant_get(variant, "$[1].event_id", "string").eqNullSafe(END_MARK)
 
 
-def _with_exact_numbers(read: DataFrame, payload: Column) -> DataFrame:
-    """A JSON number that is read as text has passed through a double, so it is read again from a quoted copy.
+def _quoted_copy(payload: str) -> str:
+    """SQL for the payload with its numbers in quotes, or null if none can have lost a digit, as is usual.
 
-    No copy is made of a payload whose only such number is a plain amount, which a double keeps.
+    A JSON number with a fraction or an exponent that is read as text has passed through a double.
     """
-    texts = {key: f"_{column}_text" for column, key in PAYLOAD_KEYS.items() if column != "transaction_at"}
-    others = F.concat_ws("", *(name for name in texts.values() if name != "_amount_text"))
-    is_in_doubt = ~F.col("_amount_text").rlike(PLAIN_AMOUNT) | others.contains(".") | others.contains("Infinity")
-    quoted = read.withColumn("_quoted", F.when(is_in_doubt, F.regexp_replace(payload, NEXT_NUMBER, '$1"$2"')))
+    texts = ", ".join(f"_{column}_text" for column in PAYLOAD_KEYS if column not in ("amount", "transaction_at"))
+    doubts = [f"contains(concat_ws('', {texts}), '{sign}')" for sign in (".", "Infinity")]
+    is_in_doubt = " OR ".join([f"_amount_text NOT RLIKE r'{PLAIN_AMOUNT}'", *doubts])
+    return f"""if({is_in_doubt}, regexp_replace(`{payload}`, r'{NEXT_NUMBER}', '$1"$2"'), NULL)"""
+
+
+def _exact_text(column: str) -> str:
+    is_rounded = f"_quoted IS NOT NULL AND _{column}_text RLIKE r'{DOUBLE_TEXT}'"
+    return f"if({is_rounded}, get_json_object(_quoted, '$.{PAYLOAD_KEYS[column]}'), _{column}_text)"
 
-    def exact(key: str, name: str) -> Column:
-        is_rounded = f"_quoted IS NOT NULL AND {name} RLIKE r'{DOUBLE_TEXT}'"
-        return F.expr(f"if({is_rounded}, get_json_object(_quoted, '$.{key}'), {name})")
 
-    return quoted.withColumns({name: exact(key, name) for key, name in texts.items()})
+def _amount_of(numeral: str) -> str:
+    """The size of an unusual numeral is judged first, since rounding would spell out all digits of a huge exponent."""
+    size, as_written = f"abs(try_cast({numeral} AS double))", f"try_cast({numeral} AS {AMOUNT})"
+    return f"""CASE
+        WHEN _quoted IS NULL THEN {as_written}
+        WHEN {numeral} NOT RLIKE r'{NUMERAL}' THEN NULL
+        WHEN {size} < {AMOUNT_SIZES[0]}D THEN 0
+        WHEN {size} < {AMOUNT_SIZES[1]}D THEN {as_written} END"""
 
 
-def _amount_of(numeral: Column) -> Column:
-    """The size is judged first, because rounding a decimal with a huge exponent would spell out all its digits."""
-    size, as_written = F.abs(numeral.try_cast("double")), numeral.try_cast(AMOUNT)
-    judged = F.when(size < AMOUNT_SIZES[0], F.lit(0).cast(AMOUNT)).when(size < AMOUNT_SIZES[1], as_written)
-    return F.when(numeral.rlike(NUMERAL), judged)
+def _time_of(text: str) -> str:
+    """The usual spelling, with seconds and a Z, is known by three characters and needs no pattern."""
+    is_usual = f"substr({text}, 11, 1) = 'T' AND substr({text}, 17, 1) = ':' AND endswith({text}, 'Z')"
+    without_zone = f"if({is_usual}, left({text}, length({text}) - 1), regexp_extract({text}, r'{ISO_TIME}'))"
+    return f"try_cast({without_zone} AS timestamp_ntz)"
