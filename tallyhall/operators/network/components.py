@@ -7,6 +7,7 @@ neighbourhoods to all that its own share of the edges connects, which saves most
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 from itertools import islice
 
@@ -15,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.plans.joins import lookup, salted_lookup
+from tallyhall.plans.joins import salted_lookup
 from tallyhall.plans.scratch import materialize, stage
 from tallyhall.plans.skew import hot_keys
 
@@ -70,12 +71,13 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, names: DataFrame) -> DataFrame:
-    for end in ("low", "high"):
-        edges = lookup(edges, names.toDF(end, f"new_{end}"), [end])
+    hubs = hot_keys(edges, "node", derive=lambda some: some.select(F.explode(F.array("low", "high")).alias("node")))
+    for end, other in (("low", "high"), ("high", "low")):
+        edges = salted_lookup(edges, names.toDF(end, f"new_{end}"), replace(hubs, columns=[end]), row_id=other)
     return _undirected(edges, "new_low", "new_high")
 
 
 def _followed_through(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Compose two renamings. A name that the later one lacks belongs to a finished component."""
-    renamed = lookup(earlier, later.toDF("name", "later_name"), ["name"])
+    renamed = salted_lookup(earlier, later.toDF("name", "later_name"), hot_keys(earlier, "name"), row_id="node")
     return renamed.select("node", F.coalesce("later_name", "name").alias("name"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.plans.joins import broadcast_if_small, lookup, salted_lookup
+from tallyhall.plans.joins import broadcast_if_small, salted_lookup
 from tallyhall.plans.scratch import materialize, stage
 from tallyhall.plans.skew import hot_keys
 
@@ -50,6 +50,7 @@ def _shares_passed_on(payments: DataFrame) -> DataFrame:
     """
     flows = materialize(payments.groupBy("sender", "receiver").agg(F.sum("amount").cast("double").alias("paid")))
     spent = flows.groupBy("sender").agg(F.sum("paid").alias("spent"))
-    paid = lookup(flows, spent, ["sender"]).select("sender", "receiver", F.col("paid") / F.col("spent"))
+    with_totals = salted_lookup(flows, spent, hot_keys(flows, "sender"), row_id="receiver")
+    paid = with_totals.select("sender", "receiver", F.col("paid") / F.col("spent"))
     accounts = flows.select(F.explode(F.array("sender", "receiver")).alias("account")).distinct()
     return paid.toDF("sender", "account_id", "share").union(accounts.select("account", "account", F.lit(0.0)))

@@ -2,12 +2,12 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.rules import holds
 from tallyhall.functions.times import epoch_micros
-from tallyhall.plans.joins import broadcast_if_small, lookup, salted_lookup
+from tallyhall.plans.joins import broadcast_if_small, salted_lookup
 from tallyhall.plans.scratch import ScratchLog, materialize, stage
 from tallyhall.plans.skew import hot_keys
 
@@ -17,40 +17,39 @@ def reachable_accounts(payments: DataFrame, sources: DataFrame) -> DataFrame:
 
     After pass n, each account holds its earliest arrival over trails of at most n payments, so the pass
     that first reaches it gives its fewest hops. A pass stores only the arrivals that have improved, the next
-    one expands only those, and the loop runs until there is none. After passes 4, 8, 16 and so on, the payments
-    that have been used or can no longer be are dropped, so a long trail does not keep scanning them.
+    one expands only those, and the loop runs until there is none. After passes 4, 8, 16 and so on, only the
+    payments that can still improve an arrival are kept, so later passes read neither the others nor the old arrivals.
     """
     sources = sources.select("account_id").distinct()
-    timed = payments.where(F.col("paid_at").isNotNull()).select("transfer_id", "sender", "receiver", "paid_at")
-    # A trail that passes through a source could as well start there.
-    onward = materialize(lookup(timed, sources.toDF("receiver"), ["receiver"], "left_anti"))
-    hubs = hot_keys(onward, "sender")
+    timed = materialize(payments.where(F.col("paid_at").isNotNull()), "transfer_id", "sender", "receiver", "paid_at")
+    hubs = {end: hot_keys(timed, end) for end in ("sender", "receiver")}
+
+    def joined(some: DataFrame, end: str, accounts: DataFrame, how: str) -> DataFrame:
+        return salted_lookup(some, accounts.withColumnRenamed("account_id", end), hubs[end], how, row_id="transfer_id")
 
-    usable = salted_lookup(onward, sources.toDF("sender"), hubs, "left_semi", row_id="transfer_id")
+    # A trail that passes through a source could as well start there.
+    onward = stage(joined(timed, "receiver", sources, "left_anti"))
+    usable = joined(onward, "sender", sources, "left_semi")
+    is_no_earlier = holds(F.col("paid_at") >= F.col("first_reached_at"))
     improvements = ScratchLog(payments.sparkSession, "account_id string, first_reached_at timestamp_ntz, min_hops int")
     earliest = F.min("first_reached_at").alias("first_reached_at")
+    settled = 0
     for hops in count(1):
-        arrivals = improvements.read().union(usable.select("receiver", "paid_at", F.lit(hops)))
+        arrivals = improvements.read(settled).union(usable.select("receiver", "paid_at", F.lit(hops)))
         before = F.min(F.when(F.col("min_hops") < hops, F.col("first_reached_at"))).alias("before")
         compared = arrivals.groupBy("account_id").agg(earliest, before)
         improved = compared.where(~F.equal_null("first_reached_at", "before"))
         frontier = improvements.append(improved.drop("before").withColumn("min_hops", F.lit(hops)))
         size, start = frontier.agg(F.count("*"), F.min(epoch_micros(F.col("first_reached_at")))).first()
-        known = improvements.read().groupBy("account_id").agg(earliest, F.min("min_hops").alias("min_hops"))
         if not size:
-            return known
-        senders = broadcast_if_small(_as_senders(frontier), size)
-        offered = salted_lookup(onward, senders, hubs, "inner", row_id="transfer_id")
-        usable = offered.where(_is_in_time())
+            return _best_of(improvements)
         if hops >= 4 and hops.bit_count() == 1:
             later = onward.where(epoch_micros(F.col("paid_at")) >= start)
-            unused = salted_lookup(later, _as_senders(known), hubs, row_id="transfer_id").where(~_is_in_time())
-            onward = stage(unused.select(*onward.columns))
-
-
-def _as_senders(arrivals: DataFrame) -> DataFrame:
-    return arrivals.select(F.col("account_id").alias("sender"), "first_reached_at")
+            useful = joined(later, "receiver", _best_of(improvements), "left").where(~is_no_earlier)
+            onward, settled = stage(useful.select(*timed.columns)), hops
+        usable = joined(onward, "sender", broadcast_if_small(frontier, size), "inner").where(is_no_earlier)
 
 
-def _is_in_time() -> Column:
-    return holds(F.col("paid_at") >= F.col("first_reached_at"))
+def _best_of(improvements: ScratchLog) -> DataFrame:
+    measures = (F.min(name).alias(name) for name in ("first_reached_at", "min_hops"))
+    return improvements.read().groupBy("account_id").agg(*measures)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.money import TOTAL
 from tallyhall.functions.rules import first_match, holds, is_type
-from tallyhall.plans.joins import lookup, salted_lookup
+from tallyhall.plans.joins import salted_lookup
 from tallyhall.plans.running import accumulate, group_sum, running_max, running_sum
 from tallyhall.plans.scratch import materialize, stage
 from tallyhall.plans.skew import hot_keys
@@ -106,7 +106,8 @@ def chain_roots(valid: DataFrame) -> DataFrame:
     while (under_way := chains.where(is_under_way).count()) not in (0, before):
         before = under_way
         onward = chains.select(F.col("transaction_id").alias("target"), position.alias("next"))
-        jumped = lookup(chains.where(is_under_way), onward, ["target"], "inner")
+        walking = chains.where(is_under_way)
+        jumped = salted_lookup(walking, onward, hot_keys(walking, "target"), "inner")
         walks = jumped.unionByName(chains.where(~is_under_way), allowMissingColumns=True)
         chains = stored(walks, F.coalesce(further, position))
 

@@ -58,9 +58,9 @@ class ScratchLog:
         self._folders.append(_written(rows))
         return already_stored(self._reader.parquet(self._folders[-1]))
 
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return already_stored(self._reader.parquet(*self._folders))
+    def read(self, skipped: int = 0) -> DataFrame:
+        """All rows so far, but for those of the first ``skipped`` appends."""
+        return already_stored(self._reader.parquet(*self._folders[skipped:]))
 
 
 def _written(rows: DataFrame) -> str:
