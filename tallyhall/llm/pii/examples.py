@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhall.llm.pii.candidates import Span, digits_of, iban_remainder, luhn_remainder
 from tallyhall.llm.pii.features import CUES
 from tallyhall.llm.tasks import per_task
+from tallyhall.plans.scratch import stage
 
 SPAN_LIST = "array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -55,8 +56,12 @@ _ALPHABETS = {
 
 
 def synthetic_examples(spark: SparkSession, lines: int = 12_000) -> DataFrame:
-    """``text`` and its personal ``spans``. Half of the values are harmless look-alikes."""
-    return per_task(spark.range(0, lines, 1, 1 + lines // 4000), _write_lines, f"text string, spans {SPAN_LIST}")
+    """``text`` and its personal ``spans``. Half of the values are harmless look-alikes.
+
+    The lines are stored, since a task that both wrote and read them would need two Python workers.
+    """
+    seeds = spark.range(0, lines, 1, 1 + lines // 4000)
+    return stage(per_task(seeds, _write_lines, f"text string, spans {SPAN_LIST}"))
 
 
 def _write_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:

@@ -77,7 +77,7 @@ def test_context_decides_what_is_redacted_beyond_the_base(spark, detector):
 
 
 def test_spans_of_unseen_synthetic_lines_are_found(spark, detector):
-    unseen = synthetic_examples(spark, 15_000).toArrow()[12_000:].combine_chunks()
+    unseen = synthetic_examples(spark, 15_000).subtract(synthetic_examples(spark)).toArrow().combine_chunks()
     base, every = detector.find(unseen["text"].chunk(0))
     truth = {(row, *span.values()) for row, spans in enumerate(unseen["spans"].to_pylist()) for span in spans}
     certain, found = ({(row, *span) for row, spans in enumerate(side) for span in spans} for side in (base, every))
