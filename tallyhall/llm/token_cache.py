@@ -1,6 +1,7 @@
 """Tokenizing each distinct word once, for tokenizers whose tokens never span the start of a word."""
 
 import os
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -38,7 +39,7 @@ class TokenCache:
         unsafe = _MAY_START_WHITESPACE + bytes(token.encode()[0] for token in special_tokens)
         self._is_space = bytes(byte in WHITESPACE for byte in range(256))
         self._is_safe = bytes(byte not in unsafe for byte in range(256))
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._words, self._ids = _Shelf(), _Shelf()
 
     def encode(self, texts: pa.Array, encode_words: Callable[[list[str]], Encoded]) -> Encoded:
         """The ids of all texts and their bounds. ``encode_words`` does the same for the words not yet known."""
@@ -55,18 +56,44 @@ class TokenCache:
 
     def _ids_of(self, words: pa.Array, encode_words: Callable[[list[str]], Encoded]) -> pa.Array:
         """The packed ids of distinct words. The known words are sought among these, which makes the smaller table."""
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        asked = pc.index_in(self._words.column(), words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         if len(missing := np.flatnonzero(places < 0)):
             new_words = words.take(missing)
             ids, bounds = encode_words(decoded_utf8(new_words).to_numpy(zero_copy_only=False).tolist())
             places[missing] = len(self._words) + np.arange(len(missing))
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, to_binary(ids.astype(ID_TYPE), bounds)])
-        found = self._ids.take(places)
-        if (size := self._words.nbytes + self._ids.nbytes) > CACHE_BYTES:
+            self._words.extend(*from_binary(new_words))
+            self._ids.extend(ids.astype(ID_TYPE), bounds)
+        found = self._ids.column().take(places)
+        if (size := self._words.size() + self._ids.size()) > CACHE_BYTES:
             # Frequent words are met early, so the latest ones make room.
             kept = int(0.8 * len(self._words) * CACHE_BYTES / size)
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._words.truncate(kept)
+            self._ids.truncate(kept)
         return found
+
+
+class _Shelf:
+    """A column of byte strings that grows and shrinks in place, where an Arrow array would be copied whole."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), array("q", [0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    def size(self) -> int:
+        return len(self._data) + self._bounds.itemsize * len(self)
+
+    def column(self) -> pa.Array:
+        """A view, which must be let go before the next change."""
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+
+    def extend(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        self._bounds.frombytes((len(self._data) + values.itemsize * bounds[1:]).tobytes())
+        self._data += values.tobytes()
+
+    def truncate(self, count: int) -> None:
+        del self._data[self._bounds[count] :], self._bounds[count + 1 :]
