@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,8 @@ from tallyhall.session import shuffle_width
 # A task works on this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 2 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def per_task(rows: DataFrame, work: Callable[..., Iterable[Sequence]], schema: str, *shared) -> DataFrame:
     """Call ``work(batches, *shared)`` in each task. It yields the columns of ``schema``, any number of times.
@@ -24,14 +26,15 @@ def per_task(rows: DataFrame, work: Callable[..., Iterable[Sequence]], schema: s
     ``shared`` is broadcast, so it must be of bounded size. A worker keeps its copy from one task to the next.
     """
     spark = rows.sparkSession
-    ship_package(spark)
+    _prepare(spark)
     arrow_schema = arrow_schema_of(schema)
     arguments = spark.sparkContext.broadcast(shared)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches, *arguments.value):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
-        pa.default_memory_pool().release_unused()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(task, schema)
 
@@ -62,7 +65,7 @@ def per_group(
     Groups that have a serial ``number`` are dealt out in turn, which is more even than by a hash of their keys.
     """
     spark = rows.sparkSession
-    ship_package(spark)
+    _prepare(spark)
     arrow_schema = arrow_schema_of(schema)
 
     def task(group: pa.Table) -> pa.Table:
@@ -84,3 +87,10 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def arrow_schema_of(schema: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, keep Arrow batches small: each is held several times off the heap."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
