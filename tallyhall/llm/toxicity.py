@@ -5,11 +5,14 @@ that the class prior puts down to toxic text. A flexible model can drive that es
 examples by heart, so training turns back whenever it is negative.
 
 Spark picks the cues, which are the words and word stems that are clearly more common in the toxic sample. Only the
-counts of these in the two bounded samples reach the fit. Scoring is one pass without a shuffle.
+counts of these in the two bounded samples reach the fit. A rare kind of abuse, such as that of a small language, stands
+out only once the common kinds are set aside. So after each fit, further cues are sought in the confirmed texts that it
+misses and in all texts that it catches. Scoring is one pass without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,13 +24,19 @@ from tallyhall.llm.arrays import GOLDEN, from_lists, owners_of, sigmoid, sums, t
 from tallyhall.llm.sampling import MOST_TEXTS, bounded_sample
 from tallyhall.llm.tasks import per_task, per_text, slices
 from tallyhall.llm.words import PUNCTUATION, WHITESPACE, Words
+from tallyhall.plans.joins import broadcast_if_small
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# A cue needs this G statistic, which chance gives one feature in ten thousand, and this share of toxic texts among
-# those that have it.
+# A cue needs this many texts, this G statistic, which chance gives one feature in ten thousand, and this share of toxic
+# texts among those that have it. More evidence is asked where only the model's own verdicts speak for it.
+LEAST_TEXTS = 3
 LEAST_EVIDENCE = 15.0
 LEAST_PURITY = 0.3
+LEAST_UNCONFIRMED_EVIDENCE = 25.0
+
+# Cues are sought again while a fit has newly caught, and still misses, more than this share of the confirmed texts.
+LEAST_GAIN = 0.01
 
 # Counts are also given per this many words, because a long text holds some cues by chance.
 TYPICAL_WORDS = 300
@@ -51,6 +60,14 @@ class ToxicityModel:
         return sigmoid(_margins(self.weights, self.bias, cue, _values(counts, bounds, n_words), bounds))
 
 
+class _Tally(NamedTuple):
+    """How many distinct texts of the samples a fit has caught, has missed though they are confirmed, and the rest."""
+
+    caught: int
+    missed: int
+    rest: int
+
+
 def train_toxicity(
     toxic: DataFrame,
     unlabelled: DataFrame,
@@ -64,17 +81,25 @@ def train_toxicity(
     Each side is sampled down to ``most_texts`` distinct texts and ``most_bytes``. Null and empty texts teach
     nothing. Without examples, or without any cue, every text scores the prior.
     """
-    positives, others = (bounded_sample(rows, most_texts, most_bytes) for rows in (toxic, unlabelled))
-    sample = positives.withColumn("confirmed", F.lit(True)).union(others.withColumn("confirmed", F.lit(False)))
-    prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
-    sizes = positives.count(), others.count()
-    cues = _select_cues(sample, *sizes, prior, most_cues)
-    if cues.empty:
-        return ToxicityModel(cues, np.zeros((2, 0)), _log_odds(prior))
-    schema = "cue array<int>, counts array<int>, n_words bigint"
-    ticketed = sample.withColumn("ticket", F.xxhash64("text"))
-    rows = per_text(ticketed, _cue_columns, schema, cues, keep=["confirmed", "ticket"]).toArrow()
-    return _fit(rows.sort_by([("confirmed", "ascending"), ("ticket", "ascending")]), cues, _cautious(prior, *sizes))
+    positives, others = (
+        bounded_sample(rows, most_texts, most_bytes).withColumns({"ticket": F.xxhash64("text"), "confirmed": mark})
+        for rows, mark in ((toxic, F.lit(True)), (unlabelled, F.lit(False)))
+    )
+    examples, prior = positives.count(), float(np.clip(prior, 1e-6, 1 - 1e-6))
+    unconfirmed = others.join(broadcast_if_small(positives.select("ticket"), examples), "ticket", "left_anti")
+    model = ToxicityModel(pd.Index([], dtype=np.int64), np.zeros((2, 0)), _log_odds(prior))
+    caught, tally, gained = np.empty(0, np.int64), _Tally(0, examples, unconfirmed.count()), examples
+    while tally.rest and min(gained, tally.missed) > LEAST_GAIN * examples:
+        found = _select_cues(positives.unionByName(unconfirmed), caught, tally, examples, prior, most_cues)
+        cues = model.cues.append(found.difference(model.cues, sort=False))[:most_cues]
+        if len(cues) == len(model.cues):
+            break
+        rows = _cue_rows(positives.union(others), cues)
+        model, margins = _fit(rows, cues, _cautious(prior, examples, len(rows) - examples))
+        tickets, confirmed = rows["ticket"].to_numpy(), rows["confirmed"].to_numpy()
+        caught, missed = np.unique(tickets[margins >= 0]), int(confirmed[margins < 0].sum())
+        gained, tally = tally.missed - missed, _Tally(len(caught), missed, sum(tally) - len(caught) - missed)
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -95,33 +120,46 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, hashes.view(np.int64), np.diff(words.bounds)
 
 
-def _feature_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+def _feature_frequencies(batches: Iterator[pa.RecordBatch], caught: np.ndarray) -> Iterator[Sequence]:
     for part in slices(batches):
         row, hashes, _ = _features(part["text"])
         once = ~pd.Index(hashes.view(np.uint64) + row.view(np.uint64) * GOLDEN).duplicated()
         feature, distinct = pd.factorize(hashes[once])
-        confirmed = part["confirmed"].to_numpy(zero_copy_only=False)[row[once]]
-        yield distinct, *(np.bincount(feature[side], minlength=len(distinct)) for side in (confirmed, ~confirmed))
+        is_caught = np.isin(part["ticket"].to_numpy(), caught)
+        confirmed = part["confirmed"].to_numpy(zero_copy_only=False)
+        groups = is_caught, ~is_caught & confirmed, ~is_caught & ~confirmed
+        yield distinct, *(np.bincount(feature[group[row[once]]], minlength=len(distinct)) for group in groups)
+
+
+def _select_cues(
+    texts: DataFrame, caught: np.ndarray, tally: _Tally, examples: int, prior: float, most_cues: int
+) -> pd.Index:
+    """The features that set the missed or the caught texts apart from the rest, with the best founded first."""
+    schema = ", ".join(f"{name} bigint" for name in ("feature", *_Tally._fields))
+    partial = per_task(texts, _feature_frequencies, schema, caught)
+    counted = partial.groupBy("feature").agg(*(F.sum(group).alias(group) for group in _Tally._fields))
+
+    def evidence(group: str, share_per_text: float, purity: float, least: float) -> Column:
+        statistic = _g_statistic((F.col(group), getattr(tally, group)), (F.col("rest"), tally.rest))
+        is_pure = F.col(group) * share_per_text > max(purity, prior) * F.col("rest") / tally.rest
+        return F.when((F.col(group) >= LEAST_TEXTS) & is_pure & (statistic >= least), statistic)
+
+    best = F.greatest(
+        evidence("missed", prior / examples, LEAST_PURITY, LEAST_EVIDENCE),
+        evidence("caught", prior / max(1, tally.caught), 1 - prior, LEAST_UNCONFIRMED_EVIDENCE),
+    )
+    chosen = counted.select("feature", best.alias("evidence")).dropna().orderBy(F.desc("evidence"), "feature")
+    return pd.Index([row["feature"] for row in chosen.take(most_cues)], dtype=np.int64)
 
 
-def _select_cues(sample: DataFrame, positives: int, others: int, prior: float, most_cues: int) -> pd.Index:
-    if not positives or not others:
-        return pd.Index([], dtype=np.int64)
-    partial = per_task(sample, _feature_frequencies, "feature bigint, positive bigint, other bigint")
-    counted = partial.groupBy("feature").agg(F.sum("positive").alias("positive"), F.sum("other").alias("other"))
-    positive, other = F.col("positive"), F.col("other")
-    pooled = (positive + other) / (positives + others)
+def _g_statistic(*groups: tuple[Column, int]) -> Column:
+    """How unlike each other the shares of texts with a feature are, from their number and the size of each group."""
+    pooled = sum(seen for seen, _ in groups) / sum(size for _, size in groups)
 
     def term(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(F.try_divide(seen, expected))).otherwise(0.0)
 
-    evidence = sum(
-        term(seen, total * pooled) + term(total - seen, total * (1 - pooled))
-        for seen, total in ((positive, positives), (other, others))
-    )
-    is_pure = prior * positive / positives > max(LEAST_PURITY, prior) * other / others
-    chosen = counted.where(is_pure & (evidence >= LEAST_EVIDENCE)).orderBy(evidence.desc(), "feature").limit(most_cues)
-    return pd.Index(sorted(row["feature"] for row in chosen.collect()), dtype=np.int64)
+    return sum(term(seen, size * pooled) + term(size - seen, size * (1 - pooled)) for seen, size in groups)
 
 
 def _cue_counts(texts: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -138,6 +176,12 @@ def _cue_columns(texts: pa.Array, cues: pd.Index) -> Sequence:
     return to_lists(cue, bounds), to_lists(counts, bounds), n_words
 
 
+def _cue_rows(sample: DataFrame, cues: pd.Index) -> pa.Table:
+    schema = "cue array<int>, counts array<int>, n_words bigint"
+    rows = per_text(sample, _cue_columns, schema, cues, keep=["confirmed", "ticket"]).toArrow()
+    return rows.sort_by([("confirmed", "ascending"), ("ticket", "ascending")])
+
+
 def _values(counts: np.ndarray, bounds: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     dilution = np.maximum(1, n_words / TYPICAL_WORDS)[owners_of(bounds)]
     return np.log1p([counts, counts / dilution])
@@ -167,8 +211,8 @@ def risk_gradient(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> n
     return (as_harmless - as_toxic if as_harmless @ scores >= 0 else -as_harmless) * scores * (1 - scores)
 
 
-def _fit(rows: pa.Table, cues: pd.Index, prior: float) -> ToxicityModel:
-    """Adam on the whole sample with a falling rate. No cue may lower a score."""
+def _fit(rows: pa.Table, cues: pd.Index, prior: float) -> tuple[ToxicityModel, np.ndarray]:
+    """The model and its margins, by Adam on the whole sample with a falling rate. No cue may lower a score."""
     (cue, bounds), (counts, _) = from_lists(rows["cue"]), from_lists(rows["counts"])
     values, row = _values(counts, bounds, rows["n_words"].to_numpy()), owners_of(bounds)
     confirmed = rows["confirmed"].to_numpy()
@@ -183,4 +227,4 @@ def _fit(rows: pa.Table, cues: pd.Index, prior: float) -> ToxicityModel:
         scale += (gradient**2 - scale) / min(step, 100)
         parameters -= LEARNING_RATE * (1 - step / STEPS) * momentum / (np.sqrt(scale) + 1e-9)
         np.maximum(weights, 0, out=weights)
-    return ToxicityModel(cues, weights, float(parameters[-1]))
+    return ToxicityModel(cues, weights, float(parameters[-1])), _margins(weights, parameters[-1], cue, values, bounds)

@@ -35,6 +35,23 @@ def test_odd_rows_each_get_a_low_score_and_the_end_of_a_long_text_counts(spark,
     assert len(odd) == len(odd_rows()) and all(0 <= score < 0.2 for _, score in odd) and long > 0.5
 
 
+def test_a_rare_kind_of_insult_is_learnt_from_the_examples_that_the_common_kind_leaves_unexplained(spark):
+    def rarely_insulting(seed):
+        return f"{prose(seed, 30)} quaffle {prose(-seed, 30)} quaffle"
+
+    toxic = [(seed, insulting(seed)) for seed in range(60)] + [(seed, rarely_insulting(seed)) for seed in range(60, 64)]
+    hidden = [(seed, insulting(seed) if seed % 16 else rarely_insulting(seed)) for seed in range(100, 164)]
+    clean = [(seed, prose(seed, 60)) for seed in range(200, 712)]
+    fitted = train_toxicity(documents(spark, toxic), documents(spark, toxic + hidden + clean), prior=0.2)
+    rows = [(seed, rarely_insulting(seed) if seed % 2 else prose(seed, 60)) for seed in range(1000, 1100)]
+    assert all(round(score) == seed % 2 for seed, score in tuples(score_toxicity(documents(spark, rows), fitted)))
+
+
+def test_if_all_texts_are_confirmed_every_text_scores_the_prior(spark):
+    rows = documents(spark, [(1, insulting(1))])
+    assert tuples(score_toxicity(rows, train_toxicity(rows, rows, 0.9))) == [(1, pytest.approx(0.9))]
+
+
 def test_without_examples_every_text_scores_the_prior(spark):
     rows = documents(spark, [(1, insulting(1))])
     assert tuples(score_toxicity(rows, train_toxicity(rows.limit(0), rows, 0.1))) == [(1, pytest.approx(0.1))]
