@@ -2,12 +2,13 @@
 
 A plain cut at a quantile rejects a fixed share even of a spotless corpus. So the cut-off is a fence in Tukey's manner
 above the tertiles of each language's log-perplexity. It rejects only what stands far apart from the bulk, and holds
-as long as less than a third of a language is junk.
+as long as less than a third of a language is junk. Near copies share one vote, or a large group of them would pull the
+tertiles together or apart.
 """
 
 from math import log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.kneser_ney import KneserNeyModel, perplexities
@@ -16,6 +17,7 @@ from tallyhall.plans.scratch import stage
 from tallyhall.plans.skew import hot_keys
 
 BINS_PER_NAT = 256
+PARTS_PER_VOTE = 1 << 16
 
 
 def classify_quality(
@@ -33,14 +35,15 @@ def classify_quality(
     ``fence=0, least_margin=1`` it is that quantile itself. A few words prove little, so a text is judged as if
     ``prior_tokens`` of median perplexity were added to it.
 
-    The quantiles cover every distinct text with words, except those that the model has memorised in training. A null
-    language is a language of its own. A text at the cut-off is kept, and so is every text of a language without
-    quantiles. A null or blank text is rejected. Repeated rows give one row.
+    The quantiles cover every distinct text with words, except those that the model has memorised in training, and the
+    texts of a family weigh as much together as any other. A null language is a language of its own. A text at the
+    cut-off is kept, and so is every text of a language without quantiles. A null or blank text is rejected. Repeated
+    rows give one row.
     """
     scored = stage(perplexities(documents, model, keep=["doc_id", "lang"]))
     has_words = F.col("n_tokens") > 1
     memorised = broadcast_if_small(model.training.select(F.xxhash64("text").alias("text_hash")), model.training.count())
-    distinct = scored.where(has_words).select("lang", "text_hash", "perplexity").distinct()
+    distinct = scored.where(has_words).select("lang", "text_hash", "family", "perplexity").distinct()
     levels = stage(_quantiles(lookup(distinct, memorised, ["text_hash"], "left_anti"), *quantiles))
     levels = broadcast_if_small(levels, levels.count())
     placed = salted_lookup(scored, levels, hot_keys(scored, "lang"), match_nulls=True, row_id="doc_id")
@@ -50,11 +53,15 @@ def classify_quality(
     judged = (prior_tokens * F.col("median") - F.col("log_prob")) / (prior_tokens + F.col("n_tokens"))
     bucket = F.when(surprise <= low, "head").when(surprise <= high, "middle").when(surprise > high, "tail")
     keep = has_words & F.coalesce(judged <= cutoff, F.lit(True))
-    return placed.select(*scored.columns, F.exp(cutoff).alias("cutoff"), bucket.alias("bucket"), keep.alias("keep"))
+    verdict = F.exp(cutoff).alias("cutoff"), bucket.alias("bucket"), keep.alias("keep")
+    return placed.select(*scored.drop("family").columns, *verdict)
 
 
 def _quantiles(scored: DataFrame, low: float, high: float) -> DataFrame:
     """Quantiles of log-perplexity rounded up to a bin. Each task sends one histogram of bounded size per language."""
     edge = F.ceil(F.log("perplexity") * BINS_PER_NAT) / BINS_PER_NAT
-    levels = scored.groupBy("lang").agg(F.percentile(edge, [low, 0.5, high]).alias("at"))
+    bins = scored.groupBy("lang", "family", edge.alias("edge")).count()
+    vote = F.ceil(PARTS_PER_VOTE * F.col("count") / F.sum("count").over(Window.partitionBy("lang", "family")))
+    at = F.percentile("edge", [low, 0.5, high], F.col("vote")).alias("at")
+    levels = bins.withColumn("vote", vote).groupBy("lang").agg(at)
     return levels.selectExpr("lang", "at[0] AS low", "at[1] AS median", "at[2] AS high")
