@@ -25,14 +25,15 @@ def classify_quality(
     model: KneserNeyModel,
     quantiles: tuple[float, float] = (1 / 3, 2 / 3),
     fence: float = 4.0,
-    least_margin: float = 1.5,
+    margins: tuple[float, float] = (3.0, 10.0),
     prior_tokens: int = 30,
 ) -> DataFrame:
     """The `perplexities` of ``doc_id`` and ``lang``, with the language's ``cutoff``, a ``bucket`` and ``keep``.
 
     The ``quantiles`` divide a language into the buckets head, middle and tail. On a logarithmic scale the cut-off
-    lies ``fence`` times their distance above the upper one, and at least a factor of ``least_margin``. With
-    ``fence=0, least_margin=1`` it is that quantile itself. A few words prove little, so a text is judged as if
+    lies ``fence`` times their distance above the upper one, but by a factor within ``margins``: the distance is too
+    small by chance in a language with few texts, and too large where many quote the trusted text. With
+    ``margins=(1, 1)`` the cut-off is that quantile itself. A few words prove little, so a text is judged as if
     ``prior_tokens`` of median perplexity were added to it.
 
     The quantiles cover every distinct text with words, except those that the model has memorised in training, and the
@@ -49,7 +50,8 @@ def classify_quality(
     placed = salted_lookup(scored, levels, hot_keys(scored, "lang"), match_nulls=True, row_id="doc_id")
 
     low, high, surprise = F.col("low"), F.col("high"), F.log("perplexity")
-    cutoff = high + F.greatest(fence * (high - low), F.lit(log(least_margin)))
+    least, most = (F.lit(log(factor)) for factor in margins)
+    cutoff = high + F.least(F.greatest(fence * (high - low), least), most)
     judged = (prior_tokens * F.col("median") - F.col("log_prob")) / (prior_tokens + F.col("n_tokens"))
     bucket = F.when(surprise <= low, "head").when(surprise <= high, "middle").when(surprise > high, "tail")
     keep = has_words & F.coalesce(judged <= cutoff, F.lit(True))
