@@ -1,55 +1,93 @@
-"""Following money forward in time."""
+"""Following money forward in time.
+
+A step is a run of ``hops`` payments in time order, which leaves its ``sender`` at ``starts_at`` and reaches its
+``receiver`` at ``paid_at``. At first each payment is a step. Bridging makes steps longer, but never more numerous.
+"""
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.rules import holds
 from tallyhall.functions.times import epoch_micros
 from tallyhall.plans.joins import broadcast_if_small, salted_lookup
 from tallyhall.plans.scratch import ScratchLog, materialize, stage
-from tallyhall.plans.skew import hot_keys
+from tallyhall.plans.skew import HotKeys, hot_keys
+
+# Steps are bridged again in the next pass if more than this share of them has just grown.
+LEAST_BRIDGED_SHARE = 0.25
 
 
 def reachable_accounts(payments: DataFrame, sources: DataFrame) -> DataFrame:
     """The accounts, other than ``sources``, at which a trail of payments in time order from a source can end.
 
-    After pass n, each account holds its earliest arrival over trails of at most n payments, so the pass
-    that first reaches it gives its fewest hops. A pass stores only the arrivals that have improved, the next
-    one expands only those, and the loop runs until there is none. After passes 4, 8, 16 and so on, only the
-    payments that can still improve an arrival are kept, so later passes read neither the others nor the old arrivals.
+    A pass stores only the arrivals that are earlier or take fewer hops than each known one, the next pass expands only
+    those, and the loop runs until there is none. After passes 4, 8, 16 and so on, only the steps that can still improve
+    an arrival are kept, so later passes read neither the others nor the old arrivals. Accounts with a single way in are
+    then bridged, which doubles the hops per pass along chains and trees of any length.
     """
     sources = sources.select("account_id").distinct()
     timed = materialize(payments.where(F.col("paid_at").isNotNull()), "transfer_id", "sender", "receiver", "paid_at")
-    hubs = {end: hot_keys(timed, end) for end in ("sender", "receiver")}
-
-    def joined(some: DataFrame, end: str, accounts: DataFrame, how: str) -> DataFrame:
-        return salted_lookup(some, accounts.withColumnRenamed("account_id", end), hubs[end], how, row_id="transfer_id")
+    senders, receivers = (hot_keys(timed, end) for end in ("sender", "receiver"))
 
     # A trail that passes through a source could as well start there.
-    onward = stage(joined(timed, "receiver", sources, "left_anti"))
-    usable = joined(onward, "sender", sources, "left_semi")
-    is_no_earlier = holds(F.col("paid_at") >= F.col("first_reached_at"))
-    improvements = ScratchLog(payments.sparkSession, "account_id string, first_reached_at timestamp_ntz, min_hops int")
-    earliest = F.min("first_reached_at").alias("first_reached_at")
-    settled = 0
-    for hops in count(1):
-        arrivals = improvements.read(settled).union(usable.select("receiver", "paid_at", F.lit(hops)))
-        before = F.min(F.when(F.col("min_hops") < hops, F.col("first_reached_at"))).alias("before")
-        compared = arrivals.groupBy("account_id").agg(earliest, before)
-        improved = compared.where(~F.equal_null("first_reached_at", "before"))
-        frontier = improvements.append(improved.drop("before").withColumn("min_hops", F.lit(hops)))
-        size, start = frontier.agg(F.count("*"), F.min(epoch_micros(F.col("first_reached_at")))).first()
+    onward = stage(_joined(timed, receivers, sources, "left_anti"))
+    steps = onward.withColumns({"starts_at": F.col("paid_at"), "hops": F.lit(1).cast("long")})
+    arrivals = _joined(steps, senders, sources, "left_semi").select("receiver", "paid_at", "hops")
+    known = ScratchLog(payments.sparkSession, "account_id string, first_reached_at timestamp_ntz, min_hops bigint")
+    longest_trail, settled, is_doubling = onward.count(), 0, False
+    for passes in count(1):
+        frontier = known.append(_improvements(arrivals, known.read(settled)))
+        earliest = F.min(epoch_micros(F.col("first_reached_at")))
+        size, *bounds = frontier.agg(F.count("*"), earliest, F.min("min_hops")).first()
         if not size:
-            return _best_of(improvements)
-        if hops >= 4 and hops.bit_count() == 1:
-            later = onward.where(epoch_micros(F.col("paid_at")) >= start)
-            useful = joined(later, "receiver", _best_of(improvements), "left").where(~is_no_earlier)
-            onward, settled = stage(useful.select(*timed.columns)), hops
-        usable = joined(onward, "sender", broadcast_if_small(frontier, size), "inner").where(is_no_earlier)
+            best = F.min("first_reached_at").alias("first_reached_at"), F.min("min_hops").cast("int").alias("min_hops")
+            return known.read().groupBy("account_id").agg(*best)
+        frontier = broadcast_if_small(frontier, size)
+        if is_doubling or (passes >= 4 and passes.bit_count() == 1):
+            useful = stage(_useful(steps, receivers, known.read(), *bounds))
+            steps, settled = stage(_bridged(useful, senders, frontier).where(F.col("hops") <= longest_trail)), passes
+            is_doubling = steps.agg(F.count_if("has_grown") > LEAST_BRIDGED_SHARE * F.count("*")).first()[0]
+            senders = hot_keys(steps, "sender")
+        taken = _joined(steps, senders, frontier, "inner").where(F.col("starts_at") >= F.col("first_reached_at"))
+        arrivals = taken.select("receiver", "paid_at", F.col("min_hops") + F.col("hops"))
+
+
+def _joined(steps: DataFrame, end: HotKeys, accounts: DataFrame, how: str) -> DataFrame:
+    return salted_lookup(steps, accounts.withColumnRenamed("account_id", *end.columns), end, how, row_id="transfer_id")
+
+
+def _improvements(arrivals: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrivals that are earlier than every other with no more hops. A window holds one row per number of hops."""
+    every = known.withColumn("is_new", F.lit(False)).union(arrivals.withColumn("is_new", F.lit(True)))
+    firsts = every.groupBy("account_id", "min_hops").agg(F.min(F.struct("first_reached_at", "is_new")).alias("first"))
+    shorter = Window.partitionBy("account_id").orderBy("min_hops").rowsBetween(Window.unboundedPreceding, -1)
+    reached_at = F.col("first.first_reached_at")
+    judged = firsts.withColumn("is_beaten", holds(F.min(reached_at).over(shorter) <= reached_at))
+    return judged.where(F.col("first.is_new") & ~F.col("is_beaten")).select("account_id", reached_at, "min_hops")
+
+
+def _useful(steps: DataFrame, receivers: HotKeys, known: DataFrame, earliest: int, fewest_hops: int) -> DataFrame:
+    """The steps that may yet improve an arrival, given the ``earliest`` time and ``fewest_hops`` of the open trails."""
+    firsts = known.groupBy("account_id").agg(F.min(F.struct("first_reached_at", "min_hops")).alias("first"))
+    later = _joined(steps.where(epoch_micros(F.col("starts_at")) >= earliest), receivers, firsts, "left")
+    is_no_earlier = F.col("paid_at") >= F.col("first.first_reached_at")
+    is_no_shorter = F.col("hops") + fewest_hops >= F.col("first.min_hops")
+    return later.where(~holds(is_no_earlier & is_no_shorter)).drop("first")
 
 
-def _best_of(improvements: ScratchLog) -> DataFrame:
-    measures = (F.min(name).alias(name) for name in ("first_reached_at", "min_hops"))
-    return improvements.read().groupBy("account_id").agg(*measures)
+def _bridged(steps: DataFrame, senders: HotKeys, frontier: DataFrame) -> DataFrame:
+    """Put the only step into an account before each step out of it, unless a trail is waiting there to go on."""
+    way_in = F.max(F.struct("sender", "starts_at", "paid_at", "hops")).alias("way_in")
+    ways = steps.groupBy(F.col("receiver").alias("account_id")).agg(way_in, F.count("*").alias("ways"))
+    passages = ways.where(F.col("ways") == 1).join(frontier, "account_id", "left_anti")
+    in_time = _joined(steps, senders, passages, "left").where(~holds(F.col("starts_at") < F.col("way_in.paid_at")))
+    return in_time.select(
+        "transfer_id",
+        "receiver",
+        "paid_at",
+        *(F.coalesce(f"way_in.{name}", name).alias(name) for name in ("sender", "starts_at")),
+        (F.col("hops") + F.coalesce("way_in.hops", F.lit(0))).alias("hops"),
+        F.isnotnull("way_in").alias("has_grown"),
+    ).where(F.col("sender") != F.col("receiver"))

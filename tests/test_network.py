@@ -120,6 +120,35 @@ def test_a_long_trail_is_followed_to_its_end_and_each_arrival_is_stored_once(spa
     assert sum(rows.count() for rows in stored) == len(hops) + 1
 
 
+def test_a_chain_of_a_thousand_payments_takes_few_passes(spark, monkeypatch):
+    stored, append = [], ScratchLog.append
+    monkeypatch.setattr(ScratchLog, "append", lambda log, rows: stored.append(append(log, rows)) or stored[-1])
+    chain = [(str(number), str(number + 1), number // 3) for number in range(1000)]
+    links = [*chain, ("x", "y", 900), ("y", "z", 900), ("z", "x", 900)]
+    found = tracing.reachable_accounts(payments(spark, links), frame(spark, "account_id string", [{"account_id": "0"}]))
+    assert dict(tuples(found, "account_id", "min_hops")) == {str(number): number for number in range(1, 1001)}
+    assert len(stored) <= 15
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_trails_with_detours_loops_and_dead_ends_equal_a_search_hop_by_hop(spark):
+    random, links = Random(5), []
+    for name in "abcdefghijkl":
+        links += [(f"{name}{number}", f"{name}{number + 1}", number // 5) for number in range(40)]
+        for start in random.choices(range(4, 40), k=12):
+            links.append((f"{name}{start}", f"{name}{start + random.randint(-3, 9)}", start // 5 + random.randint(0, 1)))
+        links += [(f"{name}20", f"{name} late", 30), (f"{name} late", f"{name} never", 29)]
+    sources = {f"{name}0" for name in "abcdefghijkl"}
+    hours, hops = dict.fromkeys(sources, 0), {}
+    for hop in range(1, 100):
+        for _, receiver, hour in [link for link in links if hours.get(link[0], 99) <= link[2]]:
+            hours[receiver] = min(hour, hours.get(receiver, hour))
+            hops.setdefault(receiver, hop)
+    starts = frame(spark, "account_id string", [{"account_id": name} for name in sources])
+    expected = [(name, march(9) + timedelta(hours=hours[name]), hops[name]) for name in hops.keys() - sources]
+    assert tuples(tracing.reachable_accounts(payments(spark, links), starts)) == sorted(expected)
+
+
 def test_a_long_ring_of_payments_is_cut_into_connected_arcs_of_nearly_the_best_length(spark):
     ring = [f"a{number}" for number in Random(0).sample(range(2500), 2500)]
     links = list(pairwise([*ring, ring[0]]))
