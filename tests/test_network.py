@@ -136,7 +136,8 @@ def test_trails_with_detours_loops_and_dead_ends_equal_a_search_hop_by_hop(spark
     for name in "abcdefghijkl":
         links += [(f"{name}{number}", f"{name}{number + 1}", number // 5) for number in range(40)]
         for start in random.choices(range(4, 40), k=12):
-            links.append((f"{name}{start}", f"{name}{start + random.randint(-3, 9)}", start // 5 + random.randint(0, 1)))
+            end = start + random.randint(-3, 9)
+            links.append((f"{name}{start}", f"{name}{end}", start // 5 + random.randint(0, 1)))
         links += [(f"{name}20", f"{name} late", 30), (f"{name} late", f"{name} never", 29)]
     sources = {f"{name}0" for name in "abcdefghijkl"}
     hours, hops = dict.fromkeys(sources, 0), {}
