@@ -31,7 +31,7 @@ from tallyhall.operators.network.components import component_names
 from tallyhall.plans.joins import lookup, pair_join, salted_lookup
 from tallyhall.plans.membership import KeySet
 from tallyhall.plans.scratch import stage
-from tallyhall.plans.skew import hot_keys
+from tallyhall.plans.skew import HotKeys, hot_keys
 from tallyhall.session import shuffle_width
 
 SIGNATURES_PER_SHARD = 1_000_000
@@ -96,6 +96,7 @@ class _Join:
             .agg(F.max("n_shingles").alias("n_shingles"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
         self._prefixes = stage(self._rarest(stage(self._shared_signatures())))
+        self._hot_prefixes = hot_keys(self._prefixes, "signature")
         self.members = stage(self._with_shingles(stage(self._tiled())))
 
     def components(self) -> DataFrame:
@@ -128,7 +129,7 @@ class _Join:
     def _rarest(self, shared: DataFrame) -> DataFrame:
         """Two sets with k common signatures still have one after each has dropped its k - 1 most frequent."""
         frequencies = shared.groupBy("signature").count().where(F.col("count") > 1)
-        counted = lookup(shared, frequencies, ["signature"], "inner").join(self.sets, "set_id")
+        counted = _spread_lookup(shared, frequencies, hot_keys(shared, "signature")).join(self.sets, "set_id")
         level = level_of("signature")
         own = Window.partitionBy("set_id", level)
         rank = F.row_number().over(own.orderBy(F.desc("count"), "signature"))
@@ -143,12 +144,12 @@ class _Join:
         """
         best = F.max(F.struct("typicality", "set_id")).alias("best")
         blocks = self._prefixes.groupBy("signature").agg(best, F.count("*").alias("sets"))
-        followers = (
-            lookup(self._prefixes, blocks.where(F.col("sets") > 1), ["signature"], "inner")
+        followers = stage(
+            _spread_lookup(self._prefixes, blocks.where(F.col("sets") > 1), self._hot_prefixes)
             .groupBy("set_id", "n_shingles", "doc_id")
             .agg(F.max("best")["set_id"].alias("anchor"))
         )
-        split = lookup(followers, followers.groupBy("anchor").agg(self._parts()), ["anchor"])
+        split = _spread_lookup(followers, followers.groupBy("anchor").agg(self._parts()), hot_keys(followers, "anchor"))
         return split.withColumn("tile", F.xxhash64("anchor", F.pmod("set_id", "parts"))).drop("parts")
 
     def _with_shingles(self, members: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ class _Join:
         )
         parties = visits.groupBy("visited").agg(self._parts())
         shingles = self.members.select("set_id", "shingles")
-        guests = lookup(lookup(visits, parties, ["visited"]), shingles, ["set_id"])
+        guests = lookup(_spread_lookup(visits, parties, hot_keys(visits, "visited")), shingles, ["set_id"])
         hosts = placed.join(parties.withColumnRenamed("visited", "tile"), "tile").join(shingles, "set_id")
         every_party = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         return _as_hosts(hosts, every_party, seeking=False).union(_as_guests(guests, F.pmod("set_id", "parts")))
@@ -188,7 +189,7 @@ class _Join:
             F.min("smallest").alias("smallest"),
             ((F.count("*") > 1) & (F.min("first") != F.max("last"))).alias("is_contested"),
         )
-        return lookup(entries, blocks.where("is_contested"), ["signature"], "inner")
+        return _spread_lookup(entries, blocks.where("is_contested"), self._hot_prefixes)
 
     def _hopeful(self, entries: DataFrame) -> DataFrame:
         """Leave out a set that has too many shingles of its own to link even with the smallest set of a signature."""
@@ -210,6 +211,11 @@ class _Join:
         return per_group(rows, ["tile", "party"], search, LINK_SCHEMA)
 
 
+def _spread_lookup(sets: DataFrame, table: DataFrame, hot: HotKeys) -> DataFrame:
+    """An inner join on a key that a whole group of near copies may share. Its sets are dealt over many tasks."""
+    return salted_lookup(sets, table, hot, "inner", row_id="set_id")
+
+
 def _as_hosts(sets: DataFrame, party: Column, seeking: bool) -> DataFrame:
     roles = F.lit(True).alias("hosts"), F.lit(seeking).alias("seeks")
     return sets.select("tile", party.alias("party"), "set_id", "component", "shingles", *roles)
