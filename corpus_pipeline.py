@@ -5,6 +5,8 @@ labels. All but the last return the columns of ``documents``; further columns ar
 documents give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tallyhall.llm.quality import classify_quality
 from tallyhall.llm.toxicity import score_toxicity
 from tallyhall.plans.joins import broadcast_if_small, lookup
 from tallyhall.plans.scratch import stage
+from tallyhall.session import build_session
+from tallyhall.sources.warehouse import Warehouse
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,7 +88,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(warehouse: Warehouse, corpus_dir: str) -> DataFrame:
+    """`run`, with each stage's result kept as a table of its name, so that a stopped job can be started again.
+
+    A stage that the warehouse has is not run again, so each corpus, and each state of one, needs its own warehouse.
+    """
+    docs = corpus.read(warehouse.spark, corpus_dir, "documents")
+    for name, step in STAGES:
+        if not warehouse.version().has(name):
+            warehouse.replace(name, step(warehouse.spark, docs, corpus_dir))
+        docs = warehouse.read(name)
+    return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line, and print how many rows each stage has left."""
+    parser = ArgumentParser(description="Filter, deduplicate, redact and pack a corpus, or resume doing so.")
+    parser.add_argument("--corpus", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--warehouse", required=True, help="folder for the result of each stage")
+    options = parser.parse_args(argv)
+    warehouse = Warehouse(build_session(), options.warehouse)
+    run_into(warehouse, options.corpus)
+    for name, _ in STAGES:
+        print(f"{name}: {warehouse.read(name).count()} rows")
+
+
 def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi- or anti-join to stored keys. The texts are shuffled only if the keys are too many to broadcast."""
     hashed = docs.select(*DOCUMENT_COLUMNS, F.xxhash64("text").alias("text_hash"))
     return lookup(hashed, broadcast_if_small(keys, keys.count()), keys.columns, how, match_nulls=True).drop("text_hash")
+
+
+if __name__ == "__main__":
+    main()

@@ -80,6 +80,25 @@ def test_all_that_is_left_is_packed(results):
         assert following["offset"] == (one["offset"] + one["length"]) * (following["sequence_id"] == one["sequence_id"])
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(warehouse, tmp_path, monkeypatch):
+    folder, started = write_corpus(tmp_path, CLEAN[:10]), []
+
+    def keeping(name, condition):
+        def step(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, step
+
+    first = keeping("first", "doc_id < 6")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "raise_error('stopped') IS NULL")])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(warehouse, folder)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "doc_id > 3")])
+    assert tuples(corpus_pipeline.run_into(warehouse, folder), "doc_id") == [(4,), (5,)]
+    assert started == ["first", "second", "second"]
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
