@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.network.components import component_names
 from tallyhall.operators.network.payments import both_ways
-from tallyhall.plans.joins import lookup, salted_lookup
+from tallyhall.plans.joins import salted_lookup
 from tallyhall.plans.scratch import stage
 from tallyhall.plans.skew import hot_keys
 
@@ -26,14 +26,17 @@ class _Graph:
         self.hubs = hot_keys(self.edges, "node")
 
     def toward(self, communities: DataFrame) -> DataFrame:
-        """The ``weight`` that ties each ``node`` to each ``community``, and whether that ``is_home``."""
-        hubs = replace(self.hubs, columns=["neighbor"])
-        ties = salted_lookup(self.edges, communities.toDF("neighbor", "community"), hubs, row_id="node")
+        """The ``weight`` that ties each ``node`` to each ``community``, and whether that ``is_home``.
+
+        Further columns of ``communities`` describe the community and come along, which saves a shuffle of the edges.
+        """
+        hubs, about = replace(self.hubs, columns=["neighbor"]), communities.drop("node").columns
+        ties = salted_lookup(self.edges, communities.withColumnRenamed("node", "neighbor"), hubs, row_id="node")
         weight = F.when(F.col("node") != F.col("neighbor"), F.col("weight")).otherwise(0)
         return (
-            ties.select("node", "community", weight.alias("weight"), F.lit(False).alias("is_home"))
-            .union(communities.select("node", "community", F.lit(0), F.lit(True)))
-            .groupBy("node", "community")
+            ties.select("node", *about, weight.alias("weight"), F.lit(False).alias("is_home"))
+            .union(communities.select("node", *about, F.lit(0), F.lit(True)))
+            .groupBy("node", *about)
             .agg(F.sum("weight").alias("weight"), F.bool_or("is_home").alias("is_home"))
         )
 
@@ -94,7 +97,7 @@ def _local_moves(graph: _Graph, total_weight: int, least_gain: float) -> tuple[D
     for number in count():
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
         states.append(state.select("node", "community"))
-        options = lookup(graph.toward(states[-1]), volumes, ["community"])
+        options = graph.toward(salted_lookup(states[-1], volumes, hot_keys(state, "community"), row_id="node"))
         options = salted_lookup(options, state.select("node", "degree"), graph.hubs, row_id="community")
         chosen = F.least(best, home) if number % 2 else F.greatest(best, home)
         state = stage(options.groupBy("node", "degree").agg(chosen["community"].alias("community"), gain_at_home))

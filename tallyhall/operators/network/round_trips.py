@@ -10,13 +10,16 @@ rings that might close in time are formed, however long the history is.
 A link is a sender and a receiver, a hop is all their payments at one instant, and a route is a ring of three links.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.times import MICROS_PER_HOUR, epoch_micros, hours
-from tallyhall.plans.joins import lookup, pair_join, tile_rows
+from tallyhall.plans.joins import lookup, pair_join, salted_lookup, tile_rows
 from tallyhall.plans.running import accumulate, earlier_max, running_max, running_min, running_sum
 from tallyhall.plans.scratch import materialize, stage
+from tallyhall.plans.skew import hot_keys
 
 PAIR = ["sender", "receiver"]
 ROUTE = ["a", "b", "c"]
@@ -178,10 +181,13 @@ def _routes(hops: DataFrame) -> DataFrame:
         renamed = {"a": x, "b": y, "c": z, "ab": x + y, "bc": y + z, "ca": z + x}
         return F.struct(*[F.col(old).alias(new) for new, old in renamed.items()])
 
-    links = hops.groupBy(*PAIR).count()
-    degrees = links.select(F.explode(F.array(*PAIR)).alias("account")).groupBy("account").count()
-    for end in PAIR:
-        links = lookup(links, degrees.toDF(end, f"{end}_links"), [end])
+    def ends(some: DataFrame) -> DataFrame:
+        return some.select(F.explode(F.array(*PAIR)).alias("account"))
+
+    links = stage(hops.groupBy(*PAIR).count())
+    degrees, hubs = ends(links).groupBy("account").count(), hot_keys(links, "account", derive=ends)
+    for end, other in (PAIR, PAIR[::-1]):
+        links = salted_lookup(links, degrees.toDF(end, f"{end}_links"), replace(hubs, columns=[end]), row_id=other)
     oriented = stage(links.select(*PAIR, "count", (standing("sender") < standing("receiver")).alias("leads_up")))
     corners = pair_join(named(oriented.where(~F.col("leads_up")), "ab"), named(oriented.where("leads_up"), "bc"), ["b"])
     triangles = lookup(corners, named(oriented, "ca"), ["c", "a"], "inner")
