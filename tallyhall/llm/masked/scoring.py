@@ -3,6 +3,9 @@
 Every word is predicted from the words on both sides of it, and a document's score is the sum of these conditional
 log-probabilities. Training reads the whole corpus: in each epoch every task improves a copy of the network on masked
 words of all its texts, and the copies are averaged on the executors (McDonald, Hall and Mann, 2010).
+
+Every word is scored by its own count. The commonest words, which would crowd their partitions, are broadcast, and
+all others are joined to the table of counts.
 """
 
 from collections import defaultdict
@@ -19,6 +22,8 @@ from tallyhall.llm.arrays import GOLDEN, from_lists, mix, ranges, sums, to_lists
 from tallyhall.llm.masked.network import Adagrad, WindowNetwork
 from tallyhall.llm.masked.vocabulary import Vocabulary, count_vocabulary
 from tallyhall.llm.tasks import per_task, per_text, slices
+from tallyhall.plans.joins import lookup
+from tallyhall.plans.scratch import stage
 from tallyhall.session import shuffle_width
 
 BATCH_SIZE = 2048
@@ -26,14 +31,16 @@ LEARNING_RATE = 0.1
 PARAMETERS_PER_ROW = 1 << 15
 
 _UPDATE_SCHEMA = "part int, examples bigint, change array<float>"
+_SCORE_SCHEMA = "n_tokens bigint, settled double, unlisted array<bigint>"
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and a network, which together have a size that does not depend on the corpus."""
+    """A vocabulary and a network of bounded size, and the ``rare_words`` (``word, uses``) that the former lacks."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    rare_words: DataFrame
 
 
 def train_masked_model(
@@ -48,12 +55,13 @@ def train_masked_model(
 
     Words end at ASCII white space and punctuation, and A to Z count as lower case. Each epoch masks a new
     ``mask_rate`` of the words of every text. A corpus without words gives a model that knows only stems.
+    The counts of up to ``most_words`` words are broadcast, and the others are kept as a table.
     """
-    vocabulary = count_vocabulary(documents, most_words)
+    vocabulary, rare_words = count_vocabulary(documents, most_words)
     network = WindowNetwork.from_frequencies(vocabulary.frequency, reach, hidden)
     lanes = isqrt(shuffle_width(documents.sparkSession))
     for epoch in range(epochs):
-        arguments = MaskedModel(vocabulary, network), mask_rate, epoch
+        arguments = vocabulary, network, mask_rate, epoch
         updates = per_task(documents.select("text"), _train_copy, _UPDATE_SCHEMA, *arguments)
         for width in (lanes, 1):
             gathered = updates.withColumn("lane", F.spark_partition_id() % width).repartition("part", "lane")
@@ -61,7 +69,7 @@ def train_masked_model(
         if len(total := updates.toArrow().sort_by("part")):
             change = from_lists(total["change"])[0] / np.float32(total["examples"][0].as_py())
             network = WindowNetwork(*network.shape, network.parameters + change)
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(vocabulary, network, rare_words)
 
 
 def pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -70,31 +78,42 @@ def pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
     Every row gives one row, also if it is repeated or has a null id. A text that is null or has no words has no
     tokens, a likelihood of 0 and a null perplexity. Equal texts score alike up to single-precision rounding.
     """
-    scored = per_text(documents, _score, "n_tokens bigint, pseudo_log_likelihood double", model)
+    partial = per_text(documents, _score, _SCORE_SCHEMA, model.vocabulary, model.network)
+    # Stored, so that both sides of the join below see the same row numbers.
+    rows = stage(partial.withColumn("row", F.monotonically_increasing_id()))
+    asked = rows.select("row", F.explode("unlisted").alias("word"))
+    # The planner takes each list for one word, and without the hint might broadcast them all.
+    found = lookup(asked.hint("merge"), model.rare_words, ["word"], "inner")
+    gains = found.groupBy("row").agg(F.sum(F.log("uses")).alias("gain"))
+    likelihood = (F.col("settled") + F.coalesce("gain", F.lit(0.0))).alias("pseudo_log_likelihood")
+    scored = rows.join(gains, "row", "left").select("doc_id", "n_tokens", likelihood)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
-def _score(texts: pa.Array, model: MaskedModel) -> Sequence:
-    symbols, log_shares, bounds = model.vocabulary.read(texts)
-    of_symbols = model.network.log_probabilities(model.network.windows(symbols, bounds), symbols)
-    return np.diff(bounds), sums(of_symbols + log_shares, bounds)
+def _score(texts: pa.Array, vocabulary: Vocabulary, network: WindowNetwork) -> Sequence:
+    """Each text's number of words, its likelihood if every unlisted word had been used once, and those words."""
+    hashes, entry, bounds = vocabulary.entries(texts)
+    symbols, unlisted = vocabulary.symbol[entry], np.flatnonzero(entry >= len(vocabulary.words))
+    of_symbols = network.log_probabilities(network.windows(symbols, bounds), symbols)
+    settled = sums(of_symbols + vocabulary.log_share[entry], bounds)
+    return np.diff(bounds), settled, to_lists(hashes[unlisted], np.searchsorted(unlisted, bounds))
 
 
 def _train_copy(
-    batches: Iterator[pa.RecordBatch], model: MaskedModel, mask_rate: float, epoch: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, network: WindowNetwork, mask_rate: float, epoch: int
 ) -> Iterator[Sequence]:
     """How far this task's texts move the parameters, times the number of words that it masked."""
-    trainer, examples = Adagrad(model.network, LEARNING_RATE / (1 + epoch)), 0
+    trainer, examples = Adagrad(network, LEARNING_RATE / (1 + epoch)), 0
     for part in slices(batches):
-        symbols, _, bounds = model.vocabulary.read(part["text"])
+        symbols, _, bounds = vocabulary.read(part["text"])
         masked = _masked_places(symbols, bounds, mask_rate, epoch)
-        windows = model.network.windows(symbols, bounds)
+        windows = network.windows(symbols, bounds)
         for first in range(0, len(masked), BATCH_SIZE):
             batch = masked[first : first + BATCH_SIZE]
             trainer.step(windows[:, batch], symbols[batch])
         examples += len(masked)
     if examples:
-        change = (trainer.network.parameters - model.network.parameters) * np.float32(examples)
+        change = (trainer.network.parameters - network.parameters) * np.float32(examples)
         firsts = np.arange(0, len(change), PARAMETERS_PER_ROW)
         yield np.arange(len(firsts)), np.full(len(firsts), examples), to_lists(change, np.append(firsts, len(change)))
 

@@ -1,7 +1,8 @@
 """The symbols that the network sees and predicts, from word counts over the whole corpus.
 
 Each of the most frequent words is a symbol. Every other word falls under a symbol by its first letters, and takes a
-share of that symbol's probability by its count.
+share of that symbol's probability by its count. The counts of the commoner words are listed for broadcast, and those
+of all others stay in a table.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,7 +26,7 @@ STEM_BYTES = 3
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """For the listed ``words`` and then for the rest of each stem: its ``symbol`` and the ``log_share`` of one word.
+    """For the listed ``words`` and then for a word of each stem that is used once: its ``symbol`` and ``log_share``.
 
     Symbols are numbered by falling ``frequency``.
     """
@@ -36,33 +37,40 @@ class Vocabulary:
     frequency: np.ndarray
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The symbol and the log-share of every word, and the bounds of the texts."""
+        """The symbol and the log-share of every word, or of one use if it is unlisted, and the bounds of the texts."""
+        _, entry, bounds = self.entries(texts)
+        return self.symbol[entry], self.log_share[entry], bounds
+
+    def entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hash of every word, its place in ``symbol`` and ``log_share``, and the bounds of the texts."""
         hashes, stems, bounds = _cut(texts)
         listed = self.words.get_indexer(hashes)
-        entry = np.where(listed >= 0, listed, len(self.words) + stems)
-        return self.symbol[entry], self.log_share[entry], bounds
+        return hashes, np.where(listed >= 0, listed, len(self.words) + stems), bounds
 
 
-def count_vocabulary(documents: DataFrame, most_words: int) -> Vocabulary:
-    """Count every word of every ``text``. All but the ``most_words`` commonest share their stem's rest evenly."""
+def count_vocabulary(documents: DataFrame, most_words: int) -> tuple[Vocabulary, DataFrame]:
+    """Count every word of every ``text``: a list of up to ``most_words``, and ``word, uses`` of the rarer ones.
+
+    Words that are used once need no row, since a word that is in neither counts as used once.
+    """
     partial = per_task(documents.select("text"), _count_words, "word bigint, stem int, uses bigint")
     counts = stage(partial.groupBy("word", "stem").agg(F.sum("uses").alias("uses")))
     is_listed = is_among_most_frequent(counts, "uses", most_words)
     listed = counts.where(is_listed).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
-    rests = counts.where(~is_listed).groupBy("stem").agg(F.sum("uses"), F.count("*")).toArrow()
+    rests = counts.where(~is_listed).groupBy("stem").agg(F.sum("uses")).toArrow()
 
     # Each stem keeps room for one word that the corpus does not have.
-    rest_uses, rest_words = np.ones((2, STEM_SYMBOLS))
+    rest_uses = np.ones(STEM_SYMBOLS)
     rest_uses[rests[0].to_numpy()] += rests[1].to_numpy()
-    rest_words[rests[0].to_numpy()] += rests[2].to_numpy()
     uses = np.append(listed["uses"].to_numpy(), rest_uses)
     rank = np.arange(len(listed))
     symbol = np.append(np.where(rank < WORD_SYMBOLS, STEM_SYMBOLS + rank, listed["stem"]), np.arange(STEM_SYMBOLS))
     frequency = np.bincount(symbol, uses, WORD_SYMBOLS + STEM_SYMBOLS)
-    log_share = np.log(uses / frequency[symbol] / np.append(np.ones(len(listed)), rest_words))
+    log_share = np.log(np.append(uses[: len(listed)], np.ones(STEM_SYMBOLS)) / frequency[symbol])
     order = np.argsort(-frequency, kind="stable")
     renumbered = np.argsort(order).astype(np.int16)[symbol]
-    return Vocabulary(pd.Index(listed["word"].to_numpy()), renumbered, log_share, frequency[order])
+    vocabulary = Vocabulary(pd.Index(listed["word"].to_numpy()), renumbered, log_share, frequency[order])
+    return vocabulary, counts.where(~is_listed & (F.col("uses") > 1)).select("word", "uses")
 
 
 def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

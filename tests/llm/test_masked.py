@@ -1,5 +1,6 @@
 """Masked pseudo-likelihood: a true distribution, right gradients, and something learnt about held-out text."""
 
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from tallyhall.llm.masked.network import WindowNetwork
 from tallyhall.llm.masked.scoring import pseudo_likelihood, train_masked_model
-from tallyhall.llm.masked.vocabulary import count_vocabulary
+from tallyhall.llm.masked.vocabulary import WORD_SYMBOLS
 from tests.comparing import tuples
 from tests.llm.corpora import documents, in_order, odd_rows
 
@@ -62,10 +63,28 @@ def test_a_score_is_the_sum_over_all_words_of_one_text_whatever_its_neighbours(s
     assert max(row[1] for row in found) == 60_000
 
 
-def test_words_beyond_the_list_share_the_rest_of_their_stem(spark):
-    vocabulary = count_vocabulary(documents(spark, [(1, "Often, often often stem1 stem2 stem2")]), most_words=1)
-    symbols, shares, _ = vocabulary.read(pa.array(["often stem1 stem2 stem9"]))
-    assert len(set(symbols[1:])) == 1 and np.exp(shares) == pytest.approx([1, 1 / 3, 1 / 3, 1 / 3])
+def test_words_beyond_the_list_share_their_stem_by_their_own_counts(spark):
+    fitted = train_masked_model(documents(spark, [(1, "Often, often often stem1 stem2 stem2")]), epochs=0, most_words=1)
+    words = ["often", "stem1", "stem2", "stem9"]
+    symbols, _, _ = fitted.vocabulary.read(pa.array(words))
+    uniform = WindowNetwork(*fitted.network.shape, np.zeros(len(fitted.network.parameters)))
+    scored = tuples(pseudo_likelihood(documents(spark, enumerate(words)), replace(fitted, network=uniform)))
+    shares = uniform.symbols * np.exp([row[2] for row in scored])
+    assert len(set(symbols[1:])) == 1 and shares == pytest.approx([1, 1 / 4, 2 / 4, 1 / 4])
+
+
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
+    words = [f"w{number}" for number in range(WORD_SYMBOLS)] * 6
+    words += [f"rare{number}" for number in range(500) for _ in range(1 + number % 5)]
+    Random(0).shuffle(words)
+    rows = [(first, " ".join(words[first::40])) for first in range(40)]
+    corpus = documents(spark, rows)
+    scored = documents(spark, [*rows, rows[0], (0, "rare4 rare4 unseen"), (None, "rare3"), (None, "rare3"), (41, None)])
+    joined, broadcast = (
+        tuples(pseudo_likelihood(scored, train_masked_model(corpus, epochs=1, most_words=most_words)))
+        for most_words in (WORD_SYMBOLS, len(words))
+    )
+    assert len(joined) == 45 and joined == [pytest.approx(row) for row in broadcast]
 
 
 def test_the_predictions_for_a_window_sum_to_one(network):
