@@ -50,8 +50,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """The place of every piece of every document in training sequences of 4,096 tokens."""
     documents = corpus.read(spark, data_dir, "documents")
     pieces = packing.cut_documents(documents, corpus.packing_tokenizer(tokenizer_dir))
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(digests, packing.group_count(documents, with_ids=False))
+    placed = packing.pack_pieces(pieces, packing.group_count(documents, with_ids=True))
+    digest = F.crc32("ids").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
 def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

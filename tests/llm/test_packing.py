@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhall.llm import corpus, queries
@@ -60,6 +61,16 @@ def test_every_id_of_odd_rows_lies_in_one_piece_and_sequences_are_gapless_and_ne
     assert max(filled.values()) == 4096 and len(filled) <= sum(filled.values()) / 4096 + 2
 
 
+def test_digests_are_those_of_the_ids_that_come_out_of_the_packing(spark, tmp_path, monkeypatch):
+    def damaging(*arguments):
+        # The damage is made up for the test: each piece keeps only its last token.
+        return pack_pieces(*arguments).withColumn("ids", F.substring("ids", -4, 4))
+
+    monkeypatch.setattr(queries.packing, "pack_pieces", damaging)
+    pieces = queries.packed_pieces(spark, write_corpus(tmp_path, [(1, prose(1, 20))]))
+    assert tuples(pieces, "ids_crc32") == [(zlib.crc32(np.array([corpus.END_OF_DOCUMENT], "<u4")),)]
+
+
 def test_sequences_hold_their_pieces_and_are_padded_except_at_a_power_of_two(spark):
     tokenizer = DocumentTokenizer(tokenizer_definition(corpus.PACKING_TOKENIZER), 2)
     pieces = cut_documents(documents(spark, [(1, "a " * 4), (2, "a " * 3), (3, None)]), tokenizer, capacity=7)
