@@ -8,8 +8,11 @@ import regex
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "iban", "secret")
 
-# No pattern matches in a line without one of these.
-TRIGGER = r"[0-9@]|[ \[(](?:dot|DOT)[ \])]"
+_AT = r"(?: ?[\[(](?:at|AT)[\])] ?| at | AT | ?@ ?)"
+_DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| dot | DOT |\.)"
+
+# No pattern matches in a line without one of these. Only email and IPv6 addresses can do without a digit.
+TRIGGER = rf"[0-9@]|{_AT}[A-Za-z-]+{_DOT}[A-Za-z-]|:[A-Fa-f]{{1,4}}:"
 
 
 class Span(NamedTuple):
@@ -64,8 +67,6 @@ _BASE_PATTERNS = {
     "phone": regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 
-_AT = r"(?: ?[\[(](?:at|AT)[\])] ?| at | AT | ?@ ?)"
-_DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| dot | DOT |\.)"
 _GENERATORS = [
     (kind, regex.compile(rf"(?<![A-Za-z0-9])(?:{pattern})(?![A-Za-z0-9])"))
     for kind, pattern in (

@@ -17,7 +17,10 @@ SPAN_LIST = "array<struct<kind: string, start: bigint, end: bigint>>"
 # In a shape, # is a digit, N one that is not 0, O a byte in decimal, H a hexadecimal digit, X a letter or digit,
 # U a capital letter and W a word.
 _PERSONAL_SHAPES = {
-    "email": ("W.W@W.W", "W##@W.W.W", "W [at] W [dot] W", "W(at)W(dot)W", "W.W at W dot W", "W## @ W.W"),
+    "email": (
+        *("W.W@W.W", "W##@W.W.W", "W [at] W [dot] W", "W(at)W(dot)W", "W.W at W dot W", "W## @ W.W"),
+        *("W(at)W.W", "W.W [at] W.W"),
+    ),
     "ip": ("O.O.O.O", "O.O.O.O", "2001:HHH:HHHH:HH:HHHH:HHHH:HHH:HHHH", "fe80::HHHH:HHHH:HHHH"),
     "card": ("################", "N### #### #### ####", "N###-####-####-####", "3### ###### #####"),
     "phone": ("+1 (###) ###-####", "(N##) ###-####", "N##-###-####", "N##.###.####", "+N# N## ### ####", "0N## ######"),
@@ -41,6 +44,7 @@ _HARMLESS_SHAPES = {
         *("0N.0N.20##", "0N/1#/19##", "20##-0N-1#", "1#:##:##", "19## 19## 20## 20##", "0.####", "0N-##", "N#########"),
         *("1############", "978##########", "N.################", "N##.9##.N##.###", "1.3.6.1.#.#.O", "W/W/W/20##/W"),
         *("W_W_W_W_v#", "W-W-W-W-20##", "H" * 40, "UU############", "W at W.W #", "N##,###.##", "N###px", "W#.W"),
+        *("W at W.W", "W at W.W.W"),
     ),
 }
 _FILLERS = ("", "W ", "W W ", "W W, ", "W. W ", "W N# ")

@@ -27,6 +27,7 @@ _WORD = regex.compile(r"\p{L}+")
 _NUMBER_GOES_ON = regex.compile(r"[.:/,-][0-9]")
 _NUMBER_IS_NEAR = regex.compile(r"\W{1,2}[0-9]")
 _DATE_OR_YEARS = regex.compile(r"[0-9]{2}[./-][0-9]{2}[./-][0-9]{2,4}|(?:(?:19|20)[0-9]{2}[ -]?)+")
+_SPELLED_OUT = regex.compile(r"dot|[\[(]at[\])]")
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, string.hexdigits, *" .-:/_+(")
 
 FEATURE_COUNT = len(KINDS) + len(_CLASSES) + len(CUES) + 15
@@ -52,7 +53,7 @@ def _format(kind: str, value: str) -> list[float]:
         len(set(value)),
         IS_WELL_FORMED[kind](value),
         luhn_remainder(digits) == 0,
-        "dot" in value.lower(),
+        bool(_SPELLED_OUT.search(value.lower())),
         bool(_DATE_OR_YEARS.fullmatch(value)),
     ]
 

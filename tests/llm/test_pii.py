@@ -6,19 +6,24 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyhall.llm import corpus, queries
 from tallyhall.llm.arrays import sigmoid
 from tallyhall.llm.pii.boosting import BoostedTrees, platt_scaling
+from tallyhall.llm.pii.candidates import TRIGGER, base_spans, proposed_spans
 from tallyhall.llm.pii.detection import redact
 from tallyhall.llm.pii.examples import synthetic_examples
 from tests.comparing import tuples
 from tests.llm.corpora import documents, in_order, odd_rows, write_corpus
 
 FRAGMENTS = [*"@.+- ()\n1a0é😀", "25", "256", "007", "4111 1111 1111 1111", "1.2.3.4", "x.org", "+49 30 ", "555"]
+WORDS = ["jane", "org", "é", "-", "beef", "CAFE", "a", "DE", "x" * 24]
+SPELLED_OUT = [form.format(word) for form in (" {} ", "({})", " [{}] ") for word in ("at", "AT", "dot", "DOT")]
+JOINED_WORDS = [word + joint for word in WORDS for joint in (*" .:=", "::", *SPELLED_OUT)]
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +58,27 @@ def test_base_spans_are_those_of_the_plain_patterns_and_always_stay(detector, te
     assert all(set(certain) <= set(spans) for certain, spans in zip(base, every))
 
 
+@settings(max_examples=2000, deadline=None)
+@given(line=st.lists(st.sampled_from(JOINED_WORDS), max_size=6).map("".join))
+@example(line="jane(at)example.com")
+@example(line="jane AT example.org")
+@example(line="dead:beef::cafe")
+def test_no_pattern_matches_in_a_line_without_a_trigger(line):
+    assert pc.match_substring_regex(line, TRIGGER).as_py() or not proposed_spans(line) + base_spans(line)
+
+
+def test_an_address_with_a_bracketed_at_and_a_plain_dot_is_redacted(spark, detector):
+    personal = {
+        "jane(at)example.com": "[EMAIL]",
+        "jane [at] example.org": "[EMAIL]",
+        "Write to jane.doe[AT]mail.example.org today": "Write to [EMAIL] today",
+        "Ask jane (at) example.com about it": "Ask [EMAIL] about it",
+    }
+    harmless = ["The manual is hosted at example.org", "We met at noon.Then we left"]
+    found = tuples(redact(documents(spark, enumerate([*personal, *harmless])), detector))
+    assert [text for _, text in found] == [*personal.values(), *harmless]
+
+
 def test_context_decides_what_is_redacted_beyond_the_base(spark, detector):
     personal = {
         "😀 mail jo@example.com\nfrom 10.0.0.1": "😀 mail [EMAIL]\nfrom [IP]",
