@@ -74,12 +74,12 @@ def train_toxicity(
     prior: float,
     most_texts: int = MOST_TEXTS,
     most_bytes: int = 64 << 20,
-    most_cues: int = 4096,
 ) -> ToxicityModel:
     """Fit a model on the ``text`` of confirmed ``toxic`` rows and ``unlabelled`` ones, of which ``prior`` are toxic.
 
     Each side is sampled down to ``most_texts`` distinct texts and ``most_bytes``. Null and empty texts teach
-    nothing. Without examples, or without any cue, every text scores the prior.
+    nothing. Every word or stem of the samples with enough evidence becomes a cue, however many there are.
+    Without examples, or without any cue, every text scores the prior.
     """
     positives, others = (
         bounded_sample(rows, most_texts, most_bytes).withColumns({"ticket": F.xxhash64("text"), "confirmed": mark})
@@ -90,8 +90,8 @@ def train_toxicity(
     model = ToxicityModel(pd.Index([], dtype=np.int64), np.zeros((2, 0)), _log_odds(prior))
     caught, tally, gained = np.empty(0, np.int64), _Tally(0, examples, unconfirmed.count()), examples
     while tally.rest and min(gained, tally.missed) > LEAST_GAIN * examples:
-        found = _select_cues(positives.unionByName(unconfirmed), caught, tally, examples, prior, most_cues)
-        cues = model.cues.append(found.difference(model.cues, sort=False))[:most_cues]
+        found = _select_cues(positives.unionByName(unconfirmed), caught, tally, examples, prior)
+        cues = model.cues.append(found.difference(model.cues, sort=False))
         if len(cues) == len(model.cues):
             break
         rows = _cue_rows(positives.union(others), cues)
@@ -131,9 +131,7 @@ def _feature_frequencies(batches: Iterator[pa.RecordBatch], caught: np.ndarray)
         yield distinct, *(np.bincount(feature[group[row[once]]], minlength=len(distinct)) for group in groups)
 
 
-def _select_cues(
-    texts: DataFrame, caught: np.ndarray, tally: _Tally, examples: int, prior: float, most_cues: int
-) -> pd.Index:
+def _select_cues(texts: DataFrame, caught: np.ndarray, tally: _Tally, examples: int, prior: float) -> pd.Index:
     """The features that set the missed or the caught texts apart from the rest, with the best founded first."""
     schema = ", ".join(f"{name} bigint" for name in ("feature", *_Tally._fields))
     partial = per_task(texts, _feature_frequencies, schema, caught)
@@ -148,8 +146,8 @@ def _select_cues(
         evidence("missed", prior / examples, LEAST_PURITY, LEAST_EVIDENCE),
         evidence("caught", prior / max(1, tally.caught), 1 - prior, LEAST_UNCONFIRMED_EVIDENCE),
     )
-    chosen = counted.select("feature", best.alias("evidence")).dropna().orderBy(F.desc("evidence"), "feature")
-    return pd.Index([row["feature"] for row in chosen.take(most_cues)], dtype=np.int64)
+    chosen = counted.select("feature", best.alias("evidence")).dropna().toArrow()
+    return pd.Index(chosen.sort_by([("evidence", "descending"), ("feature", "ascending")])["feature"].to_numpy())
 
 
 def _g_statistic(*groups: tuple[Column, int]) -> Column:

@@ -1,6 +1,7 @@
 """Positive-unlabelled learning. The insults are nonsense words made up for the tests."""
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -47,6 +48,21 @@ def test_a_rare_kind_of_insult_is_learnt_from_the_examples_that_the_common_kind_
     assert all(round(score) == seed % 2 for seed, score in tuples(score_toxicity(documents(spark, rows), fitted)))
 
 
+def test_a_common_kind_with_thousands_of_cues_does_not_crowd_out_a_rare_kind(spark):
+    insults = ["".join(Random(seed).choices(ascii_lowercase, k=9)) for seed in range(900)]
+
+    def abusive(seed):
+        words = Random(seed).sample(insults, 400) if seed % 16 else ["quaffle"] * 2
+        return f"{prose(seed, 60)} {' '.join(words)}"
+
+    toxic, hidden = ([(seed, abusive(seed)) for seed in range(first, first + 64)] for first in (0, 100))
+    clean = [(seed, prose(seed, 60)) for seed in range(200, 712)]
+    fitted = train_toxicity(documents(spark, toxic), documents(spark, toxic + hidden + clean), prior=0.2)
+    rows = [(seed, abusive(16 * seed) if seed % 2 else prose(seed, 60)) for seed in range(1000, 1100)]
+    assert all(round(score) == seed % 2 for seed, score in tuples(score_toxicity(documents(spark, rows), fitted)))
+    assert len(fitted.cues) > 5000
+
+
 def test_if_all_texts_are_confirmed_every_text_scores_the_prior(spark):
     rows = documents(spark, [(1, insulting(1))])
     assert tuples(score_toxicity(rows, train_toxicity(rows, rows, 0.9))) == [(1, pytest.approx(0.9))]
