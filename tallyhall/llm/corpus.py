@@ -9,6 +9,7 @@ from tallyhall.llm.pii.detection import Detector, train_detector
 from tallyhall.llm.pii.examples import synthetic_examples
 from tallyhall.llm.sampling import MOST_TEXTS, lowest_tickets
 from tallyhall.llm.token_cache import tokenizer_definition
+from tallyhall.plans.membership import KeySet
 from tallyhall.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -44,8 +45,9 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
 
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> KneserNeyModel:
-    """A trigram model of the texts marked good."""
-    return train_kneser_ney(labelled(documents, labels.where(F.col("quality") == 1)))
+    """A trigram model of all texts marked good."""
+    good = KeySet(labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()), "doc_id")
+    return train_kneser_ney(good.select_from(documents.select("doc_id", "text")))
 
 
 def personal_data_detector(spark: SparkSession) -> Detector:

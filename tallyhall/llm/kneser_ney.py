@@ -1,12 +1,14 @@
-"""An interpolated modified Kneser-Ney model of word n-grams (Chen and Goodman, 1998), kept as a table.
+"""An interpolated modified Kneser-Ney model of word n-grams (Chen and Goodman, 1998), kept as tables.
 
-Spark counts the n-grams and joins each order to its contexts and to the order below. The model is then stored as one
-weight per n-gram, such that a text's log-probability is the sum of the weights of all its n-grams of all orders, and
-an n-gram that the model lacks weighs nothing (Heafield, Koehn and Lavie, 2012). Lookups are thus independent:
-the n-grams of the documents are joined to hash shards of the table, and each shard returns one sum per document.
+The model gives each n-gram one weight, such that a text's log-probability is the sum of the weights of all its n-grams
+of all orders, and an n-gram that the model lacks weighs nothing (Heafield, Koehn and Lavie, 2012). Lookups are thus
+independent: the n-grams of the documents are joined to shards of the model, and each returns one sum per document.
 
-Two tables of bounded size are broadcast to thin that join. One holds the most frequent n-grams, which would crowd
-their shards, and a Bloom filter stops those that no shard has. Neither changes a result.
+Every n-gram of the trusted texts is counted. Most weights follow from the counts of one shard; see `gram_shards`. For
+single words and for pairs that start with a very common word, Spark adds up the counts of all shards and joins them to
+their contexts and to the order below. Their weights are a table of their own, and two tables of bounded size are
+broadcast to thin the join to it. One holds the most frequent n-grams, which would crowd their shards, and a Bloom
+filter stops those that the table lacks. Neither changes a result.
 
 An n-gram cannot tell the third time that a phrase is said in a row from the hundredth, so a text that loops on common
 words would pass as fluent. The words of a loop are therefore numbered, and trusted text decides how long one may run.
@@ -14,7 +16,7 @@ words would pass as fluent. The words of a loop are therefore numbered, and trus
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from math import ceil, log
 
@@ -25,17 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.llm import postings
-from tallyhall.llm.arrays import GOLDEN, bounds_of, owners_of, ranges, run_bounds, sums
-from tallyhall.llm.sampling import bounded_sample
+from tallyhall.llm.arrays import bounds_of, owners_of, ranges, run_bounds, sums
+from tallyhall.llm.gram_shards import TOKENS_PER_SHARD, GramShards, Smoothing, count_grams, summed_weights
+from tallyhall.llm.grams import ROTATION, WEIGHT_UNIT, grams_at, keys_of, marked_words
 from tallyhall.llm.tasks import per_task, slices
-from tallyhall.llm.words import Words, ngram_hashes
+from tallyhall.llm.words import ngram_hashes
 from tallyhall.plans.joins import lookup
-from tallyhall.plans.scratch import stage
+from tallyhall.plans.scratch import freeing_shuffles, stage, staged_briefly
 from tallyhall.session import shuffle_width
 
-# Weights are whole multiples of this many nats, so that their sum does not depend on its order.
-WEIGHT_UNIT = 2.0**-24
-
 # The discounts for counts of 1, 2 and more where the counts of counts do not determine them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -47,70 +47,47 @@ GRAMS_PER_FILTER_WORD = 4
 # The shards are copied once for this many bytes of text per n-gram, which bounds what one copy is asked.
 TEXT_BYTES_PER_GRAM = 256
 
-# Stand-ins for the hashes of the marks before and after a text.
-_BEGIN, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-_ROTATION = 7
 _FILTER_SHIFTS = (34, 40, 46, 52, 58)
-_ANSWER_SCHEMA = "owner bigint, weight bigint, n_tokens bigint, family bigint"
+_ANSWER_SCHEMA = "owner bigint, weight bigint, tokens bigint, family bigint"
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """The ``weights`` (``key, weight, seen``), what every token costs besides, and the ``training`` texts."""
+    """The ``weights`` (``key, weight, seen``) of words and split pairs, and the ``shards`` of all other n-grams.
+
+    ``token_cost`` is what every token costs besides, and ``training`` has the ``text_hash`` of each text learnt from.
+    """
 
     order: int
     longest_loop: int
     weights: DataFrame
     token_cost: float
     training: DataFrame
+    shards: GramShards
+    smoothing: Smoothing
 
 
 def train_kneser_ney(
-    trusted: DataFrame, order: int = 3, most_texts: int = 20_000, most_bytes: int = 8 << 20, longest_loop: int = 4
+    trusted: DataFrame, order: int = 3, *, longest_loop: int = 4, tokens_per_shard: int = TOKENS_PER_SHARD
 ) -> KneserNeyModel:
-    """Estimate a model from up to ``most_texts`` distinct values of ``text`` with up to ``most_bytes`` in all.
+    """Estimate a model from all distinct, non-empty values of ``text``, however many and long they are.
 
     Words end at ASCII white space, and A to Z count as lower case. The end of a text is a token. All unknown words
     are one token, which gets a share of the discounted mass. Without any text, every token has probability 1.
     Once a phrase of up to ``longest_loop`` words has come twice in a row, each word that carries it on is a token of
     its own for every place in that run. With 0, tokens are plain words.
     """
-    training = bounded_sample(trusted, most_texts, most_bytes)
-    words = [f"word_{back}" for back in range(order)]
-    grams = per_task(training, _list_grams, ", ".join(f"{word} bigint" for word in words), order, longest_loop)
-    counts = [stage(grams.groupBy(*words).agg(F.count("*").alias("count"), F.count("*").alias("seen")))]
-    for size in range(order - 1, 0, -1):
-        # Below the highest order, an n-gram counts once for each word that it has followed.
-        shorter = counts[0].groupBy(*words[:size]).agg(F.count("*").alias("count"), F.sum("seen").alias("seen"))
-        counts.insert(0, stage(shorter))
-
-    uniform = 1 / (counts[0].count() + 1)
-    weights, shorter, token_cost = [], None, 0.0
-    for size, table in enumerate(counts, 1):
-        gram, context = words[:size], words[1:size]
-        table = table.withColumn("discount", _discount(table))
-        totals = F.sum("count").alias("total"), F.try_divide(F.sum("discount"), F.sum("count")).alias("spare")
-        contexts = table.groupBy(*context).agg(*totals)
-        if shorter is None:
-            total, spare = (value or 1.0 for value in contexts.first())
-            table = table.withColumns({"total": F.lit(total), "spare": F.lit(spare), "lower": F.lit(uniform)})
-            token_cost = -log(spare * uniform)
-        else:
-            contexts = stage(contexts)
-            weights.append(contexts.select(_key(context), F.log("spare"), F.lit(0)))
-            table = lookup(lookup(table, contexts, context), shorter, gram[:-1])
-        borrowed = F.col("spare") * F.col("lower")
-        probability = (F.col("count") - F.col("discount")) / F.col("total") + borrowed
-        table = table.select(*gram, probability.alias("lower"), F.log(probability / borrowed).alias("gain"), "seen")
-        if size < order:
-            table = stage(table)
-        weights.append(table.select(_key(gram), "gain", "seen"))
-        shorter = table.select(*gram, "lower")
-
-    merged = reduce(DataFrame.union, weights).toDF("key", "weight", "seen").groupBy("key")
-    in_units = F.rint(F.sum("weight") / WEIGHT_UNIT).cast("long").alias("weight")
-    stored = stage(merged.agg(in_units, F.sum("seen").alias("seen")))
-    return KneserNeyModel(order, longest_loop, stored, token_cost, training)
+    with freeing_shuffles(trusted.sparkSession):
+        with staged_briefly(trusted.select("text").where(F.octet_length("text") > 0).distinct()) as texts:
+            training = stage(texts.select(F.xxhash64("text").alias("text_hash")))
+            shards = count_grams(texts, order, longest_loop, tokens_per_shard)
+        with staged_briefly(_added_up(shards.partial_counts(), "word_0", "word_1")) as counts:
+            pairs = counts.where(F.col("word_1").isNotNull())
+            # A word counts once for each word that it has followed, and the shards have left out the split ones.
+            followed = pairs.withColumns({"count": F.lit(1), "seen": F.lit(0)})
+            with staged_briefly(_added_up(counts.where(F.col("word_1").isNull()).union(followed), "word_0")) as words:
+                weights, token_cost, smoothing = _estimate(words, pairs, shards)
+    return KneserNeyModel(order, longest_loop, weights, token_cost, training, shards, smoothing)
 
 
 def perplexities(
@@ -127,14 +104,80 @@ def perplexities(
     """
     texts = documents.select(*keep, "text", F.xxhash64(F.to_json(F.struct(*keep)), "text").alias("owner"))
     narrow = texts.groupBy(*keep, F.xxhash64("text").alias("text_hash"), "owner")
-    rows = stage(narrow.agg(F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("bytes")))
+    with freeing_shuffles(documents.sparkSession):
+        rows = stage(narrow.agg(F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("bytes")))
+        asking = texts.select("owner", "text"), rows.agg(F.sum("bytes")).first()[0] or 1
+        answers = [
+            stage(_by_owner(_table_answers(*asking, model, grams_per_shard, frequent_slots))),
+            *summed_weights(*asking, model.shards, model.smoothing),
+        ]
+    totals = rows.join(_by_owner(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)), "owner")
+    n_tokens = F.expr("tokens div copies")
+    log_prob = F.expr("weight div copies") * WEIGHT_UNIT - n_tokens * model.token_cost
+    perplexity = F.exp(-log_prob / n_tokens).alias("perplexity")
+    measures = n_tokens.alias("n_tokens"), log_prob.alias("log_prob"), perplexity
+    return totals.select(*keep, "text_hash", *measures, "family")
+
+
+def _added_up(counts: DataFrame, *gram: str) -> DataFrame:
+    return counts.groupBy(*gram).agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
+
+
+def _estimate(words: DataFrame, pairs: DataFrame, shards: GramShards) -> tuple[DataFrame, float, Smoothing]:
+    """The stored weights of the words and the split pairs, the cost of a token, and what the shards need of them."""
+    rare = [F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)]
+    vocabulary, total, *rare_words = words.agg(F.count("*"), F.sum("count"), *rare).first()
+    having = np.pad(shards.counts_of_counts(), ((0, 1), (0, 0)))
+    having[:2] += [rare_words, pairs.agg(*rare).first()]
+    discounts = np.array([_discounts(row) for row in having.tolist()])
+
+    taken = discounts[0] @ [*rare_words[:2], vocabulary - sum(rare_words[:2])]
+    unknown = float(taken / total if total else 1) / (vocabulary + 1)
+    words = _interpolated(words.withColumn("discount", _discount(discounts[0])), F.lit(total or 1), F.lit(unknown))
+    pairs = pairs.withColumn("discount", _discount(discounts[1]))
+    totals = F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("spare")
+    contexts = pairs.groupBy("word_1").agg(*totals)
+    pairs = lookup(lookup(pairs, F.broadcast(contexts), ["word_1"]), words.select("word_0", "lower"), ["word_0"])
+    pairs = _interpolated(pairs, F.col("total"), F.col("spare") * F.col("lower"))
+    both = words.select(_key(["word_0"]).alias("key"), "lower", "weight", "seen")
+    with staged_briefly(both.union(pairs.select(_key(["word_0", "word_1"]), "lower", "weight", "seen"))) as grams:
+        smoothing = Smoothing.of(shards, discounts[:-1], grams.select("key", "lower"))
+        merged = grams.drop("lower").union(contexts.select(_key(["word_1"]), F.log("spare"), F.lit(0))).groupBy("key")
+        in_units = F.rint(F.sum("weight") / WEIGHT_UNIT).cast("long").alias("weight")
+        return stage(merged.agg(in_units, F.sum("seen").alias("seen"))), -log(unknown), smoothing
+
+
+def _interpolated(counts: DataFrame, total: Column, borrowed: Column) -> DataFrame:
+    """Add each n-gram's probability, the ``lower`` of the order above, and as ``weight`` its gain over backing off."""
+    probability = (F.col("count") - F.col("discount")) / total + borrowed
+    return counts.withColumns({"lower": probability, "weight": F.log(probability / borrowed)})
+
+
+def _discounts(having: Sequence[int]) -> Sequence[float]:
+    """What is taken off a count of 1, 2 and more, by how many n-grams have the counts 1 to 4."""
+    if all(having):
+        base = having[0] / (having[0] + 2 * having[1])
+        estimates = [times - (times + 1) * base * having[times] / having[times - 1] for times in (1, 2, 3)]
+        if min(estimates) > 0:
+            return estimates
+    return FALLBACK_DISCOUNTS
+
+
+def _discount(discounts: np.ndarray) -> Column:
+    once, twice, more = discounts.tolist()
+    return F.when(F.col("count") == 1, once).when(F.col("count") == 2, twice).otherwise(more)
+
 
+def _table_answers(
+    texts: DataFrame, text_bytes: int, model: KneserNeyModel, grams_per_shard: int, frequent_slots: int
+) -> DataFrame:
+    """Partial sums of the weights of each text's words and split pairs, its number of tokens and its family."""
     grams = max(1, model.weights.count())
     shards = ceil(grams / grams_per_shard)
-    lanes = ceil((rows.agg(F.sum("bytes")).first()[0] or 1) / (grams * TEXT_BYTES_PER_GRAM))
+    lanes = ceil(text_bytes / (grams * TEXT_BYTES_PER_GRAM))
     filters = _frequent_grams(model.weights, frequent_slots), _bloom_filter(model.weights, grams)
     arguments = model.order, model.longest_loop, shards, *filters
-    questions = per_task(texts.select("owner", "text"), _ask, f"{postings.PACKED_SCHEMA}, {_ANSWER_SCHEMA}", *arguments)
+    questions = per_task(texts, _ask, f"{postings.PACKED_SCHEMA}, {_ANSWER_SCHEMA}", *arguments)
     copies = model.weights.select(
         F.pmod(F.shiftright("key", 32), F.lit(shards)).alias("shard"),
         F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
@@ -145,35 +188,21 @@ def perplexities(
     met = (
         copies.unionByName(questions.withColumn("lane", F.spark_partition_id() % lanes), allowMissingColumns=True)
         .withColumns({name: F.coalesce(name, F.array()) for name in ("owners", "sizes", "keys")})
-        .repartition(shuffle_width(documents.sparkSession), "shard", "lane")
+        .repartition(shuffle_width(texts.sparkSession), "shard", "lane")
         .sortWithinPartitions("shard", "lane", F.col("key").isNull())
     )
-    answers = per_task(met, _answer, _ANSWER_SCHEMA).groupBy("owner")
-    summed = F.sum("weight").alias("weight"), F.sum("n_tokens").alias("tokens")
-    totals = rows.join(answers.agg(*summed, F.min("family").alias("family")), "owner")
-    n_tokens = F.expr("tokens div copies")
-    log_prob = F.expr("weight div copies") * WEIGHT_UNIT - n_tokens * model.token_cost
-    perplexity = F.exp(-log_prob / n_tokens).alias("perplexity")
-    measures = n_tokens.alias("n_tokens"), log_prob.alias("log_prob"), perplexity
-    return totals.select(*keep, "text_hash", *measures, "family")
+    return per_task(met, _answer, _ANSWER_SCHEMA)
 
 
-def _discount(counts: DataFrame) -> Column:
-    """What is taken off a count, by how many n-grams have the counts 1 to 4."""
-    having = dict(counts.where(F.col("count") <= 4).groupBy(F.col("count").alias("times")).count().collect())
-    discounts = FALLBACK_DISCOUNTS
-    if len(having) == 4:
-        base = having[1] / (having[1] + 2 * having[2])
-        estimates = [times - (times + 1) * base * having[times + 1] / having[times] for times in (1, 2, 3)]
-        if min(estimates) > 0:
-            discounts = estimates
-    return F.when(F.col("count") == 1, discounts[0]).when(F.col("count") == 2, discounts[1]).otherwise(discounts[2])
+def _by_owner(answers: DataFrame) -> DataFrame:
+    summed = F.sum("weight").alias("weight"), F.sum("tokens").alias("tokens")
+    return answers.groupBy("owner").agg(*summed, F.min("family").alias("family"))
 
 
 def _key(words: Sequence[str]) -> Column:
     """The key of an n-gram whose words are given last first: each hash is rotated by its distance from the end."""
     rotated = (
-        F.shiftleft(word, back * _ROTATION).bitwiseOR(F.shiftrightunsigned(word, -back * _ROTATION))
+        F.shiftleft(word, back * ROTATION).bitwiseOR(F.shiftrightunsigned(word, -back * ROTATION))
         for back, word in enumerate(words)
     )
     return reduce(Column.bitwiseXOR, rotated)
@@ -197,42 +226,12 @@ def _bloom_filter(weights: DataFrame, grams: int) -> np.ndarray:
     return words
 
 
-def _places_in_loops(hashes: np.ndarray, bounds: np.ndarray, longest_loop: int) -> np.ndarray:
-    """How far each word lies beyond the second time that a phrase stands in a row, and 0 if it is in no such run."""
-    places = np.zeros(len(hashes), np.int64)
-    for period in range(1, longest_loop + 1):
-        echoes = period + np.flatnonzero(hashes[period:] == hashes[:-period])
-        echoes = echoes[echoes - period >= bounds[np.searchsorted(bounds, echoes, "right") - 1]]
-        streaks = np.diff(run_bounds(echoes - np.arange(len(echoes))))
-        places[echoes] = np.maximum(places[echoes], ranges(1 - period, streaks))
-    return places
-
-
-def _marked_words(texts: pa.Array, order: int, longest_loop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with ``order`` marks before each text and one after, and the start and number of its tokens."""
-    words = Words.of(texts)
-    hashes, n_words = words.hashes(), np.diff(words.bounds)
-    hashes += _places_in_loops(hashes, words.bounds, longest_loop).view(np.uint64) * GOLDEN
-    bounds = bounds_of(n_words + order + 1)
-    marked = np.full(bounds[-1], _BEGIN)
-    marked[ranges(bounds[:-1] + order, n_words)] = hashes
-    marked[bounds[1:] - 1] = _END
-    return marked, bounds[:-1] + order, n_words + 1
-
-
 def _families(marked: np.ndarray, firsts: np.ndarray, n_tokens: np.ndarray, order: int) -> np.ndarray:
     """Runs of this length reach back only to the end mark of the text before, so they depend on no other text."""
     *_, runs = ngram_hashes(marked, order + 2)
     return np.minimum.reduceat(runs[ranges(firsts, n_tokens)].view(np.int64), bounds_of(n_tokens)[:-1])
 
 
-def _list_grams(batches: Iterator[pa.RecordBatch], order: int, longest_loop: int) -> Iterator[Sequence]:
-    for part in slices(batches):
-        marked, firsts, n_tokens = _marked_words(part["text"], order, longest_loop)
-        places = ranges(firsts, n_tokens)
-        yield [marked[places - back].view(np.int64) for back in range(order)]
-
-
 def _ask(
     batches: Iterator[pa.RecordBatch],
     order: int,
@@ -243,14 +242,13 @@ def _ask(
 ) -> Iterator[Sequence]:
     """Packed questions for the shards, and for each text an answer that sums its frequent n-grams."""
     for part in slices(batches):
-        marked, firsts, n_tokens = _marked_words(part["text"], order, longest_loop)
+        marked, firsts, n_tokens = marked_words(part["text"], order, longest_loop)
         # The marks before a text are the context of its first word, so the last of them has weights too.
         places, bounds = ranges(firsts - 1, n_tokens + 1), bounds_of(n_tokens + 1)
         row, owners = owners_of(bounds), part["owner"].to_numpy()
-        keys, settled, asked = np.zeros(len(places), np.int64), 0, []
-        for back in range(order):
-            word, turn = marked[places - back], back * _ROTATION
-            keys ^= (word << np.uint64(turn % 64) | word >> np.uint64(-turn % 64)).view(np.int64)
+        grams, settled, asked = grams_at(marked, places, min(order, 2)), 0, []
+        for size in range(1, len(grams) + 1):
+            keys = keys_of(grams[:size])
             slot = frequent.take(keys % len(frequent), axis=0)
             is_frequent = slot[:, 0] == keys
             settled = settled + sums(slot[:, 1] * is_frequent, bounds)
@@ -276,7 +274,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
                 asked, bounds, owners = postings.unpack(run)
                 found = sums(weights[keys.get_indexer(asked)], bounds)
                 yield owners, found, np.zeros_like(owners), pa.nulls(len(owners))
-                yield run.select(["owner", "weight", "n_tokens", "family"]).drop_null().columns
+                yield run.select(["owner", "weight", "tokens", "family"]).drop_null().columns
 
 
 def _runs_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

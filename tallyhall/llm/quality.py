@@ -43,7 +43,7 @@ def classify_quality(
     """
     scored = stage(perplexities(documents, model, keep=["doc_id", "lang"]))
     has_words = F.col("n_tokens") > 1
-    memorised = broadcast_if_small(model.training.select(F.xxhash64("text").alias("text_hash")), model.training.count())
+    memorised = broadcast_if_small(model.training, model.training.count())
     distinct = scored.where(has_words).select("lang", "text_hash", "family", "perplexity").distinct()
     levels = stage(_quantiles(lookup(distinct, memorised, ["text_hash"], "left_anti"), *quantiles))
     levels = broadcast_if_small(levels, levels.count())

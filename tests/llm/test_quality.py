@@ -5,11 +5,12 @@ from math import log
 
 import pytest
 
+from tallyhall.llm import corpus, gram_shards
 from tallyhall.llm.kneser_ney import FALLBACK_DISCOUNTS, perplexities, train_kneser_ney
 from tallyhall.llm.quality import classify_quality
 from tallyhall.llm.sampling import bounded_sample
 from tests.comparing import tuples
-from tests.llm.corpora import documents, edited, in_order, odd_rows, prose
+from tests.llm.corpora import LABELS, documents, edited, in_order, odd_rows, prose, table_of
 
 
 class Textbook:
@@ -69,6 +70,33 @@ def test_sharded_joins_give_the_textbook_probabilities_of_odd_rows(spark, order,
     assert tuples(found, "doc_id", "n_tokens", "log_prob") == [(*row[:2], pytest.approx(row[2])) for row in expected]
 
 
+def assert_textbook_scores(spark, model, textbook, rows):
+    found = tuples(perplexities(documents(spark, rows), model), "doc_id", "n_tokens", "log_prob")
+    expected = in_order((doc_id, *textbook.score(text)) for doc_id, text in set(rows))
+    assert found == [(*row[:2], pytest.approx(row[2])) for row in expected]
+
+
+def test_every_text_marked_good_is_counted_however_many_and_long_they_are(spark):
+    padding = "x" * 400
+    good = list(enumerate([*(f"{prose(seed, 4)} {padding} {seed}" for seed in range(21_000)), f"{padding} ka " * 2500]))
+    others = [(30_000, prose(30_000, 50)), (30_001, prose(30_001, 50)), (None, prose(30_002, 50))]
+    labels = table_of(LABELS, [*((doc_id, 1) for doc_id, _ in good), (0, 1), (30_000, 0), (None, 1)])
+    model = corpus.quality_model(documents(spark, good + others), spark.createDataFrame(labels))
+    assert model.training.count() == len(good)
+    assert_textbook_scores(spark, model, Textbook([text for _, text in good], 3, 4), good[::500] + others)
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_split_words_copied_shards_and_several_passes_change_no_probability(spark, monkeypatch, order):
+    monkeypatch.setattr(gram_shards, "TEXT_BYTES_PER_PASS", 20_000)
+    monkeypatch.setattr(gram_shards, "TEXT_BYTES_PER_COPY", 3_000)
+    trusted = [prose(seed, 3 + seed) for seed in range(120)]
+    model = train_kneser_ney(documents(spark, enumerate(trusted)), order, tokens_per_shard=1200)
+    assert model.shards.layout.shards == 7 and len(model.shards.layout.split) > 1
+    rows = [*((seed, prose(seed, 90)) for seed in range(100, 160)), (1, None), (2, "ka unknown to ka"), (2, "ka")]
+    assert_textbook_scores(spark, model, Textbook(trusted, order, 4), [*rows, rows[0]])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_junk_goes_and_clean_text_stays_even_in_a_language_that_the_model_hardly_knows(spark):
     trusted = [(seed, prose(seed, 150, "xb" if seed < 4 else "xa"), "xb" if seed < 4 else "xa") for seed in range(200)]
