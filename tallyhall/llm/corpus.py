@@ -8,6 +8,7 @@ from tallyhall.llm.kneser_ney import KneserNeyModel, train_kneser_ney
 from tallyhall.llm.pii.detection import Detector, train_detector
 from tallyhall.llm.pii.examples import synthetic_examples
 from tallyhall.llm.sampling import MOST_TEXTS, lowest_tickets
+from tallyhall.llm.tasks import save_memory
 from tallyhall.llm.token_cache import tokenizer_definition
 from tallyhall.plans.membership import KeySet
 from tallyhall.sources.tables import table_path
@@ -21,7 +22,8 @@ TOXIC_FROM = 0.5
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels`` or ``embeddings``."""
+    """Scan ``documents``, ``labels`` or ``embeddings``, in a session set up to `save_memory`."""
+    save_memory(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
