@@ -23,11 +23,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm import postings
+from tallyhall.llm import postings, totals
 from tallyhall.llm.arrays import bounds_of, from_binary, from_lists, owners_of, ranges, run_bounds, sums, to_binary
 from tallyhall.llm.grams import WEIGHT_UNIT, grams_at, keys_of, marked_words
 from tallyhall.llm.sampling import is_among_most_frequent
-from tallyhall.llm.tasks import per_group, per_task, slices
+from tallyhall.llm.tasks import per_task, slices
 from tallyhall.plans.scratch import stage, staged_briefly
 
 TOKENS_PER_SHARD = 600_000
@@ -164,9 +164,14 @@ def count_grams(texts: DataFrame, order: int, longest_loop: int, tokens_per_shar
     return GramShards(layout, sent, reduce(DataFrame.union, stored))
 
 
-def summed_weights(texts: DataFrame, text_bytes: int, counted: GramShards, smoothing: Smoothing) -> list[DataFrame]:
-    """For each pass, a stored ``weight`` per ``owner``: that of the n-grams of its ``text`` that a shard has whole."""
-    layout, sent, stored = counted.layout, counted.sent_layout, []
+def add_weights(
+    summed: DataFrame, texts: DataFrame, text_bytes: int, counted: GramShards, smoothing: Smoothing
+) -> DataFrame:
+    """Add to the packed `totals` of each ``owner`` the weights of the n-grams of its ``text`` that a shard has whole.
+
+    Each pass stores the totals so far and the next carries them on, so an owner has one however many passes there are.
+    """
+    layout, sent, groups = counted.layout, counted.sent_layout, totals.group_count(text_bytes)
     sizes = counted.rows.select("shard", "tokens").toArrow()
     tokens = np.bincount(sizes["shard"].to_numpy(), sizes["tokens"].to_numpy(), layout.shards) + 1
     copies = np.ceil(tokens / tokens.sum() * text_bytes / TEXT_BYTES_PER_COPY).astype(np.int64)
@@ -184,10 +189,9 @@ def summed_weights(texts: DataFrame, text_bytes: int, counted: GramShards, smoot
             .repartitionById(len(copied), F.col("task").cast("int"))
             .sortWithinPartitions(F.col("shard").isNull())
         )
-        arguments = sent, smoothing.discounts, smoothing.common, len(copied)
-        answers = per_task(met, _answer, "group bigint, owners binary, weights binary", *arguments)
-        stored.append(stage(per_group(answers, ["group"], _add_up, "owner bigint, weight bigint", F.col("group"))))
-    return stored
+        answers = per_task(met, _answer, totals.PACKED_SCHEMA, sent, smoothing.discounts, smoothing.common, groups)
+        summed = stage(totals.add_up(answers.union(summed), groups))
+    return summed
 
 
 def _lay_out(texts: DataFrame, order: int, longest_loop: int, tokens_per_shard: int) -> Layout:
@@ -319,10 +323,7 @@ def _weights(rows: pa.RecordBatch, layout: Layout, discounts: np.ndarray, common
 def _answer(
     batches: Iterator[pa.RecordBatch], layout: Layout, discounts: np.ndarray, common: pd.Series, groups: int
 ) -> Iterator[Sequence]:
-    """A hash join for one copy of a shard: its rows come first and are held, and the questions stream past.
-
-    With many shards there is nearly one sum per token, so the sums leave packed too, in ``groups`` of owners.
-    """
+    """A hash join for one copy of a shard: its rows come first and are held, and the questions stream past."""
     held = []
     for batch in batches:
         held.append(batch.slice(0, len(batch) - batch["shard"].null_count))
@@ -341,13 +342,4 @@ def _answer(
         for words, keys, weights in tables:
             found += weights[keys.get_indexer(keys_of(grams[words]))]
         owners, sizes = (from_lists(questions[name])[0] for name in ("owners", "sizes"))
-        by_group = np.argsort(owners % groups)
-        owners, summed = owners[by_group], sums(found, bounds_of(sizes))[by_group]
-        bounds = run_bounds(owners % groups)
-        yield owners[bounds[:-1]] % groups, to_binary(owners, bounds), to_binary(summed, bounds)
-
-
-def _add_up(answers: pa.Table) -> Sequence:
-    owners, weights = (from_binary(answers[name].combine_chunks(), "i8")[0] for name in ("owners", "weights"))
-    summed = pd.Series(weights).groupby(owners, sort=False).sum()
-    return summed.index.to_numpy(), summed.to_numpy()
+        yield totals.pack(owners, sums(found, bounds_of(sizes)), groups)

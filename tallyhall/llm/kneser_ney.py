@@ -16,7 +16,7 @@ words would pass as fluent. The words of a loop are therefore numbered, and trus
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby, pairwise
 from math import ceil, log
 
@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm import postings
+from tallyhall.llm import postings, totals
 from tallyhall.llm.arrays import bounds_of, owners_of, ranges, run_bounds, sums
-from tallyhall.llm.gram_shards import TOKENS_PER_SHARD, GramShards, Smoothing, count_grams, summed_weights
+from tallyhall.llm.gram_shards import TOKENS_PER_SHARD, GramShards, Smoothing, add_weights, count_grams
 from tallyhall.llm.grams import ROTATION, WEIGHT_UNIT, grams_at, keys_of, marked_words
 from tallyhall.llm.tasks import per_task, slices
 from tallyhall.llm.words import ngram_hashes
@@ -106,17 +106,18 @@ def perplexities(
     narrow = texts.groupBy(*keep, F.xxhash64("text").alias("text_hash"), "owner")
     with freeing_shuffles(documents.sparkSession):
         rows = stage(narrow.agg(F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("bytes")))
-        asking = texts.select("owner", "text"), rows.agg(F.sum("bytes")).first()[0] or 1
-        answers = [
-            stage(_by_owner(_table_answers(*asking, model, grams_per_shard, frequent_slots))),
-            *summed_weights(*asking, model.shards, model.smoothing),
-        ]
-    totals = rows.join(_by_owner(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)), "owner")
+        text_bytes = rows.agg(F.sum("bytes")).first()[0] or 1
+        asking, groups = (texts.select("owner", "text"), text_bytes), totals.group_count(text_bytes)
+        with staged_briefly(_table_answers(*asking, model, grams_per_shard, frequent_slots)) as answers:
+            settled = stage(answers.select("owner", "weight", "tokens", "family").dropna())
+            summed = stage(totals.add_up(answers, groups))
+        summed = add_weights(summed, *asking, model.shards, model.smoothing)
+    scored = rows.join(_by_owner(settled.unionByName(totals.unpack(summed), allowMissingColumns=True)), "owner")
     n_tokens = F.expr("tokens div copies")
     log_prob = F.expr("weight div copies") * WEIGHT_UNIT - n_tokens * model.token_cost
     perplexity = F.exp(-log_prob / n_tokens).alias("perplexity")
     measures = n_tokens.alias("n_tokens"), log_prob.alias("log_prob"), perplexity
-    return totals.select(*keep, "text_hash", *measures, "family")
+    return scored.select(*keep, "text_hash", *measures, "family")
 
 
 def _added_up(counts: DataFrame, *gram: str) -> DataFrame:
@@ -171,7 +172,7 @@ def _discount(discounts: np.ndarray) -> Column:
 def _table_answers(
     texts: DataFrame, text_bytes: int, model: KneserNeyModel, grams_per_shard: int, frequent_slots: int
 ) -> DataFrame:
-    """Partial sums of the weights of each text's words and split pairs, its number of tokens and its family."""
+    """Each text's number of tokens, family and weight of frequent words and split pairs; packed sums for the rest."""
     grams = max(1, model.weights.count())
     shards = ceil(grams / grams_per_shard)
     lanes = ceil(text_bytes / (grams * TEXT_BYTES_PER_GRAM))
@@ -191,7 +192,7 @@ def _table_answers(
         .repartition(shuffle_width(texts.sparkSession), "shard", "lane")
         .sortWithinPartitions("shard", "lane", F.col("key").isNull())
     )
-    return per_task(met, _answer, _ANSWER_SCHEMA)
+    return per_task(met, _answer, f"{totals.PACKED_SCHEMA}, {_ANSWER_SCHEMA}", totals.group_count(text_bytes))
 
 
 def _by_owner(answers: DataFrame) -> DataFrame:
@@ -262,7 +263,7 @@ def _ask(
         yield postings.shard_of(owners, shards), *[pa.nulls(len(part))] * 3, *answers
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+def _answer(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[Sequence]:
     """A hash join for each copy of a shard: its n-grams come first and are held, and the questions stream past."""
     for _, runs in groupby(_runs_by_shard(batches), key=lambda run: (run["shard"][0], run["lane"][0])):
         keys, weights = pd.Index([], dtype=np.int64), np.zeros(1, np.int64)
@@ -272,9 +273,10 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
                 weights = np.insert(weights, -1, run["weight"][:held].to_numpy())
             if held < len(run):
                 asked, bounds, owners = postings.unpack(run)
-                found = sums(weights[keys.get_indexer(asked)], bounds)
-                yield owners, found, np.zeros_like(owners), pa.nulls(len(owners))
-                yield run.select(["owner", "weight", "tokens", "family"]).drop_null().columns
+                found = totals.pack(owners, sums(weights[keys.get_indexer(asked)], bounds), groups)
+                yield *found, *[pa.nulls(len(found[0]))] * 4
+                settled = run.select(["owner", "weight", "tokens", "family"]).drop_null()
+                yield *[pa.nulls(len(settled))] * 3, *settled.columns
 
 
 def _runs_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

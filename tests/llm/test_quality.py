@@ -5,7 +5,7 @@ from math import log
 
 import pytest
 
-from tallyhall.llm import corpus, gram_shards
+from tallyhall.llm import corpus, gram_shards, kneser_ney
 from tallyhall.llm.kneser_ney import FALLBACK_DISCOUNTS, perplexities, train_kneser_ney
 from tallyhall.llm.quality import classify_quality
 from tallyhall.llm.sampling import bounded_sample
@@ -97,6 +97,23 @@ def test_split_words_copied_shards_and_several_passes_change_no_probability(spar
     assert_textbook_scores(spark, model, Textbook(trusted, order, 4), [*rows, rows[0]])
 
 
+def test_a_text_makes_two_rows_of_sums_however_many_shards_and_passes_it_meets(spark, monkeypatch):
+    by_owner, sizes = kneser_ney._by_owner, []
+
+    def noting_the_size(answers):
+        sizes.append(answers.count())
+        return by_owner(answers)
+
+    trusted, rows = [prose(seed, 60) for seed in range(60)], [(seed, prose(seed, 90)) for seed in range(100, 160)]
+    model = train_kneser_ney(documents(spark, enumerate(trusted)), tokens_per_shard=1200)
+    monkeypatch.setattr(gram_shards, "TEXT_BYTES_PER_PASS", 10_000)
+    monkeypatch.setattr(kneser_ney, "_by_owner", noting_the_size)
+    found = perplexities(documents(spark, rows), model, grams_per_shard=200, frequent_slots=16)
+    assert sizes == [2 * len(rows)]
+    score = Textbook(trusted, 3, 4).score
+    assert tuples(found, "doc_id", "log_prob") == [(doc_id, pytest.approx(score(text)[1])) for doc_id, text in rows]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_junk_goes_and_clean_text_stays_even_in_a_language_that_the_model_hardly_knows(spark):
     trusted = [(seed, prose(seed, 150, "xb" if seed < 4 else "xa"), "xb" if seed < 4 else "xa") for seed in range(200)]
