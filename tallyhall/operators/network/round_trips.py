round_trip_transfers: drop dead-end payments first

Symptom: The query shuffled 245 MB for 45 MB of transactions to return 2,002 rows.
Evidence: Building the payments took 100 MB. The other 145 MB went on taking every payment through the ring search and the timeline, with the hops grouped four times over.
Fix: Keep only payments whose two accounts each both pay and are paid around that time, as on any trip, and store their hops once. The two semi-joins are salted for hubs and ask for no broadcast.
Effect: at 1 GB of input CPU 671 -> 423 s, shuffle 2.39 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.45 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2202 -> 1078 s, shuffle 15.44 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.71 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 806 -> 566 s, shuffle 3.03 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.45 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 239 MB.

@@ -5,7 +5,8 @@ receives with everything it pays. Instead, the triangles of the network are foun
 its least connected corner, and the payments along them are swept in time order.
 
 Time is cut into periods as long as a trip may take, and each period with the next is a network of its own. So only
-rings that might close in time are formed, however long the history is.
+rings that might close in time are formed, however long the history is. Payments that lead to or from a dead end of
+their networks are dropped before anything else.
 
 A link is a sender and a receiver, a hop is all their payments at one instant, and a route is a ring of three links.
 """
@@ -39,10 +40,10 @@ def round_trips(payments: DataFrame, within_hours: int = 24) -> DataFrame:
     micros, length = epoch_micros(F.col("paid_at")), max(1, within_hours) * MICROS_PER_HOUR
     period = ((micros - F.pmod(micros, F.lit(length))) / length).cast("bigint")
     in_period = {end: F.concat_ws(":", "period", end) for end in PAIR}
-    twice = timed.withColumn("period", F.explode(F.array(period - 1, period)))
-    hops = twice.withColumns(in_period).groupBy(*PAIR, "paid_at").count()
+    passing = materialize(_without_dead_ends(timed.withColumn("period", period)))
+    hops = materialize(_in_both_networks(passing).withColumns(in_period).groupBy(*PAIR, "paid_at").count())
     accounts = [F.col(end).alias(f"{end}_account") for end in PAIR]
-    openings = timed.select("*", *accounts, period.alias("period")).withColumns(in_period).drop("period")
+    openings = passing.select("*", *accounts).withColumns(in_period).drop("period")
     changes = (
         _direct_ways_back(hops, span)
         .unionByName(_indirect_ways_back(hops, span), allowMissingColumns=True)
@@ -69,6 +70,29 @@ def round_trips(payments: DataFrame, within_hours: int = 24) -> DataFrame:
     )
 
 
+def _in_both_networks(rows: DataFrame) -> DataFrame:
+    """Each row in the network that begins with its ``period``, and in the one that ends with it."""
+    return rows.withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
+
+
+def _without_dead_ends(payments: DataFrame) -> DataFrame:
+    """Keep a payment if each of its accounts both pays and is paid in one of its networks, as on any trip."""
+
+    def ends(some: DataFrame) -> DataFrame:
+        return some.select("period", F.posexplode(F.array(*PAIR)).alias("side", "account"))
+
+    on_both_sides = (F.min("side") != F.max("side")).alias("passes_on")
+    accounts = _in_both_networks(ends(payments)).groupBy("account", "period").agg(on_both_sides)
+    periods = F.explode(F.array("period", F.col("period") + 1))
+    relays = materialize(accounts.where("passes_on")).select("account", periods)
+    hubs = hot_keys(payments, "account", "period", derive=ends)
+    for end in PAIR:
+        key = [end, "period"]
+        hot = replace(hubs, columns=key)
+        payments = salted_lookup(payments, relays.toDF(*key), hot, "left_semi", match_nulls=True, row_id="transfer_id")
+    return payments
+
+
 def _in_reach(hops: DataFrame, span: Column) -> DataFrame:
     """Two rows per hop, for the ends of the half-open span in which an opening payment has it within reach."""
     both_ends = hops.withColumn("is_leaving", F.explode(F.lit([False, True])))

@@ -8,6 +8,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhall.operators.network import communities, components, influence, round_trips, tracing
 from tallyhall.operators.refunds import chain_roots
@@ -15,7 +16,7 @@ from tallyhall.plans.scratch import ScratchLog
 from tallyhall.queries._statements import HISTORY, PAYMENTS
 from tallyhall.queries.network import transfer_communities, transfer_influence_rank
 from tests.building import frame, march, numbered, settings, transaction
-from tests.comparing import run_sql, tuples
+from tests.comparing import plan_of, run_sql, tuples
 
 EVEN_PAIRS = list(permutations("ABCD", 2)) * 15
 LOPSIDED_PAIRS = [("X", "Y")] * 200 + [pair for other in "ABCDEFGHIJKL" for pair in ((other, "X"), ("Y", other))] * 3
@@ -109,6 +110,27 @@ def test_no_ring_is_formed_among_payments_that_lie_too_far_apart(spark, monkeypa
     assert round_trips.round_trips(payments(spark, links)).isEmpty() and rings[0].isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_payments_to_and_from_dead_ends_are_dropped_before_rings_are_sought(spark, monkeypatch):
+    searched, find = [], round_trips._routes
+    monkeypatch.setattr(round_trips, "_routes", lambda hops: searched.append(hops) or find(hops))
+    ring = [("A", "B", 23), ("B", "C", 24), ("C", "A", 47)]
+    dead_ends = [link for number in range(40) for link in (("A", f"shop{number}", 25), ("employer", "B", number))]
+    found = round_trips.round_trips(payments(spark, [*ring, *dead_ends, ("shop0", "employer", 200)]))
+    assert tuples(found, "transfer_id", "indirect_trips", "first_return_at") == [("0", 1, march(10, 23))]
+    assert searched[0].count() == 2 * len(ring) and "Exchange" not in plan_of(searched[0])
+
+
+def test_round_trips_with_null_accounts_null_or_repeated_ids_and_no_time(spark):
+    links = [(None, "A", 1), ("A", None, 2), ("A", "", 3), ("B", "C", 1), ("C", "B", 2), ("B", "C", 3), ("C", "B", 4)]
+    odd = payments(spark, links).withColumns(
+        {"transfer_id": F.nullif("transfer_id", F.lit("4")), "paid_at": F.expr("if(transfer_id = '6', null, paid_at)")}
+    )
+    found = round_trips.round_trips(odd.union(odd))
+    expected = [("0", None, 2, 0, march(9, 2))] * 2 + [("3", "B", 2, 0, march(9, 2))] * 2
+    assert tuples(found.drop("receiver_account", "amount")) == expected
+
+
 def test_a_long_trail_is_followed_to_its_end_and_each_arrival_is_stored_once(spark, monkeypatch):
     stored, append = [], ScratchLog.append
     monkeypatch.setattr(ScratchLog, "append", lambda log, rows: stored.append(append(log, rows)) or stored[-1])
