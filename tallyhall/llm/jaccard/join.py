@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm import postings
-from tallyhall.llm.arrays import run_bounds, run_starts, to_lists
-from tallyhall.llm.jaccard.shingles import ShingleSets, least_shared, level_of
+from tallyhall.llm.arrays import bounds_of, run_bounds, run_starts, to_lists
+from tallyhall.llm.jaccard.shingles import LEVEL_MASK, ShingleSets, least_shared, level_of
 from tallyhall.llm.jaccard.tiles import LINK_SCHEMA, search_tile
 from tallyhall.llm.sampling import is_among_most_frequent
 from tallyhall.llm.tasks import per_group, per_task, per_text, slices
@@ -35,6 +35,7 @@ from tallyhall.plans.skew import HotKeys, hot_keys
 from tallyhall.session import shuffle_width
 
 SIGNATURES_PER_SHARD = 1_000_000
+SLOTS_PER_SHARD = 100
 MOST_HOT_SIGNATURES = 100_000
 SETS_PER_TILE = 1_000
 SHINGLES_PER_TILE = 1_000_000
@@ -97,15 +98,18 @@ class _Join:
         )
         self._prefixes = stage(self._rarest(stage(self._shared_signatures())))
         self._hot_prefixes = hot_keys(self._prefixes, "signature")
+        self._leaders = stage(self._best_of_signatures())
         self.members = stage(self._with_shingles(stage(self._tiled())))
 
     def components(self) -> DataFrame:
         """``set_id`` and ``component``, a name common to connected sets, for all sets that may have a link."""
         alone = self.members.withColumn("component", F.col("set_id"))
         anchors = self.members.select(F.col("anchor").alias("set_id"), F.col("tile").alias("visited")).distinct()
-        guests = lookup(anchors, alone, ["set_id"], "inner").where(F.col("visited") != F.col("tile"))
+        homes = alone.drop("shingles")
+        away = stage(lookup(anchors, homes, ["set_id"], "inner").where(F.col("visited") != F.col("tile")))
+        guests = lookup(away, self._shingles_of(away, "set_id"), ["set_id"], "inner")
         at_home = _as_hosts(alone, F.lit(0), seeking=True).union(_as_guests(guests, F.lit(0)))
-        placed = stage(_renamed(alone.drop("shingles"), self._search(at_home, spanning=True)))
+        placed = stage(_renamed(homes, self._search(at_home, spanning=True)))
         across = self._search(self._visits(placed), spanning=True)
         return _renamed(placed, across).select("set_id", "component")
 
@@ -119,9 +123,12 @@ class _Join:
         """``signature`` and ``set_id`` wherever a signature is in two sets, and for a few that are in one."""
         repeats = stage(self.rows.select(F.explode("repeats").alias("signature")).groupBy("signature").count())
         hot = repeats.where(is_among_most_frequent(repeats, "count", MOST_HOT_SIGNATURES)).toArrow()["signature"]
-        total = self.rows.agg(F.sum("n_signatures")).first()[0] or 0
-        shards = max(shuffle_width(self.rows.sparkSession), total // SIGNATURES_PER_SHARD)
-        arguments = self._width, self._percent, pd.Index(hot.to_numpy()), shards
+        # A set has 2 ** level signatures at each of its levels, so each bit of their number counts one level.
+        at_level = [F.sum(F.col("n_signatures").bitwiseAND(1 << level)) for level in range(LEVEL_MASK + 1)]
+        totals = [total or 0 for total in self.rows.agg(*at_level).first()]
+        shards = max(shuffle_width(self.rows.sparkSession), sum(totals) // SIGNATURES_PER_SHARD)
+        slots = np.array([SLOTS_PER_SHARD * shards * total // max(1, sum(totals)) + 1 for total in totals])
+        arguments = self._width, self._percent, pd.Index(hot.to_numpy()), slots, shards
         dealt = per_task(self._texts.select("text"), _deal, f"{postings.PACKED_SCHEMA}, is_hot boolean", *arguments)
         shared = per_group(dealt, ["shard"], _shared_in_shard, "signature bigint, set_id bigint", F.col("shard"))
         return shared.distinct()
@@ -137,18 +144,20 @@ class _Join:
         kept = ranked.where(F.col("rank") >= least_shared(level, F.col("n_shingles"), self._percent))
         return kept.select("signature", "set_id", "n_shingles", "doc_id", "typicality")
 
+    def _best_of_signatures(self) -> DataFrame:
+        """Each set with its leaders as ``best``: for each signature that it shares, the most typical set there."""
+        best = F.max(F.struct("typicality", "set_id")).alias("best")
+        blocks = self._prefixes.groupBy("signature").agg(best, F.count("*").alias("sets"))
+        led = _spread_lookup(self._prefixes, blocks.where(F.col("sets") > 1), self._hot_prefixes)
+        return led.select("set_id", "n_shingles", "doc_id", "best").distinct()
+
     def _tiled(self) -> DataFrame:
         """Each set follows an anchor, and many followers make several tiles.
 
         The anchor is the set with the most frequent signatures, which in a group of near copies is their original.
         """
-        best = F.max(F.struct("typicality", "set_id")).alias("best")
-        blocks = self._prefixes.groupBy("signature").agg(best, F.count("*").alias("sets"))
-        followers = stage(
-            _spread_lookup(self._prefixes, blocks.where(F.col("sets") > 1), self._hot_prefixes)
-            .groupBy("set_id", "n_shingles", "doc_id")
-            .agg(F.max("best")["set_id"].alias("anchor"))
-        )
+        anchor = F.max("best")["set_id"].alias("anchor")
+        followers = stage(self._leaders.groupBy("set_id", "n_shingles", "doc_id").agg(anchor))
         split = _spread_lookup(followers, followers.groupBy("anchor").agg(self._parts()), hot_keys(followers, "anchor"))
         return split.withColumn("tile", F.xxhash64("anchor", F.pmod("set_id", "parts"))).drop("parts")
 
@@ -157,6 +166,10 @@ class _Join:
         shingles = per_text(texts, _list_shingles, "set_id bigint, shingles array<bigint>", self._width)
         return members.join(shingles.drop("doc_id").dropDuplicates(["set_id"]), "set_id")
 
+    def _shingles_of(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The shingles of the members whose ``key`` is in the stored rows ``wanted``, and perhaps of some others."""
+        return KeySet(wanted, key).thin(self.members).select("set_id", "shingles")
+
     def _visits(self, placed: DataFrame) -> DataFrame:
         """Bring each set to the other tiles in which a set of another component has one of its signatures.
 
@@ -173,15 +186,17 @@ class _Join:
             .distinct()
         )
         parties = visits.groupBy("visited").agg(self._parts())
-        shingles = self.members.select("set_id", "shingles")
-        guests = lookup(_spread_lookup(visits, parties, hot_keys(visits, "visited")), shingles, ["set_id"])
-        hosts = placed.join(parties.withColumnRenamed("visited", "tile"), "tile").join(shingles, "set_id")
+        guests = _spread_lookup(visits, parties, hot_keys(visits, "visited"))
+        guests = lookup(guests, self._shingles_of(visits, "set_id"), ["set_id"])
+        hosts = placed.join(parties.withColumnRenamed("visited", "tile"), "tile")
+        hosts = hosts.join(self._shingles_of(visits.withColumnRenamed("visited", "tile"), "tile"), "set_id")
         every_party = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         return _as_hosts(hosts, every_party, seeking=False).union(_as_guests(guests, F.pmod("set_id", "parts")))
 
     def _contested(self, placed: DataFrame) -> DataFrame:
         """The sets of each signature that spans tiles and components, with the ``largest`` and ``smallest`` there."""
-        entries = self._prefixes.select("signature", "set_id").join(placed, "set_id")
+        prefixes = KeySet(self._unsettled(placed), "set_id").thin(self._prefixes)
+        entries = prefixes.select("signature", "set_id").join(placed, "set_id")
         extent = F.min("tile").alias("first"), F.max("tile").alias("last"), F.min("n_shingles").alias("smallest")
         parts = entries.groupBy("signature", "component").agg(F.count("*").alias("sets"), *extent)
         blocks = parts.groupBy("signature").agg(
@@ -191,6 +206,16 @@ class _Join:
         )
         return _spread_lookup(entries, blocks.where("is_contested"), self._hot_prefixes)
 
+    def _unsettled(self, placed: DataFrame) -> DataFrame:
+        """The stored sets of each leader whose sets span tiles and components.
+
+        All sets of a signature have its leader, so no other set can have a contested signature.
+        """
+        led = self._leaders.select("set_id", F.col("best.set_id").alias("leader"))
+        is_split = (F.min("tile") != F.max("tile")) & (F.min("component") != F.max("component"))
+        split = stage(led.join(placed, "set_id").groupBy("leader").agg(is_split.alias("is_split")).where("is_split"))
+        return stage(KeySet(split, "leader").thin(led).select("set_id").distinct())
+
     def _hopeful(self, entries: DataFrame) -> DataFrame:
         """Leave out a set that has too many shingles of its own to link even with the smallest set of a signature."""
         owned = self.members.join(entries.select("set_id").distinct(), "set_id")
@@ -242,15 +267,22 @@ def _describe(texts: pa.Array, width: int, percent: int) -> Sequence:
 
 
 def _deal(
-    batches: Iterator[pa.RecordBatch], width: int, percent: int, hot: pd.Index, shards: int
+    batches: Iterator[pa.RecordBatch], width: int, percent: int, hot: pd.Index, slots: np.ndarray, shards: int
 ) -> Iterator[Sequence]:
-    """Send each signature to its shard. Hot ones are taken to be shared, and are spread by their sets instead."""
+    """Send each signature to its shard. Hot ones are taken to be shared, and are spread by their sets instead.
+
+    A set's id goes to every shard that gets one of its signatures, so these are kept together: each level is hashed
+    into its own number of ``slots``, and the shards take equal runs of consecutive slots.
+    """
+    first_slot = bounds_of(slots)
     for part in slices(batches):
         sets = ShingleSets.of(part["text"], width)
         ids = sets.ids()
         signatures, row = sets.signatures(percent)
         is_hot, is_copy = hot.get_indexer(signatures) >= 0, pd.Index(ids).duplicated()[row]
-        shard = postings.shard_of(np.where(is_hot, signatures ^ ids[row], signatures), shards)
+        level = signatures & LEVEL_MASK
+        slot = first_slot[level] + postings.shard_of(np.where(is_hot, signatures ^ ids[row], signatures), slots[level])
+        shard = slot * shards // first_slot[-1]
         for flag in (False, True):
             chosen = (is_hot == flag) & ~is_copy
             columns = postings.pack(shard[chosen], signatures[chosen], row[chosen], ids)

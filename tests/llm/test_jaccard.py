@@ -6,8 +6,10 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhall.llm import queries
+from tallyhall.llm.jaccard import join
 from tallyhall.llm.jaccard.count_tree import CountTree, count_vectors
 from tallyhall.llm.jaccard.join import near_duplicate_classes, similar_pairs
 from tallyhall.llm.jaccard.shingles import ShingleSets
@@ -64,6 +66,27 @@ def test_every_link_between_different_sets_is_listed_once(spark):
     assert tuples(similar_pairs(documents(spark, families()), sets_per_tile=10)) == sorted(expected)
 
 
+def test_a_set_reaches_only_the_shards_of_its_levels_and_these_are_even(spark, monkeypatch):
+    shuffled, per_group = [], join.per_group
+    monkeypatch.setattr(join, "per_group", lambda rows, *rest: shuffled.append(rows) or per_group(rows, *rest))
+    sizes = [size for size in (120, 240, 480, 960) for _ in range(19_200 // size)]
+    join._Join(documents(spark, [(seed, prose(seed, size)) for seed, size in enumerate(sizes)]), 4, 85, 10)
+    shards = tuples(shuffled[0].groupBy("shard").agg(F.sum(F.size("owners")), F.sum(F.size("keys"))))
+    _, set_ids, signatures = zip(*shards)
+    assert sum(set_ids) < len(sizes) * len(shards) / 2
+    assert max(signatures) < 1.2 * sum(signatures) / len(shards)
+
+
+def test_sets_that_are_settled_in_their_own_tile_are_not_fetched_for_visits(spark, monkeypatch):
+    texts = [edited(prose(seed, 200), changes, seed) for seed in range(20) for changes in (0, 1)]
+    pairs = join._Join(documents(spark, enumerate(texts)), 4, 85, 10)
+    passed, thin = [], join.KeySet.thin
+    monkeypatch.setattr(join.KeySet, "thin", lambda keys, table: passed.append(thin(keys, table)) or passed[-1])
+    assert pairs._visits(pairs.members.drop("shingles").withColumn("component", F.col("anchor"))).isEmpty()
+    assert {"signature", "shingles"} <= {column for rows in passed for column in rows.columns}
+    assert pairs.members.count() == len(texts) and all(rows.isEmpty() for rows in passed)
+
+
 def test_the_query_agrees_with_its_statement(spark, medium_sample):
     assert_matches_sql(queries.jaccard_classes(spark, medium_sample), queries.JACCARD_CLASSES_SQL, medium_sample)
 
