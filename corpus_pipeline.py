@@ -68,7 +68,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The result has one row per piece with its token ``ids``, and the pieces of a sequence follow each other in a file.
     """
-    return pack_pieces(cut_documents(docs, corpus.packing_tokenizer()), group_count(docs, with_ids=True))
+    pieces = cut_documents(docs, corpus.packing_tokenizer(), short_ids=True)
+    return pack_pieces(pieces, group_count(docs, with_ids=True))
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhall.llm.arrays import bounds_of, decoded_utf8, ranges, to_binary
+from tallyhall.llm.arrays import bounds_of, decoded_utf8, from_lists, ranges, to_binary, to_lists
 from tallyhall.llm.tasks import per_group, per_task, slices
 from tallyhall.llm.token_cache import ID_TYPE, Encoded, TokenCache
 
@@ -52,6 +52,10 @@ class DocumentTokenizer:
             ids, bounds = self._encode_each(decoded_utf8(texts).to_pylist())
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
+    def has_short_ids(self) -> bool:
+        """Whether every id that it can give fits in 16 bits."""
+        return max([self._end_id, *self._tokenizer.get_vocab().values()]) <= np.iinfo(np.uint16).max
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -72,15 +76,23 @@ class DocumentTokenizer:
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of([len(ids) for ids in lists])
 
 
-def cut_documents(documents: DataFrame, tokenizer: DocumentTokenizer, capacity: int = CAPACITY) -> DataFrame:
+def cut_documents(
+    documents: DataFrame, tokenizer: DocumentTokenizer, capacity: int = CAPACITY, short_ids: bool = False
+) -> DataFrame:
     """Each document as pieces of ``capacity`` tokens and a rest: ``doc_id, start, length, doc_tokens, ids``.
 
     ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text is the end token alone. Every row
     is a document, also if it is repeated or has a null id.
+
+    ``short_ids`` adds a column of that name if the vocabulary allows: the same ids as ``smallint``, wrapped around
+    from 32,768 on. `pack_pieces` shuffles it in place of ``ids``, so ask for it only if those stay as they are.
     """
+    short_ids = short_ids and tokenizer.has_short_ids()
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return per_task(documents.select("doc_id", "text"), _cut, schema, tokenizer, capacity)
+    if short_ids:
+        schema += ", short_ids array<smallint>"
+    return per_task(documents.select("doc_id", "text"), _cut, schema, tokenizer, capacity, short_ids)
 
 
 def group_count(documents: DataFrame, with_ids: bool) -> int:
@@ -95,20 +107,27 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed:
     Pieces of equal length are placed by ``doc_id`` and ``start``, so the result does not depend on the order of the
     rows. All other columns travel along: drop or digest ``ids`` first if only the layout is wanted. The pieces of a
     sequence come out together and in order. No pieces give no rows.
+
+    Where `cut_documents` has added ``short_ids``, the ids travel in that form alone and come out as ``ids`` again.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    columns = pieces.columns
+    piece_schema = pieces.drop("short_ids").schema
+    is_short = {"ids", "short_ids"} <= set(pieces.columns)
 
     def place(group: pa.Table) -> Sequence:
         ordered = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
         bins, offsets = first_fit(ordered["length"].to_numpy().tolist(), capacity)
         order = np.argsort(bins, kind="stable")
         sequence_ids = group["sequence_id"][0].as_py() + bins[order]
-        return *ordered.select(columns).take(order).columns, sequence_ids, offsets[order]
-
-    first_of_group = F.shiftleft(F.pmod(F.xxhash64(F.struct("*"), F.lit(seed)), F.lit(groups)), 32)
-    schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
-    dealt = pieces.withColumn("sequence_id", first_of_group)
+        ordered = ordered.take(order)
+        if is_short:
+            ordered = ordered.append_column("ids", _widened(ordered["short_ids"]))
+        return *ordered.select(piece_schema.names).columns, sequence_ids, offsets[order]
+
+    piece = F.expr("struct(* EXCEPT (short_ids))") if "short_ids" in pieces.columns else F.struct("*")
+    first_of_group = F.shiftleft(F.pmod(F.xxhash64(piece, F.lit(seed)), F.lit(groups)), 32)
+    schema = f"{piece_schema.toDDL()}, sequence_id bigint, offset bigint"
+    dealt = pieces.withColumn("sequence_id", first_of_group).drop("ids" if is_short else "short_ids")
     return per_group(dealt, ["sequence_id"], place, schema, F.shiftright("sequence_id", 32))
 
 
@@ -149,11 +168,21 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.nda
     return np.array(bins, np.int64), np.array(offsets, np.int64)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], tokenizer: DocumentTokenizer, capacity: int) -> Iterator[Sequence]:
+def _cut(
+    batches: Iterator[pa.RecordBatch], tokenizer: DocumentTokenizer, capacity: int, short_ids: bool
+) -> Iterator[Sequence]:
     for part in slices(batches):
         ids, bounds = tokenizer.encode(part["text"])
         sizes = np.diff(bounds)
         piece_counts = -(-sizes // capacity)
         row, starts = np.repeat(np.arange(len(part)), piece_counts), capacity * ranges(0, piece_counts)
         piece_bounds = np.append(bounds[row] + starts, len(ids))
-        yield part["doc_id"].take(row), starts, np.diff(piece_bounds), sizes[row], to_binary(ids, piece_bounds)
+        columns = [part["doc_id"].take(row), starts, np.diff(piece_bounds), sizes[row], to_binary(ids, piece_bounds)]
+        if short_ids:
+            columns.append(to_lists(ids.astype(np.int16), piece_bounds))
+        yield columns
+
+
+def _widened(short_ids: pa.ChunkedArray) -> pa.Array:
+    ids, bounds = from_lists(short_ids)
+    return to_binary(ids.view(np.uint16).astype(ID_TYPE), bounds)

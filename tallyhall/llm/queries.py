@@ -49,7 +49,7 @@ def masked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in training sequences of 4,096 tokens."""
     documents = corpus.read(spark, data_dir, "documents")
-    pieces = packing.cut_documents(documents, corpus.packing_tokenizer(tokenizer_dir))
+    pieces = packing.cut_documents(documents, corpus.packing_tokenizer(tokenizer_dir), short_ids=True)
     placed = packing.pack_pieces(pieces, packing.group_count(documents, with_ids=True))
     digest = F.crc32("ids").alias("ids_crc32")
     return placed.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")

@@ -1,5 +1,6 @@
 """Packing loses no token, leaves no gap and wastes little."""
 
+import re
 import zlib
 from collections import defaultdict
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from tallyhall.llm import corpus, queries
 from tallyhall.llm.packing import DocumentTokenizer, assemble_sequences, cut_documents, first_fit, pack_pieces
 from tallyhall.llm.token_cache import tokenizer_definition
-from tests.comparing import tuples
+from tests.comparing import plan_of, tuples
 from tests.llm.corpora import documents, in_order, odd_rows, prose, write_corpus
 from tests.llm.test_bpe import TRICKY_TEXTS
 
@@ -71,6 +72,22 @@ def test_digests_are_those_of_the_ids_that_come_out_of_the_packing(spark, tmp_pa
     assert tuples(pieces, "ids_crc32") == [(zlib.crc32(np.array([corpus.END_OF_DOCUMENT], "<u4")),)]
 
 
+def test_only_the_short_ids_are_shuffled(spark, tmp_path):
+    plan = plan_of(queries.packed_pieces(spark, write_corpus(tmp_path, [(1, prose(1, 20))])))
+    (arrived,) = re.findall(r"FlatMapGroupsInArrow .* task\((.*?)\)", plan)
+    assert plan.count("Exchange ") == 1 and re.findall(r"(\w*ids)#", arrived) == ["short_ids"]
+
+
+@pytest.mark.parametrize("end_id", [2, 65_535, 65_536])
+def test_short_ids_are_used_where_they_fit_and_change_no_piece_of_odd_rows(spark, end_id):
+    tokenizer = DocumentTokenizer(tokenizer_definition(corpus.PACKING_TOKENIZER), end_id)
+    texts = documents(spark, [(seed, prose(seed, 300)) for seed in range(40)] + odd_rows())
+    wide, short = (cut_documents(texts, tokenizer, short_ids=wanted) for wanted in (False, True))
+    assert ("short_ids" in short.columns) == (end_id < 65_536)
+    assert tuples(pack_pieces(short, groups=3)) == tuples(pack_pieces(wide, groups=3))
+    assert tuples(pack_pieces(short.drop("ids"), groups=3)) == tuples(pack_pieces(wide.drop("ids"), groups=3))
+
+
 def test_sequences_hold_their_pieces_and_are_padded_except_at_a_power_of_two(spark):
     tokenizer = DocumentTokenizer(tokenizer_definition(corpus.PACKING_TOKENIZER), 2)
     pieces = cut_documents(documents(spark, [(1, "a " * 4), (2, "a " * 3), (3, None)]), tokenizer, capacity=7)
